@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
@@ -27,20 +26,14 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-@contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings for the length of a block, then put the earlier values back."""
-    earlier = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in earlier.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A sibling of ``spark`` with some SQL settings changed; the caller's session keeps its own."""
+    sibling = spark.newSession()
+    inherited = sibling.conf.getAll
+    changed = {key: v for key, v in spark.conf.getAll.items() if inherited.get(key) != v}
+    for key, value in (changed | dict(settings)).items():
+        sibling.conf.set(key, value)
+    return sibling
 
 
 def task_slots(spark: SparkSession) -> int:

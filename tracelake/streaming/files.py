@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracelake.functions.json_text import PARSED
-from tracelake.session import session_settings, task_slots
+from tracelake.session import session_with, task_slots
 from tracelake.sources.documents import check_documents
 from tracelake.sources.files import data_files, filter_json_files
 from tracelake.sources.storage import uri
@@ -25,7 +25,7 @@ class IngestedFiles(NamedTuple):
 
 def ingest_files(job: StreamJob, folder: str, files_per_batch: int = 5000) -> IngestedFiles:
     """Add each top-level ``.json`` file that appears in ``folder`` to a table, exactly once."""
-    spark, folder = job.spark, uri(folder)
+    spark, folder = _session_for_small_files(job.spark), uri(folder)
     arrivals = (
         spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length long, content binary")
@@ -55,8 +55,17 @@ def ingest_files(job: StreamJob, folder: str, files_per_batch: int = 5000) -> In
         finally:
             batch.unpersist()
 
-    # Spark looks up a batch's files with one task per file unless it is told otherwise.
-    lookup_tasks = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(task_slots(spark))}
-    with session_settings(spark, lookup_tasks):
-        job.start("incoming_crashes", checked, split)
+    job.start("incoming_crashes", checked, split)
     return tables
+
+
+def _session_for_small_files(spark: SparkSession) -> SparkSession:
+    return session_with(spark, {
+        # The defaults would look up each file in a task of its own and read only 32 per task.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(task_slots(spark)),
+        "spark.sql.files.openCostInBytes": str(128 << 10),
+        # Mounted folders are read without Hadoop's checksum files, which senders do not write
+        # and whose lookup fails on a name that holds a colon.
+        "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "fs.file.impl.disable.cache": "true",
+    })
