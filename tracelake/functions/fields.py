@@ -59,11 +59,9 @@ def stack(frame_field: str) -> Column:
     return F.col(f"Error.StackTrace.{frame_field}")
 
 
-def methods() -> Column:
-    """The stack as ``Class::method`` names, thrower first; a missing part is left empty."""
-    return F.zip_with(
-        stack("ClassName"), stack("MethodName"), lambda owner, name: _joined("::", owner, name)
-    )
+def method(class_name: Column, method_name: Column) -> Column:
+    """A frame's method as ``Class::method``; a missing part is left empty."""
+    return _joined("::", class_name, method_name)
 
 
 def error_group() -> Column:
@@ -72,4 +70,5 @@ def error_group() -> Column:
 
 
 def _joined(separator: str, *parts: Column) -> Column:
-    return F.concat_ws(separator, *(F.coalesce(part, F.lit("")) for part in parts))
+    first, *others = (F.coalesce(part, F.lit("")) for part in parts)
+    return F.concat(first, *(piece for part in others for piece in (F.lit(separator), part)))

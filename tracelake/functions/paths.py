@@ -28,8 +28,8 @@ def is_folder_marker(key: Column) -> Column:
 
 def folder_at(key: Column, depth: int) -> Column:
     """The name of the key's ``depth``-th folder, counted from 1; null if it has fewer."""
-    parts = F.split(key, "/", depth + 1)
-    return F.when(F.size(parts) > depth, F.get(parts, depth - 1))
+    folders = F.substring_index(key, "/", depth)
+    return F.when(folders != key, F.substring_index(folders, "/", -1))
 
 
 def is_plain_name(name: Column) -> Column:

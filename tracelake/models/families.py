@@ -21,10 +21,12 @@ def cluster_crash_reports(
     sent. Each distinct set is fitted once, weighted by its reports. Reports without a stack are
     left out.
     """
-    stacks = materialize(
-        distinct_reports(reports, methods=F.sort_array(F.array_distinct(fields.methods())))
-        .where(F.size("methods") > 0)
-    )
+    classes, names = fields.stack("ClassName"), fields.stack("MethodName")
+    # Hashes stand in for the long names, which makes the sets cheap to sort and to shuffle.
+    hashes = F.zip_with(classes, names, lambda owner, name: F.hash(fields.method(owner, name)))
+    stacks = materialize(distinct_reports(
+        reports.where(F.size(names) > 0), methods=F.sort_array(F.array_distinct(hashes))
+    ))
     if stacks.isEmpty():
         return reports.sparkSession.createDataFrame(
             [], "report_id long, cluster_no int, cluster_reports long"

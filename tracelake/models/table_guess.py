@@ -1,6 +1,6 @@
 """Guessing the database table of a crash that does not name it.
 
-The model is a decision list (Yarowsky, 1994): for each clue, such as a method on the stack, the
+The model is a decision list (Yarowsky, 1994): for each clue, such as a class on the stack, the
 table it points to most often and how reliably. A report gets the table of its most reliable clue.
 Training is two aggregations and scoring is one join, for any number of clues and tables.
 """
@@ -27,6 +27,7 @@ def train(reports: DataFrame) -> DataFrame:
         distinct_reports(reports, table_name=fields.table_name(), clues=clues)
         .dropna(subset="table_name")
         .select("table_name", F.explode("clues").alias("clue"))
+        .dropna(subset="clue")
         .groupBy("clue", "table_name")
         .count()
         .groupBy("clue")
@@ -58,8 +59,4 @@ def _clues() -> Column:
         "route": text.route(F.col("Request.Url")),
     }
     labelled = F.array(*(F.concat(F.lit(f"{kind} "), value) for kind, value in described.items()))
-    on_stack = F.concat(
-        F.transform(fields.stack("ClassName"), lambda owner: F.concat(F.lit("class "), owner)),
-        fields.methods(),
-    )
-    return F.array_compact(F.array_union(labelled, F.coalesce(on_stack, F.array())))
+    return F.array_union(labelled, F.coalesce(fields.stack("ClassName"), F.array()))

@@ -13,8 +13,6 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracelake.functions.columns import computed_once
-from tracelake.functions.json_text import is_json_object
 from tracelake.scratch import store
 
 # Tasks receive this module's helpers with their function, so executors need not have it installed.
@@ -61,11 +59,7 @@ def _sight_paths(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A shape is the set of types seen at a path, and the shapes below it by key.
         top: dict[str | None, tuple[set, dict]] = {}
         for content in batch["content"].to_pylist():
-            try:
-                document = json.loads(content.decode(errors="replace"), parse_constant=int)
-            except ValueError:
-                continue
-            pending = [(document, top)] if isinstance(document, dict) else []
+            pending = [(_load_object(content) or {}, top)]
             while pending:
                 container, shapes = pending.pop()
                 if isinstance(container, dict):
@@ -114,54 +108,59 @@ def _comparable(text: str) -> dict[str, Any]:
     return json.loads(text, parse_int=number, parse_float=number)
 
 
-def follow_chain(rows: DataFrame, text: str, link: str, *wanted: str) -> DataFrame:
-    """Follow the key ``link`` from object to object, starting at the JSON in the column ``text``.
+def chain_end(text: Column, link: str, *wanted: str) -> Column:
+    """Follow the key ``link`` from object to object, however deep, starting at the JSON ``text``.
 
-    That column is replaced by ``depth``, the number of objects visited (0 if the text is not one
-    object), and by the ``wanted`` keys of the last object as text. Spark's variant type does the
-    walk. The few objects that it refuses, for repeated keys or very deep nesting, go to Python.
+    Gives a struct of ``depth``, the number of objects visited, and the ``wanted`` keys of the last
+    one as text. It is null if the text is not one JSON object.
     """
+    result = pa.struct([("depth", pa.int32()), *((key, pa.string()) for key in wanted)])
 
-    def step(state: Column, _: Column) -> Column:
-        inner = F.try_variant_get(state["last"], f"$.{link}", "variant")
-        is_object = F.try_variant_get(inner, "$", "struct<>").isNotNull()
-        deeper = F.struct((state["depth"] + 1).alias("depth"), inner.alias("last"))
-        return F.when(is_object, deeper).otherwise(state)
-
-    def walk(texts: pa.Array) -> pa.Array:
-        return pa.array(
-            [t and _chain_end(t, link, wanted) for t in texts.to_pylist()],
-            pa.struct([("depth", pa.int32()), ("last", pa.string())]),
-        )
-
-    source, first = F.col(text), F.col("_first")
-    # No chain is longer than the number of objects in the text.
-    most_steps = F.octet_length(source) - F.octet_length(F.replace(source, F.lit("{")))
-    start = F.struct(F.lit(1).alias("depth"), first.alias("last"))
-    refused = F.arrow_udf(walk, "depth int, last string")(F.when(first.isNull(), source))
-    end = F.when(
-        first.isNotNull(), F.aggregate(F.array_repeat(F.lit(0), most_steps), start, step)
-    ).otherwise(F.struct(refused["depth"], F.try_parse_json(refused["last"]).alias("last")))
-    return (
-        rows.withColumn(text, computed_once(F.when(is_json_object(source), source)))
-        .withColumn("_first", computed_once(F.try_parse_json(source)))
-        .withColumn("_end", computed_once(end))
-        .withColumn("depth", F.coalesce("_end.depth", F.lit(0)))
-        .withColumns({key: F.try_variant_get("_end.last", f"$.{key}", "string") for key in wanted})
-        .drop(text, "_first", "_end")
-    )
+    def end_of(content: bytes | None) -> tuple | None:
+        depth, last = 1, _load_object(content)
+        if last is None:
+            return None
+        while isinstance(last.get(link), dict):
+            depth, last = depth + 1, last[link]
+        return depth, *(_as_text(last.get(key)) for key in wanted)
+
+    def ends(contents: pa.Array) -> pa.Array:
+        return pa.array(map(end_of, contents.to_pylist()), result)
+
+    columns = ", ".join(["depth int", *(f"{key} string" for key in wanted)])
+    return F.arrow_udf(ends, columns)(text.cast("binary"))
+
+
+def _as_text(value: Any) -> bytes | None:
+    if value is None:
+        return None
+    text = value if isinstance(value, str) else json.dumps(value, separators=(",", ":"))
+    return text.encode(errors="replace")
+
+
+def _load_object(content: bytes | None) -> dict | None:
+    """The one JSON object in ``content``, or ``None``."""
+    if not content:
+        return None
+    text = content.decode(errors="replace")
+    try:
+        try:
+            # int() fails on NaN and Infinity, which are not JSON.
+            value = json.loads(text, parse_constant=int)
+        except RecursionError:
+            value = _load_deep(text)
+    except ValueError:
+        return None
+    return value if isinstance(value, dict) else None
 
 
-def _chain_end(text: str, link: str, wanted: Iterable[str]) -> tuple[int, str]:
+def _load_deep(text: str) -> Any:
     # The pure-Python scanner is bounded only by the recursion limit, unlike the C one.
-    decoder = json.JSONDecoder()
+    decoder = json.JSONDecoder(parse_constant=int)
     decoder.scan_once = json.scanner.py_make_scanner(decoder)
     limit = sys.getrecursionlimit()
     sys.setrecursionlimit(limit + 2 * len(text))
     try:
-        depth, last = 1, decoder.decode(text)
+        return decoder.decode(text)
     finally:
         sys.setrecursionlimit(limit)
-    while isinstance(last.get(link), dict):
-        depth, last = depth + 1, last[link]
-    return depth, json.dumps({key: last.get(key) for key in wanted})

@@ -59,7 +59,10 @@ def map_key_profile(rows: DataFrame, maps: Sequence[str]) -> DataFrame:
 
 def column_fill(table: DataFrame) -> DataFrame:
     """Per column: ``column_name``, ``table_rows`` and the ``filled_rows`` that are not null."""
-    filled = (F.struct(F.lit(name), F.count(quoted(name))) for name in table.columns)
+    filled = (
+        F.struct(F.lit(field.metadata.get("key", field.name)), F.count(quoted(field.name)))
+        for field in table.schema
+    )
     columns = F.array(*filled).cast("array<struct<column_name:string,filled_rows:bigint>>")
     return (
         table.agg(F.count("*").alias("table_rows"), columns.alias("columns"))

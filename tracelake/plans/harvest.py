@@ -16,7 +16,7 @@ from tracelake.functions.paths import is_plain_name, storable_name
 from tracelake.plans.entities import entity_rows
 from tracelake.scratch import store, store_measured
 from tracelake.sources.bronze import overwrite_evolving_table
-from tracelake.sources.files import read_listed, write_files
+from tracelake.sources.files import read_listed, spread_files, write_files
 from tracelake.sources.lake import BRONZE, RAW, STAGE, Lake, table_name_for
 from tracelake.sources.rest import Service
 from tracelake.sources.stage import Stage
@@ -84,7 +84,8 @@ def harvest_rest_entities(
     collections = dict(subfolders.distinct().collect())
     for subfolder in collections.values():
         Folder(join(folder, subfolder)).create()
-    files = write_files(entries.dropna(subset="path").join(documents, "url"), folder)
+    winners = entries.dropna(subset="path")
+    files = write_files(spread_files(winners.join(documents, "url"), winners.count()), folder)
     unreadable = record("unreadable_pages", pages.where(F.isnull("results")).drop("results"))
     return Harvest(folder, collections, entries, files, unreadable)
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tracelake import schemas
 from tracelake.operators.incidents import daily_account_counts
 from tracelake.operators.traces import IP_ATTRIBUTE, IP_COLUMN, project_attribute
+from tracelake.scratch import store
 from tracelake.sources.documents import scan_json_documents
 from tracelake.sources.lake import GOLD, Lake
 from tracelake.sources.storage import uri
@@ -27,13 +28,15 @@ class CountSummary:
 
     def add(self, counts: DataFrame, source: str, **details: object) -> None:
         """Add ``counts`` to the stored ones. Only the keys that they name are written."""
-        # Grouping both sides together matches null keys, which a join on equality would not.
+        # Once stored, the new counts have a known size. If they are few, Spark broadcasts them, and
+        # only the stored rows that they touch are shuffled.
+        added = store(counts.withColumn("last_added", F.col(self._count))).alias("added")
+        same_key = [F.col(f"old.{key}").eqNullSafe(F.col(f"added.{key}")) for key in self._keys]
+        touched = self.table.read().alias("old").join(added, same_key, "left_semi")
         totals = (
-            self.table.read().select(*self._keys, self._count)
-            .unionByName(counts.withColumn("last_added", F.col(self._count)), allowMissingColumns=True)
+            added.unionByName(touched.select(*self._keys, self._count), allowMissingColumns=True)
             .groupBy(*self._keys)
             .agg(*(F.sum(column).alias(column) for column in (self._count, "last_added")))
-            .dropna(subset="last_added")
         )
         self.table.upsert(totals.withColumn("last_source", F.lit(source)), source, **details)
         self.table.register(self._lake.table_name(GOLD, self._name))

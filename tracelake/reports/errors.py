@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracelake.functions import fields, text
 from tracelake.functions.columns import non_empty
 from tracelake.functions.times import micros, micros_between, slot_start
-from tracelake.operators.json_trees import follow_chain
+from tracelake.operators.json_trees import chain_end
 from tracelake.operators.ordering import neighbours, number_rows
 from tracelake.operators.traces import distinct_reports
 from tracelake.scratch import store
@@ -18,15 +18,20 @@ from tracelake.scratch import store
 
 def error_groups(reports: DataFrame) -> DataFrame:
     """Each error group's size, reach, first and last sighting, and its earliest report."""
-    return reports.groupBy(fields.error_group().alias("error_group")).agg(
+    groups = reports.groupBy(fields.error_group().alias("error_group"))
+    reach = groups.agg(
         F.count_distinct("report_id").alias("report_count"),
         F.count_distinct(fields.known_user()).alias("users"),
         F.count_distinct(non_empty(fields.account())).alias("accounts"),
         F.min(fields.occurred_at()).alias("first_seen"),
         F.max(fields.occurred_at()).alias("last_seen"),
+    )
+    # Kept apart, because a text-valued aggregate would make Spark sort for the distinct counts too.
+    examples = groups.agg(
         F.min("report_id").alias("example_report_id"),
         F.min_by("Error.Message", "report_id").alias("example_message"),
     )
+    return reach.join(examples, "error_group")
 
 
 def endpoint_errors(reports: DataFrame) -> DataFrame:
@@ -126,17 +131,15 @@ def follow_on_errors(reports: DataFrame, within: timedelta = timedelta(minutes=5
 
 def root_causes(reports: DataFrame) -> DataFrame:
     """Each report's innermost error, and how many wrappers lie over it."""
-    errors = distinct_reports(
-        reports.where(F.col("Error").isNotNull()),
+    inner = chain_end(F.col("Error.InnerError"), "InnerError", "ClassName", "Message")
+
+    def innermost(key: str) -> Column:
+        return F.when(F.isnull("inner"), F.col(f"Error.{key}")).otherwise(F.col(f"inner.{key}"))
+
+    return distinct_reports(
+        reports.where(F.col("Error").isNotNull()).withColumn("inner", inner),
+        chain_depth=F.coalesce("inner.depth", F.lit(0)),
         outer_class=fields.error_class(),
-        outer_message=F.col("Error.Message"),
-        inner=F.col("Error.InnerError"),
-    )
-    is_wrapped = F.col("depth") > 0
-    return follow_chain(errors, "inner", "InnerError", "ClassName", "Message").select(
-        "report_id",
-        F.col("depth").alias("chain_depth"),
-        "outer_class",
-        F.when(is_wrapped, F.col("ClassName")).otherwise(F.col("outer_class")).alias("root_class"),
-        F.when(is_wrapped, F.col("Message")).otherwise(F.col("outer_message")).alias("root_message"),
+        root_class=innermost("ClassName"),
+        root_message=innermost("Message"),
     )

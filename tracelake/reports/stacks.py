@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracelake.functions import fields
@@ -58,10 +58,16 @@ def application_frame_blame(reports: DataFrame, library_marker: str = "/vendor/"
 
 def method_rank(reports: DataFrame, damping: float = 0.85) -> DataFrame:
     """The PageRank of each method in the graph of calls, weighted by how many stacks make them."""
+
+    def method_at(place: Column) -> Column:
+        named = fields.method(F.get("classes", place), F.get("names", place))
+        return F.when(place < F.size("names"), named)
+
+    # The last frame has no caller, which leaves a link without a source.
     calls = (
-        distinct_reports(reports, methods=fields.methods())
-        .select("methods", F.posexplode("methods").alias("at", "target"))
-        .groupBy(F.get("methods", F.col("at") + 1).alias("source"), "target")
+        distinct_reports(reports, classes=fields.stack("ClassName"), names=fields.stack("MethodName"))
+        .select("classes", "names", F.posexplode("names").alias("at", "name"))
+        .groupBy(method_at(F.col("at") + 1).alias("source"), method_at(F.col("at")).alias("target"))
         .agg(F.count("*").alias("weight"))
     )
     return page_rank(calls, damping).withColumnRenamed("node", "method_name")
@@ -69,7 +75,11 @@ def method_rank(reports: DataFrame, damping: float = 0.85) -> DataFrame:
 
 def similar_error_groups(reports: DataFrame, threshold: float = 0.7) -> DataFrame:
     """Every pair of error groups whose stacks run through nearly the same set of methods."""
-    members = reports.select(fields.error_group().alias("set_id"), fields.methods().alias("methods"))
-    return similar_sets(
-        members.select("set_id", F.explode("methods").alias("item")), threshold
-    ).withColumnsRenamed({"set_a": "group_a", "set_b": "group_b"})
+    members = (
+        reports.select(
+            fields.error_group().alias("set_id"), fields.stack("ClassName"), fields.stack("MethodName")
+        )
+        .select("set_id", F.inline(F.arrays_zip("ClassName", "MethodName")))
+        .select("set_id", fields.method(F.col("ClassName"), F.col("MethodName")).alias("item"))
+    )
+    return similar_sets(members, threshold).toDF("group_a", "group_b", "similarity")

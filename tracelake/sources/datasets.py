@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracelake import schemas
+from tracelake.sources.files import spread_small_input
 
 TABLES = {
     "crash_reports": schemas.STAGED_REPORT,
@@ -54,7 +55,9 @@ def store_listing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def harvested_files(spark: SparkSession, data_dir: str, *collections: str) -> DataFrame:
     """The files of all harvests with their ``collection_name``; of every collection by default."""
-    return reduce(DataFrame.unionByName, (
-        read_table(spark, data_dir, COLLECTIONS[name]).withColumn("collection_name", F.lit(name))
+    tables = (
+        spread_small_input(read_table(spark, data_dir, COLLECTIONS[name]))
+        .withColumn("collection_name", F.lit(name))
         for name in collections or COLLECTIONS
-    ))
+    )
+    return reduce(DataFrame.unionByName, tables)

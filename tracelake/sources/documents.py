@@ -64,7 +64,13 @@ def _with_document(files: DataFrame, is_object: Column, schema: StructType) -> D
 
 def valid_documents(files: DataFrame) -> DataFrame:
     """The rows whose ``content`` is one JSON object."""
-    return files.where(is_json_object(F.col("content")))
+    return blank_bad_documents(files).dropna(subset="content")
+
+
+def blank_bad_documents(files: DataFrame) -> DataFrame:
+    """``files`` with null in place of each ``content`` that is not one JSON object."""
+    content = F.col("content")
+    return files.withColumn("content", computed_once(F.when(is_json_object(content), content)))
 
 
 def rejected_documents(files: DataFrame) -> DataFrame:
@@ -122,3 +128,22 @@ def _storable(found: DataType) -> DataType:
         too_long_for_a_double = found.scale == 0 and found.precision > 15
         return found if too_long_for_a_double else DoubleType()
     return StringType() if isinstance(found, (StructType, NullType, VariantType)) else found
+
+
+def caseless_names(found: DataType) -> DataType:
+    """``found`` with a ``_`` added to keys that differ from an earlier one only in case.
+
+    Tables cannot tell such columns apart. The key as written is kept in the field's metadata.
+    """
+    if isinstance(found, ArrayType):
+        return ArrayType(caseless_names(found.elementType))
+    if not isinstance(found, StructType):
+        return found
+    written, renamed = {name.lower() for name in found.names}, {}
+    for field in found:
+        name = field.name
+        while name.lower() in renamed or (name != field.name and name.lower() in written):
+            name += "_"
+        metadata = {} if name == field.name else {"key": field.name}
+        renamed[name.lower()] = StructField(name, caseless_names(field.dataType), metadata=metadata)
+    return StructType(list(renamed.values()))

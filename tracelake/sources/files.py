@@ -35,7 +35,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _ENTRIES_PER_BATCH = 10_000
 _BYTES_PER_BATCH = 32 << 20
+_FEWEST_FILES_PER_TASK, _MOST_FILES_PER_TASK = 200, 5000
 _SMALLEST_SPLIT_BYTES = 4 << 20
+_BYTES_WORTH_A_TASK = 128 << 10
 
 
 def list_folder(spark: SparkSession, folder: str, recursive: bool = True) -> DataFrame:
@@ -98,13 +100,18 @@ def _bounded_by_size(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     yield batch.slice(start)
 
 
-def read_listed(listing: DataFrame, folder: str, files_per_task: int = 5000) -> DataFrame:
-    """:func:`read_files`, with the files spread evenly over enough tasks.
+def read_listed(listing: DataFrame, folder: str) -> DataFrame:
+    """:func:`read_files`, with the files spread evenly over enough tasks."""
+    return read_files(spread_files(listing, listing.count()), folder)
 
-    A listing is tiny beside the files it names, so its own partitions would be far too few.
+
+def spread_files(files: DataFrame, count: int) -> DataFrame:
+    """Partition ``count`` files by their number, which is what opening them costs.
+
+    Spark sizes partitions by bytes, and would give one task millions of small files.
     """
-    tasks = max(task_slots(listing.sparkSession), math.ceil(listing.count() / files_per_task))
-    return read_files(listing.repartition(tasks, "path"), folder)
+    to_fill_cluster = min(task_slots(files.sparkSession), count // _FEWEST_FILES_PER_TASK)
+    return files.repartition(max(1, to_fill_cluster, math.ceil(count / _MOST_FILES_PER_TASK)), "path")
 
 
 def read_paths(spark: SparkSession, locations: list[str]) -> DataFrame:
@@ -158,7 +165,9 @@ def spread_small_input(rows: DataFrame) -> DataFrame:
         return rows
     located = (posixpath.split(unquote(part)) for part in parts)
     size = sum(Folder(folder).size(name) for folder, name in located)
-    return rows.repartition(slots) if size < slots * _SMALLEST_SPLIT_BYTES else rows
+    splits = max(len(parts), math.ceil(size / _SMALLEST_SPLIT_BYTES))
+    tasks = min(slots, size // _BYTES_WORTH_A_TASK)
+    return rows.repartition(tasks) if tasks > 2 * splits else rows
 
 
 def filter_json_files(files: DataFrame) -> DataFrame:

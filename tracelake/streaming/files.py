@@ -25,7 +25,7 @@ class IngestedFiles(NamedTuple):
 
 def ingest_files(job: StreamJob, folder: str, files_per_batch: int = 5000) -> IngestedFiles:
     """Add each top-level ``.json`` file that appears in ``folder`` to a table, exactly once."""
-    spark, folder = _session_for_small_files(job.spark), uri(folder)
+    spark, folder = _session_for_small_files(job.stream_session), uri(folder)
     arrivals = (
         spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length long, content binary")

@@ -9,25 +9,50 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tracelake import schemas
+from tracelake.session import session_with, task_slots
 from tracelake.sources.storage import join, uri
 from tracelake.sources.upserts import BatchTable, UpsertTable
 
 _POLL_SECONDS = 1
+_STREAM_SETTINGS = {
+    # State lies on the executors' disks instead of their heaps, and only its changes are uploaded.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # No job holds rows back until a watermark passes, so a batch without input would emit nothing.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
 
 
 class StreamJob:
     """One run of a streaming job. A later run on the same ``folder`` goes on where it stopped.
 
     With an ``interval`` such as ``"1 minute"`` the job runs until it is stopped. Without one it
-    works through the input that is there and ends, which suits a scheduler.
+    works through the input that is there and ends, which suits a scheduler. ``state_partitions``
+    is fixed by the first run and defaults to one per core.
+
+    Read input streams from ``stream_session``, which carries the settings for them.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, interval: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        interval: str | None = None,
+        state_partitions: int | None = None,
+    ):
+        partitions = {"spark.sql.shuffle.partitions": str(state_partitions or task_slots(spark))}
         self.spark = spark
+        self.stream_session = session_with(spark, _STREAM_SETTINGS | partitions)
         self.queries: list[StreamingQuery] = []
         self._folder = uri(folder)
         self._trigger = {"processingTime": interval} if interval else {"availableNow": True}
 
+    def watch_stage(self, folder: str, schema: StructType = schemas.STAGED_REPORT) -> DataFrame:
+        """The rows appended to a Parquet folder, as a stream. Each batch takes all new files."""
+        return self.stream_session.readStream.schema(schema).parquet(uri(folder))
+
     def batch_table(self, name: str, schema: StructType | str) -> BatchTable:
         """An append-only table of this job."""
         return BatchTable(self.spark, join(self._folder, name), schema)
@@ -90,10 +115,3 @@ class StreamJob:
 def batch_name(batch_id: int) -> str:
     """What a micro-batch is called in a table's history."""
     return f"batch {batch_id}"
-
-
-def watch_stage(
-    spark: SparkSession, folder: str, schema: StructType = schemas.STAGED_REPORT
-) -> DataFrame:
-    """The rows appended to a Parquet folder, as a stream. Each batch takes all new files."""
-    return spark.readStream.schema(schema).parquet(uri(folder))
