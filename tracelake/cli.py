@@ -75,7 +75,7 @@ def _refine(spark: SparkSession, options: argparse.Namespace) -> Results:
 
 def _watch(spark: SparkSession, options: argparse.Namespace) -> Results:
     lake = _lake(spark, options)
-    job = StreamJob(spark, lake.folder(BRONZE, "watched"), options.every)
+    job = StreamJob(spark, lake.zone(BRONZE), options.every)
     ingested = ingest_files(job, lake.folder(RAW, options.raw_folder))
     job.wait()
     return {"quarantine": ingested.quarantine.read()}
@@ -158,6 +158,7 @@ def _parser() -> argparse.ArgumentParser:
     load = command("load", _load, "load crash reports and report on them", choices=MODES)
     load.add_argument("mode", choices=MODES)
     load.add_argument("--export", help="a folder to copy into the raw zone first")
+    load.add_argument("--inventory", help="a table of the lake's objects, to save listing them")
     load.add_argument("--attribute", help="the dotted path to keep")
     load.add_argument("--alias", help="the name of its column")
     load.add_argument("--wide", action="store_true", help="keep whole reports instead")

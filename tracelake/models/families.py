@@ -31,14 +31,14 @@ def cluster_crash_reports(
         return reports.sparkSession.createDataFrame(
             [], "report_id long, cluster_no int, cluster_reports long"
         )
-    vectors = HashingTF(inputCol="methods", outputCol="features", numFeatures=dimensions, binary=True)
+    vectors = HashingTF(inputCol="methods", outputCol="features", numFeatures=dimensions)
     paths = materialize(vectors.transform(stacks.groupBy("methods").count()).drop("methods"))
-    model = KMeans(
-        k=families, weightCol="count", predictionCol="cluster_no", maxIter=passes, seed=seed
-    ).fit(paths)
-    sizes = model.transform(paths).groupBy("cluster_no").agg(F.sum("count").alias("cluster_reports"))
+    # The row solver keeps vectors sparse, and copes with fewer distinct paths than families.
+    model = KMeans(k=families, weightCol="count", maxIter=passes, seed=seed, solver="row").fit(paths)
+    sizes = model.transform(paths).groupBy("prediction").agg(F.sum("count").alias("reports"))
     return (
         model.transform(vectors.transform(stacks))
-        .join(F.broadcast(sizes), "cluster_no", "left")  # one row per family
-        .select("report_id", "cluster_no", "cluster_reports")
+        .join(F.broadcast(sizes), "prediction", "left")  # one row per family
+        .select("report_id", "prediction", "reports")
+        .toDF("report_id", "cluster_no", "cluster_reports")
     )

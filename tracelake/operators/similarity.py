@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracelake.scratch import store
 
+_SETS_PER_TILE = 1000
+
 
 def similar_sets(members: DataFrame, threshold: float) -> DataFrame:
     """All ``(set_a, set_b, similarity)`` with a Jaccard similarity of at least ``threshold``.
@@ -36,33 +38,44 @@ def similar_sets(members: DataFrame, threshold: float) -> DataFrame:
         F.sum("count").over(per_set.orderBy(F.desc("holders"))).alias("remaining"),
     )
     # If the rarest shared item lies in a tier, only that and commoner tiers remain to be shared.
-    can_match = (F.col("holders") > 1) & (of * F.col("remaining") >= needed * F.col("size"))
-    prefixes = store(items.join(tiers.where(can_match), ["set_id", "holders"]))
-
-    def side(name: str) -> DataFrame:
-        renamed = {"set_id": f"set_{name}", "size": f"size_{name}", "remaining": f"remaining_{name}"}
-        return prefixes.drop("holders").withColumnsRenamed(renamed)
+    size, remaining = F.col("size"), F.col("remaining")
+    can_match = (F.col("holders") > 1) & (of * remaining >= needed * size)
+    prefixes = store(items.join(tiers.where(can_match), ["set_id", "holders"]).drop("holders"))
 
-    def is_enough(shared):
-        return of * shared >= needed * (F.col("size_a") + F.col("size_b") - shared)
+    def is_enough(shared: Column, size_a: Column, size_b: Column) -> Column:
+        return of * shared >= needed * (size_a + size_b - shared)
 
-    pair = ["set_a", "set_b", "size_a", "size_b"]
+    # The smaller set of a pair must share more of its items, so its prefix is shorter still.
+    sizes = F.col("a.size"), F.col("b.size")
     candidates = (
-        side("a").join(side("b"), "item")
-        .where((F.col("set_a") < F.col("set_b")) & is_enough(F.least("remaining_a", "remaining_b")))
-        .select(*pair)
+        _join_in_tiles(prefixes.where(is_enough(remaining, size, size)), prefixes)
+        .where(is_enough(F.least("a.remaining", "b.remaining"), *sizes))
+        .select(*(F.col(side).dropFields("remaining").alias(side) for side in "ab"))
+        .where(F.col("a") < F.col("b"))
         .distinct()
     )
     shared = F.col("count")
     return (
-        candidates.join(members.withColumnRenamed("set_id", "set_a"), "set_a")
-        .join(members.withColumnRenamed("set_id", "set_b"), ["set_b", "item"], "left_semi")
-        .groupBy(*pair)
+        candidates.join(members, F.col("a.set_id") == F.col("set_id"))
+        .withColumn("set_id", F.col("b.set_id"))
+        .join(members, ["set_id", "item"], "left_semi")
+        .groupBy("a", "b")
         .count()
-        .where(is_enough(shared))
+        .where(is_enough(shared, *sizes))
         .select(
-            "set_a",
-            "set_b",
-            (shared / (F.col("size_a") + F.col("size_b") - shared)).alias("similarity"),
+            F.least("a.set_id", "b.set_id").alias("set_a"),
+            F.greatest("a.set_id", "b.set_id").alias("set_b"),
+            (shared / (sum(sizes) - shared)).alias("similarity"),
         )
     )
+
+
+def _join_in_tiles(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Join prefixes on their item as ``a`` and ``b``, salting an item that is in many of them."""
+    tiles = left.groupBy("item").agg(F.ceil(F.count("*") / _SETS_PER_TILE).alias("tiles"))
+    entry = F.struct("size", "set_id", "remaining")
+    one_tile = F.pmod(F.xxhash64("set_id"), F.col("tiles"))
+    every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
+    a = left.join(tiles, "item").select("item", one_tile.alias("tile"), entry.alias("a"))
+    b = right.join(tiles, "item").select("item", every_tile.alias("tile"), entry.alias("b"))
+    return a.join(b, ["item", "tile"])

@@ -13,42 +13,43 @@ from pyspark.sql import functions as F
 
 from tracelake.functions.times import micros, micros_between, slot_start
 
-_RATE_SLOT = timedelta(seconds=10)
+_RATE_SLOTS = (timedelta(seconds=10), timedelta(days=1))
 
 
 def peak_rates(events: DataFrame, key: str, time: str, period: timedelta) -> DataFrame:
     """Per key: its ``events``, the ``peak`` number within one period and the earliest ``peak_at``.
 
     The period ending at ``t`` is ``(t - period, t]``. Each event raises a level at its time and
-    lowers it one period later, so the running sum of these steps is the sliding count.
+    lowers it one period later, so the running sum of these steps is the sliding count. A stretch of
+    time is summed up by its net ``step`` and its highest level, and stretches are joined into ever
+    longer ones: instants into seconds, those into days, and days into the key's whole timeline.
     """
-    at = F.unix_micros(time)
-    steps = (
+    leaves = F.timestamp_micros(F.unix_micros(time) + micros(period))
+    stretches = (
         events.select(key, F.inline(F.array(
-            F.struct(at.alias("at"), F.lit(1).alias("step")),
-            F.struct((at + micros(period)).alias("at"), F.lit(-1).alias("step")),
+            F.struct(F.col(time).alias("start"), F.lit(1).alias("step")),
+            F.struct(leaves.alias("start"), F.lit(-1).alias("step")),
         )))
-        .groupBy(key, F.timestamp_micros("at").alias("at"))
+        .groupBy(key, "start")
         .agg(F.sum("step").alias("step"), F.count_if(F.col("step") > 0).alias("events"))
-        .withColumn("slot", slot_start(F.col("at"), _RATE_SLOT))
+        .withColumns({"peak": F.col("step"), "peak_at": F.col("start")})
     )
-    rise = F.sum("step").over(Window.partitionBy(key, "slot").orderBy("at"))
-    slots = (
-        steps.withColumn("drop", -rise)
-        .groupBy(key, "slot")
-        .agg(
-            F.sum("events").alias("events"),
-            F.sum("step").alias("step"),
-            F.min(F.struct("drop", "at")).alias("best"),
+    for longer in (*(slot_start(F.col("start"), slot) for slot in _RATE_SLOTS), F.lit(None)):
+        in_order = Window.partitionBy(key, "longer").orderBy("start")
+        level = F.sum("step").over(in_order) - F.col("step") + F.col("peak")
+        stretches = (
+            stretches.withColumn("longer", longer)
+            .withColumn("level", level)
+            .groupBy(key, "longer")
+            .agg(
+                F.sum("events").alias("events"),
+                F.sum("step").alias("step"),
+                F.max("level").alias("peak"),
+                F.min(F.struct(-F.col("level"), "peak_at"))["peak_at"].alias("peak_at"),
+            )
+            .withColumnRenamed("longer", "start")
         )
-    )
-    level_before = F.sum("step").over(Window.partitionBy(key).orderBy("slot")) - F.col("step")
-    return (
-        slots.withColumn("drop", F.col("best.drop") - level_before)
-        .groupBy(key)
-        .agg(F.sum("events").alias("events"), F.min(F.struct("drop", "best.at")).alias("best"))
-        .select(key, "events", (-F.col("best.drop")).alias("peak"), F.col("best.at").alias("peak_at"))
-    )
+    return stretches.select(key, "events", "peak", "peak_at")
 
 
 def spans_of(events: DataFrame, key: str, time: str, gap: timedelta) -> DataFrame:

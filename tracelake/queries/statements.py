@@ -9,8 +9,12 @@ SQL_FOLDER = Path(__file__).with_name("sql")
 
 
 def statement(name: str, folder: Path = SQL_FOLDER) -> str:
-    """The statement in ``<name>.sql``, preceded by the shared views of ``sql/views`` it uses."""
-    body = (folder / f"{name}.sql").read_text()
+    """The statement in ``<name>.sql``, ready to run on the tables of a data folder."""
+    return with_views((folder / f"{name}.sql").read_text())
+
+
+def with_views(body: str) -> str:
+    """``body`` preceded by the definitions of the shared views in ``sql/views`` that it uses."""
     views: dict[str, str] = {}
     _add_views(body, views)
     if not views:

@@ -41,17 +41,19 @@ def read_options(column_count: int) -> dict[str, str]:
     return _DIALECT | _TIMES | _KEEP_PADDING | {"nullValue": null, "multiLine": "true"}
 
 
-def nested_as_json(rows: DataFrame) -> DataFrame:
-    """``rows`` with lists, maps and structs as JSON text. Column names may repeat."""
-    flat = []
+def _flat(rows: DataFrame) -> DataFrame:
+    """``rows`` with nested values as JSON text, and a ``_`` added to a repeated column name."""
+    columns = {}
     for place, field in enumerate(rows.schema):
-        value = F.col(f"_{place}")
+        name, value = field.name, F.col(f"_{place}")
+        while name.lower() in columns:
+            name += "_"
         if isinstance(field.dataType, (ArrayType, MapType, StructType, VariantType)):
             value = F.to_json(value, {"ignoreNullFields": "false"})
         elif isinstance(field.dataType, NullType):
             value = value.cast("string")
-        flat.append(value.alias(field.name))
-    return rows.toDF(*(f"_{place}" for place in range(len(flat)))).select(*flat)
+        columns[name.lower()] = value.alias(name)
+    return rows.toDF(*(f"_{place}" for place in range(len(columns)))).select(*columns.values())
 
 
 def export_csv_report(report: DataFrame, folder: str, single_file: bool = True) -> DataFrame:
@@ -60,7 +62,7 @@ def export_csv_report(report: DataFrame, folder: str, single_file: bool = True)
     The report is computed, sorted and formatted in parallel. If that leaves several parts, they
     are joined by a plain byte copy; ``single_file=False`` keeps them for results too big for that.
     """
-    spark, folder, flat = report.sparkSession, uri(folder), nested_as_json(report)
+    spark, folder, flat = report.sparkSession, uri(folder), _flat(report)
     flat.write.options(**write_options(len(flat.columns))).csv(
         folder, mode="overwrite", header=True, compression="none"
     )

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 from tracelake import schemas
-from tracelake.functions.paths import is_data_file, is_top_level_json
+from tracelake.functions.paths import is_data_file, is_folder_marker, is_top_level_json
 from tracelake.scratch import store, store_measured
 from tracelake.session import task_slots
 from tracelake.sources.storage import Entry, Folder, uri
@@ -75,6 +75,14 @@ def list_folder(spark: SparkSession, folder: str, recursive: bool = True) -> Dat
         to_visit = level.where("is_folder").select("path").repartition(tasks)
 
 
+def list_from_inventory(objects: DataFrame, prefix: str) -> DataFrame:
+    """The listing of the folder ``prefix``, taken from a table of a store's objects."""
+    key = F.col("object_key")
+    return objects.where(key.startswith(prefix) & ~is_folder_marker(key)).select(
+        F.substr(key, F.lit(len(prefix) + 1)).alias("path"), "size_bytes", "modified_at"
+    )
+
+
 def read_files(listing: DataFrame, folder: str) -> DataFrame:
     """``listing`` with each file's ``content``. One task reads each partition of the listing."""
     folder = uri(folder)

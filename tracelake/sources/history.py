@@ -12,12 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from tracelake.sources.storage import Folder, uri
 
 RECEIPT = "version long, operation string, write_mode string, num_rows long, written_at timestamp"
+_LAST_VERSION = "_last_version"
 
 
 class History:
     """The receipts of the table at ``table_location``, for one writer at a time.
 
-    They lie beside the table's folder, so overwriting the table leaves them in place.
+    They lie beside the table's folder, so overwriting the table leaves them in place. A write
+    counts once its receipt exists. Two kinds of hint, the last version and the version of each
+    source, save listing the receipts; they are checked against them, so a stale one does no harm.
     """
 
     def __init__(self, table_location: str):
@@ -26,22 +29,27 @@ class History:
 
     def latest(self) -> dict[str, Any] | None:
         """The newest receipt, if the table has been written."""
-        name = max(self._names(), default=None)
-        return json.loads(self._folder.read(name)) if name else None
+        newest, version = None, self._load(_LAST_VERSION) or 0
+        while receipt := self._load(_receipt_name(version)):
+            newest, version = receipt, version + 1
+        return newest
 
     def has_source(self, source: str) -> bool:
         """Whether a write of ``source`` has been recorded."""
-        ending = _ending(source)
-        return any(name.endswith(ending) for name in self._names())
+        version = self._load(_source_name(source))
+        receipt = None if version is None else self._load(_receipt_name(version))
+        return receipt is not None and receipt["source"] == source
 
     def record(
         self, operation: str, write_mode: str, num_rows: int, source: str = "", **details: Any
     ) -> None:
         """Add the receipt of a write that has succeeded. ``source`` names what was written."""
         previous = self.latest() or {"version": -1, "written_at": ""}
+        version = previous["version"] + 1
         now = datetime.now(timezone.utc).isoformat(timespec="microseconds")
-        receipt = {
-            "version": previous["version"] + 1,
+        self._save(_source_name(source), version)
+        self._save(_receipt_name(version), {
+            "version": version,
             "operation": operation,
             "write_mode": write_mode,
             "num_rows": num_rows,
@@ -49,9 +57,8 @@ class History:
             "written_at": max(now, previous["written_at"]),
             "source": source,
             **details,
-        }
-        name = f"{receipt['version']:012d}{_ending(source)}"
-        self._folder.write(name, json.dumps(receipt).encode())
+        })
+        self._save(_LAST_VERSION, version)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """One row per write."""
@@ -59,9 +66,19 @@ class History:
             return spark.createDataFrame([], RECEIPT)
         return spark.read.schema(RECEIPT).json(self._location)
 
-    def _names(self) -> list[str]:
-        return [entry.path for entry in self._folder.entries()]
+    def _load(self, name: str) -> Any:
+        try:
+            return json.loads(self._folder.read(name))
+        except FileNotFoundError:
+            return None
 
+    def _save(self, name: str, value: Any) -> None:
+        self._folder.write(name, json.dumps(value).encode())
 
-def _ending(source: str) -> str:
-    return f"-{hashlib.sha256(source.encode()).hexdigest()[:32]}.json"
+
+def _receipt_name(version: int) -> str:
+    return f"{version:012d}.json"
+
+
+def _source_name(source: str) -> str:
+    return f"_sources/{hashlib.sha256(source.encode()).hexdigest()}"

@@ -36,20 +36,22 @@ class Lake:
     def create_zones(self) -> None:
         """Create the data zones that are missing; existing ones keep what they hold."""
         for zone in (RAW, *TABLE_ZONES):
-            storage.Folder(storage.join(self.root, zone)).create()
+            storage.Folder(self.zone(zone)).create()
+
+    def zone(self, zone: str) -> str:
+        """The location of a zone."""
+        return storage.join(self.root, zone)
 
     def folder(self, zone: str, path: str) -> str:
         """The location of ``path`` in a zone. A path that would leave the zone is refused."""
-        return storage.join(storage.join(self.root, zone), path)
+        return storage.join(self.zone(zone), path)
 
     def database(self, zone: str) -> str:
         """The name of a zone's database, which is created on first use."""
         name = f"{self.name}_{zone.lower()}"
         if not self.spark.catalog.databaseExists(name):
-            self.spark.sql(
-                f"CREATE DATABASE IF NOT EXISTS {name} LOCATION :folder",
-                {"folder": storage.join(self.root, zone)},
-            )
+            statement = f"CREATE DATABASE IF NOT EXISTS {name} LOCATION :folder"
+            self.spark.sql(statement, {"folder": self.zone(zone)})
         return name
 
     def table_name(self, zone: str, table: str) -> str:
@@ -82,7 +84,7 @@ class Lake:
         """Register the tables that earlier sessions wrote; needless with a lasting metastore."""
         catalog = self.spark.catalog
         for zone in TABLE_ZONES:
-            zone_folder = storage.Folder(storage.join(self.root, zone))
+            zone_folder = storage.Folder(self.zone(zone))
             for table in (e.path for e in zone_folder.entries() if _NAME.fullmatch(e.path)):
                 name = self.table_name(zone, table)
                 if catalog.tableExists(name):

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -71,9 +71,9 @@ class UpsertTable:
         self._spark.sql(f"CREATE OR REPLACE VIEW {view} AS {self._current_rows()}")
 
     def upsert(
-        self, rows: DataFrame, source: str, removed: DataFrame | None = None, **details: Any
+        self, rows: DataFrame, source: str, removed: Column | bool = False, **details: Any
     ) -> None:
-        """Insert or replace ``rows`` and drop the keys in ``removed``; each key at most once.
+        """Insert or replace ``rows``, one per key; drop the key of each row that is ``removed``.
 
         ``source`` names the batch, so that repeating it does nothing. ``details`` go into the
         receipt, and so become visible together with the rows.
@@ -81,28 +81,23 @@ class UpsertTable:
         if self.history.has_source(source):
             return
         latest = self.history.latest() or {"version": -1, "folders": []}
-        version = latest["version"] + 1
-        changes = rows.withColumn("_removed", F.lit(False))
-        if removed is not None:
-            markers = removed.select(*self._keys, F.lit(True).alias("_removed"))
-            changes = changes.unionByName(markers, allowMissingColumns=True)
-
-        written = Observation()
-        changes = changes.observe(written, F.count("*").alias("rows"))
-        folders = [*latest["folders"], self._write(changes, "changes", version)]
+        version, written = latest["version"] + 1, Observation()
+        changes = rows.observe(written, F.count("*").alias("rows"))
+        folders = [*latest["folders"], self._write(changes, removed, "changes", version)]
         if len(folders) > self._snapshot_every:
-            whole = self._spark.sql(self._newest_rows(folders)).withColumn("_removed", F.lit(False))
-            folders = [self._write(whole, "snapshot", version)]
+            whole = self._spark.sql(self._newest_rows(folders))
+            folders = [self._write(whole, False, "snapshot", version)]
         self.history.record(
             "MERGE", "upsert", written.get["rows"], source, folders=folders, **details
         )
 
-    def _write(self, rows: DataFrame, kind: str, version: int) -> str:
+    def _write(self, rows: DataFrame, removed: Column | bool, kind: str, version: int) -> str:
         folder = f"{kind}-{version:012d}"
-        typed = (F.col(quoted(f.name)).cast(f.dataType) for f in self._schema)
-        rows.select(*typed, "_removed", F.lit(version).cast("long").alias("_version")).write.parquet(
-            f"{self.location}/{folder}", mode="overwrite"
-        )
+        rows.select(
+            *(F.col(quoted(field.name)).cast(field.dataType) for field in self._schema),
+            F.lit(removed).alias("_removed"),
+            F.lit(version).cast("long").alias("_version"),
+        ).write.parquet(f"{self.location}/{folder}", mode="overwrite")
         return folder
 
     def _current_rows(self) -> str:

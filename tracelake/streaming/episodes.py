@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 from tracelake.functions import fields
 from tracelake.functions.times import micros, micros_between, slot_start
 from tracelake.operators.timelines import merge_spans, spans_of
-from tracelake.scratch import materialize, store_measured
 from tracelake.sources.upserts import BatchTable, UpsertTable
 from tracelake.streaming.counts import ARRIVAL_DISORDER, first_copies
-from tracelake.streaming.job import StreamJob, batch_name
+from tracelake.streaming.job import StreamJob, batch_name, cached
+
+# With the end in the key, the filter for recent bursts reaches the table's files.
+_BURST_KEY = ["ip", "burst_start", "burst_end"]
 
 
 def track_ip_bursts(
@@ -30,35 +32,19 @@ def track_ip_bursts(
 
     A late report may extend an old burst or join two, which then replaces them.
     """
-    # With the end in the key, the filter for recent bursts reaches the table's files.
-    key = ["ip", "burst_start", "burst_end"]
-    bursts = job.upsert_table(
-        "ip_bursts", "ip string, burst_start timestamp, burst_end timestamp, report_count long", key
-    )
+    schema = "ip string, burst_start timestamp, burst_end timestamp, report_count long"
+    bursts = job.upsert_table("ip_bursts", schema, _BURST_KEY)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        spans, seen = store_measured(
-            spans_of(batch, "ip", "at", gap), earliest=F.min(F.unix_micros("start"))
-        )
-        if seen["earliest"] is None or bursts.history.has_source(batch_name(batch_id)):
-            return
-        in_reach = F.col("burst_end") >= F.timestamp_micros(F.lit(seen["earliest"] - micros(gap)))
-        before = bursts.read().where(in_reach).join(spans, "ip", "left_semi")
-        merged = merge_spans(spans.union(before), "ip", gap).toDF(*before.columns)
-        # A burst that the batch left alone appears on both sides and cancels out.
-        changes = materialize(
-            merged.withColumn("is_new", F.lit(True))
-            .union(before.withColumn("is_new", F.lit(False)))
-            .groupBy(*key)
-            .agg(
-                F.max(F.when(F.col("is_new"), F.col("report_count"))).alias("report_count"),
-                F.max(F.when(~F.col("is_new"), F.col("report_count"))).alias("old_count"),
-            )
-            .where(~F.col("report_count").eqNullSafe(F.col("old_count")))
-            .drop("old_count")
-        )
-        is_gone = F.col("report_count").isNull()
-        bursts.upsert(changes.where(~is_gone), batch_name(batch_id), removed=changes.where(is_gone))
+        with cached(spans_of(batch, "ip", "at", gap)) as spans:
+            earliest = spans.agg(F.min(F.unix_micros("start"))).first()[0]
+            if earliest is None:
+                return
+            in_reach = F.col("burst_end") >= F.timestamp_micros(F.lit(earliest - micros(gap)))
+            before = bursts.read().where(in_reach).join(spans, "ip", "left_semi")
+            after = merge_spans(spans.union(before), "ip", gap).toDF(*before.columns)
+            is_gone = F.col("report_count").isNull()
+            bursts.upsert(_burst_changes(before, after), batch_name(batch_id), removed=is_gone)
 
     columns = {"ip": fields.known_ip(), "at": fields.occurred_at()}
     usable = reports.where(columns["ip"].isNotNull() & columns["at"].isNotNull())
@@ -66,6 +52,17 @@ def track_ip_bursts(
     return bursts
 
 
+def _burst_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The bursts that are new or have grown, and, without a count, those that are gone."""
+    return (
+        before.withColumnRenamed("report_count", "old_count")
+        .unionByName(after, allowMissingColumns=True)
+        .groupBy(*_BURST_KEY)
+        .agg(*(F.max(count).alias(count) for count in ("report_count", "old_count")))
+        .where(~F.col("report_count").eqNullSafe(F.col("old_count")))
+    )
+
+
 def alert_on_error_groups(
     job: StreamJob, reports: DataFrame, quiet: timedelta = timedelta(weeks=2)
 ) -> BatchTable:
@@ -87,34 +84,29 @@ def alert_on_error_groups(
         if last_seen.history.has_source(batch_name(batch_id)):
             return
         # Only the first report of a slot can follow a pause that is longer than the slot.
-        slots = materialize(
-            batch.groupBy("error_group", slot_start(F.col("received_at"), quiet).alias("slot")).agg(
-                F.min(F.struct("received_at", "report_id")).alias("first"),
-                F.max("received_at").alias("last"),
-            )
-        )
-        slot_before = F.lag("last").over(Window.partitionBy("error_group").orderBy("slot"))
-        previous = F.col("previous_received")
-        alert_type = F.when(previous.isNull(), "new").when(
-            micros_between(previous, F.col("received_at")) > micros(quiet), "returned"
-        )
-        raised = (
-            slots.join(last_seen.read(), "error_group", "left")
-            .withColumn("previous_received", F.greatest(slot_before, "last_received"))
-            .select("error_group", "first.*", previous)
-            .withColumn("alert_type", alert_type)
-            .dropna(subset="alert_type")
-        )
-        # The state moves on last, so a batch that stops in between raises the same alerts again.
-        alerts.write(raised, batch_id)
-        latest = (
-            slots.select("error_group", F.col("last").alias("last_received"))
-            .union(last_seen.read().join(slots, "error_group", "left_semi"))
-            .groupBy("error_group")
-            .agg(F.max("last_received").alias("last_received"))
+        slot = slot_start(F.col("received_at"), quiet).alias("slot")
+        slots = batch.groupBy("error_group", slot).agg(
+            F.min(F.struct("received_at", "report_id")).alias("first"),
+            F.max("received_at").alias("last"),
         )
-        last_seen.upsert(latest, batch_name(batch_id))
+        with cached(slots.join(last_seen.read(), "error_group", "left")) as slots:
+            # The state moves on last, so a batch that stops in between raises the same alerts.
+            alerts.write(_alerts(slots, quiet), batch_id)
+            latest = F.max(F.greatest("last", "last_received")).alias("last_received")
+            last_seen.upsert(slots.groupBy("error_group").agg(latest), batch_name(batch_id))
 
     arrivals = reports.select("report_id", "received_at", fields.error_group().alias("error_group"))
     job.start("error_group_alerts", arrivals, raise_alerts)
     return alerts
+
+
+def _alerts(slots: DataFrame, quiet: timedelta) -> DataFrame:
+    slot_before = F.lag("last").over(Window.partitionBy("error_group").orderBy("slot"))
+    previous = F.greatest(slot_before, "last_received").alias("previous_received")
+    pause = micros_between(F.col("previous_received"), F.col("received_at"))
+    alert_type = F.when(pause.isNull(), "new").when(pause > micros(quiet), "returned")
+    return (
+        slots.select("error_group", "first.*", previous)
+        .withColumn("alert_type", alert_type)
+        .dropna(subset="alert_type")
+    )

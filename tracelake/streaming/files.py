@@ -13,7 +13,7 @@ from tracelake.sources.documents import check_documents
 from tracelake.sources.files import data_files, filter_json_files
 from tracelake.sources.storage import uri
 from tracelake.sources.upserts import BatchTable
-from tracelake.streaming.job import StreamJob
+from tracelake.streaming.job import StreamJob, cached
 
 
 class IngestedFiles(NamedTuple):
@@ -48,12 +48,9 @@ def ingest_files(job: StreamJob, folder: str, files_per_batch: int = 5000) -> In
     )
 
     def split(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
+        with cached(batch):
             tables.reports.write(batch.where(F.col("reason") == PARSED), batch_id)
             tables.quarantine.write(batch.where(F.col("reason") != PARSED), batch_id)
-        finally:
-            batch.unpersist()
 
     job.start("incoming_crashes", checked, split)
     return tables

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -115,3 +116,12 @@ class StreamJob:
 def batch_name(batch_id: int) -> str:
     """What a micro-batch is called in a table's history."""
     return f"batch {batch_id}"
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep part of a micro-batch for several uses. Its lineage stays, so it can be recomputed."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
