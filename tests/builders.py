@@ -44,7 +44,8 @@ def document(
 def report(report_id: int, received: datetime = START, **fields) -> dict:
     """A row of the stage."""
     source_file = f"Raw/crashes/{report_id}.json"
-    return dict(document(**fields), report_id=report_id, source_file=source_file, received_at=received)
+    arrival = {"source_file": f"Raw/crashes/{report_id}.json", "received_at": received}
+    return {"report_id": report_id, **arrival, **document(**fields)}
 
 
 def arrow_table(rows: Iterable, schema: StructType) -> pa.Table:

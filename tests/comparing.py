@@ -45,7 +45,8 @@ def _sorted_rows(table: pa.Table) -> list[list]:
         return exact, [value for value in row if isinstance(value, float)]
 
     rows = zip(*(column.to_pylist() for column in table.columns))
-    return sorted(([naive(v) if isinstance(v, datetime) else v for v in row] for row in rows), key=key)
+    rows = ([naive(v) if isinstance(v, datetime) else v for v in row] for row in rows)
+    return sorted(rows, key=key)
 
 
 def _same(found, expected) -> bool:

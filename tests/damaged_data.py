@@ -14,7 +14,8 @@ from tracelake.sources.datasets import TABLES, table_location
 TEXTS = [
     "", " ", "  x ", "é😀", "\uffff", "a,b", '"q"', '""', "\\N", "\\", 'a\\"b', "'", "l1\nl2",
     "l1\r\nl2", "cr\rx", "\t", "#c", "null", "x" * 3000, "1.2.3.4\n", "01.2.3.4", "١٢٣", "a|b",
-    "a::b", "\ufeffb", "\0z", "\u2028", "unknown", "/1/2//3/x4/5?6/7", "4.10.0", "04.1.0", "..", "_h",
+    "a::b", "﻿b", "\0z", " ", "unknown", "/1/2//3/x4/5?6/7", "4.10.0", "04.1.0", "..",
+    "_h",
 ]
 TIMES = [
     "2024-02-30T00:00:00Z", "2024-02-29", "2024-02-29Z", "2024-03-01T24:00:00Z", " 2024-03-01",
@@ -48,7 +49,8 @@ def write_damaged_copy(source: str, target: Path) -> str:
         except (TypeError, ValueError):
             return text
         if draw.random() < 0.05:
-            return draw.choice([f"{text} x", f"{text}]", f"{text},1", f"[{text}]", " ", "null", "{}"])
+            followed = [text + junk for junk in (" x", "]", ",1")]
+            return draw.choice([*followed, f"[{text}]", " ", "null", "{}"])
         return json.dumps(damage(value), ensure_ascii=draw.random() < 0.5)
 
     for name in TABLES:

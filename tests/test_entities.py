@@ -51,7 +51,8 @@ def test_a_harvest_writes_the_last_good_copy_of_each_name_and_records_the_rest(s
         ("failed", None), ("written", 9007199254740993), ("failed", None), ("written", 1),
     ]
     assert files_in(f"{lake.root}/{RAW}") == {
-        "api/moves/a.json": b'{"id": 9007199254740993,"x": 1.50}', "api/moves/_b.json": b'{"id": 1}',
+        "api/moves/a.json": b'{"id": 9007199254740993,"x": 1.50}',
+        "api/moves/_b.json": b'{"id": 1}',
     }
     assert ordered(done.unreadable_pages) == [(3, "types")]
 
@@ -76,7 +77,9 @@ def test_a_restarted_harvest_fetches_only_what_is_missing(spark, lake):
 
 def test_the_live_service_retries_passing_failures_and_follows_pages(spark):
     site = {
-        "p1": '{"next": "p2", "results": []}', "p2": '{"next": "p1", "results": [1]}', "other": "{}",
+        "p1": '{"next": "p2", "results": []}',
+        "p2": '{"next": "p1", "results": [1]}',
+        "other": "{}",
     }
     tried = set()
 
@@ -98,7 +101,8 @@ def test_an_index_cannot_point_at_local_files():
 
 
 def test_a_bronze_load_keeps_every_key_and_refuses_to_run_twice(spark, lake):
-    odd = {"a.b": 1, "Name": "N", "name": "n", "none": None, "nothing": {}, "mixed": "", "x": [1, 0.5]}
+    odd = {"a.b": 1, "Name": "N", "name": "n", "none": None, "nothing": {}, "mixed": ""}
+    odd["x"] = [1, 0.5]
     contents = [json.dumps(odd), '{"mixed": [1], "deep": {"K": 1, "k": 2}}', '{"id": 1', ""]
     files = table(spark, [("c", f"_{n}.json", 1, text) for n, text in enumerate(contents)], FILES)
     loaded = spark.table(entities.load_entity_files(lake, files, "things"))

@@ -64,7 +64,8 @@ def test_weekly_users_count_each_user_once(spark, data_dir):
 
 def test_size_quantiles_have_nearly_the_right_rank(spark, data_root):
     data_dir, sizes = str(data_root / "sf0.1"), defaultdict(list)
-    for key, size in exact(data_dir, "SELECT object_key, size_bytes FROM bucket_objects ORDER BY 2"):
+    by_size = "SELECT object_key, size_bytes FROM bucket_objects ORDER BY size_bytes"
+    for key, size in exact(data_dir, by_size):
         if not key.endswith("/"):
             sizes[key.split("/")[0] if "/" in key else None].append(size)
     found = by_key(sketch_queries.approx_file_size_quantiles(spark, data_dir))
@@ -108,7 +109,8 @@ def test_the_forecast_learns_quiet_weekends_but_not_outages_or_the_future(spark)
 def test_guessed_tables_beat_the_commonest_table_of_the_error_class(spark, data_dir):
     seen, held_out = defaultdict(Counter), {}
     for report_id, error, label, is_early in exact(
-        data_dir, "SELECT report_id, error_class, table_name, received_at < '2024-04-01' FROM reports"
+        data_dir,
+        "SELECT report_id, error_class, table_name, received_at < '2024-04-01' FROM reports",
     ):
         if is_early and label is not None:
             seen[error][label] += 1
@@ -127,7 +129,8 @@ def test_guessed_tables_beat_the_commonest_table_of_the_error_class(spark, data_
 
 
 def test_a_report_without_clues_gets_the_commonest_table_or_none(spark):
-    unseen = stage(spark, [report(9, error="New", stack=[None]), report(8, Error=None, Request=None)])
+    blank = report(8, Error=None, Request=None)
+    unseen = stage(spark, [report(9, error="New", stack=[None]), blank])
     known = [report(n, table=t, Error={"ClassName": t}) for n, t in enumerate("abb")]
     for training, expected in ((known + known[:1] * 5, "b"), ([], None)):
         guesses = table_guess.predict(unseen, table_guess.train(stage(spark, training)))

@@ -55,7 +55,8 @@ def test_landing_copies_bytes_replaces_old_copies_and_keeps_other_files(lake, ex
 
 def test_a_stopped_landing_copies_only_what_is_missing(lake, export):
     write_folder(local(lake.folder(RAW, "crashes")), {"a.json": "{}"})
-    assert by_key(land_raw_files(lake, export, only_missing=True)).keys() == AWKWARD.keys() - {"a.json"}
+    manifest = land_raw_files(lake, export, only_missing=True)
+    assert by_key(manifest).keys() == AWKWARD.keys() - {"a.json"}
 
 
 def test_every_compacted_file_can_be_restored(lake, export, tmp_path):
@@ -125,6 +126,7 @@ def test_a_tolerant_scan_names_the_files_it_rejects(spark, reports):
 
 
 def test_json_lines_are_read_with_a_merged_schema(spark, tmp_path):
-    folder = write_folder(tmp_path, {"a.json": '{"id": 1}\n{"id": 2}', "b.json": '{"id": 3, "x": "y"}'})
+    lines = {"a.json": '{"id": 1}\n{"id": 2}', "b.json": '{"id": 3, "x": "y"}'}
+    folder = write_folder(tmp_path, lines)
     rows = documents.scan_json_lines(spark, folder).orderBy("id")
     assert ordered(rows) == [(1, None), (2, None), (3, "y")]

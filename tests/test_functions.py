@@ -35,7 +35,7 @@ def test_a_valid_time_gives_its_own_date_and_its_utc_instant(spark):
         value: instant.date() for value, instant in expected.items()
     }
     hours = results(
-        spark, lambda value: times.slot_start(times.event_instant(value), timedelta(hours=1)), expected
+        spark, lambda v: times.slot_start(times.event_instant(v), timedelta(hours=1)), expected
     )
     assert hours == {v: t.replace(minute=0, second=0, microsecond=0) for v, t in expected.items()}
 
@@ -45,7 +45,8 @@ def test_any_other_time_is_null(spark, function):
     invalid = [
         None, "", "unknown", "2024", "2024-3-1", "2023-02-29", "2024-13-01", "0000-01-01",
         "2024-02-30T10:00:00Z", "2024-03-01T24:00:00Z", "2024-03-01T10:60:00", "2024-03-01T10:00",
-        "2024-03-01T10:00:60Z", "2024-03-01T10:00:00.", "2024-03-01T10:00:00.1234567", "2024-03-01Z",
+        "2024-03-01T10:00:60Z", "2024-03-01T10:00:00.", "2024-03-01T10:00:00.1234567",
+        "2024-03-01Z", "2024-03-01t10:00:00z", "2024-03-01T10:00:00+0100", "01/03/2024 10:00",
         "2024-03-01T10:00:00+18:01", "2024-03-01T10:00:00 UTC", " 2024-03-01", "2024-03-01\n",
     ]
     assert results(spark, function, invalid) == dict.fromkeys(invalid)
@@ -87,7 +88,9 @@ def test_single_line_changes_no_value(spark):
         None: None,
     }),
     (text.message_template, {" row 12 of 3.5\t \nmore 7": "row # of #.#\t", "\nx": "", "٣": "٣"}),
-    (text.release_order, {"4.10.0": [4, 10, 0], "4.01.0": None, "4.1": None, "1.2.3000000000": None}),
+    (text.release_order, {
+        "4.10.0": [4, 10, 0], "4.01.0": None, "4.1": None, "1.2.3000000000": None,
+    }),
     (paths.is_hidden, {"_a": True, "x/.a": True, "_x/a": False, "a_": False}),
     (paths.is_top_level_json, {"a.json": True, ".json": True, "a.JSON": False, "x/a.json": False}),
     (lambda key: paths.folder_at(key, 2), {"a/b/c/d": "b", "a/b": None, "a//c": "", "a": None}),
@@ -107,7 +110,8 @@ def test_only_names_that_a_file_system_cannot_hold_are_replaced(spark):
 
 def test_a_narrowed_schema_follows_structs_lists_maps_and_unknown_keys():
     narrowed = schemas.narrowed(
-        schemas.REPORT, "Error.StackTrace.LineNumber", "Error.InnerError.Message", "Request.Data.X", "New"
+        schemas.REPORT,
+        "Error.StackTrace.LineNumber", "Error.InnerError.Message", "Request.Data.X", "New",
     )
     assert narrowed.simpleString() == (
         "struct<Error:struct<StackTrace:array<struct<LineNumber:bigint>>,"

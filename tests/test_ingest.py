@@ -46,7 +46,8 @@ def test_a_wide_load_counts_frames_and_its_stage_serves_the_other_modes(lake, ra
     assert ordered(run_load(lake, "ingest", wide)) == [("ip2", 6), ("ip1", 4)]
     assert ordered(run_load(lake, "progress")) == [(11, 12, 11)]
     assert run_load(lake, "publish", replace(wide, raw_folder="not needed")).count() == 10
-    assert ordered(run_load(lake, "inventory").drop("database_name")) == [("error_traces", False, 10)]
+    inventory = run_load(lake, "inventory").drop("database_name")
+    assert ordered(inventory) == [("error_traces", False, 10)]
     own = replace(wide, sql="SELECT DISTINCT StackTrace.MethodName FROM error_traces")
     assert ordered(run_load(lake, "sql", own)) == [("run",)]
 
@@ -59,7 +60,7 @@ def test_each_commit_appends_its_chunks_and_no_task_reads_more_than_one(lake, ra
 
 
 @pytest.mark.parametrize("stage_format, compression", [("parquet", "snappy"), ("csv", "gzip")])
-def test_a_restart_stages_every_file_once_including_a_late_one(lake, raw, stage_format, compression):
+def test_a_restart_stages_every_file_once_even_a_late_one(lake, raw, stage_format, compression):
     settings = LoadSettings(stage_format=stage_format, stage_compression=compression)
 
     def crash_after_two_chunks(progress):

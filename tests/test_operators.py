@@ -123,7 +123,8 @@ def power_iteration(nodes, weights: dict, damping: float) -> dict:
 
 def test_page_rank_over_several_blocks_equals_power_iteration(spark, draw):
     nodes = [str(n) for n in range(30)]
-    weights = {(draw.choice(nodes[:20]), draw.choice(nodes[:25])): draw.randint(1, 9) for _ in range(70)}
+    pairs = [(draw.choice(nodes[:20]), draw.choice(nodes[:25])) for _ in range(70)]
+    weights = {pair: draw.randint(1, 9) for pair in pairs}
     rows = [(*link, weight) for link, weight in weights.items()] + [(None, n, 1) for n in nodes]
     links = table(spark, rows, "source string, target string, weight long")
     found = by_key(graphs.page_rank(links, damping=0.5, tolerance=1e-5, rows_per_block=40))
@@ -134,7 +135,7 @@ def test_method_rank_follows_calls_from_the_later_frame_to_the_earlier(spark):
     paths = {1: "abab", 2: "ccad", 3: "e", 4: "", 5: "ad"}
     rows = [report(n, stack=[frame(name) for name in path]) for n, path in paths.items()]
     rows += [rows[0], report(6, stack=[None, frame("a")])]
-    calls = Counter((f"Shop::{b}", f"Shop::{a}") for path in paths.values() for a, b in pairwise(path))
+    calls = Counter((f"Shop::{b}", f"Shop::{a}") for p in paths.values() for a, b in pairwise(p))
     calls["Shop::a", "::"] = 1
     expected = power_iteration(["::", *(f"Shop::{name}" for name in "abcde")], calls, 0.85)
     assert by_key(stacks.method_rank(stage(spark, rows))) == pytest.approx(expected, rel=1e-9)
@@ -146,14 +147,15 @@ def test_similar_sets_finds_exactly_the_pairs_that_qualify(spark, draw, monkeypa
     sets = {n: {0, *draw.sample(range(1, 12), draw.randint(0, 10))} for n in range(60)}
     sets |= {60: set(range(100, 110)), 61: set(range(100, 107)), 62: set(range(100, 110))}
     members = table(spark, [(n, i) for n in sets for i in sets[n]] * 2, "set_id int, item int")
-    pairs = ((a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in combinations(sets, 2))
+    pairs = ((a, b, len(x & y) / len(x | y)) for (a, x), (b, y) in combinations(sets.items(), 2))
     assert bag(similar_sets(members, threshold)) == Counter(p for p in pairs if p[2] >= threshold)
 
 
 def test_a_discovered_schema_merges_numbers_and_stops_at_conflicts(spark):
     # The last three documents are made-up bad ones.
     documents = [
-        '{"n": 1, "w": 1.0, "big": 100000000000000000000, "e": [], "q": {"k": {"x": 1}}, "z": null}',
+        '{"n": 1, "w": 1.0, "big": 100000000000000000000}',
+        '{"e": [], "q": {"k": {"x": 1}}, "z": null}',
         '{"n": 2e0, "q": [], "N": true, "l": [[{"a": null}], null], "o": {}}',
         '{"l": [[{"a": 1}]]}',
         '[{"no": 1}]', '{"no": NaN}', '{"no": 1} x',
@@ -169,7 +171,8 @@ def test_a_discovered_schema_merges_numbers_and_stops_at_conflicts(spark):
 def test_a_chain_of_inner_errors_is_followed_to_any_depth(spark):
     # Made-up chains, among them a cut-off one and one too deep for ordinary JSON parsers.
     last = json.dumps({"ClassName": "Root", "Message": 'é\n"', "InnerError": '{"ClassName": "No"}'})
-    inner = [None, "plain text", last[:-1], "{}", last, '{"InnerError":' * 30_000 + last + "}" * 30_000]
+    deep = '{"InnerError":' * 30_000 + last + "}" * 30_000
+    inner = [None, "plain text", last[:-1], "{}", last, deep]
     rows = [report(n, Error={"ClassName": "Outer", "InnerError": t}) for n, t in enumerate(inner)]
     found = errors.root_causes(stage(spark, [*rows, rows[4], report(9, Error=None)]))
     assert by_key(found.drop("outer_class")) == {

@@ -23,12 +23,14 @@ def test_every_file_reaches_gold_or_a_quarantine_and_copies_change_nothing(lake,
     for copies in ({}, {"again/1": files["1"]}):
         gold = raw_to_gold(lake, write_folder(tmp_path / "export", files | copies))
         assert ordered(gold) == [(date(2024, 3, 1), "Boom", 2, 2, 1)]
-    reasons = [lake.table(z, "crashes_quarantine").select("path", "reason") for z in (BRONZE, SILVER)]
+    quarantines = (lake.table(zone, "crashes_quarantine") for zone in (BRONZE, SILVER))
+    reasons = [quarantine.select("path", "reason") for quarantine in quarantines]
     assert list(map(by_key, reasons)) == [{"4": "not_object"}, {"3": "bad_time"}]
 
 
 def test_an_export_is_merged_once_and_null_matches_only_null(spark, lake, tmp_path):
-    IpSummary(lake).merge_reports(stage(spark, [report(1, ip=None), report(2, ip="a")] * 2), "stage")
+    staged = stage(spark, [report(1, ip=None), report(2, ip="a")] * 2)
+    IpSummary(lake).merge_reports(staged, "stage")
     export = write_folder(tmp_path / "export", {"1": document(None), "2": document("")})
     for _ in range(2):
         assert by_key(IpSummary(lake).merge_export(export)) == {

@@ -40,6 +40,15 @@ def test_a_report_stays_in_the_jvm_and_never_narrows_to_one_task(plan_of, name):
 @pytest.mark.parametrize("name, columns", [
     ("top_ips", "Request:struct<IpAddress:string>"),
     ("staged_row_count", "source_file:string"),
+    (
+        "root_causes",
+        "report_id:bigint,Error:struct<Message:string,ClassName:string,InnerError:string>",
+    ),
+    (
+        "application_frame_blame",
+        "report_id:bigint,Error:struct<ClassName:string,"
+        "StackTrace:array<struct<FileName:string,MethodName:string>>>",
+    ),
     (
         "hot_stack_frames",
         "report_id:bigint,Error:struct<StackTrace:array<"

@@ -82,7 +82,8 @@ def test_windows_keep_the_most_extreme_timely_reports_and_forget_old_ones(feed):
         for back in (0, 15, 30, 45)
     }
     assert by_key(tables.set_aside.read()).keys() == {2, 4}
-    state = {o["operatorName"]: o["numRowsTotal"] for o in feed.job.queries[0].lastProgress["stateOperators"]}
+    operators = feed.job.queries[0].lastProgress["stateOperators"]
+    state = {operator["operatorName"]: operator["numRowsTotal"] for operator in operators}
     assert state == {"stateStoreSave": 4, "dedupe": 2}
 
 

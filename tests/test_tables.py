@@ -29,13 +29,15 @@ any_text = st.none() | st.text(st.sampled_from(' \t\r\n,"\\#N\0é') | st.charact
 @given(st.lists(st.tuples(any_text, any_text), min_size=30))
 @example([(a, b) for a in [None, *TEXTS] for b in [None, *TEXTS]])
 def test_any_text_survives_a_csv_report(spark, rows):
-    read_back = export_csv_report(table(spark, rows, "a string, b string"), scratch_folder(spark, "csv"))
+    texts = table(spark, rows, "a string, b string")
+    read_back = export_csv_report(texts, scratch_folder(spark, "csv"))
     assert ordered(read_back) == rows
 
 
 def test_a_report_of_many_partitions_replaces_the_folder_with_one_ordered_file(spark, tmp_path):
     export_csv_report(spark.range(3), tmp_path)
-    export_csv_report(spark.range(500, numPartitions=12).withColumn("text", F.lit("a\nb")), tmp_path)
+    rows = spark.range(500, numPartitions=12).withColumn("text", F.lit("a\nb"))
+    export_csv_report(rows, tmp_path)
     [file] = tmp_path.glob("[!.]*.csv")
     with file.open(newline="") as lines:
         assert list(csv.reader(lines)) == [["id", "text"], *([str(n), "a\nb"] for n in range(500))]
@@ -48,7 +50,8 @@ def test_a_report_keeps_nested_values_instants_lone_nulls_and_repeated_names(spa
     lone = [(None,), ("",), (" ",), ("x",)]
     assert ordered(export_csv_report(table(spark, lone, "ip string"), tmp_path)) == lone
     assert ordered(export_csv_report(spark.range(0), tmp_path)) == []
-    assert ordered(export_csv_report(spark.sql("SELECT 1 a, 2 A, NULL"), tmp_path)) == [(1, 2, None)]
+    repeated = spark.sql("SELECT 1 a, 2 A, NULL")
+    assert ordered(export_csv_report(repeated, tmp_path)) == [(1, 2, None)]
 
 
 @pytest.mark.parametrize("file_format, compression, header, ending", [
@@ -58,7 +61,7 @@ def test_a_report_keeps_nested_values_instants_lone_nulls_and_repeated_names(spa
     ("csv", "gzip", True, ".csv.gz"),
     ("csv", "none", False, ".csv"),
 ])
-def test_a_stage_reads_back_all_its_chunks(spark, tmp_path, file_format, compression, header, ending):
+def test_a_stage_reads_back_all_chunks(spark, tmp_path, file_format, compression, header, ending):
     rows = list(enumerate([None, *TEXTS]))
     chunk = table(spark, rows, "id long, ip string")
     staged = Stage(tmp_path / "stage", file_format, compression, header)
@@ -79,7 +82,8 @@ def test_a_stage_merges_the_schemas_of_its_chunks(spark, tmp_path):
 
 @pytest.mark.parametrize("options", [{}, {"batches": 3}, {"files": 2}])
 def test_publishing_replaces_the_wide_table(spark, lake, options):
-    staged = stage(spark, [report(1, stack=[frame()] * 12), report(2, stack=[]), report(3, stack=None)])
+    stacks = ([frame()] * 12, [], None)
+    staged = stage(spark, [report(n, stack=frames) for n, frames in enumerate(stacks)])
     for _ in range(2):
         published = publish_stage(lake, staged, **options)
     assert (published.row_count, len(published.preview)) == (12, 10)
@@ -151,7 +155,8 @@ def test_a_refused_write_changes_neither_table_nor_history(spark, lake):
         bronze.write_bronze_path(spark.range(9), path)
     assert spark.table(name).count() == 3
     bronze.overwrite_evolving_table(spark.range(0), name, path)
-    assert by_key(bronze.table_load_history(spark, name).select("version", "num_rows")) == {0: 3, 1: 0}
+    history = bronze.table_load_history(spark, name)
+    assert by_key(history.select("version", "num_rows")) == {0: 3, 1: 0}
 
 
 @pytest.mark.parametrize("mode, expected", [
@@ -168,7 +173,8 @@ def test_an_overwrite_may_add_drop_and_retype_columns(spark, lake, mode, expecte
 @pytest.mark.parametrize("query", [tables.split_into_batches, tables.append_table_batches])
 def test_batches_are_disjoint_complete_and_about_equal(spark, data_dir, query):
     rows = ordered(query(spark, data_dir))
-    staged = connect(data_dir).sql("SELECT report_id, Request.IpAddress FROM crash_reports").fetchall()
+    addresses = "SELECT report_id, Request.IpAddress FROM crash_reports"
+    staged = connect(data_dir).sql(addresses).fetchall()
     assert Counter(row[:2] for row in rows) == Counter(staged)
     sizes = Counter(row[2] for row in rows)
     assert sizes.keys() == set(range(1, 11))
@@ -201,7 +207,7 @@ def test_upserts_equal_a_dictionary_through_replays_removals_and_snapshots(spark
     assert by_key(lake.table(GOLD, "keyed")) == expected
 
 
-def test_an_upsert_that_dies_before_its_receipt_leaves_the_earlier_table(spark, tmp_path, monkeypatch):
+def test_an_upsert_that_dies_half_way_leaves_the_earlier_table(spark, tmp_path, monkeypatch):
     stored = UpsertTable(spark, tmp_path / "keyed", "id long", ["id"])
     stored.upsert(spark.range(1), "first")
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):

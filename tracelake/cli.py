@@ -143,7 +143,13 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tracelake")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, run: Callable, summary: str, parent=on_lake, choices: dict | None = None):
+    def command(
+        name: str,
+        run: Callable[[SparkSession, argparse.Namespace], Results],
+        summary: str,
+        parent: argparse.ArgumentParser = on_lake,
+        choices: dict[str, str] | None = None,
+    ) -> argparse.ArgumentParser:
         added = commands.add_parser(
             name,
             parents=[parent],

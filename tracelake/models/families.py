@@ -34,7 +34,8 @@ def cluster_crash_reports(
     vectors = HashingTF(inputCol="methods", outputCol="features", numFeatures=dimensions)
     paths = materialize(vectors.transform(stacks.groupBy("methods").count()).drop("methods"))
     # The row solver keeps vectors sparse, and copes with fewer distinct paths than families.
-    model = KMeans(k=families, weightCol="count", maxIter=passes, seed=seed, solver="row").fit(paths)
+    k_means = KMeans(k=families, weightCol="count", maxIter=passes, seed=seed, solver="row")
+    model = k_means.fit(paths)
     sizes = model.transform(paths).groupBy("prediction").agg(F.sum("count").alias("reports"))
     return (
         model.transform(vectors.transform(stacks))

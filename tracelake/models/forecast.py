@@ -49,7 +49,7 @@ def forecast_daily_errors(
 
 
 def _weekday_factors(totals: dict[date, int]) -> list[float]:
-    """Seven factors from Monday on, averaging 1. Medians keep an outage from marking its weekday."""
+    """Seven factors from Monday on, averaging 1. Medians keep an outage from marking its day."""
     usual = [median(n for d, n in totals.items() if d.weekday() == w) for w in range(7)]
     if not any(usual):
         return [1.0] * 7

@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracelake.scratch import store, store_measured
@@ -123,7 +123,7 @@ def page_rank(
     block_count = max(1, math.ceil(seen["rows"] / rows_per_block))
     steps = math.ceil(math.log(tolerance * (1 - damping)) / math.log(damping))
 
-    def block_of(node: str):
+    def block_of(node: str) -> Column:
         return F.pmod(F.xxhash64(node), F.lit(block_count))
 
     def solve(inflows: pa.Table, inner: pa.Table) -> pa.Table:

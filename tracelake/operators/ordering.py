@@ -54,11 +54,11 @@ def exact_percentiles(
     values = rows.select(group, value, unique).where(F.col(value).isNotNull())
     numbered = number_rows(values, [group, value, unique], "place")
     spans = numbered.groupBy(group).agg(F.min("place").alias("first"), F.count("*").alias("size"))
-    offset = F.col("fraction") * (F.col("size") - 1)
+    first, offset = F.col("first"), F.col("fraction") * (F.col("size") - 1)
     wanted = spans.withColumn("fraction", F.explode(F.lit(list(fractions.values())))).select(
         "fraction",
         (offset - F.floor(offset)).alias("weight"),
-        F.explode(F.array(*(F.col("first") + to(offset) for to in (F.floor, F.ceil)))).alias("place"),
+        F.explode(F.sequence(first + F.floor(offset), first + F.ceil(offset))).alias("place"),
     )
 
     def interpolated(fraction: float) -> Column:

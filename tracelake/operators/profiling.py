@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ def field_completeness(rows: DataFrame, paths: Sequence[str]) -> DataFrame:
     over the cluster and a very common value is shuffled once per task.
     """
 
-    def listed(source: DataFrame, value_of, weight: int) -> DataFrame:
+    def listed(source: DataFrame, value_of: Callable[[str], Column], weight: int) -> DataFrame:
         entries = (
             F.struct(F.lit(path).alias("field_path"), value_of(path).cast("string").alias("value"))
             for path in dict.fromkeys(paths)

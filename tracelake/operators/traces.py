@@ -47,7 +47,8 @@ def flatten_error_traces(reports: DataFrame) -> DataFrame:
 
 def explode_stack_frames(reports: DataFrame) -> DataFrame:
     """One row per frame of the outer error, with its report and its place from 1."""
-    return reports.select("report_id", F.posexplode("Error.StackTrace").alias("at", "frame")).select(
+    frames = reports.select("report_id", F.posexplode("Error.StackTrace").alias("at", "frame"))
+    return frames.select(
         "report_id",
         (F.col("at") + 1).alias("frame_no"),
         F.col("frame.LineNumber").alias("line_number"),

@@ -72,7 +72,8 @@ class AccountReport:
     def table_counts(self) -> DataFrame:
         """``(table_name, error_count)`` in name order, without the reports that name no table."""
         named = self.incidents().dropna(subset="table_name")
-        return named.groupBy("table_name").agg(F.count("*").alias("error_count")).orderBy("table_name")
+        counts = named.groupBy("table_name").agg(F.count("*").alias("error_count"))
+        return counts.orderBy("table_name")
 
     def date_range(self) -> DataFrame:
         """One row: ``first_date`` and ``last_date``, null without incidents."""

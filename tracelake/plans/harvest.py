@@ -53,7 +53,7 @@ def harvest_rest_entities(
     resume: bool = False,
     urls_per_commit: int = 200_000,
 ) -> Harvest:
-    """Fetch every document that the index ``pages`` list and save it as ``<collection>/<name>.json``.
+    """Fetch each document that the index ``pages`` list; save it as ``<collection>/<name>.json``.
 
     Failures are recorded, in the folder ``name`` of the stage zone, and do not stop the harvest.
     Documents are staged as they come, so with ``resume`` only those still missing are fetched.
@@ -134,7 +134,7 @@ def _with_outcomes(entries: DataFrame, fetched_urls: DataFrame) -> DataFrame:
 
 
 def stored_path(collection: Column, file_name: Column) -> Column:
-    """Where an entity's file lies. Whatever the names hold, it is inside the collection's folder."""
+    """Where an entity's file lies: inside its collection's folder, whatever the names hold."""
     return F.concat_ws("/", storable_name(collection), storable_name(file_name))
 
 

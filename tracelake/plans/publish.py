@@ -90,5 +90,6 @@ def load_trace_table(
     This saves a write for an export that is small enough to simply load again if the job stops.
     """
     landed = land_files(lake, open_export(lake.spark, export, json_only=True), raw_folder)
-    files = read_listed(data_files(landed.select("path", "size_bytes")), lake.folder(RAW, raw_folder))
+    listing = data_files(landed.select("path", "size_bytes"))
+    files = read_listed(listing, lake.folder(RAW, raw_folder))
     return publish_stage(lake, parse_documents(files), table=table)

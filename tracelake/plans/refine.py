@@ -44,11 +44,10 @@ def refine_stage(lake: Lake, staged: DataFrame, table: str = "reports") -> Refin
     """
     reason = F.when(fields.event_date().isNull(), "bad_time").when(F.isnull("Error"), "no_error")
     judged = staged.withColumn("reason", reason)
+    valid, invalid = judged.where(F.isnull("reason")), judged.where(F.isnotnull("reason"))
     refined = Refined(
-        _write_by_date(lake, table, distinct_reports(judged.where(F.isnull("reason")), **silver_columns())),
-        lake.overwrite_table(
-            SILVER, f"{table}_quarantine", judged.dropna(subset="reason").dropDuplicates(["report_id"])
-        ),
+        _write_by_date(lake, table, distinct_reports(valid, **silver_columns())),
+        lake.overwrite_table(SILVER, f"{table}_quarantine", invalid.dropDuplicates(["report_id"])),
     )
     stored = refined.reports.select("report_id").union(refined.quarantine.select("report_id"))
     miscounted = (

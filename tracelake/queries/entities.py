@@ -33,7 +33,8 @@ def harvest_rest_entities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def harvest_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each column is filled in the bronze tables harvested from the recorded service."""
-    tables = harvest.harvest_to_bronze(Lake.scratch(spark), *_recording(spark, data_dir), resume=True)
+    pages, service = _recording(spark, data_dir)
+    tables = harvest.harvest_to_bronze(Lake.scratch(spark), pages, service, resume=True)
     return _key_fill_of(spark, tables, "collection_name")
 
 

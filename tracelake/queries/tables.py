@@ -75,7 +75,8 @@ def preview_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten first reports of a published table."""
     lake = Lake.scratch(spark)
     lake.overwrite_table(SILVER, "addresses", _addresses(staged_reports(spark, data_dir)))
-    return catalog.preview_table(spark, lake.table_name(SILVER, "addresses"), order_by=["report_id"])
+    name = lake.table_name(SILVER, "addresses")
+    return catalog.preview_table(spark, name, order_by=["report_id"])
 
 
 def overwrite_table(spark: SparkSession, data_dir: str) -> DataFrame:

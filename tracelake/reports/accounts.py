@@ -108,4 +108,5 @@ def account_trend_lines(reports: DataFrame) -> DataFrame:
 
 def _days(first: int, last: int) -> WindowSpec:
     """An account's rows from ``first`` to ``last`` calendar days after the current one."""
-    return Window.partitionBy("account").orderBy(F.unix_date("event_date")).rangeBetween(first, last)
+    by_date = Window.partitionBy("account").orderBy(F.unix_date("event_date"))
+    return by_date.rangeBetween(first, last)

@@ -165,7 +165,7 @@ def ip_peak_rates(reports: DataFrame, period: timedelta = timedelta(seconds=60))
 
 
 def new_and_returning_ips(reports: DataFrame) -> DataFrame:
-    """Per day, how many addresses were active, new and returning, and how many are known by then."""
+    """Per day, the addresses that were active, new and returning, and those known by then."""
     visits = (
         reports.select(fields.known_ip().alias("ip"), fields.event_date().alias("event_date"))
         .dropna()
@@ -214,7 +214,8 @@ def client_clusters(reports: DataFrame) -> DataFrame:
 def geo_rollup(reports: DataFrame) -> DataFrame:
     """Reports and addresses per city (``geo_level`` 3), region (2), country (1) and in all (0)."""
     places = {name: F.col("Request.Data")[key] for name, key in _PLACE_KEYS.items()}
-    visits = distinct_reports(reports, ip=fields.known_ip(), **places).groupBy(*places, "ip").count()
+    located = distinct_reports(reports, ip=fields.known_ip(), **places)
+    visits = located.groupBy(*places, "ip").count()
     # A weightless row gives the grand total even when there are no reports.
     nothing = reports.sparkSession.range(1, numPartitions=1).toDF("count")
     return (

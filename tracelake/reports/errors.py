@@ -77,12 +77,13 @@ def release_comparison(reports: DataFrame) -> DataFrame:
     # A group has one row per release.
     history = Window.partitionBy("error_group").orderBy("release_no")
     last_seen_in = F.lag("release_no").over(history)
+    last_count = F.lag("report_count").over(history)
     is_ongoing = last_seen_in == F.col("release_no") - 1
     return counts.join(releases, "version").select(
         "version",
         "error_group",
         "report_count",
-        F.when(is_ongoing, F.lag("report_count").over(history)).otherwise(0).alias("previous_count"),
+        F.when(is_ongoing, last_count).otherwise(0).alias("previous_count"),
         F.when(last_seen_in.isNull(), "new")
         .when(is_ongoing, "ongoing")
         .otherwise("returned")
@@ -131,15 +132,18 @@ def follow_on_errors(reports: DataFrame, within: timedelta = timedelta(minutes=5
 
 def root_causes(reports: DataFrame) -> DataFrame:
     """Each report's innermost error, and how many wrappers lie over it."""
-    inner = chain_end(F.col("Error.InnerError"), "InnerError", "ClassName", "Message")
+    errors = reports.where(F.isnotnull("Error")).select(
+        "report_id", "Error.ClassName", "Error.Message", "Error.InnerError"
+    )
+    inner = chain_end(F.col("InnerError"), "InnerError", "ClassName", "Message")
 
     def innermost(key: str) -> Column:
-        return F.when(F.isnull("inner"), F.col(f"Error.{key}")).otherwise(F.col(f"inner.{key}"))
-
-    return distinct_reports(
-        reports.where(F.col("Error").isNotNull()).withColumn("inner", inner),
-        chain_depth=F.coalesce("inner.depth", F.lit(0)),
-        outer_class=fields.error_class(),
-        root_class=innermost("ClassName"),
-        root_message=innermost("Message"),
+        return F.when(F.isnull("inner"), F.col(key)).otherwise(F.col("inner")[key])
+
+    return errors.distinct().withColumn("inner", inner).select(
+        "report_id",
+        F.coalesce("inner.depth", F.lit(0)).alias("chain_depth"),
+        F.col("ClassName").alias("outer_class"),
+        innermost("ClassName").alias("root_class"),
+        innermost("Message").alias("root_message"),
     )

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracelake.functions import fields
+from tracelake.functions.columns import computed_once
 from tracelake.operators.graphs import page_rank
 from tracelake.operators.similarity import similar_sets
 from tracelake.operators.traces import distinct_reports
@@ -35,16 +36,20 @@ def hot_stack_frames(reports: DataFrame) -> DataFrame:
 
 def application_frame_blame(reports: DataFrame, library_marker: str = "/vendor/") -> DataFrame:
     """Reports per first frame of the application's own code, whose file lacks the marker."""
-    files = fields.stack("FileName")
-    is_own = F.transform(files, lambda file: ~file.contains(library_marker))
+    stacks = reports.select(
+        "report_id",
+        fields.error_class().alias("error_class"),
+        fields.stack("FileName").alias("files"),
+        fields.stack("MethodName").alias("names"),
+    )
+    is_own = F.transform("files", lambda file: ~file.contains(library_marker))
     depth = F.col("depth")
-    located = reports.withColumn("depth", F.array_position(is_own, True).cast("int"))
     return (
         distinct_reports(
-            located,
-            file_name=F.get(files, depth - 1),
-            method_name=F.get(fields.stack("MethodName"), depth - 1),
-            error_class=fields.error_class(),
+            stacks.withColumn("depth", computed_once(F.array_position(is_own, True).cast("int"))),
+            file_name=F.get("files", depth - 1),
+            method_name=F.get("names", depth - 1),
+            error_class=F.col("error_class"),
             depth=F.when(depth > 0, depth),
         )
         .groupBy("file_name", "method_name")
@@ -65,7 +70,7 @@ def method_rank(reports: DataFrame, damping: float = 0.85) -> DataFrame:
 
     # The last frame has no caller, which leaves a link without a source.
     calls = (
-        distinct_reports(reports, classes=fields.stack("ClassName"), names=fields.stack("MethodName"))
+        distinct_reports(reports, **_stack_methods())
         .select("classes", "names", F.posexplode("names").alias("at", "name"))
         .groupBy(method_at(F.col("at") + 1).alias("source"), method_at(F.col("at")).alias("target"))
         .agg(F.count("*").alias("weight"))
@@ -76,10 +81,12 @@ def method_rank(reports: DataFrame, damping: float = 0.85) -> DataFrame:
 def similar_error_groups(reports: DataFrame, threshold: float = 0.7) -> DataFrame:
     """Every pair of error groups whose stacks run through nearly the same set of methods."""
     members = (
-        reports.select(
-            fields.error_group().alias("set_id"), fields.stack("ClassName"), fields.stack("MethodName")
-        )
-        .select("set_id", F.inline(F.arrays_zip("ClassName", "MethodName")))
-        .select("set_id", fields.method(F.col("ClassName"), F.col("MethodName")).alias("item"))
+        reports.withColumns({"set_id": fields.error_group(), **_stack_methods()})
+        .select("set_id", F.inline(F.arrays_zip("classes", "names")).alias("owner", "name"))
+        .select("set_id", fields.method(F.col("owner"), F.col("name")).alias("item"))
     )
     return similar_sets(members, threshold).toDF("group_a", "group_b", "similarity")
+
+
+def _stack_methods() -> dict[str, Column]:
+    return {"classes": fields.stack("ClassName"), "names": fields.stack("MethodName")}

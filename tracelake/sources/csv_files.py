@@ -91,7 +91,8 @@ def _join_parts(spark: SparkSession, folder: str, parts: list[str], header_lines
             yield next(pieces).split(b"\n", header_lines)[-1]
             yield from pieces
 
-        files.write_pieces(_JOINED_NAME, chain(files.read_pieces(parts[0]), *map(records, parts[1:])))
+        first, *others = parts
+        files.write_pieces(_JOINED_NAME, chain(files.read_pieces(first), *map(records, others)))
         yield from batches
 
     spark.range(1, numPartitions=1).mapInArrow(concatenate, "id long").first()

@@ -33,6 +33,7 @@ from tracelake.sources.storage import Entry, Folder, uri
 # Tasks receive this module's helpers with their function, so executors need not have it installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_ENTRY = "path string, is_folder boolean, size_bytes long, modified_micros long"
 _ENTRIES_PER_BATCH = 10_000
 _BYTES_PER_BATCH = 32 << 20
 _FEWEST_FILES_PER_TASK, _MOST_FILES_PER_TASK = 200, 5000
@@ -60,10 +61,7 @@ def list_folder(spark: SparkSession, folder: str, recursive: bool = True) -> Dat
     to_visit = spark.range(1, numPartitions=1).select(F.lit("").alias("path"))
     while True:
         level, found = store_measured(
-            to_visit.mapInArrow(
-                list_entries, "path string, is_folder boolean, size_bytes long, modified_micros long"
-            ),
-            folders=F.count_if("is_folder"),
+            to_visit.mapInArrow(list_entries, _ENTRY), folders=F.count_if("is_folder")
         )
         files = level.where(~F.col("is_folder")).select(
             "path", "size_bytes", F.timestamp_micros("modified_micros").alias("modified_at")
@@ -119,7 +117,8 @@ def spread_files(files: DataFrame, count: int) -> DataFrame:
     Spark sizes partitions by bytes, and would give one task millions of small files.
     """
     to_fill_cluster = min(task_slots(files.sparkSession), count // _FEWEST_FILES_PER_TASK)
-    return files.repartition(max(1, to_fill_cluster, math.ceil(count / _MOST_FILES_PER_TASK)), "path")
+    tasks = max(1, to_fill_cluster, math.ceil(count / _MOST_FILES_PER_TASK))
+    return files.repartition(tasks, "path")
 
 
 def read_paths(spark: SparkSession, locations: list[str]) -> DataFrame:

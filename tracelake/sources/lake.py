@@ -89,7 +89,7 @@ class Lake:
                 name = self.table_name(zone, table)
                 if catalog.tableExists(name):
                     continue
-                held = [entry.path.removeprefix(f"{table}/") for entry in zone_folder.entries(table)]
+                held = [entry.path for entry in zone_folder.entries(table)]
                 partitioned = any("=" in item for item in held)
                 if partitioned or any(item.endswith(".parquet") for item in held):
                     catalog.createTable(name, self.folder(zone, table), "parquet")

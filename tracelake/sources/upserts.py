@@ -103,7 +103,7 @@ class UpsertTable:
     def _current_rows(self) -> str:
         if latest := self.history.latest():
             return self._newest_rows(latest["folders"])
-        nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) {quoted(f.name)}" for f in self._schema)
+        nulls = (f"NULL::{f.dataType.simpleString()} AS {quoted(f.name)}" for f in self._schema)
         return f"SELECT {', '.join(nulls)} LIMIT 0"
 
     def _newest_rows(self, folders: list[str]) -> str:

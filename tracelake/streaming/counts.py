@@ -64,10 +64,11 @@ def count_account_days(
         .groupBy(*keys)
         .agg(F.count("*").alias("error_count"), F.max("received_at").alias("last_received"))
     )
-    undated = reports.where(keys["event_date"].isNull())
+    times = reports.select("report_id", "received_at", "OccurredOn")
+    undated = times.where(keys["event_date"].isNull())
     return Maintained(
         job.upsert("account_days", counts, list(keys)),
-        job.append("account_days_undated", undated.select("report_id", "received_at", "OccurredOn")),
+        job.append("account_days_undated", undated),
     )
 
 

@@ -29,7 +29,8 @@ def ingest_files(job: StreamJob, folder: str, files_per_batch: int = 5000) -> In
     arrivals = (
         spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length long, content binary")
-        .options(pathGlobFilter="*.json", recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
+        .options(pathGlobFilter="*.json", recursiveFileLookup=True)
+        .option("maxFilesPerTrigger", files_per_batch)
         # By default a file that was copied in with a time over a week old would be ignored.
         .option("maxFileAge", "36500d")
         .load(folder)
