@@ -7,7 +7,7 @@ from pyspark.errors import PythonException
 from tests.builders import by_key, document, files_in, frame, local, ordered, table, write_folder
 from tracelake.plans.landing import compact_raw_files, land_raw_files
 from tracelake.sources import documents, files, storage
-from tracelake.sources.lake import RAW
+from tracelake.sources.lake import BRONZE, RAW
 
 # Made-up files with names and bytes that Spark's own readers would skip or change.
 AWKWARD = {
@@ -63,7 +63,8 @@ def test_every_compacted_file_can_be_restored(lake, export, tmp_path):
     for _ in range(2):
         packed = compact_raw_files(lake, export)
     restored = str(tmp_path / "restored")
-    files.write_files(packed, restored, keep_times=True)
+    as_export = files.open_export(lake.spark, lake.folder(BRONZE, "report_files"))
+    files.write_files(as_export, restored, keep_times=True)
     skipped = ("empty.json", "_hidden.json", ".dot")
     assert files_in(restored) == {p: content for p, content in AWKWARD.items() if p not in skipped}
     assert len({os.stat(f"{f}/a.json").st_mtime_ns // 1000 for f in (export, restored)}) == 1

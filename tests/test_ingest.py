@@ -7,7 +7,10 @@ from tests.builders import bag, by_key, document, frame, local, ordered, table,
 from tracelake import schemas
 from tracelake.plans.checks import VerificationError
 from tracelake.plans.ingest import LoadSettings, ReportLoad, run_load
-from tracelake.sources.lake import OUTPUTS, RAW
+from tracelake.reports.errors import error_groups
+from tracelake.sources.lake import GOLD, OUTPUTS, RAW
+from tracelake.streaming.counts import count_ips
+from tracelake.streaming.job import StreamJob
 
 REPORTS = {f"{n:02d}.json": document(f"ip{n % 3}", stack=[frame()] * (n % 3)) for n in range(1, 11)}
 # In path order: the dot file, ten reports, then an empty and a made-up broken file.
@@ -52,6 +55,17 @@ def test_a_wide_load_counts_frames_and_its_stage_serves_the_other_modes(lake, ra
     assert ordered(run_load(lake, "sql", own)) == [("run",)]
 
 
+def test_analyses_and_streams_read_what_a_wide_load_staged(spark, lake, raw):
+    load = ReportLoad(lake, LoadSettings(attribute=None))
+    load.ingest_in_chunks()
+    groups = error_groups(load.staged()).select("error_group", "report_count")
+    assert by_key(groups) == {"Boom|Shop|run": 7, "Boom||": 3, "||": 1}
+    job = StreamJob(spark, lake.zone(GOLD))
+    counts = count_ips(job, job.watch_stage(load.stage.location))
+    job.wait()
+    assert by_key(counts.read().drop("last_received")) == Counter(ADDRESSES.values())
+
+
 def test_each_commit_appends_its_chunks_and_no_task_reads_more_than_one(lake, raw):
     load, commits = ReportLoad(lake, LoadSettings(chunk_size=1, chunks_per_commit=10)), []
     load.ingest_in_chunks(on_commit=commits.append)

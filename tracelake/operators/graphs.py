@@ -131,7 +131,9 @@ def page_rank(
         source, target = (pc.index_in(inner[end], nodes).to_numpy() for end in ("source", "target"))
         share, mass = inner["share"].to_numpy(), inflow
         for _ in range(steps):
-            mass = inflow + np.bincount(target, share * mass[source], len(nodes))
+            mass, earlier = inflow + np.bincount(target, share * mass[source], len(nodes)), mass
+            if np.all(mass - earlier <= tolerance * (1 - damping) * mass):
+                break
         return pa.table({"node": nodes, "mass": mass})
 
     nodes = store(

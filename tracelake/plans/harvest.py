@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import math
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,7 @@ from tracelake.functions.json_text import is_json_object, parse_checked, parse_o
 from tracelake.functions.paths import is_plain_name, storable_name
 from tracelake.plans.entities import entity_rows
 from tracelake.scratch import store, store_measured
+from tracelake.session import side_by_side
 from tracelake.sources.bronze import overwrite_evolving_table
 from tracelake.sources.files import read_listed, spread_files, write_files
 from tracelake.sources.lake import BRONZE, RAW, STAGE, Lake, table_name_for
@@ -156,10 +158,11 @@ def harvest_to_bronze(
         read_listed(harvest.files.select("path", "size_bytes"), harvest.folder)
         .select(F.substring_index("path", "/", 1).alias("subfolder"), "content")
     )
-    tables = {}
-    for collection, subfolder in sorted(harvest.collections.items()):
+
+    def load(collection: str) -> tuple[str, str]:
         table = table_name_for(collection)
-        tables[collection] = lake.table_name(BRONZE, table)
-        rows = entity_rows(files.where(F.col("subfolder") == subfolder))
-        overwrite_evolving_table(rows, tables[collection], lake.folder(BRONZE, table))
-    return tables
+        rows = entity_rows(files.where(F.col("subfolder") == harvest.collections[collection]))
+        overwrite_evolving_table(rows, lake.table_name(BRONZE, table), lake.folder(BRONZE, table))
+        return collection, lake.table_name(BRONZE, table)
+
+    return dict(side_by_side(lake.spark, *(partial(load, each) for each in harvest.collections)))

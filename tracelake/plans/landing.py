@@ -8,20 +8,22 @@ from pyspark.sql import functions as F
 from tracelake import schemas
 from tracelake.operators.batches import repartition_for_write
 from tracelake.plans.checks import require_equal
-from tracelake.sources.files import data_files, list_folder, open_export, write_files
+from tracelake.sources.files import PACKED_MARKER, data_files, list_folder, open_export, write_files
 from tracelake.sources.lake import BRONZE, RAW, Lake
 from tracelake.sources.storage import Folder
 
 CRASH_FOLDER = "crashes"
 
 
-def land_files(lake: Lake, files: DataFrame, raw_folder: str) -> DataFrame:
+def land_files(
+    lake: Lake, files: DataFrame, raw_folder: str, read_back: bool = False
+) -> DataFrame:
     """Copy a file set into a folder of the raw zone, creating the zones that are missing.
 
     Returns the manifest: ``path``, ``object_key``, ``size_bytes`` and ``sha256``.
     """
     lake.create_zones()
-    return write_files(files, lake.folder(RAW, raw_folder)).select(
+    return write_files(files, lake.folder(RAW, raw_folder), read_back=read_back).select(
         "path",
         F.concat(F.lit(f"{RAW}/{raw_folder}/"), "path").alias("object_key"),
         "size_bytes",
@@ -30,23 +32,27 @@ def land_files(lake: Lake, files: DataFrame, raw_folder: str) -> DataFrame:
 
 
 def land_raw_files(
-    lake: Lake, export: str, raw_folder: str = CRASH_FOLDER, only_missing: bool = False
+    lake: Lake,
+    export: str,
+    raw_folder: str = CRASH_FOLDER,
+    only_missing: bool = False,
+    read_back: bool = True,
 ) -> DataFrame:
     """Copy every file of an export byte for byte, and return the manifest of the copies.
 
     An earlier copy under the same key is replaced, unless ``only_missing`` is set to finish a
-    landing that was stopped.
+    landing that was stopped. Turn off ``read_back`` to save reading each copy for the manifest.
     """
     target = lake.folder(RAW, raw_folder)
     landed = list_folder(lake.spark, target) if only_missing and Folder(target).exists() else None
-    return land_files(lake, open_export(lake.spark, export, without=landed), raw_folder)
+    return land_files(lake, open_export(lake.spark, export, without=landed), raw_folder, read_back)
 
 
 def compact_raw_files(lake: Lake, export: str, table: str = "report_files") -> DataFrame:
     """Pack an export's small files into a bronze table of a few large ones, and return it.
 
-    The table is a file set, so every file can be restored from it, and jobs that take a file set
-    can read it without opening one object per report. The export stays where it is.
+    Every file can be restored from the table, and its location can stand in for the export in any
+    job, which then need not open one object per report. The export stays where it is.
     """
     totals = (F.count("*").alias("files"), F.sum(F.octet_length("content")).alias("bytes"))
     source = Observation()
@@ -55,4 +61,5 @@ def compact_raw_files(lake: Lake, export: str, table: str = "report_files") -> D
         BRONZE, table, repartition_for_write(files).observe(source, *totals)
     )
     require_equal(f"totals of {table}", packed.agg(*totals).first().asDict(), source.get)
+    Folder(lake.folder(BRONZE, table)).write(PACKED_MARKER, b"")
     return packed

@@ -12,6 +12,7 @@ from tracelake.functions.json_text import PARSED
 from tracelake.operators.traces import distinct_reports
 from tracelake.plans.checks import require_equal
 from tracelake.plans.landing import CRASH_FOLDER, land_raw_files
+from tracelake.session import side_by_side
 from tracelake.sources.documents import check_documents, rejected_documents
 from tracelake.sources.files import data_files, list_folder, read_listed
 from tracelake.sources.lake import BRONZE, GOLD, RAW, SILVER, Lake
@@ -44,11 +45,10 @@ def refine_stage(lake: Lake, staged: DataFrame, table: str = "reports") -> Refin
     """
     reason = F.when(fields.event_date().isNull(), "bad_time").when(F.isnull("Error"), "no_error")
     judged = staged.withColumn("reason", reason)
-    valid, invalid = judged.where(F.isnull("reason")), judged.where(F.isnotnull("reason"))
-    refined = Refined(
-        _write_by_date(lake, table, distinct_reports(valid, **silver_columns())),
-        lake.overwrite_table(SILVER, f"{table}_quarantine", invalid.dropDuplicates(["report_id"])),
-    )
+    valid = distinct_reports(judged.where(F.isnull("reason")), **silver_columns())
+    invalid = judged.where(F.isnotnull("reason")).dropDuplicates(["report_id"])
+    refined = _write_silver(lake, table, valid, invalid)
+
     stored = refined.reports.select("report_id").union(refined.quarantine.select("report_id"))
     miscounted = (
         stored.withColumn("is_stored", F.lit(True))
@@ -87,13 +87,10 @@ def bronze_to_silver(lake: Lake) -> None:
     columns = silver_columns()
     typed = lake.table(BRONZE, "crashes").withColumns(columns)
     dated = typed.dropna(subset="event_date").select("content_sha256", *columns)
-    _write_by_date(lake, "crashes", dated.distinct())
-    undated = typed.where(F.isnull("event_date"))
-    lake.overwrite_table(
-        SILVER,
-        "crashes_quarantine",
-        undated.select("path", "OccurredOn", F.lit("bad_time").alias("reason")),
+    undated = typed.where(F.isnull("event_date")).select(
+        "path", "OccurredOn", F.lit("bad_time").alias("reason")
     )
+    _write_silver(lake, "crashes", dated.distinct(), undated)
 
 
 def silver_to_gold(lake: Lake) -> DataFrame:
@@ -106,6 +103,11 @@ def silver_to_gold(lake: Lake) -> DataFrame:
     return lake.overwrite_table(GOLD, "daily_errors", summary)
 
 
-def _write_by_date(lake: Lake, table: str, rows: DataFrame) -> DataFrame:
+def _write_silver(lake: Lake, table: str, reports: DataFrame, set_aside: DataFrame) -> Refined:
     # Rebalancing gives a quiet day one file and splits a busy day over as many tasks as it needs.
-    return lake.overwrite_table(SILVER, table, rows.hint("rebalance", "event_date"), ["event_date"])
+    by_date = reports.hint("rebalance", "event_date")
+    return Refined(*side_by_side(
+        lake.spark,
+        lambda: lake.overwrite_table(SILVER, table, by_date, ["event_date"]),
+        lambda: lake.overwrite_table(SILVER, f"{table}_quarantine", set_aside),
+    ))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime, timezone
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from tracelake.plans.merges import DailyAccountSummary, IpSummary
 from tracelake.queries.entities import LATEST_HARVEST
 from tracelake.reports import clients
 from tracelake.scratch import scratch_folder
+from tracelake.session import side_by_side
 from tracelake.sources import catalog, csv_files
 from tracelake.sources.datasets import COLLECTIONS, export_location, harvested_files, staged_reports
 from tracelake.sources.lake import BRONZE, SILVER, Lake
@@ -115,14 +116,16 @@ def append_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per address from stages in three formats, each appended to in two chunks."""
     reports = staged_reports(spark, data_dir)
     is_early = F.col("received_at") < SECOND_CHUNK_FROM
-    counts = []
-    for file_format, compression in STAGE_FORMATS.items():
-        stage = Stage(scratch_folder(spark, "stage"), file_format, compression)
+
+    def staged_as(file_format: str) -> DataFrame:
+        stage = Stage(scratch_folder(spark, "stage"), file_format, STAGE_FORMATS[file_format])
         for in_chunk in (is_early, ~is_early):
             stage.append(_addresses(reports.where(in_chunk)))
         staged = stage.read(spark, _addresses(reports).schema)
-        counts.append(staged.select(F.lit(file_format).alias("stage_format"), IP_COLUMN))
-    together = reduce(DataFrame.union, counts)
+        return staged.select(F.lit(file_format).alias("stage_format"), IP_COLUMN)
+
+    stages = side_by_side(spark, *(partial(staged_as, name) for name in STAGE_FORMATS))
+    together = reduce(DataFrame.union, stages)
     return together.groupBy(*together.columns).agg(F.count("*").alias("IpCount"))
 
 
@@ -137,11 +140,17 @@ def export_csv_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog's view of a lake with both trace tables and the three entity tables."""
     lake, reports = Lake.scratch(spark), staged_reports(spark, data_dir)
-    _publish_narrow(lake, data_dir)
-    publish.publish_stage(lake, reports, table="error_frames")
-    for collection in COLLECTIONS:
+
+    def load_entities(collection: str) -> None:
         files = harvested_files(spark, data_dir, collection)
         load_harvest(lake, files.where(F.col("harvest_no") == LATEST_HARVEST), collection)
+
+    side_by_side(
+        spark,
+        lambda: publish.publish_stage(lake, reports, table="error_frames"),
+        lambda: _publish_narrow(lake, data_dir),
+        *(partial(load_entities, collection) for collection in COLLECTIONS),
+    )
     lookup_table = lake.table_name(BRONZE, "types")
     spark.catalog.cacheTable(lookup_table)
     try:

@@ -6,10 +6,12 @@ Everything goes to the shared folder named by ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import atexit
+import posixpath
 import shutil
 import tempfile
 import uuid
 from typing import Any
+from urllib.parse import urlsplit
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -23,14 +25,16 @@ def scratch_root(spark: SparkSession) -> str:
     A cluster must name a folder, because its executors share no temporary one.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(SCRATCH_SETTING, None)
-        if not folder:
-            if not context.master.startswith("local"):
-                raise RuntimeError(f"set {SCRATCH_SETTING} to a folder that all executors share")
-            folder = tempfile.mkdtemp(prefix="tracelake-")
-            atexit.register(shutil.rmtree, folder, ignore_errors=True)
-        context.setCheckpointDir(folder)
+    named, in_use = spark.conf.get(SCRATCH_SETTING, None), context.getCheckpointDir()
+    if named:
+        if posixpath.normpath(urlsplit(named).path or "/") not in (in_use or ""):
+            context.setCheckpointDir(named)
+    elif not in_use:
+        if not context.master.startswith("local"):
+            raise RuntimeError(f"set {SCRATCH_SETTING} to a folder that all executors share")
+        own_folder = tempfile.mkdtemp(prefix="tracelake-")
+        atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+        context.setCheckpointDir(own_folder)
     return context.getCheckpointDir()
 
 

@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
+
+_STEPS_AT_ONCE = 8
 _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -15,6 +21,10 @@ _DEFAULTS = {
     # Unlike the default INT96, this type has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every column expression slows down building large plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A load repeats the same plans for each commit; this keeps their generated code compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
@@ -39,3 +49,10 @@ def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
 def task_slots(spark: SparkSession) -> int:
     """How many tasks the cluster runs at a time."""
     return spark.sparkContext.defaultParallelism
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """Run independent steps at the same time, so that one's tasks fill the other's idle cores."""
+    with ThreadPoolExecutor(_STEPS_AT_ONCE) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in started]

@@ -14,6 +14,7 @@ import hashlib
 import math
 import posixpath
 import sys
+from collections import deque
 from collections.abc import Iterable, Iterator
 from itertools import islice
 from urllib.parse import unquote
@@ -33,8 +34,13 @@ from tracelake.sources.storage import Entry, Folder, uri
 # Tasks receive this module's helpers with their function, so executors need not have it installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+PACKED_MARKER = "_packed_files"
+
 _ENTRY = "path string, is_folder boolean, size_bytes long, modified_micros long"
 _ENTRIES_PER_BATCH = 10_000
+# Opening a folder takes a request, as does listing a page of this many entries.
+_ENTRIES_PER_REQUEST = 1000
+_ENTRIES_PER_WALK = 20_000
 _BYTES_PER_BATCH = 32 << 20
 _FEWEST_FILES_PER_TASK, _MOST_FILES_PER_TASK = 200, 5000
 _SMALLEST_SPLIT_BYTES = 4 << 20
@@ -44,7 +50,8 @@ _BYTES_WORTH_A_TASK = 128 << 10
 def list_folder(spark: SparkSession, folder: str, recursive: bool = True) -> DataFrame:
     """Every file below ``folder``, empty and hidden ones included, as of now.
 
-    The tree is walked one level per job, with that level's subfolders spread over the cluster.
+    A task walks down from its folders until it has done a fair share of work. The subfolders that
+    it has not reached by then are spread over the cluster for the next job.
     """
     folder = uri(folder)
     if not Folder(folder).exists():
@@ -53,7 +60,7 @@ def list_folder(spark: SparkSession, folder: str, recursive: bool = True) -> Dat
     def list_entries(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         source = Folder(folder)
         subfolders = (path for batch in batches for path in batch["path"].to_pylist())
-        entries = (entry for path in subfolders for entry in source.entries(path))
+        entries = (entry for path in subfolders for entry in _walk(source, path))
         while some := list(islice(entries, _ENTRIES_PER_BATCH)):
             yield pa.record_batch(dict(zip(Entry._fields, zip(*some))))
 
@@ -73,6 +80,19 @@ def list_folder(spark: SparkSession, folder: str, recursive: bool = True) -> Dat
         to_visit = level.where("is_folder").select("path").repartition(tasks)
 
 
+def _walk(source: Folder, start: str) -> Iterator[Entry]:
+    """The files found from ``start`` down within one task's share, and the folders left over."""
+    waiting, effort = deque([Entry(start, True, 0, 0)]), 0
+    while waiting and effort < _ENTRIES_PER_WALK:
+        for entry in source.entries(waiting.popleft().path):
+            effort += _ENTRIES_PER_REQUEST if entry.is_folder else 1
+            if entry.is_folder and effort < _ENTRIES_PER_WALK:
+                waiting.append(entry)
+            else:
+                yield entry
+    yield from waiting
+
+
 def list_from_inventory(objects: DataFrame, prefix: str) -> DataFrame:
     """The listing of the folder ``prefix``, taken from a table of a store's objects."""
     key = F.col("object_key")
@@ -144,12 +164,13 @@ def read_paths(spark: SparkSession, locations: list[str]) -> DataFrame:
 def open_export(
     spark: SparkSession, location: str, json_only: bool = False, without: DataFrame | None = None
 ) -> DataFrame:
-    """The file set of an export: a folder, or a packed copy of one if it ends in ``.parquet``.
+    """The file set of an export: a folder of files, or a Parquet table that holds a file set.
 
+    A table is known by the ending ``.parquet`` or by the marker that compaction leaves.
     ``json_only`` keeps just the top-level ``.json`` files, and ``without`` lists paths to leave
     out. In a folder, the other files are not opened.
     """
-    is_packed = uri(location).endswith(".parquet")
+    is_packed = uri(location).endswith(".parquet") or Folder(location).exists(PACKED_MARKER)
     if is_packed:
         files = spread_small_input(spark.read.schema(schemas.FILE_SET).parquet(uri(location)))
     else:
@@ -188,11 +209,14 @@ def data_files(files: DataFrame) -> DataFrame:
     return files.where(is_data_file(F.col("path"), size))
 
 
-def write_files(files: DataFrame, folder: str, keep_times: bool = False) -> DataFrame:
+def write_files(
+    files: DataFrame, folder: str, keep_times: bool = False, read_back: bool = False
+) -> DataFrame:
     """Write each ``(path, content)`` row as a file below ``folder``, replacing earlier copies.
 
-    Returns the manifest ``(path, size_bytes, sha256)`` once all files are written. A path that
-    leads out of the folder fails the job. A retried task writes the same files again.
+    Returns the manifest ``(path, size_bytes, sha256)`` once all files are written. It describes the
+    bytes sent, or with ``read_back`` the copies as the store returns them. A path that leads out of
+    the folder fails the job. A retried task writes the same files again.
     """
     folder = uri(folder)
     Folder(folder).create()
@@ -202,6 +226,8 @@ def write_files(files: DataFrame, folder: str, keep_times: bool = False) -> Data
         for batch in batches:
             paths, contents, times = (column.to_pylist() for column in batch.columns)
             target.each(target.write, paths, contents, times)
+            if read_back:
+                contents = target.each(target.read, paths)
             yield pa.record_batch({
                 "path": batch["path"],
                 "size_bytes": pa.array(map(len, contents), pa.int64()),

@@ -64,8 +64,10 @@ class Folder:
             self._store, top = fs.FileSystem.from_uri(f"{scheme}://{authority}/")
             self._root = f"{top.rstrip('/')}/{path}".rstrip("/")
 
-    def exists(self) -> bool:
-        return self._store.get_file_info(self._root).type != fs.FileType.NotFound
+    def exists(self, path: str = "") -> bool:
+        """Whether ``path``, or by default the folder itself, is there."""
+        where = join(self._root, path) if path else self._root
+        return self._store.get_file_info(where).type != fs.FileType.NotFound
 
     def create(self) -> None:
         self._store.create_dir(self._root)
