@@ -1,6 +1,8 @@
 from collections import Counter
 from dataclasses import replace
+from urllib.parse import unquote
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.builders import bag, by_key, document, frame, local, ordered, table, write_folder
@@ -99,6 +101,20 @@ def test_a_restart_completes_a_chunk_that_was_only_partly_committed(spark, lake,
     assert by_key(run_load(lake, "resume")) == Counter(ADDRESSES.values())
 
 
+def test_the_leftovers_of_a_killed_write_are_never_staged(lake, raw):
+    load = ReportLoad(lake)
+    load.ingest_in_chunks()
+    # Turn the stage into what a kill leaves: tasks that finished in a job that never committed.
+    for number, file in enumerate(load.staged().inputFiles()):
+        written = local(unquote(file))
+        if pq.read_metadata(written).num_rows:
+            task = written.parent / "_temporary" / "0" / f"task_1_0001_m_{number:06d}"
+            task.mkdir(parents=True)
+            written.rename(task / written.name)
+    assert load.staged().count() == 0
+    assert staged_by(lake) == ADDRESSES
+
+
 @pytest.mark.parametrize("position, skipped", [(-1, 0), (2, 0), (3, 1), (13, 10), (14, 11)])
 def test_a_position_counts_from_one_through_all_listed_files(lake, raw, position, skipped):
     assert sorted(staged_by(lake, position=position)) == list(ADDRESSES)[skipped:]

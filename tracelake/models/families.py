@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from tracelake.functions import fields
 from tracelake.operators.traces import distinct_reports
-from tracelake.scratch import materialize
+from tracelake.scratch import materialize, store_measured
+
+_PIECES_PER_PATH = 4
 
 
 def cluster_crash_reports(
@@ -27,18 +29,27 @@ def cluster_crash_reports(
     stacks = materialize(distinct_reports(
         reports.where(F.size(names) > 0), methods=F.sort_array(F.array_distinct(hashes))
     ))
-    if stacks.isEmpty():
+    paths, seen = store_measured(stacks.groupBy("methods").count(), mean=F.avg("count"))
+    if seen["mean"] is None:
         return reports.sparkSession.createDataFrame(
             [], "report_id long, cluster_no int, cluster_reports long"
         )
+
+    # Spark's seeding ignores weights and would spend its centres on rare paths. Cutting each path
+    # into pieces of similar weight makes it draw paths about as often as they occur.
+    pieces = F.ceil(_PIECES_PER_PATH * F.col("count") / seen["mean"]).cast("int")
+    weights = F.explode(F.array_repeat(F.col("count") / pieces, pieces))
     vectors = HashingTF(inputCol="methods", outputCol="features", numFeatures=dimensions)
-    paths = materialize(vectors.transform(stacks.groupBy("methods").count()).drop("methods"))
     # The row solver keeps vectors sparse, and copes with fewer distinct paths than families.
-    k_means = KMeans(k=families, weightCol="count", maxIter=passes, seed=seed, solver="row")
-    model = k_means.fit(paths)
-    sizes = model.transform(paths).groupBy("prediction").agg(F.sum("count").alias("reports"))
+    k_means = KMeans(k=families, weightCol="weight", maxIter=passes, seed=seed, solver="row")
+    model = k_means.fit(vectors.transform(paths).withColumn("weight", weights))
+
+    def with_family(rows: DataFrame) -> DataFrame:
+        return model.transform(vectors.transform(rows))
+
+    sizes = with_family(paths).groupBy("prediction").agg(F.sum("count").alias("reports"))
     return (
-        model.transform(vectors.transform(stacks))
+        with_family(stacks)
         .join(F.broadcast(sizes), "prediction", "left")  # one row per family
         .select("report_id", "prediction", "reports")
         .toDF("report_id", "cluster_no", "cluster_reports")

@@ -47,8 +47,12 @@ def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
 
 
 def task_slots(spark: SparkSession) -> int:
-    """How many tasks the cluster runs at a time."""
-    return spark.sparkContext.defaultParallelism
+    """How many tasks it takes to keep the cluster busy."""
+    cores = spark.sparkContext.defaultParallelism
+    if spark.sparkContext.master.startswith("local"):
+        return cores
+    # Executors may still be joining, or be added only once there are tasks waiting for them.
+    return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tracelake.sources import csv_files
-from tracelake.sources.storage import Folder, uri
+from tracelake.sources.storage import Folder, join, uri
 
 
 @dataclass(frozen=True)
@@ -21,16 +22,20 @@ class Stage:
     header: bool = True
 
     def exists(self) -> bool:
-        """Whether a write has been completed here."""
+        """Whether the stage has been started."""
         return any(not e.path.startswith(("_", ".")) for e in Folder(self.location).entries())
 
     def append(self, rows: DataFrame) -> None:
-        """Add a chunk, keeping everything staged before."""
-        self._write(rows, "append")
+        """Add a chunk, keeping everything staged before.
+
+        Each append gets a subfolder. In a shared folder, Hadoop would commit the finished tasks
+        of a killed write along with the next one, and so stage their rows twice.
+        """
+        self._write(rows, join(uri(self.location), f"append-{uuid.uuid4().hex}"), "append")
 
     def start_over(self, rows: DataFrame) -> None:
         """Make ``rows`` all that the stage holds."""
-        self._write(rows, "overwrite")
+        self._write(rows, uri(self.location), "overwrite")
 
     def read(self, spark: SparkSession, schema: StructType | None = None) -> DataFrame:
         """Everything staged so far.
@@ -38,17 +43,18 @@ class Stage:
         Without ``schema`` the chunks' schemas are merged, and a field is null in the rows of a
         chunk that lacks it. Pass the schema where it is known, to save reading every footer.
         """
-        reader = spark.read.format(self.file_format).option("mergeSchema", True)
+        reader = spark.read.format(self.file_format)
+        reader = reader.options(mergeSchema=True, recursiveFileLookup=True)
         if self.file_format == "csv":
             reader = reader.option("header", self.header)
             columns = len(schema or reader.load(uri(self.location)).schema)
             reader = reader.options(**csv_files.read_options(columns))
         return reader.load(uri(self.location), schema=schema)
 
-    def _write(self, rows: DataFrame, mode: str) -> None:
+    def _write(self, rows: DataFrame, folder: str, mode: str) -> None:
         options = {"compression": self.compression}
         if self.file_format == "csv":
             options |= csv_files.write_options(len(rows.columns)) | {"header": self.header}
         elif self.file_format == "json":
             options["ignoreNullFields"] = False
-        rows.write.save(uri(self.location), self.file_format, mode, **options)
+        rows.write.save(folder, self.file_format, mode, **options)

@@ -52,7 +52,8 @@ class StreamJob:
 
     def watch_stage(self, folder: str, schema: StructType = schemas.STAGED_REPORT) -> DataFrame:
         """The rows appended to a Parquet folder, as a stream. Each batch takes all new files."""
-        return self.stream_session.readStream.schema(schema).parquet(uri(folder))
+        reader = self.stream_session.readStream.schema(schema)
+        return reader.parquet(uri(folder), recursiveFileLookup=True)
 
     def batch_table(self, name: str, schema: StructType | str) -> BatchTable:
         """An append-only table of this job."""
