@@ -70,8 +70,12 @@ def test_a_restarted_harvest_fetches_only_what_is_missing(spark, lake):
 
     with pytest.raises(ConnectionError):
         harvest.harvest_rest_entities(lake, pages, failing_second_time, urls_per_commit=4)
-    names = harvest.harvest_to_bronze(lake, pages, failing_second_time, resume=True)
+    done = harvest.harvest_rest_entities(lake, pages, failing_second_time, resume=True)
+    names = harvest.load_into_bronze(lake, done)
     assert asked[0] and asked[2] == set(urls) - asked[0]
+
+    during_outage = harvest.harvest_rest_entities(lake, pages, service(spark))
+    assert harvest.load_into_bronze(lake, during_outage) == {}
     assert spark.table(names["Odd Name"]).count() == len(urls)
 
 

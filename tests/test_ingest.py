@@ -60,7 +60,8 @@ def test_a_wide_load_counts_frames_and_its_stage_serves_the_other_modes(lake, ra
 def test_analyses_and_streams_read_what_a_wide_load_staged(spark, lake, raw):
     load = ReportLoad(lake, LoadSettings(attribute=None))
     load.ingest_in_chunks()
-    groups = error_groups(load.staged()).select("error_group", "report_count")
+    staged = spark.read.parquet(load.stage.location)
+    groups = error_groups(staged).select("error_group", "report_count")
     assert by_key(groups) == {"Boom|Shop|run": 7, "Boom||": 3, "||": 1}
     job = StreamJob(spark, lake.zone(GOLD))
     counts = count_ips(job, job.watch_stage(load.stage.location))
@@ -147,7 +148,9 @@ def test_any_dotted_attribute_can_be_loaded_alone(lake, tmp_path):
         ReportLoad(lake, settings).ingest_in_chunks()
 
 
-def test_a_stage_of_another_attribute_is_not_published_as_nulls(lake, raw):
+def test_a_missing_stage_or_one_of_another_attribute_is_not_published(lake, raw):
+    with pytest.raises(FileNotFoundError):
+        run_load(lake, "publish")
     staged_by(lake, attribute="MachineName", alias="Machine")
     with pytest.raises(VerificationError):
         run_load(lake, "publish")

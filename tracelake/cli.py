@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tracelake.plans.account_report import AccountReport
-from tracelake.plans.harvest import harvest_to_bronze
+from tracelake.plans.harvest import harvest_rest_entities, load_into_bronze
 from tracelake.plans.ingest import MODES, LoadSettings, run_load
 from tracelake.plans.landing import CRASH_FOLDER, compact_raw_files, land_raw_files
 from tracelake.plans.refine import raw_to_gold
@@ -19,7 +19,6 @@ from tracelake.queries import accounts, clients, entities, errors, files, loads,
 from tracelake.reports.loads import zone_storage_stats
 from tracelake.session import build_session
 from tracelake.sources.bronze import table_load_history
-from tracelake.sources.catalog import catalog_inventory
 from tracelake.sources.csv_files import export_csv_report
 from tracelake.sources.files import list_folder
 from tracelake.sources.lake import BRONZE, RAW, Lake
@@ -89,8 +88,12 @@ def _storage(spark: SparkSession, options: argparse.Namespace) -> Results:
 def _harvest(spark: SparkSession, options: argparse.Namespace) -> Results:
     lake, service = _lake(spark, options), http_service(options.tasks)
     pages = fetch_index(spark, dict(options.collections), service)
-    harvest_to_bronze(lake, pages, service, resume=options.resume)
-    return {"tables": catalog_inventory(spark, [lake.database(BRONZE)])}
+    done = harvest_rest_entities(lake, pages, service, resume=options.resume)
+    load_into_bronze(lake, done)
+    return {
+        "outcomes": done.entries.groupBy("collection_name", "outcome").count(),
+        "unreadable_pages": done.unreadable_pages,
+    }
 
 
 def _history(spark: SparkSession, options: argparse.Namespace) -> Results:

@@ -63,9 +63,9 @@ def harvest_rest_entities(
     spark, folder = lake.spark, lake.folder(RAW, name)
 
     def record(what: str, rows: DataFrame) -> DataFrame:
-        records = Stage(lake.folder(STAGE, f"{name}/{what}"))
-        records.start_over(rows)
-        return records.read(spark, rows.schema)
+        location = lake.folder(STAGE, f"{name}/{what}")
+        rows.write.parquet(location, mode="overwrite")
+        return spark.read.schema(rows.schema).parquet(location)
 
     results = parse_object(F.col("body"), "results variant")["results"]
     listed = results.try_cast("array<struct<name:string,url:string>>")
@@ -97,17 +97,17 @@ def _fetch_missing(
 ) -> DataFrame:
     """Stage ``(url, content)`` for each URL that yields one JSON object, and return the stage."""
     spark, schema = urls.sparkSession, StructType.fromDDL("url string, content string")
-    resume = resume and stage.exists()
-    if resume:
+    if resume and stage.exists():
         urls = urls.join(stage.read(spark, schema), "url", "left_anti")
+    else:
+        stage.start_over(spark, schema)
     urls, seen = store_measured(urls, urls=F.count("*"))
-    commits = max(1, math.ceil(seen["urls"] / urls_per_commit))
+    commits = math.ceil(seen["urls"] / urls_per_commit)
     body = F.col("body")
     content = F.when((F.col("status_code") == 200) & is_json_object(body), single_line(body))
     for commit in range(commits):
         answers = service(urls.where(F.pmod(F.xxhash64("url"), F.lit(commits)) == commit))
-        write = stage.append if resume or commit else stage.start_over
-        write(answers.select("url", computed_once(content).alias("content")).dropna())
+        stage.append(answers.select("url", computed_once(content).alias("content")).dropna())
         log.info("fetched part %d of %d of %d URLs", commit + 1, commits, seen["urls"])
     return stage.read(spark, schema)
 
@@ -148,16 +148,17 @@ def entries_with_ids(harvest: Harvest) -> DataFrame:
     return written.join(ids, "path").unionByName(others, allowMissingColumns=True).drop("path")
 
 
-def harvest_to_bronze(
-    lake: Lake, pages: DataFrame, service: Service, name: str = "api", resume: bool = False
-) -> dict[str, str]:
-    """Harvest, then load each collection's files into a bronze table. Returns the tables' names."""
-    harvest = harvest_rest_entities(lake, pages, service, name, resume)
-    # Each small file is opened once; schemas are then found and applied on the stored copy.
-    files = store(
-        read_listed(harvest.files.select("path", "size_bytes"), harvest.folder)
-        .select(F.substring_index("path", "/", 1).alias("subfolder"), "content")
+def load_into_bronze(lake: Lake, harvest: Harvest) -> dict[str, str]:
+    """Overwrite each collection's bronze table with its files, and return the tables' names.
+
+    A collection without a single file keeps its earlier table, so an outage empties nothing.
+    """
+    listing = harvest.files.select(
+        "path", "size_bytes", F.substring_index("path", "/", 1).alias("subfolder")
     )
+    # Each small file is opened once; schemas are then found and applied on the stored copy.
+    files = store(read_listed(listing, harvest.folder))
+    with_files = {row.subfolder for row in listing.select("subfolder").distinct().collect()}
 
     def load(collection: str) -> tuple[str, str]:
         table = table_name_for(collection)
@@ -165,4 +166,5 @@ def harvest_to_bronze(
         overwrite_evolving_table(rows, lake.table_name(BRONZE, table), lake.folder(BRONZE, table))
         return collection, lake.table_name(BRONZE, table)
 
-    return dict(side_by_side(lake.spark, *(partial(load, each) for each in harvest.collections)))
+    filled = [name for name, subfolder in harvest.collections.items() if subfolder in with_files]
+    return dict(side_by_side(lake.spark, *(partial(load, collection) for collection in filled)))

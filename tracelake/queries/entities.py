@@ -33,9 +33,9 @@ def harvest_rest_entities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def harvest_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each column is filled in the bronze tables harvested from the recorded service."""
-    pages, service = _recording(spark, data_dir)
-    tables = harvest.harvest_to_bronze(Lake.scratch(spark), pages, service, resume=True)
-    return _key_fill_of(spark, tables, "collection_name")
+    lake = Lake.scratch(spark)
+    done = harvest.harvest_rest_entities(lake, *_recording(spark, data_dir), resume=True)
+    return _key_fill_of(spark, harvest.load_into_bronze(lake, done), "collection_name")
 
 
 def write_entity_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,7 +35,8 @@ def table_location(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``name`` with its declared schema, so no job runs to find it."""
-    return spark.read.schema(TABLES[name]).parquet(table_location(data_dir, name))
+    schema = TABLES[name]
+    return spark.read.schema(schema).parquet(table_location(data_dir, name)).select(*schema.names)
 
 
 def staged_reports(spark: SparkSession, data_dir: str) -> DataFrame:

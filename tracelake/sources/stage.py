@@ -6,6 +6,7 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tracelake.sources import csv_files
@@ -28,14 +29,16 @@ class Stage:
     def append(self, rows: DataFrame) -> None:
         """Add a chunk, keeping everything staged before.
 
-        Each append gets a subfolder. In a shared folder, Hadoop would commit the finished tasks
-        of a killed write along with the next one, and so stage their rows twice.
+        Each append gets a subfolder, named like a partition so that any reader finds it. In a
+        shared folder, Hadoop would commit the finished tasks of a killed write along with the next
+        one, and so stage their rows twice.
         """
-        self._write(rows, join(uri(self.location), f"append-{uuid.uuid4().hex}"), "append")
+        self._write(rows, join(uri(self.location), f"append_id={uuid.uuid4()}"), "append")
 
-    def start_over(self, rows: DataFrame) -> None:
-        """Make ``rows`` all that the stage holds."""
-        self._write(rows, uri(self.location), "overwrite")
+    def start_over(self, spark: SparkSession, schema: StructType) -> None:
+        """Overwrite the stage with an empty one that has the given columns."""
+        nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+        self._write(spark.range(0).select(*nulls), uri(self.location), "overwrite")
 
     def read(self, spark: SparkSession, schema: StructType | None = None) -> DataFrame:
         """Everything staged so far.
