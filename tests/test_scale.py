@@ -40,6 +40,7 @@ def test_a_report_stays_in_the_jvm_and_never_narrows_to_one_task(plan_of, name):
 @pytest.mark.parametrize("name, columns", [
     ("top_ips", "Request:struct<IpAddress:string>"),
     ("staged_row_count", "source_file:string"),
+    ("approx_heavy_ips", "Request:struct<IpAddress:string>"),
     (
         "root_causes",
         "report_id:bigint,Error:struct<Message:string,ClassName:string,InnerError:string>",

@@ -13,13 +13,17 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
-from tracelake.operators.batches import repartition_for_write, split_into_batches
+from tracelake.operators.batches import (
+    repartition_for_write,
+    split_into_batches,
+    spread_small_input,
+)
 from tracelake.operators.traces import flatten_error_traces, project_columns
 from tracelake.plans.checks import require_equal
 from tracelake.plans.landing import CRASH_FOLDER, land_files
 from tracelake.sources.catalog import preview_table, table_row_count
 from tracelake.sources.documents import parse_documents
-from tracelake.sources.files import data_files, open_export, read_listed, spread_small_input
+from tracelake.sources.files import data_files, open_export, read_listed
 from tracelake.sources.lake import RAW, SILVER, Lake
 
 log = logging.getLogger(__name__)

@@ -151,12 +151,8 @@ def catalog_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: _publish_narrow(lake, data_dir),
         *(partial(load_entities, collection) for collection in COLLECTIONS),
     )
-    lookup_table = lake.table_name(BRONZE, "types")
-    spark.catalog.cacheTable(lookup_table)
-    try:
-        return catalog.catalog_inventory(spark, [lake.database(SILVER), lake.database(BRONZE)])
-    finally:
-        spark.catalog.uncacheTable(lookup_table)
+    spark.catalog.cacheTable(lake.table_name(BRONZE, "types"))
+    return catalog.catalog_inventory(spark, [lake.database(SILVER), lake.database(BRONZE)])
 
 
 def silver_reports(spark: SparkSession, data_dir: str) -> DataFrame:

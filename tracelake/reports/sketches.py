@@ -2,13 +2,16 @@
 
 Distinct counts use theta sketches, which keep a set's smallest hashes. Unlike a HyperLogLog
 estimate, theirs depends only on the set, and not on repeats, order or partitioning.
+
+Each task makes one sketch per key. They are merged in two steps, first within *lanes* of tasks,
+because a common key would otherwise send the sketches of a million tasks to a single one.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tracelake.functions import fields, paths
@@ -17,14 +20,25 @@ from tracelake.functions import fields, paths
 _LOG_HASHES = 14
 # Ranks are off by at most one in this many rows.
 _RANK_ACCURACY = 10_000
+_LANES = 1024
 
 
 def approx_distinct_ips(reports: DataFrame) -> DataFrame:
     """Per error class: its exact rows, and about how many addresses and users it reaches."""
-    return reports.groupBy(fields.error_class().alias("error_class")).agg(
-        F.count("*").alias("row_count"),
-        F.theta_sketch_estimate(_sketch(fields.known_ip())).alias("approx_ips"),
-        F.theta_sketch_estimate(_sketch(fields.known_user())).alias("approx_users"),
+    reached = reports.select(
+        fields.error_class().alias("error_class"),
+        fields.known_ip().alias("ip"),
+        fields.known_user().alias("user"),
+    )
+    return (
+        _by_lane(reached, "error_class")
+        .agg(F.count("*").alias("rows"), _sketch("ip").alias("ips"), _sketch("user").alias("users"))
+        .groupBy("error_class")
+        .agg(
+            F.sum("rows").alias("row_count"),
+            F.theta_sketch_estimate(_union(F.col("ips"))).alias("approx_ips"),
+            F.theta_sketch_estimate(_union(F.col("users"))).alias("approx_users"),
+        )
     )
 
 
@@ -35,11 +49,14 @@ def approx_heavy_ips(reports: DataFrame, share: float = 0.002) -> DataFrame:
     less than a quarter of ``share``, and the cut lies midway between the two bounds.
     """
     counters, candidates = math.ceil(16 / share), math.ceil(2 / share)
-    top = F.call_function("approx_top_k", F.col("ip"), F.lit(candidates), F.lit(counters))
+    sketch = F.call_function("approx_top_k_accumulate", F.col("ip"), F.lit(counters))
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(counters))
+    top = F.call_function("approx_top_k_estimate", merged, F.lit(candidates))
     return (
-        reports.select(fields.known_ip().alias("ip"))
-        .dropna()
-        .agg(top.alias("top"), F.count("*").alias("total_rows"))
+        _by_lane(reports.select(fields.known_ip().alias("ip")).dropna())
+        .agg(sketch.alias("sketch"), F.count("*").alias("rows"))
+        .groupBy(F.lit("all lanes"))
+        .agg(top.alias("top"), F.sum("rows").alias("total_rows"))
         .select(F.inline("top").alias("ip", "approx_count"), "total_rows")
         .where(F.col("approx_count") >= 0.75 * share * F.col("total_rows"))
     )
@@ -47,11 +64,12 @@ def approx_heavy_ips(reports: DataFrame, share: float = 0.002) -> DataFrame:
 
 def daily_user_sketches(reports: DataFrame) -> DataFrame:
     """``(event_date, users)``: one sketch of the users hit per day, small enough to keep."""
+    hit = reports.select(fields.event_date().alias("event_date"), fields.known_user().alias("user"))
     return (
-        reports.select(fields.event_date().alias("event_date"), fields.known_user().alias("user"))
-        .dropna()
+        _by_lane(hit.dropna(), "event_date")
+        .agg(_sketch("user").alias("users"))
         .groupBy("event_date")
-        .agg(_sketch(F.col("user")).alias("users"))
+        .agg(_union(F.col("users")).alias("users"))
     )
 
 
@@ -62,7 +80,7 @@ def approx_weekly_users(sketches: DataFrame) -> DataFrame:
     """
 
     def users(sketch: Column) -> Column:
-        return F.theta_sketch_estimate(F.theta_union_agg(sketch, _LOG_HASHES))
+        return F.theta_sketch_estimate(_union(sketch))
 
     is_own_day = F.col("ahead") == 0
     return (
@@ -91,5 +109,13 @@ def approx_file_size_quantiles(listing: DataFrame) -> DataFrame:
     )
 
 
-def _sketch(values: Column) -> Column:
+def _by_lane(rows: DataFrame, *keys: str) -> GroupedData:
+    return rows.withColumn("lane", F.spark_partition_id() % _LANES).groupBy(*keys, "lane")
+
+
+def _sketch(values: str) -> Column:
     return F.theta_sketch_agg(values, _LOG_HASHES)
+
+
+def _union(sketches: Column) -> Column:
+    return F.theta_union_agg(sketches, _LOG_HASHES)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracelake import schemas
-from tracelake.sources.files import spread_small_input
+from tracelake.operators.batches import spread_small_input
 
 TABLES = {
     "crash_reports": schemas.STAGED_REPORT,

@@ -17,7 +17,6 @@ import sys
 from collections import deque
 from collections.abc import Iterable, Iterator
 from itertools import islice
-from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -27,6 +26,7 @@ from pyspark.sql.types import BinaryType, StructField, StructType
 
 from tracelake import schemas
 from tracelake.functions.paths import is_data_file, is_folder_marker, is_top_level_json
+from tracelake.operators.batches import spread_small_input
 from tracelake.scratch import store, store_measured
 from tracelake.session import task_slots
 from tracelake.sources.storage import Entry, Folder, uri
@@ -43,8 +43,6 @@ _ENTRIES_PER_REQUEST = 1000
 _ENTRIES_PER_WALK = 20_000
 _BYTES_PER_BATCH = 32 << 20
 _FEWEST_FILES_PER_TASK, _MOST_FILES_PER_TASK = 200, 5000
-_SMALLEST_SPLIT_BYTES = 4 << 20
-_BYTES_WORTH_A_TASK = 128 << 10
 
 
 def list_folder(spark: SparkSession, folder: str, recursive: bool = True) -> DataFrame:
@@ -182,22 +180,6 @@ def open_export(
     return files if is_packed else read_listed(files, location)
 
 
-def spread_small_input(rows: DataFrame) -> DataFrame:
-    """Share out the rows of a file scan that is too small for Spark to split among all cores.
-
-    Reports compress about twentyfold, so such a scan can still be slow to parse or flatten. Any
-    larger scan is returned as it is.
-    """
-    slots, parts = task_slots(rows.sparkSession), rows.inputFiles()
-    if not 0 < len(parts) < slots:
-        return rows
-    located = (posixpath.split(unquote(part)) for part in parts)
-    size = sum(Folder(folder).size(name) for folder, name in located)
-    splits = max(len(parts), math.ceil(size / _SMALLEST_SPLIT_BYTES))
-    tasks = min(slots, size // _BYTES_WORTH_A_TASK)
-    return rows.repartition(tasks) if tasks > 2 * splits else rows
-
-
 def filter_json_files(files: DataFrame) -> DataFrame:
     """The rows of a listing or file set that are top-level ``.json`` files."""
     return files.where(is_top_level_json(F.col("path")))
