@@ -14,7 +14,8 @@ pytest.register_assert_rewrite("tests.comparing")
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", {
+    # A failed task is tried once more, as it would be on a cluster.
+    session = build_session("local[*, 2]", {
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         # A zone with a half-hour offset and summer time exposes any result that depends on it.

@@ -2,6 +2,7 @@ import hashlib
 import os
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PythonException
 
 from tests.builders import by_key, document, files_in, frame, local, ordered, table, write_folder
@@ -30,6 +31,12 @@ def test_a_listing_has_every_file(spark, export):
     assert sizes == {path: len(content) for path, content in AWKWARD.items()}
 
 
+def test_a_tree_too_large_for_one_task_is_listed_whole(spark, tmp_path):
+    paths = {f"{n}/{m}/file" for n in range(25) for m in range(22)} | {"deep/" * 30 + "file"}
+    folder = write_folder(tmp_path, dict.fromkeys(paths, ""))
+    assert by_key(files.list_folder(spark, folder)).keys() == paths
+
+
 def test_json_only_keeps_empty_and_hidden_files_but_does_not_descend(spark, export):
     found = by_key(files.open_export(spark, export, json_only=True).select("path", "content"))
     assert found == {"a.json": "{}", "empty.json": "", "_hidden.json": "1"}
@@ -72,6 +79,17 @@ def test_every_compacted_file_can_be_restored(lake, export, tmp_path):
     assert files_in(export) == AWKWARD
 
 
+def test_a_task_that_dies_while_writing_leaves_each_file_once(spark, tmp_path):
+    def die_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("made-up loss of an executor")
+
+    rows = spark.range(30_000, numPartitions=2).selectExpr("string(id) path", "'{}' content")
+    manifest = files.write_files(rows.mapInArrow(die_on_first_attempt, rows.schema), tmp_path)
+    assert by_key(manifest).keys() == set(os.listdir(tmp_path)) == set(map(str, range(30_000)))
+
+
 def test_nothing_is_written_outside_the_folder(spark, tmp_path):
     escaping = table(spark, [("../out.json", "{}")], "path string, content string")
     with pytest.raises(PythonException, match="not a path inside the folder"):

@@ -203,7 +203,7 @@ def test_upserts_equal_a_dictionary_through_replays_removals_and_snapshots(spark
         expected = {key: v for key, v in (expected | changed).items() if key not in removed}
         assert by_key(stored.read()) == expected
         assert len({local(file).parent for file in stored.read().inputFiles()}) <= 2
-    stored.register(lake.table_name(GOLD, "keyed"))
+    lake.attach()
     assert by_key(lake.table(GOLD, "keyed")) == expected
 
 

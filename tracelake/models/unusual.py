@@ -12,8 +12,10 @@ from tracelake.functions.times import slot_start
 from tracelake.operators.traces import distinct_reports
 from tracelake.scratch import store
 
-# Addresses are compared within the bands of 1-3, 4-15, 16-63 and more reports.
-_BAND_STARTS = (4, 16, 64)
+# Figures from few reports scatter more, so 1-3, 4-15 and more reports are compared separately.
+_BAND_STARTS = (4, 16)
+# Variety is not told apart beyond this many equally frequent values.
+_MOST_VARIETY = 50
 # Keeps a tiny difference from looking large in a band whose members hardly differ.
 _LEAST_SPREAD = 0.25
 
@@ -23,9 +25,10 @@ def unusual_ip_scores(reports: DataFrame) -> DataFrame:
 
     The aspects are the hours of the day, the pace, the routes, the user agents and the errors.
     An address stands out in one if its values are *rare* among other addresses, or if their
-    *variety* (entropy) is odd: a scanner has too many routes, a retry loop too few minutes. Both
-    are measured in standard deviations among addresses of similar volume, so volume alone scores
-    nothing. ``score`` is the Euclidean length of the aspect scores.
+    *variety* is odd: a crawler has too many hours and routes, a retry loop too few minutes. Variety
+    is how seldom two of its reports agree, which does not grow with their number, so volume alone
+    scores nothing. Both are measured in standard deviations, and ``score`` is the Euclidean length
+    of what the aspect scores have above one, so it is near zero for an ordinary address.
     """
     aspects = _aspects()
     values = (
@@ -43,13 +46,14 @@ def unusual_ip_scores(reports: DataFrame) -> DataFrame:
     popularity = store(habits.groupBy("aspect", "value").agg(F.count("*").alias("addresses")))
 
     n, total = F.col("count"), F.sum("count")
+    agreement = F.coalesce(F.try_divide(F.sum(n * (n - 1.0)), total * (total - 1.0)), F.lit(1.0))
     traits = store(
         habits.join(popularity, ["aspect", "value"])
         .groupBy("ip", "aspect")
         .agg(
             total.alias("report_count"),
             (-F.sum(n * F.log("addresses")) / total).alias("rarity"),
-            (F.log(total) - F.sum(n * F.log(n)) / total).alias("variety"),
+            (-F.log(agreement + 1 / _MOST_VARIETY)).alias("variety"),
         )
         .withColumn("band", sum((F.col("report_count") >= s).cast("int") for s in _BAND_STARTS))
     )
@@ -61,6 +65,7 @@ def unusual_ip_scores(reports: DataFrame) -> DataFrame:
         for trait in ("rarity", "variety")
     ))
     deviation = F.greatest(_standardized("rarity"), F.abs(_standardized("variety")))
+    excess = F.greatest(F.col("deviation") - 1, F.lit(0))
     return (
         traits.join(F.broadcast(norms), ["aspect", "band"])  # one row per aspect and band
         .withColumn("deviation", F.bround(deviation, 6))
@@ -70,7 +75,7 @@ def unusual_ip_scores(reports: DataFrame) -> DataFrame:
                 F.max(F.when(F.col("aspect") == name, F.col("deviation"))).alias(f"{name}_score")
                 for name in aspects
             ),
-            F.bround(F.sqrt(F.sum(F.col("deviation") ** 2)), 6).alias("score"),
+            F.bround(F.sqrt(F.sum(excess**2)), 6).alias("score"),
             F.max(F.struct("deviation", "aspect"))["aspect"].alias("main_reason"),
         )
     )

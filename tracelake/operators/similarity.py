@@ -26,7 +26,8 @@ def similar_sets(members: DataFrame, threshold: float) -> DataFrame:
     needed, of = Fraction(str(threshold)).as_integer_ratio()
 
     members = store(members.select("set_id", "item").distinct())
-    holders = members.groupBy("item").agg(F.count("*").alias("holders"))
+    # Spark splits a skewed join only between plain shuffles, so the counts are stored first.
+    holders = store(members.groupBy("item").agg(F.count("*").alias("holders")))
     items = store(members.join(holders, "item"))
 
     # A tier is a set's equally rare items. A set has few tiers even if it has very many items.

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,45 +21,35 @@ log = logging.getLogger(__name__)
 class AccountReport:
     """The report on ``account`` from the top-level ``.json`` files of ``export``.
 
-    The files are read once, when the report is created. All that is kept of them is a short row
-    for each of the account's files and each bad one, and every section is computed from those.
+    The files are read once, for the first section that is asked for. They shrink within each task
+    to a tally by date and table plus the names of rejected files, and all sections come from that.
     With ``account=None`` the report covers the files that name no account.
     """
 
     def __init__(self, spark: SparkSession, export: str, account: str | None):
         checked = check_documents(open_export(spark, export, json_only=True), INCIDENT_KEYS)
-        files = incident_fields(checked.select("path", "status", "document.*"), "path", "status")
-        is_bad = F.col("status") != PARSED
-        matters = is_bad | F.col("lac").eqNullSafe(account)
-        # Other accounts' files lose their details, so that they shrink to a count within each task.
-        blanked = (F.when(matters, F.col(name)).alias(name) for name in files.columns)
-        self._files, seen = store_measured(files.groupBy(*blanked).count(), bad=F.count_if(is_bad))
+        reports = checked.select("path", "status", "document.*")
+        self._files = incident_fields(reports, "path", "status")
         self._account = account
-        if seen["bad"]:
-            log.info("skipped %d files that are not one JSON object; see rejected()", seen["bad"])
 
     def incidents(self) -> DataFrame:
-        """``(date, table_name)`` of each of the account's validly dated reports."""
+        """``(date, table_name)`` of each of the account's validly dated reports, from the files."""
         return filter_account_incidents(self._files, self._account).select(
             F.col("event_date").alias("date"), "table_name"
         )
 
     def rejected(self) -> DataFrame:
         """``(path, reason)`` of the bad files, and of the account's with an unreadable time."""
-        has_bad_time = (F.col("occurred_on") != "") & F.col("event_date").isNull()
-        reason = F.when(F.col("status") != PARSED, F.col("status")).when(has_bad_time, "bad_time")
-        return self._files.select("path", reason.alias("reason")).dropna()
+        return self._tally.select("path", "reason").dropna()
 
     def counters(self) -> DataFrame:
         """One row: the ``files`` seen, bad ones included, and the ``incidents`` among them."""
-        return self._files.agg(
-            F.coalesce(F.sum("count"), F.lit(0)).alias("files"),
-            F.count("event_date").alias("incidents"),
-        )
+        dated = F.when(F.isnotnull("date"), F.col("files"))
+        return self._tally.agg(_sum(F.col("files")).alias("files"), _sum(dated).alias("incidents"))
 
     def daily_counts(self) -> DataFrame:
         """``(date, error_count)``; days without errors have no row."""
-        return self.incidents().groupBy("date").agg(F.count("*").alias("error_count"))
+        return self._errors_per("date")
 
     def newest_first(self) -> DataFrame:
         """The daily counts as a reader wants them."""
@@ -71,19 +61,15 @@ class AccountReport:
 
     def table_counts(self) -> DataFrame:
         """``(table_name, error_count)`` in name order, without the reports that name no table."""
-        named = self.incidents().dropna(subset="table_name")
-        counts = named.groupBy("table_name").agg(F.count("*").alias("error_count"))
-        return counts.orderBy("table_name")
+        return self._errors_per("table_name").orderBy("table_name")
 
     def date_range(self) -> DataFrame:
         """One row: ``first_date`` and ``last_date``, null without incidents."""
-        return self.incidents().agg(
-            F.min("date").alias("first_date"), F.max("date").alias("last_date")
-        )
+        return self._tally.agg(F.min("date").alias("first_date"), F.max("date").alias("last_date"))
 
     def total(self) -> DataFrame:
         """One row: ``total_errors``."""
-        return self.incidents().agg(F.count("*").alias("total_errors"))
+        return self.counters().select(F.col("incidents").alias("total_errors"))
 
     def statistics(self) -> DataFrame:
         """One row on the daily counts: ``count``, ``mean``, ``std``, extremes and quartiles."""
@@ -94,29 +80,55 @@ class AccountReport:
 
     def summary(self) -> DataFrame:
         """All sections as ``(section, item, figure)`` rows; only the totals without incidents."""
-
-        def line(section: str, item: Column, figure: Column) -> Column:
-            return F.struct(
-                F.lit(section).alias("section"),
-                item.cast("string").alias("item"),
-                figure.cast("double").alias("figure"),
-            )
-
-        def lines(rows: DataFrame, *of_each_row: Column) -> DataFrame:
-            return rows.select(F.inline(F.array(*of_each_row)))
-
-        def line_per_column(section: str, row: DataFrame) -> DataFrame:
-            return lines(row, *(line(section, F.lit(name), F.col(name)) for name in row.columns))
-
         errors, nothing = F.col("error_count"), F.lit(None)
         return reduce(DataFrame.unionByName, [
-            lines(self.daily_counts(), line("day", F.col("date"), errors)),
-            lines(self.table_counts(), line("table", F.col("table_name"), errors)),
-            lines(
+            _lines(self.daily_counts(), ("day", F.col("date"), errors)),
+            _lines(self._errors_per("table_name"), ("table", F.col("table_name"), errors)),
+            _lines(
                 self.date_range().dropna(),
-                line("from", F.col("first_date"), nothing),
-                line("to", F.col("last_date"), nothing),
+                ("from", F.col("first_date"), nothing),
+                ("to", F.col("last_date"), nothing),
             ),
-            line_per_column("total", self.counters()),
-            line_per_column("stat", self.statistics().where(F.col("count") > 0)),
+            _line_per_column("total", self.counters()),
+            _line_per_column("stat", self.statistics().where(F.col("count") > 0)),
         ])
+
+    def _errors_per(self, key: str) -> DataFrame:
+        return self._tally.dropna(subset=key).groupBy(key).agg(F.sum("files").alias("error_count"))
+
+    @cached_property
+    def _tally(self) -> DataFrame:
+        """``files`` by the date and table of incidents, and by the path and reason of rejects."""
+        is_ours, is_dated = F.col("lac").eqNullSafe(self._account), F.isnotnull("event_date")
+        reason = F.when(F.col("status") != PARSED, F.col("status")).when(
+            is_ours & ~is_dated & (F.col("occurred_on") != ""), "bad_time"
+        )
+        counted = self._files.groupBy(
+            F.when(is_ours, F.col("event_date")).alias("date"),
+            F.when(is_ours & is_dated, F.col("table_name")).alias("table_name"),
+            F.when(reason.isNotNull(), F.col("path")).alias("path"),
+            reason.alias("reason"),
+        ).agg(F.count("*").alias("files"))
+        tally, seen = store_measured(counted, rejected=F.count("reason"))
+        if seen["rejected"]:
+            log.info("skipped %d files; the rejected section names them", seen["rejected"])
+        return tally
+
+
+def _sum(values: Column) -> Column:
+    return F.coalesce(F.sum(values), F.lit(0))
+
+
+def _lines(rows: DataFrame, *of_each_row: tuple[str, Column, Column]) -> DataFrame:
+    return rows.select(F.inline(F.array(*(
+        F.struct(
+            F.lit(section).alias("section"),
+            item.cast("string").alias("item"),
+            figure.cast("double").alias("figure"),
+        )
+        for section, item, figure in of_each_row
+    ))))
+
+
+def _line_per_column(section: str, row: DataFrame) -> DataFrame:
+    return _lines(row, *((section, F.lit(name), F.col(name)) for name in row.columns))

@@ -64,7 +64,7 @@ def refine_stage(lake: Lake, staged: DataFrame, table: str = "reports") -> Refin
 def raw_to_gold(lake: Lake, export: str | None = None, raw_folder: str = CRASH_FOLDER) -> DataFrame:
     """Land an export, rebuild each zone from the one before it, and return the gold table."""
     if export:
-        land_raw_files(lake, export, raw_folder)
+        land_raw_files(lake, export, raw_folder, read_back=False)
     raw_to_bronze(lake, raw_folder)
     bronze_to_silver(lake)
     return silver_to_gold(lake)

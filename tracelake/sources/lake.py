@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tracelake.scratch import scratch_folder
 from tracelake.sources import storage
 from tracelake.sources.catalog import table_details
+from tracelake.sources.upserts import UpsertTable
 
 RAW, BRONZE, SILVER, GOLD = "Raw", "Bronze", "Silver", "Gold"
 STAGE, OUTPUTS = "Stage", "Outputs"
@@ -81,20 +82,26 @@ class Lake:
         rows.write.format("parquet").mode("append").saveAsTable(self.table_name(zone, table))
 
     def attach(self) -> None:
-        """Register the tables that earlier sessions wrote; needless with a lasting metastore."""
-        catalog = self.spark.catalog
+        """Register the tables that earlier sessions wrote and that the catalog does not know.
+
+        A table that takes upserts becomes a view of its rows as they are now.
+        """
         for zone in TABLE_ZONES:
-            zone_folder = storage.Folder(self.zone(zone))
-            for table in (e.path for e in zone_folder.entries() if _NAME.fullmatch(e.path)):
-                name = self.table_name(zone, table)
-                if catalog.tableExists(name):
-                    continue
-                held = [entry.path for entry in zone_folder.entries(table)]
-                partitioned = any("=" in item for item in held)
-                if partitioned or any(item.endswith(".parquet") for item in held):
-                    catalog.createTable(name, self.folder(zone, table), "parquet")
-                    if partitioned:
-                        catalog.recoverPartitions(name)
+            for entry in storage.Folder(self.zone(zone)).entries():
+                if entry.is_folder and _NAME.fullmatch(entry.path):
+                    self._attach(self.table_name(zone, entry.path), self.folder(zone, entry.path))
+
+    def _attach(self, name: str, location: str) -> None:
+        catalog = self.spark.catalog
+        if keyed := UpsertTable.find(self.spark, location):
+            keyed.register(name)
+        elif not catalog.tableExists(name):
+            held = [entry.path for entry in storage.Folder(location).entries()]
+            is_partitioned = any("=" in item for item in held)
+            if is_partitioned or any(item.endswith(".parquet") for item in held):
+                catalog.createTable(name, location, "parquet")
+            if is_partitioned:
+                catalog.recoverPartitions(name)
 
     def _is_managed(self, name: str) -> bool:
         return (

@@ -59,6 +59,14 @@ class UpsertTable:
         self._keys = list(keys)
         self._snapshot_every = snapshot_every
 
+    @classmethod
+    def find(cls, spark: SparkSession, location: str) -> UpsertTable | None:
+        """The table that an earlier job wrote at ``location``, if there is one."""
+        receipt = History(location).latest()
+        if not receipt or receipt["write_mode"] != "upsert":
+            return None
+        return cls(spark, location, StructType.fromJson(receipt["schema"]), receipt["keys"])
+
     def read(self) -> DataFrame:
         """The current rows. Later upserts do not change the returned DataFrame.
 
@@ -87,9 +95,8 @@ class UpsertTable:
         if len(folders) > self._snapshot_every:
             whole = self._spark.sql(self._newest_rows(folders))
             folders = [self._write(whole, False, "snapshot", version)]
-        self.history.record(
-            "MERGE", "upsert", written.get["rows"], source, folders=folders, **details
-        )
+        layout = {"folders": folders, "schema": self._schema.jsonValue(), "keys": self._keys}
+        self.history.record("MERGE", "upsert", written.get["rows"], source, **layout, **details)
 
     def _write(self, rows: DataFrame, removed: Column | bool, kind: str, version: int) -> str:
         folder = f"{kind}-{version:012d}"
