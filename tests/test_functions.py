@@ -1,5 +1,6 @@
 import json
 from datetime import date, datetime, timedelta, timezone
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -59,6 +60,7 @@ def test_json_status_agrees_with_a_strict_parser(spark):
     texts |= {whole + junk for junk in (" \r\n", "x", "]", "}", ",1", "{}", ",{}", "//c", "],[1")}
     texts |= {" ", "null", "404", "404 x", '"s"', "[]", "[{}]", "{'a':1}", '{"a":NaN}', '{"a":01}'}
     texts |= {'{"a":1,}', '{"a":"x\ny"}', '{"a":"\\q"}', "\ufeff{}", "\t{}", "1,2", "true"}
+    texts |= {'{"c": {"x": nope}, "z": 1}', '{"c": {"x": 1,}}', '{}],"x":[{}', "{}]}"}
 
     def status(value):
         try:
@@ -68,6 +70,9 @@ def test_json_status_agrees_with_a_strict_parser(spark):
         return "parsed" if isinstance(parsed, dict) else "not_object"
 
     assert results(spark, json_text.json_status, texts) == {value: status(value) for value in texts}
+    for schema in ("c struct<x:int>", "a array<struct<b:int>>"):
+        parsed = results(spark, partial(json_text.parse_object, schema=schema), texts)
+        assert {v for v in texts if parsed[v]} == {v for v in texts if status(v) == "parsed"}
     assert results(spark, json_text.is_json_object, [None]) == {None: False}
 
 

@@ -64,8 +64,9 @@ def test_a_key_prefix_is_pushed_into_the_scan(plan_of):
     assert "StringStartsWith(object_key,Raw/crashes/)" in plan_of("reconcile_raw_and_stage")
 
 
-def test_a_file_is_checked_once_and_parsed_once_however_many_fields_are_used(plan_of):
-    assert plan_of("extract_incident_fields").count("from_json(") == 2
+def test_parsing_is_not_repeated_for_each_field_that_is_used(plan_of):
+    # One parse for every file, plus the check and the second parse that only a flawed one gets.
+    assert plan_of("extract_incident_fields").count("from_json(") == 3
 
 
 def test_tasks_need_no_installed_copy_of_the_library(tmp_path):

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import ArrayType, BooleanType, StructField, StructType
 
 PARSED, NOT_OBJECT, MALFORMED = "parsed", "not_object", "malformed"
 
@@ -19,35 +19,58 @@ _STRICT = {
     "maxNestingDepth": str(2**31 - 1),
     "maxStringLen": str(2**31 - 1),
 }
-_END = "tracelake_end_of_text"
+_LIST, _END = "tracelake_values", "tracelake_end_of_text"
+_END_MARK = f'{{"{_END}":true}}'
 
 
 def is_json_object(text: Column) -> Column:
     """Whether the whole text is one JSON object. Never null, and builds no values."""
-    framed = F.concat(F.lit("["), text, F.lit(f',{{"{_END}":true}}]'))
+    framed = F.concat(F.lit("["), text, F.lit(f",{_END_MARK}]"))
     found = F.from_json(framed, f"array<struct<{_END}:boolean>>", _STRICT)
     marks = (F.lit(None).cast("boolean"), F.lit(True))
     return found.eqNullSafe(F.array(*(F.struct(mark.alias(_END)) for mark in marks)))
 
 
-def json_status(text: Column) -> Column:
-    """``parsed`` for one JSON object, ``not_object`` for other JSON, otherwise ``malformed``."""
+def json_status(text: Column, is_object: Column | None = None) -> Column:
+    """``parsed`` for one JSON object, ``not_object`` for other JSON, otherwise ``malformed``.
+
+    Pass ``is_object`` if that is already known.
+    """
     framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
     return (
-        F.when(is_json_object(text), PARSED)
+        F.when(is_json_object(text) if is_object is None else is_object, PARSED)
         .when(F.try_variant_get(framed, "$[1]", "string") == _END, NOT_OBJECT)
         .otherwise(MALFORMED)
     )
 
 
-def parse_checked(text: Column, schema: DataType | str) -> Column:
+def parse_checked(text: Column, schema: StructType | str) -> Column:
     """Parse text known to be one object. A value of the wrong type nulls only its own field."""
     return F.from_json(text, schema, _STRICT)
 
 
-def parse_object(text: Column, schema: DataType | str) -> Column:
-    """The text's fields, or null if it is not one JSON object."""
-    return F.when(is_json_object(text), parse_checked(text, schema))
+def parse_object(text: Column, schema: StructType | str) -> Column:
+    """The text's fields, or null if it is not one JSON object.
+
+    One pass checks and parses a flawless document. After an error the parser's view cannot be
+    trusted, so such a text is checked on its own, and parsed again if only a type was wrong.
+    """
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    marked = StructType([*schema, StructField(_END, BooleanType())])
+    attempt = F.from_json(
+        F.concat(F.lit(f'{{"{_LIST}":['), text, F.lit(f",{_END_MARK}]}}")),
+        StructType().add(_LIST, ArrayType(marked)).add("error", "string"),
+        _STRICT | {"columnNameOfCorruptRecord": "error"},
+    )
+
+    def if_flawless(found: Column) -> Column:
+        document, mark = F.get(found[_LIST], 0), F.get(found[_LIST], 1)
+        return F.when(found["error"].isNull() & mark[_END], document.dropFields(_END))
+
+    return F.coalesce(
+        F.transform(F.array(attempt), if_flawless)[0],
+        F.when(is_json_object(text), parse_checked(text, schema)),
+    )
 
 
 def single_line(text: Column) -> Column:

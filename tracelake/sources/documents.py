@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -21,7 +21,7 @@ from pyspark.sql.types import (
 
 from tracelake import schemas
 from tracelake.functions.columns import computed_once
-from tracelake.functions.json_text import PARSED, is_json_object, json_status, parse_checked
+from tracelake.functions.json_text import PARSED, is_json_object, json_status, parse_object
 from tracelake.sources.files import data_files, open_export, read_paths
 from tracelake.sources.storage import uri
 
@@ -35,21 +35,18 @@ class TolerantScan(NamedTuple):
 
 def parse_documents(files: DataFrame, schema: StructType = schemas.REPORT) -> DataFrame:
     """One row per file: ``path`` and the fields of ``schema``, all null for a bad file."""
-    is_object = is_json_object(F.col("content"))
-    return _with_document(files, is_object, schema).select("path", "document.*")
+    return _with_document(files, schema).select("path", "document.*")
 
 
 def check_documents(files: DataFrame, schema: StructType = schemas.REPORT) -> DataFrame:
     """``files`` with each one's JSON ``status`` and, where that is ``parsed``, its ``document``."""
-    checked = files.withColumn("status", computed_once(json_status(F.col("content"))))
-    return _with_document(checked, F.col("status") == PARSED, schema)
+    status = json_status(F.col("content"), is_object=F.isnotnull("document"))
+    return _with_document(files, schema).withColumn("status", computed_once(status))
 
 
-def _with_document(files: DataFrame, is_object: Column, schema: StructType) -> DataFrame:
+def _with_document(files: DataFrame, schema: StructType) -> DataFrame:
     content = F.col("content")
-    parsed = files.withColumn(
-        "document", computed_once(F.when(is_object, parse_checked(content, schema)))
-    )
+    parsed = files.withColumn("document", computed_once(parse_object(content, schema)))
     stack_type = schemas.type_at(schema, "Error.StackTrace")
     if stack_type is None:
         return parsed
