@@ -26,6 +26,9 @@ from tracelake.sources.storage import Folder, join
 
 log = logging.getLogger(__name__)
 
+# Each commit scans the list of URLs, so a very long list gets larger commits instead of more.
+_MOST_COMMITS = 32
+
 
 class Harvest(NamedTuple):
     """What a harvest did.
@@ -102,7 +105,7 @@ def _fetch_missing(
     else:
         stage.start_over(spark, schema)
     urls, seen = store_measured(urls, urls=F.count("*"))
-    commits = math.ceil(seen["urls"] / urls_per_commit)
+    commits = min(math.ceil(seen["urls"] / urls_per_commit), _MOST_COMMITS)
     body = F.col("body")
     content = F.when((F.col("status_code") == 200) & is_json_object(body), single_line(body))
     for commit in range(commits):
