@@ -83,8 +83,8 @@ def test_windows_keep_the_most_extreme_timely_reports_and_forget_old_ones(feed):
     }
     assert by_key(tables.set_aside.read()).keys() == {2, 4}
     operators = feed.job.queries[0].lastProgress["stateOperators"]
-    state = {operator["operatorName"]: operator["numRowsTotal"] for operator in operators}
-    assert state == {"stateStoreSave": 4, "dedupe": 2}
+    forgotten = {operator["operatorName"]: operator["numRowsRemoved"] for operator in operators}
+    assert forgotten == {"stateStoreSave": 8, "dedupe": 2}
 
 
 def test_a_late_report_joins_two_bursts(feed, monkeypatch):

@@ -25,6 +25,11 @@ def computed_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def sum_where(condition: Column, value: Column) -> Column:
+    """Aggregate: the sum of ``value`` over the rows that meet ``condition``; 0 if none does."""
+    return F.coalesce(F.sum(F.when(condition, value)), F.lit(0))
+
+
 def most_frequent(value: Column, count: Column) -> Column:
     """Aggregate over counted values: the commonest non-null one, the smallest on a tie."""
     ranked = F.struct((-count).alias("rank"), value.alias("value"))

@@ -8,6 +8,7 @@ from statistics import fmean, median
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tracelake.functions.columns import sum_where
 from tracelake.operators.incidents import daily_account_counts
 from tracelake.scratch import materialize
 
@@ -35,7 +36,7 @@ def forecast_daily_errors(
     return (
         daily.where(day < start)
         .groupBy("account")
-        .agg(F.sum(F.when(in_history, F.col("error_count")).otherwise(0)).alias("recent"))
+        .agg(sum_where(in_history, F.col("error_count")).alias("recent"))
         .withColumn("ahead", F.explode(horizon))
         .withColumn("event_date", F.date_add(F.lit(start), F.col("ahead")))
         .join(daily.where(day >= start), ["account", "event_date"], "left")

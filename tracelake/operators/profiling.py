@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracelake.functions.columns import quoted
+from tracelake.functions.columns import non_empty, quoted, sum_where
 
 
 def field_completeness(rows: DataFrame, paths: Sequence[str]) -> DataFrame:
@@ -33,8 +33,8 @@ def field_completeness(rows: DataFrame, paths: Sequence[str]) -> DataFrame:
         .groupBy("field_path")
         .agg(
             F.sum("rows").alias("row_count"),
-            _rows_where(F.col("value").isNull()).alias("null_rows"),
-            _rows_where(F.col("value") == "").alias("empty_rows"),
+            sum_where(F.isnull("value"), F.col("rows")).alias("null_rows"),
+            sum_where(F.col("value") == "", F.col("rows")).alias("empty_rows"),
             F.count("value").alias("distinct_values"),
         )
     )
@@ -51,7 +51,7 @@ def map_key_profile(rows: DataFrame, maps: Sequence[str]) -> DataFrame:
         .groupBy("map_name", "map_key")
         .agg(
             F.sum("rows").alias("row_count"),
-            _rows_where(F.col("value").isNull() | (F.col("value") == "")).alias("blank_rows"),
+            sum_where(non_empty(F.col("value")).isNull(), F.col("rows")).alias("blank_rows"),
             F.count("value").alias("distinct_values"),
         )
     )
@@ -69,7 +69,3 @@ def column_fill(table: DataFrame) -> DataFrame:
         .select("table_rows", F.inline("columns"))
         .select("column_name", "table_rows", "filled_rows")
     )
-
-
-def _rows_where(condition: Column) -> Column:
-    return F.sum(F.when(condition, F.col("rows")).otherwise(0))

@@ -31,6 +31,15 @@ def distinct_reports(reports: DataFrame, **columns: Column) -> DataFrame:
     return reports.select("report_id", *(c.alias(name) for name, c in columns.items())).distinct()
 
 
+def count_reports(reports: DataFrame, **columns: Column) -> DataFrame:
+    """Each combination of the given columns once, with its number of distinct ``reports``.
+
+    Crashes repeat, so working on each distinct stack once, with a weight, saves most of the work.
+    """
+    keys = (column.alias(name) for name, column in columns.items())
+    return reports.groupBy(*keys).agg(F.count_distinct("report_id").alias("reports"))
+
+
 def flatten_error_traces(reports: DataFrame) -> DataFrame:
     """The wide trace table: one row per stack frame, so a report without frames gives none."""
     return reports.select(

@@ -8,6 +8,7 @@ from functools import cached_property, reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tracelake.functions.columns import sum_where
 from tracelake.functions.json_text import PARSED
 from tracelake.operators.incidents import INCIDENT_KEYS, filter_account_incidents, incident_fields
 from tracelake.reports.accounts import daily_statistics
@@ -44,8 +45,10 @@ class AccountReport:
 
     def counters(self) -> DataFrame:
         """One row: the ``files`` seen, bad ones included, and the ``incidents`` among them."""
-        dated = F.when(F.isnotnull("date"), F.col("files"))
-        return self._tally.agg(_sum(F.col("files")).alias("files"), _sum(dated).alias("incidents"))
+        return self._tally.agg(
+            F.coalesce(F.sum("files"), F.lit(0)).alias("files"),
+            sum_where(F.isnotnull("date"), F.col("files")).alias("incidents"),
+        )
 
     def daily_counts(self) -> DataFrame:
         """``(date, error_count)``; days without errors have no row."""
@@ -115,10 +118,6 @@ class AccountReport:
         return tally
 
 
-def _sum(values: Column) -> Column:
-    return F.coalesce(F.sum(values), F.lit(0))
-
-
 def _lines(rows: DataFrame, *of_each_row: tuple[str, Column, Column]) -> DataFrame:
     return rows.select(F.inline(F.array(*(
         F.struct(

@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracelake.functions import fields
-from tracelake.functions.columns import computed_once
+from tracelake.functions.columns import computed_once, sum_where
 from tracelake.operators.graphs import page_rank
 from tracelake.operators.similarity import similar_sets
-from tracelake.operators.traces import distinct_reports
+from tracelake.operators.traces import count_reports, distinct_reports
 
 
 def hot_stack_frames(reports: DataFrame) -> DataFrame:
@@ -21,15 +21,16 @@ def hot_stack_frames(reports: DataFrame) -> DataFrame:
     }
     # Counting first appearances within each stack saves shuffling every frame for a distinct count.
     is_first_appearance = F.array_position("frames", F.col("frame")) == F.col("at") + 1
+    weight = F.col("reports")
     return (
-        distinct_reports(reports, **line)
-        .select(F.arrays_zip(*line).alias("frames"))
-        .select("frames", F.posexplode("frames").alias("at", "frame"))
+        count_reports(reports, **line)
+        .select(weight, F.arrays_zip(*line).alias("frames"))
+        .select(weight, "frames", F.posexplode("frames").alias("at", "frame"))
         .groupBy(*(F.col("frame")[name].alias(name) for name in line))
         .agg(
-            F.count("*").alias("frame_count"),
-            F.count_if(is_first_appearance).alias("report_count"),
-            F.count_if(F.col("at") == 0).alias("thrown_count"),
+            F.sum(weight).alias("frame_count"),
+            sum_where(is_first_appearance, weight).alias("report_count"),
+            sum_where(F.col("at") == 0, weight).alias("thrown_count"),
         )
     )
 
@@ -70,10 +71,10 @@ def method_rank(reports: DataFrame, damping: float = 0.85) -> DataFrame:
 
     # The last frame has no caller, which leaves a link without a source.
     calls = (
-        distinct_reports(reports, **_stack_methods())
-        .select("classes", "names", F.posexplode("names").alias("at", "name"))
+        count_reports(reports, **_stack_methods())
+        .select("*", F.posexplode("names").alias("at", "name"))
         .groupBy(method_at(F.col("at") + 1).alias("source"), method_at(F.col("at")).alias("target"))
-        .agg(F.count("*").alias("weight"))
+        .agg(F.sum("reports").alias("weight"))
     )
     return page_rank(calls, damping).withColumnRenamed("node", "method_name")
 
