@@ -12,6 +12,7 @@ from pyspark import cloudpickle
 from tracelake import scratch
 from tracelake.cli import ready_made_queries
 from tracelake.sources.storage import Folder
+from tracelake.sources.upserts import UpsertTable
 
 ONE_PLAN_REPORTS = [
     "account_daily_trend", "account_error_spikes", "account_trend_lines", "all_accounts_summary",
@@ -64,6 +65,16 @@ def test_a_key_prefix_is_pushed_into_the_scan(plan_of):
     assert "StringStartsWith(object_key,Raw/crashes/)" in plan_of("reconcile_raw_and_stage")
 
 
+def test_an_upsert_table_is_pruned_by_key_before_its_rows_are_shuffled(spark, tmp_path, capsys):
+    table = UpsertTable(spark, tmp_path / "keyed", "id long", ["id"])
+    for source in "ab":
+        table.upsert(spark.range(9), source)
+    table.read(matching=spark.range(5)).where("id > 3").explain()
+    below_the_shuffle = capsys.readouterr().out.partition("row_number(), 1, Partial")[2]
+    assert "LeftSemi" in below_the_shuffle
+    assert "GreaterThan(id,3)" in below_the_shuffle
+
+
 def test_parsing_is_not_repeated_for_each_field_that_is_used(plan_of):
     # One parse for every file, plus the check and the second parse that only a flawed one gets.
     assert plan_of("extract_incident_fields").count("from_json(") == 3

@@ -30,9 +30,8 @@ class CountSummary:
         """Add ``counts`` to the stored ones. Only the keys that they name are written."""
         # Once stored, the new counts have a known size. If they are few, Spark broadcasts them, and
         # only the stored rows that they touch are shuffled.
-        added = store(counts.withColumn("last_added", F.col(self._count))).alias("added")
-        same_key = [F.col(f"old.{key}").eqNullSafe(F.col(f"added.{key}")) for key in self._keys]
-        touched = self.table.read().alias("old").join(added, same_key, "left_semi")
+        added = store(counts.withColumn("last_added", F.col(self._count)))
+        touched = self.table.read(matching=added)
         totals = (
             added.unionByName(touched.select(*self._keys, self._count), allowMissingColumns=True)
             .groupBy(*self._keys)

@@ -67,16 +67,19 @@ class UpsertTable:
             return None
         return cls(spark, location, StructType.fromJson(receipt["schema"]), receipt["keys"])
 
-    def read(self) -> DataFrame:
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows. Later upserts do not change the returned DataFrame.
 
-        Filters and semi-joins on key columns are applied before the newest rows are picked.
+        ``matching`` keeps the rows that equal one of its own in the key columns that it has. Like
+        a filter on key columns, this is applied before the rows are shuffled to find the newest.
         """
-        return self._spark.sql(self._current_rows())
+        return self._read(self._folders(), matching)
 
     def register(self, view: str) -> None:
-        """Publish the current rows in the catalog under the name ``view``."""
-        self._spark.sql(f"CREATE OR REPLACE VIEW {view} AS {self._current_rows()}")
+        """Publish the current rows of a table that has been written as the catalog's ``view``."""
+        located = (quoted(f"{self.location}/{folder}") for folder in self._folders())
+        all_rows = " UNION ALL ".join(f"SELECT * FROM parquet.{path}" for path in located)
+        self._spark.sql(f"CREATE OR REPLACE VIEW {view} AS {self._newest_of(f'({all_rows})')}")
 
     def upsert(
         self, rows: DataFrame, source: str, removed: Column | bool = False, **details: Any
@@ -93,8 +96,7 @@ class UpsertTable:
         changes = rows.observe(written, F.count("*").alias("rows"))
         folders = [*latest["folders"], self._write(changes, removed, "changes", version)]
         if len(folders) > self._snapshot_every:
-            whole = self._spark.sql(self._newest_rows(folders))
-            folders = [self._write(whole, False, "snapshot", version)]
+            folders = [self._write(self._read(folders), False, "snapshot", version)]
         layout = {"folders": folders, "schema": self._schema.jsonValue(), "keys": self._keys}
         self.history.record("MERGE", "upsert", written.get["rows"], source, **layout, **details)
 
@@ -107,16 +109,29 @@ class UpsertTable:
         ).write.parquet(f"{self.location}/{folder}", mode="overwrite")
         return folder
 
-    def _current_rows(self) -> str:
-        if latest := self.history.latest():
-            return self._newest_rows(latest["folders"])
-        nulls = (f"NULL::{f.dataType.simpleString()} AS {quoted(f.name)}" for f in self._schema)
-        return f"SELECT {', '.join(nulls)} LIMIT 0"
-
-    def _newest_rows(self, folders: list[str]) -> str:
-        rows = "parquet." + quoted(f"{self.location}/{{{','.join(folders)}}}")
+    def _folders(self) -> list[str]:
+        latest = self.history.latest()
+        return latest["folders"] if latest else []
+
+    def _read(self, folders: list[str], matching: DataFrame | None = None) -> DataFrame:
+        stored = StructType(list(self._schema)).add("_removed", "boolean").add("_version", "long")
+        rows = self._spark.read.schema(stored).parquet(*(f"{self.location}/{f}" for f in folders))
+        if matching is not None:
+            shared = [quoted(key) for key in self._keys if key in matching.columns]
+            same_key = [rows[key].eqNullSafe(matching[key]) for key in shared]
+            rows = rows.join(matching.select(*shared).distinct(), same_key, "left_semi")
         if len(folders) > 1:
-            keys = ", ".join(map(quoted, self._keys))
-            age = f"row_number() OVER (PARTITION BY {keys} ORDER BY _version DESC)"
-            rows = f"(SELECT * FROM (SELECT *, {age} AS _age FROM {rows}) WHERE _age = 1)"
-        return f"SELECT {', '.join(map(quoted, self._schema.names))} FROM {rows} WHERE NOT _removed"
+            return self._spark.sql(self._newest_of("{rows}"), rows=rows)
+        return rows.where(~F.col("_removed")).drop("_removed", "_version")
+
+    def _newest_of(self, relation: str) -> str:
+        columns = ", ".join(map(quoted, self._schema.names))
+        keys = ", ".join(map(quoted, self._keys))
+        return f"""
+            SELECT {columns}
+            FROM (
+                SELECT *, row_number() OVER (PARTITION BY {keys} ORDER BY _version DESC) AS _age
+                FROM {relation}
+            )
+            WHERE _age = 1 AND NOT _removed
+        """

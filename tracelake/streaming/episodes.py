@@ -41,7 +41,7 @@ def track_ip_bursts(
             if earliest is None:
                 return
             in_reach = F.col("burst_end") >= F.timestamp_micros(F.lit(earliest - micros(gap)))
-            before = bursts.read().where(in_reach).join(spans, "ip", "left_semi")
+            before = bursts.read(matching=spans).where(in_reach)
             after = merge_spans(spans.union(before), "ip", gap).toDF(*before.columns)
             is_gone = F.col("report_count").isNull()
             bursts.upsert(_burst_changes(before, after), batch_name(batch_id), removed=is_gone)
