@@ -27,6 +27,11 @@ def test_a_later_command_sees_what_a_load_published(run, lake, export):
     assert "|Raw|crashes|3|" in run("storage", lake.root)
 
 
+def test_merging_an_export_twice_counts_it_once(run, lake, export):
+    for _ in range(2):
+        assert "|192.0.2.1|0|3|3|" in run("merge", lake.root, export, "--lake-name", lake.name)
+
+
 def test_the_account_report_can_be_saved_as_csv(run, export, tmp_path):
     assert "|t|3|" in run("account", export, "A", "--csv", str(tmp_path / "out"))
     [days] = (tmp_path / "out" / "days").glob("[!.]*.csv")

@@ -11,6 +11,8 @@ from pyspark import cloudpickle
 
 from tracelake import scratch
 from tracelake.cli import ready_made_queries
+from tracelake.reports.clients import client_clusters
+from tracelake.session import session_with
 from tracelake.sources.storage import Folder
 from tracelake.sources.upserts import UpsertTable
 
@@ -61,6 +63,28 @@ def test_a_scan_reads_only_the_nested_fields_it_needs(plan_of, name, columns):
     assert re.findall("ReadSchema: struct<(.*)>", plan_of(name)) == [columns]
 
 
+def test_each_task_keeps_only_its_best_addresses_of_a_busy_account(plan_of):
+    assert "row_number(), 5, Partial" in plan_of("top_ips_per_account")
+
+
+def test_the_join_of_a_giant_cluster_is_split_over_several_tasks(spark, capsys):
+    as_if_large = session_with(spark, {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+    })
+    one_roaming_user = as_if_large.range(5000, numPartitions=8).selectExpr(
+        "id AS report_id",
+        "named_struct('IpAddress', string(id)) AS Request",
+        "named_struct('Identifier', 'roamer') AS User",
+    )
+    clusters = client_clusters(one_roaming_user)
+    assert {(row.cluster_id, row.cluster_ips) for row in clusters.collect()} == {("0", 5000)}
+    clusters.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
 def test_a_key_prefix_is_pushed_into_the_scan(plan_of):
     assert "StringStartsWith(object_key,Raw/crashes/)" in plan_of("reconcile_raw_and_stage")
 

@@ -14,6 +14,7 @@ from tracelake.plans.account_report import AccountReport
 from tracelake.plans.harvest import harvest_rest_entities, load_into_bronze
 from tracelake.plans.ingest import MODES, LoadSettings, run_load
 from tracelake.plans.landing import CRASH_FOLDER, compact_raw_files, land_raw_files
+from tracelake.plans.merges import IpSummary
 from tracelake.plans.refine import raw_to_gold
 from tracelake.queries import accounts, clients, entities, errors, files, loads, sketches, tables
 from tracelake.reports.loads import zone_storage_stats
@@ -72,6 +73,11 @@ def _refine(spark: SparkSession, options: argparse.Namespace) -> Results:
     return {"daily_errors": raw_to_gold(_lake(spark, options), options.export, options.raw_folder)}
 
 
+def _merge(spark: SparkSession, options: argparse.Namespace) -> Results:
+    effect = IpSummary(_lake(spark, options)).merge_export(options.export)
+    return {"ip_summary": effect.orderBy("IpCount", ascending=False)}
+
+
 def _watch(spark: SparkSession, options: argparse.Namespace) -> Results:
     lake = _lake(spark, options)
     job = StreamJob(spark, lake.zone(BRONZE), options.every)
@@ -182,6 +188,7 @@ def _parser() -> argparse.ArgumentParser:
     command("land", _land, "copy an export into the raw zone").add_argument("export")
     command("compact", _compact, "pack an export into a bronze table").add_argument("export")
     command("refine", _refine, "rebuild bronze, silver and gold").add_argument("--export")
+    command("merge", _merge, "add an export to the stored IP summary").add_argument("export")
     command("storage", _storage, "count files and bytes per zone")
     command("history", _history, "list the writes to a bronze table").add_argument("table")
     command("watch", _watch, "add new raw files to a bronze table").add_argument(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Sequence
 from functools import reduce
 
@@ -10,6 +11,9 @@ from pyspark.sql import functions as F
 
 from tracelake.functions.columns import quoted
 
+# The current database belongs to the session, which several threads may share.
+_SWITCHING_DATABASE = threading.Lock()
+
 
 def scan_table(spark: SparkSession, name: str) -> DataFrame:
     """A catalog table, by name."""
@@ -62,9 +66,10 @@ def catalog_inventory(spark: SparkSession, databases: Sequence[str] | None = Non
 
 def run_sql(spark: SparkSession, statement: str, database: str | None = None) -> DataFrame:
     """The result of a Spark SQL statement whose bare table names are those of ``database``."""
-    earlier = spark.catalog.currentDatabase()
-    spark.catalog.setCurrentDatabase(database or earlier)
-    try:
-        return spark.sql(statement)
-    finally:
-        spark.catalog.setCurrentDatabase(earlier)
+    with _SWITCHING_DATABASE:
+        earlier = spark.catalog.currentDatabase()
+        spark.catalog.setCurrentDatabase(database or earlier)
+        try:
+            return spark.sql(statement)
+        finally:
+            spark.catalog.setCurrentDatabase(earlier)
