@@ -65,6 +65,13 @@ def test_daily_counts_take_late_reports_but_not_copies(feed):
     assert ordered(tables.set_aside.read()) == [(2, at(), "?")]
 
 
+def test_the_copies_of_a_report_are_thinned_out_before_the_shuffle(feed):
+    tables = feed.run(counts.count_account_days, [report(1, account="A")] * 30_000)
+    assert ordered(tables.table.read().select("error_count")) == [(1,)]
+    dedupe = feed.job.queries[0].lastProgress["stateOperators"][-1]
+    assert dedupe["customMetrics"]["numDroppedDuplicateRows"] < 10
+
+
 def test_windows_keep_the_most_extreme_timely_reports_and_forget_old_ones(feed):
     early = report(1, at(hours=0), on=at(hours=24))
     deliveries = [

@@ -104,6 +104,7 @@ def repartition_for_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows in each file after dealing the stage evenly into a fixed number of files."""
     folder, rows = scratch_folder(spark, "spread"), _addresses(staged_reports(spark, data_dir))
     batches.repartition_for_write(rows, OUTPUT_FILES).write.parquet(folder)
+    # The window sees one row per file.
     return (
         spark.read.schema(rows.schema).parquet(folder)
         .groupBy("_metadata.file_name")

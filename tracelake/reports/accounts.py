@@ -41,6 +41,7 @@ def all_accounts_summary(reports: DataFrame) -> DataFrame:
 
 def all_accounts_table_counts(reports: DataFrame) -> DataFrame:
     """Errors per account and table, and their share of all the account's errors."""
+    # The window sees one row per table.
     account_total = F.sum("error_count").over(Window.partitionBy("account"))
     return (
         account_incidents(reports, with_table=True)

@@ -36,6 +36,7 @@ def distinct_ips(traces: DataFrame) -> DataFrame:
 
 def top_ips(traces: DataFrame, count: int = 20) -> DataFrame:
     """The first ``count`` rows of :func:`ip_frequency`, with their ``rank_no``."""
+    # The window sees only the rows that are left after the limit.
     rank = F.row_number().over(Window.orderBy(F.desc("IpCount"), F.asc_nulls_last(IP_COLUMN)))
     return ip_frequency(traces).limit(count).select(rank.alias("rank_no"), "*")
 

@@ -6,9 +6,12 @@ shuffle. Only the rows that a batch changes are written to the table.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from datetime import timedelta
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,9 +40,22 @@ def first_copies(reports: DataFrame, disorder: timedelta | None, **columns: Colu
     ``None`` any order is safe and every id is kept.
     """
     rows = reports.select("report_id", "received_at", *(c.alias(n) for n, c in columns.items()))
-    if disorder is not None:
-        rows = rows.withWatermark("received_at", _interval(disorder))
-    return rows.dropDuplicates(["report_id", "received_at"])
+    return _drop_copies(rows, "received_at", disorder)
+
+
+def _drop_copies(rows: DataFrame, time: str, horizon: timedelta | None) -> DataFrame:
+    """Keep each report once, remembering it until the newest ``time`` is ``horizon`` past it."""
+
+    # A stream's dropDuplicates does nothing before its shuffle, so every copy of a much-repeated
+    # report would go to one task. Each task drops the copies that it can see first.
+    def thin_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["report_id"].to_numpy(), return_index=True)[1])
+
+    rows = rows.mapInArrow(thin_out, rows.schema)
+    if horizon is not None:
+        rows = rows.withWatermark(time, _interval(horizon))
+    return rows.dropDuplicates(["report_id", time])
 
 
 def count_ips(job: StreamJob, reports: DataFrame) -> UpsertTable:
@@ -95,9 +111,7 @@ def count_error_windows(
     )
     on_time = F.abs(micros_between(F.col("occurred_at"), F.col("received_at"))) <= micros(tolerance)
     counts = (
-        timed.where(on_time)
-        .withWatermark("occurred_at", _interval(2 * tolerance + disorder))
-        .dropDuplicates(["report_id", "occurred_at"])
+        _drop_copies(timed.where(on_time), "occurred_at", 2 * tolerance + disorder)
         .groupBy(F.window("occurred_at", _interval(length), _interval(slide)), "error_class")
         .agg(F.count("*").alias("report_count"))
         .select(
