@@ -57,6 +57,13 @@ def test_a_wide_load_counts_frames_and_its_stage_serves_the_other_modes(lake, ra
     assert ordered(run_load(lake, "sql", own)) == [("run",)]
 
 
+@pytest.mark.parametrize("stage_format, compression", [("json", "gzip"), ("orc", "zlib")])
+def test_whole_reports_can_be_staged_in_other_formats(lake, raw, stage_format, compression):
+    wide = LoadSettings(attribute=None, stage_format=stage_format, stage_compression=compression)
+    assert ordered(run_load(lake, "ingest", wide)) == [("ip2", 6), ("ip1", 4)]
+    assert ordered(run_load(lake, "progress", wide)) == [(11, 12, 11)]
+
+
 def test_analyses_and_streams_read_what_a_wide_load_staged(spark, lake, raw):
     load = ReportLoad(lake, LoadSettings(attribute=None))
     load.ingest_in_chunks()

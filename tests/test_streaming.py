@@ -8,7 +8,17 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.builders import arrow_table, at, bag, by_key, document, ordered, report, write_folder
+from tests.builders import (
+    arrow_table,
+    at,
+    bag,
+    by_key,
+    document,
+    ordered,
+    report,
+    stage,
+    write_folder,
+)
 from tracelake import schemas
 from tracelake.sources.history import History
 from tracelake.streaming import counts, entities, episodes, files
@@ -56,6 +66,19 @@ def test_a_replayed_batch_is_counted_once(feed, monkeypatch, after_receipt):
     assert by_key(table.read()) == {None: (3, at(days=1)), "": (1, at())}
 
 
+def test_a_job_with_an_interval_keeps_its_table_current_until_it_is_stopped(spark, feed):
+    job = StreamJob(spark, feed.folder / "job", "100 milliseconds", state_partitions=2)
+    table = counts.count_ips(job, job.watch_stage(feed.inbox))
+    try:
+        for number in (1, 2):
+            stage(spark, [report(number)]).write.parquet(str(feed.inbox), mode="append")
+            job.queries[0].processAllAvailable()
+            assert ordered(table.read().select("IpCount")) == [(number,)]
+    finally:
+        job.stop()
+    job.wait()
+
+
 def test_daily_counts_take_late_reports_but_not_copies(feed):
     first = report(1, account="A")
     feed.run(counts.count_account_days, [first, report(2, on="?", account="A")])
