@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,6 +27,11 @@ def computed_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, evaluating ``value`` once even if ``body`` uses it inside a loop."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def sum_where(condition: Column, value: Column) -> Column:
     """Aggregate: the sum of ``value`` over the rows that meet ``condition``; 0 if none does."""
     return F.coalesce(F.sum(F.when(condition, value)), F.lit(0))

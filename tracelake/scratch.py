@@ -6,17 +6,24 @@ Everything goes to the shared folder named by ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import atexit
+import logging
 import posixpath
 import shutil
 import tempfile
 import uuid
+from collections.abc import Mapping
 from typing import Any
 from urllib.parse import urlsplit
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from tracelake.sources.storage import Folder
+
 SCRATCH_SETTING = "spark.checkpoint.dir"
 
+_STORED_IN: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def scratch_root(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, as a full URI.
@@ -49,15 +56,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def store(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+def store(
+    rows: DataFrame, partition_by: str | None = None, options: Mapping[str, str] | None = None
+) -> DataFrame:
     """Compute ``rows`` once into a scratch Parquet table.
 
     Unlike a checkpoint, the table can be pruned by column and row group, and the optimizer knows
     its real size instead of an estimate that grows with every join of an iterative job.
     """
     folder = scratch_folder(rows.sparkSession, "table")
-    rows.write.parquet(folder, partitionBy=partition_by)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    rows.write.options(**options or {}).parquet(folder, partitionBy=partition_by)
+    table = rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    _STORED_IN[table] = folder
+    return table
 
 
 def store_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -65,3 +76,13 @@ def store_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, d
     seen = Observation()
     stored = store(rows.observe(seen, *(column.alias(name) for name, column in measures.items())))
     return stored, seen.get
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the space of tables that :func:`store` made in this run and nothing will read again."""
+    for table in tables:
+        folder = _STORED_IN.pop(table)
+        try:
+            Folder(folder).remove_tree()
+        except (OSError, ValueError) as error:
+            logging.getLogger(__name__).warning("left the scratch table %s: %s", folder, error)

@@ -120,6 +120,10 @@ class Folder:
     def remove(self, path: str) -> None:
         self._store.delete_file(join(self._root, path))
 
+    def remove_tree(self) -> None:
+        """Remove the folder with all it holds. Only for folders that this run has made."""
+        self._store.delete_dir(self._root)
+
     def each(self, action: Callable, *arguments: Iterable) -> list:
         """``map`` for file actions, overlapping their waits when the store is remote."""
         if self._mounted:
