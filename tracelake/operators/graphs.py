@@ -70,7 +70,7 @@ def _block_leaders(edges: DataFrame, seed: int, rows_per_block: int) -> DataFram
             draws = np.concatenate([block["node_draw"].to_numpy(), block["other_draw"].to_numpy()])
             nodes = pc.unique(ends.take(np.argsort(draws)))
             left, right = np.split(pc.index_in(ends, nodes).to_numpy(), 2)
-            leaders = nodes.take(_lowest_reachable(left, right, len(nodes)))
+            leaders = nodes.take(lowest_reachable(left, right, len(nodes)))
             yield pa.record_batch({"node": nodes, "leader": leaders})
 
     both_ways = edges.select(F.inline(F.array(*(
@@ -97,7 +97,8 @@ def _blocks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
         yield held
 
 
-def _lowest_reachable(left: np.ndarray, right: np.ndarray, node_count: int) -> np.ndarray:
+def lowest_reachable(left: np.ndarray, right: np.ndarray, node_count: int) -> np.ndarray:
+    """For each node of a graph held in one task, the lowest node number that it is linked to."""
     lowest = np.arange(node_count)
     while not np.array_equal(a := lowest[left], b := lowest[right]):
         np.minimum.at(lowest, np.maximum(a, b), np.minimum(a, b))
