@@ -5,14 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracelake.llm.corpus import read_corpus_table
+from tracelake.llm import bpe
+from tracelake.llm.corpus import read_corpus_table, texts
+from tracelake.llm.embedding_dedup import find_near_duplicate_vectors
 from tracelake.llm.exact_dedup import find_exact_duplicates
+from tracelake.llm.jaccard_join import find_similar_documents
 from tracelake.llm.line_dedup import remove_repeated_lines
 from tracelake.llm.mixing import mix_sources
 from tracelake.llm.pseudonyms import FORMATS, pseudonymize
 from tracelake.llm.secret_scan import BASE_RULES, BlobLedger, scan_history
+from tracelake.llm.substring_dedup import remove_repeated_substrings
+from tracelake.llm.toxicity import score_toxicity, train_toxicity
+from tracelake.llm.toxicity_model import ToxicityModel
 from tracelake.scratch import scratch_folder
 
+TOKENIZER = "word_bpe_49k.json"
 PSEUDONYM_KEY_SETTING = "spark.tracelake.pseudonyms.secret"
 LEDGER_SETTING = "spark.tracelake.blobLedger"
 
@@ -34,6 +41,22 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.withColumn("n_runs", F.size("runs").cast("long")).drop("runs")
 
 
+def _is_held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The model learnt from the folder's labels, a third of which are held out for testing."""
+    labels = read_corpus_table(spark, data_dir, "labels").where(~_is_held_out())
+    return train_toxicity(_documents(spark, data_dir), labels)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How toxic each document is, and whether its label was held out from training."""
+    scored = score_toxicity(texts(_documents(spark, data_dir)), toxicity_model(spark, data_dir))
+    return scored.select("doc_id", _is_held_out().alias("held_out"), "score", "predicted")
+
+
 def pseudonymized_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with pseudonyms for its personal data, and how many there are of each kind.
 
@@ -48,17 +71,55 @@ def pseudonymized_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def round_trip(docs: DataFrame) -> DataFrame:
+    """Each row's token count, digests of its ids and their decoded text, and the ``packed`` ids."""
+    path = bpe.tokenizer_path(TOKENIZER)
+    return bpe.decode(bpe.encode(docs, path), path).select(
+        "doc_id",
+        (F.length("packed") / 4).cast("long").alias("n_tokens"),
+        F.sha2("packed", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+        "packed",
+    )
+
+
+def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of BPE tokens, with digests of its ids and of their decoded text."""
+    return round_trip(_documents(spark, data_dir)).drop("packed")
+
+
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in repeated 200-byte strings, and a digest of the rest."""
+    return remove_repeated_substrings(_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix of 150% of the corpus, weighted 3, 1, 2, takes from each document."""
     mixed = mix_sources(_documents(spark, data_dir))
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "copies", "source")
 
 
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's class among those of its label with a cosine of 0.98 or more."""
+    return find_near_duplicate_vectors(read_corpus_table(spark, data_dir, "embeddings"))
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with the one that stays of all that differ from it only in white space."""
     return find_exact_duplicates(_documents(spark, data_dir))
 
 
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class among those that share 80% or more of their five-word shingles."""
+    return find_similar_documents(_documents(spark, data_dir))
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds secrets, with counts and a digest of those of the base rules.
 
