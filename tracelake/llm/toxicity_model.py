@@ -20,8 +20,12 @@ from tracelake.llm.blocks import distinct, run_starts
 from tracelake.llm.sentences import Sentences, split_sentences
 from tracelake.llm.string_kernel import LandmarkKernel, fit_svm
 
+# What an error costs on a sentence, and on one of the disguises that are made of each witness.
 _SENTENCE_COST, _DISGUISE_COST, _DISGUISES = 300.0, 30.0, 8
 
+# For the logistic curve, all disguises together count as so many toxic texts.
+_DISGUISES_AS_TEXTS = 10
+
 # Each round of training adds at most this many of the sentences that the last one got most wrong.
 _ROUNDS, _SENTENCES_PER_ROUND = 4, 2000
 
@@ -65,8 +69,14 @@ def fit_model(texts: pa.Array, is_toxic: np.ndarray, landmarks: int) -> Toxicity
     signs = np.where(in_toxic_text, has_witness, -1)
     disguises = split_sentences(pa.array(_disguises(sentences.words[witnesses]), pa.string()))
     weights = _train(kernel, sentences, signs, disguises)
-    evidence = _evidence(sentences, kernel.weighted_sums(sentences.words, weights))
-    return ToxicityModel(kernel, weights, _fit_curve(evidence, is_toxic))
+
+    evidence = np.vstack([
+        _evidence(examples, kernel.weighted_sums(examples.words, weights))
+        for examples in (sentences, disguises)
+    ])
+    added = np.ones(len(evidence) - len(texts))
+    shares = np.append(np.ones(len(texts)), added * _DISGUISES_AS_TEXTS / max(1, len(added)))
+    return ToxicityModel(kernel, weights, _fit_curve(evidence, np.append(is_toxic, added), shares))
 
 
 def _evidence(sentences: Sentences, by_word: np.ndarray) -> np.ndarray:
@@ -83,12 +93,12 @@ def _logistic(values: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(values / 2)) / 2
 
 
-def _fit_curve(evidence: np.ndarray, is_toxic: np.ndarray) -> np.ndarray:
+def _fit_curve(evidence: np.ndarray, is_toxic: np.ndarray, shares: np.ndarray) -> np.ndarray:
     """Logistic regression, stepping by a bound on the curvature so that every step is a gain."""
     curve = _PRIOR_CURVE
-    inverse_bound = np.linalg.inv(evidence.T @ evidence / 4 + _RIDGE * np.eye(len(curve)))
+    inverse_bound = np.linalg.inv((evidence.T * shares) @ evidence / 4 + _RIDGE * np.eye(len(curve)))
     while True:
-        errors = _logistic(evidence @ curve) - is_toxic
+        errors = shares * (_logistic(evidence @ curve) - is_toxic)
         step = inverse_bound @ (errors @ evidence + _RIDGE * (curve - _PRIOR_CURVE))
         curve = curve - step
         if np.abs(step).max() < 1e-4:
