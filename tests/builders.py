@@ -43,7 +43,6 @@ def document(
 
 def report(report_id: int, received: datetime = START, **fields) -> dict:
     """A row of the stage."""
-    source_file = f"Raw/crashes/{report_id}.json"
     arrival = {"source_file": f"Raw/crashes/{report_id}.json", "received_at": received}
     return {"report_id": report_id, **arrival, **document(**fields)}
 

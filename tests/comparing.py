@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 from datetime import datetime
 from pathlib import Path
@@ -32,6 +33,15 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
         assert all(map(_same, found_row, expected_row)), f"{found_row} is not {expected_row}"
 
 
+def json_object(text: str) -> dict | None:
+    """The one JSON object that ``text`` holds, if it does."""
+    try:
+        value = json.loads(text)
+    except ValueError:
+        return None
+    return value if isinstance(value, dict) else None
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(f.name, str(f.type).split("[")[0].split("<")[0]) for f in table.schema]
 

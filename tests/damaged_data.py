@@ -9,7 +9,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from tracelake.sources.datasets import TABLES, table_location
+from tracelake.sources.datasets import COLLECTIONS, TABLES, table_location
 
 TEXTS = [
     "", " ", "  x ", "é😀", "\uffff", "a,b", '"q"', '""', "\\N", "\\", 'a\\"b', "'", "l1\nl2",
@@ -43,7 +43,14 @@ def write_damaged_copy(source: str, target: Path) -> str:
             return [(v[0], damage(v[1])) if isinstance(v, tuple) else damage(v) for v in value]
         return value
 
-    def damage_json(text):
+    def retype(value):
+        if isinstance(value, (int, float, list)) and draw.random() < 0.02:
+            return draw.choice(["seven", True, {}])
+        if isinstance(value, dict):
+            return {k: retype(v) for k, v in value.items()}
+        return list(map(retype, value)) if isinstance(value, list) else value
+
+    def damage_json(text, change_types):
         try:
             value = json.loads(text)
         except (TypeError, ValueError):
@@ -51,6 +58,7 @@ def write_damaged_copy(source: str, target: Path) -> str:
         if draw.random() < 0.05:
             followed = [text + junk for junk in (" x", "]", ",1")]
             return draw.choice([*followed, f"[{text}]", " ", "null", "{}"])
+        value = retype(value) if change_types else value
         return json.dumps(damage(value), ensure_ascii=draw.random() < 0.5)
 
     for name in TABLES:
@@ -62,7 +70,7 @@ def write_damaged_copy(source: str, target: Path) -> str:
             rows += rows[:1] * (len(rows) // 2)
         for row in rows:
             for column in {"content", "body"} & row.keys():
-                row[column] = damage_json(row[column])
+                row[column] = damage_json(row[column], name in COLLECTIONS.values())
             if "path" in row and draw.random() < 0.3:
                 row["path"] = draw.choice(PATH_STARTS) + row["path"]
         pq.write_table(pa.Table.from_pylist(rows, original.schema), table_location(target, name))

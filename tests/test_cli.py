@@ -1,6 +1,7 @@
 import pytest
 
-from tests.builders import document, frame, write_folder
+from tests.builders import document, frame, table, write_folder
+from tracelake import schemas
 from tracelake.cli import main
 
 
@@ -28,8 +29,8 @@ def test_a_later_command_sees_what_a_load_published(run, lake, export):
 
 
 def test_merging_an_export_twice_counts_it_once(run, lake, export):
-    for _ in range(2):
-        assert "|192.0.2.1|0|3|3|" in run("merge", lake.root, export, "--lake-name", lake.name)
+    for effect in ("|0|3|3|inserted|", "|3|0|3|unchanged|"):
+        assert effect in run("merge", lake.root, export, "--lake-name", lake.name)
 
 
 def test_the_account_report_can_be_saved_as_csv(run, export, tmp_path):
@@ -40,3 +41,17 @@ def test_the_account_report_can_be_saved_as_csv(run, export, tmp_path):
 
 def test_a_ready_made_query_runs_by_name(run, data_dir):
     assert "|rank_no|RequestIpAddress|IpCount|" in run("query", "top_ips", data_dir)
+
+
+def test_a_folder_can_be_profiled_and_loaded_as_entities(run, lake, export):
+    assert "|Error.StackTrace[].LineNumber|bigint|6|3|0.json|" in run("profile", export)
+    assert "|OccurredOn|3|3|" in run("entities", lake.root, export, "things", "--lake-name", lake.name)
+
+
+def test_an_inventory_stands_in_for_listing_an_export(spark, run, lake, export, tmp_path):
+    inventory = str(tmp_path / "inventory")
+    table(spark, [("1.json", 9, None)] * 2, schemas.LISTING).write.parquet(inventory)
+    assert "|t|1|" in run("account", export, "A", "--export-inventory", inventory)
+    for command in ("land", "compact"):
+        shown = run(command, lake.root, export, "--export-inventory", inventory, "--lake-name", lake.name)
+        assert "1.json" in shown and "2.json" not in shown

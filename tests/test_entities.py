@@ -6,12 +6,14 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import bag, by_key, files_in, ordered, table
+from tests.builders import bag, by_key, files_in, ordered, table, write_folder
 from tracelake import schemas
-from tracelake.plans import entities, harvest
+from tracelake.plans import entities, harvest, index_walk, sync
+from tracelake.queries.entities import CREATURE_TYPES
 from tracelake.reports.entities import entity_changes
 from tracelake.sources import rest
 from tracelake.sources.lake import RAW
+from tracelake.sources.stage import Stage
 
 FILES = "collection_name string, file_name string, harvest_no int, content string"
 
@@ -79,7 +81,7 @@ def test_a_restarted_harvest_fetches_only_what_is_missing(spark, lake):
     assert spark.table(names["Odd Name"]).count() == len(urls)
 
 
-def test_the_live_service_retries_passing_failures_and_follows_pages(spark):
+def test_the_live_service_retries_passing_failures_and_follows_pages(spark, tmp_path):
     site = {
         "p1": '{"next": "p2", "results": []}',
         "p2": '{"next": "p1", "results": [1]}',
@@ -94,10 +96,65 @@ def test_the_live_service_retries_passing_failures_and_follows_pages(spark):
         return (200, site[url]) if url in site else (404, None)
 
     live = rest.http_service(tasks=2, first_pause=0, get=busy_at_first)
-    pages = rest.fetch_index(spark, {"a": "p1", "b": "other", "c": "missing"}, live)
-    assert bag(pages) == Counter(
-        [(1, "a", site["p1"]), (2, "a", site["p2"]), (1, "b", "{}"), (1, "c", "")]
+    starts = table(spark, [(n, "c", url) for n, url in enumerate([*site, "missing"])], schemas.INDEX_START)
+    pages = index_walk.walk_index(starts, live, Stage(tmp_path / "pages"))
+    assert bag(index_walk.index_entries(pages).drop("collection_name", "name", "url")) == Counter([
+        (0, 1, "p1", "followed", 0), (0, 2, "p2", "loop", 1), (1, 1, "p2", "followed", 1),
+        (1, 2, "p1", "loop", 0), (2, 1, "other", "failed", 0), (3, 1, "missing", "failed", 0),
+    ])
+
+
+def test_a_sync_removes_delisted_entities_only_after_complete_walks(spark, lake):
+    def page(following, *names):
+        return json.dumps({"next": following, "results": [{"name": n, "url": n} for n in names]})
+
+    old = table(spark, [("", f"{name}.json", 1, '{"id": 1}') for name in ("a", "down", "gone")], FILES)
+    for collection in ("whole", "broken"):
+        entities.load_harvest(lake, old, collection)
+    site = service(
+        spark,
+        ("w1", 200, page("w2", "a")), ("w2", 200, page(None, "down", "new")),
+        ("b1", 200, page("b2", "a")), ("b2", 503, page(None)),
+        ("a", 200, '{"id": 2}'), ("new", 200, '{"id": 3, "more": [1]}'), ("down", 503, "{}"),
     )
+    starts = table(spark, [(1, "whole", "w1"), (2, "broken", "b1")], schemas.INDEX_START)
+    done = sync.sync_bronze(lake, ["whole", "broken"], starts, site, site)
+    assert bag(done.actions) == Counter([
+        ("whole", "a.json", True, "replaced"), ("whole", "down.json", True, "kept"),
+        ("whole", "gone.json", True, "removed"), ("whole", "new.json", True, "inserted"),
+        ("broken", "a.json", False, "replaced"), ("broken", "down.json", False, "kept"),
+        ("broken", "gone.json", False, "kept"),
+    ])
+    assert [by_key(spark.table(name).select("_file_name", "id")) for name in done.tables.values()] == [
+        {"a.json": 2, "down.json": 1, "new.json": 3}, {"a.json": 2, "down.json": 1, "gone.json": 1},
+    ]
+    assert ordered(done.broken_walks) == [(2, "broken", 2, "b2", "failed")]
+
+
+@pytest.mark.parametrize("odd, its_row", [
+    ('{"id": "7", "name": 5, "moves": {}}', (None, "5", None)),
+    ('{"id": 0.5, "moves": [{"level": 1.5}]}', (None, None, [{"name": None, "level": None}])),
+    ('{"id": [], "id": 2, "moves": ["m"], "Name": "x"}', (2, None, [None])),
+    ('{"id": 100000000000000000000}', (None, None, None)),
+])
+def test_one_odd_document_changes_no_other_row(spark, lake, odd, its_row):
+    moves = [{"name": "m", "level": 3}, None, {"name": None, "level": None}]
+    usual = [(2**53 + 1, "n", moves), (None, "", [])]
+    contents = [odd, *(json.dumps(dict(zip(CREATURE_TYPES, row))) for row in usual)]
+    files = table(spark, [("c", str(n), 1, text) for n, text in enumerate(contents)], FILES)
+    loaded = spark.table(entities.load_harvest(lake, files, "things")).orderBy(entities.FILE_NAME)
+    assert ordered(entities.typed_keys(loaded, CREATURE_TYPES)) == [its_row, *usual]
+    fill = by_key(entities.key_fill(loaded))
+    assert fill.keys() == CREATURE_TYPES.keys() | json.loads(odd) and fill["id"] == (3, 2)
+
+
+def test_folders_loaded_in_merge_mode_keep_every_key_ever_seen(spark, lake, tmp_path):
+    for number, files in enumerate([{"a": {"Key": 1, "old": 1}}, {"b": {"key": ""}, "c": '[{"a":1,"a":2}]'}]):
+        name = entities.load_entity_folder(lake, write_folder(tmp_path / str(number), files), "things", "merge")
+    loaded = spark.table(name)
+    keys = (entities.keys_where(loaded, test) for test in (F.isnotnull, F.isnull))
+    assert ordered(loaded.select(entities.FILE_NAME, *keys)) == [("b", "key", "Key,old")]
+    assert ordered(spark.table(f"{name}_quarantine")) == [("c", "not_object")]
 
 
 def test_an_index_cannot_point_at_local_files():
@@ -144,9 +201,11 @@ def test_changes_are_found_by_value(spark):
         "same": ('{"a": {"x": 1e2, "y": "\\u00e9"}, "n": null}', '{"a":{"y":"é","x":100.0}}'),
         "list": ('{"b": [1, 2], "a": 1, "c": {"x": null}}', '{"b": [2, 1], "a": true, "c": {}}'),
         "long": ('{"id": 9007199254740992}', '{"id": 9007199254740993}'),
+        "zero": ('{"a": -0.0, "b": 0.0120, "x\\ud83d": 1}', '{"a": 0e5, "b": 12E-3, "x\\ud83d": 2}'),
         "broke": ("{}", "{"),
     }
     files = [("c", name, no, text) for name, pair in pairs.items() for no, text in enumerate(pair)]
     assert by_key(entity_changes(table(spark, files, FILES), 0, 1).drop("collection_name")) == {
         "list": ("changed", "a,b,c"), "long": ("changed", "id"), "broke": ("removed", None),
+        "zero": ("changed", "x?"),
     }

@@ -57,7 +57,7 @@ def test_landing_copies_bytes_replaces_old_copies_and_keeps_other_files(lake, ex
             for path, content in AWKWARD.items()
         }
         assert files_in(raw) == AWKWARD | {"other.json": b"stays"}
-    assert sorted(os.listdir(local(lake.root))) == ["Bronze", "Gold", "Raw", "Silver"]
+    assert sorted(os.listdir(local(lake.root))) == ["Bronze", "Gold", "Raw", "Silver", "Stage"]
 
 
 def test_a_stopped_landing_copies_only_what_is_missing(lake, export):
@@ -149,3 +149,12 @@ def test_json_lines_are_read_with_a_merged_schema(spark, tmp_path):
     folder = write_folder(tmp_path, lines)
     rows = documents.scan_json_lines(spark, folder).orderBy("id")
     assert ordered(rows) == [(1, None), (2, None), (3, "y")]
+
+
+def test_numbers_in_maps_stay_as_written_and_nested_json_keeps_its_types(spark, tmp_path):
+    numbers = ["12345678.5", "0.0001", "1.50", "1E3", "7"]
+    members = ", ".join(f'"k{number}": {number}' for number in numbers)
+    text = f'{{"UserCustomData": {{{members}, "text": "2.0", "nested": [3]}}, "Error": {{"Data": [4]}}}}'
+    [row] = documents.scan_json_documents(spark, write_folder(tmp_path, {"a": text})).collect()
+    assert row.UserCustomData == {f"k{n}": n for n in numbers} | {"text": "2.0", "nested": "[3]"}
+    assert row.Error.Data == "[4]"

@@ -5,10 +5,21 @@ from urllib.parse import unquote
 import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import bag, by_key, document, frame, local, ordered, table, write_folder
+from tests.builders import (
+    bag,
+    by_key,
+    document,
+    files_in,
+    frame,
+    local,
+    ordered,
+    table,
+    write_folder,
+)
 from tracelake import schemas
 from tracelake.plans.checks import VerificationError
 from tracelake.plans.ingest import LoadSettings, ReportLoad, run_load
+from tracelake.plans.merges import DailyAccountSummary
 from tracelake.reports.errors import error_groups
 from tracelake.sources.lake import GOLD, OUTPUTS, RAW
 from tracelake.streaming.counts import count_ips
@@ -161,3 +172,40 @@ def test_a_missing_stage_or_one_of_another_attribute_is_not_published(lake, raw)
     staged_by(lake, attribute="MachineName", alias="Machine")
     with pytest.raises(VerificationError):
         run_load(lake, "publish")
+
+
+def test_a_trial_lands_no_file_beyond_its_limit(lake, tmp_path):
+    settings = LoadSettings(write_folder(tmp_path / "export", FILES), file_limit=3)
+    assert by_key(run_load(lake, "ingest", settings)) == {"ip1": 1, "ip2": 1}
+    assert sorted(files_in(lake.folder(RAW, "crashes"))) == [".marker", "01.json", "02.json"]
+
+
+def test_the_manifests_of_landings_stand_in_for_the_listing(lake, tmp_path):
+    write_folder(local(lake.folder(RAW, "crashes")), {"never landed.json": document()})
+    for name in ("a", "b"):
+        export = write_folder(tmp_path / name, {name: document(name)})
+        report = run_load(lake, "resume", LoadSettings(export, landed_only=True))
+    assert by_key(report) == {"a": 1, "b": 1}
+
+
+def test_loading_files_again_makes_copies_of_their_reports(lake):
+    def load(raw_folder: str) -> list[tuple]:
+        write_folder(local(lake.folder(RAW, raw_folder)), {"1.json": document(account="A")})
+        wide = ReportLoad(lake, LoadSettings(attribute=None, raw_folder=raw_folder))
+        wide.ingest_in_chunks(fresh=True)
+        DailyAccountSummary(lake).merge_arrivals(wide.staged())
+        return ordered(wide.staged().select("report_id", "received_at"))
+
+    [first], [other], [again] = map(load, ("monday", "tuesday", "monday"))
+    assert again == first and other[0] != first[0]
+    assert ordered(DailyAccountSummary(lake).table.read().select("error_count")) == [(2,)]
+
+
+def test_an_inferred_schema_keeps_fields_that_nobody_declared(lake, raw):
+    write_folder(raw, {"z.json": document("z", Runtime={"Peak": 2**60 + 1})})
+    settings = LoadSettings(infer_schema=True, chunk_size=5, chunks_per_commit=1, single_file=False)
+    statement = "SELECT max(document.Runtime.Peak), count(RequestIpAddress) FROM error_traces"
+    assert ordered(run_load(lake, "ingest", replace(settings, sql=statement))) == [(2**60 + 1, 11)]
+    write_folder(raw, {"later.json": {"Runtime": []}})
+    with pytest.raises(VerificationError, match="schema of the files"):
+        run_load(lake, "resume", settings)

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import at, bag, by_key, frame, ordered, report, stage, table
+from tracelake.cli import ready_made_queries
 from tracelake.operators import graphs, json_trees, ordering, timelines
 from tracelake.operators.profiling import field_completeness
 from tracelake.operators.similarity import similar_sets
@@ -121,14 +122,14 @@ def power_iteration(nodes, weights: dict, damping: float) -> dict:
     return dict(zip(nodes, scores))
 
 
-def test_page_rank_over_several_blocks_equals_power_iteration(spark, draw):
+def test_page_rank_equals_power_iteration(spark, draw):
     nodes = [str(n) for n in range(30)]
     pairs = [(draw.choice(nodes[:20]), draw.choice(nodes[:25])) for _ in range(70)]
     weights = {pair: draw.randint(1, 9) for pair in pairs}
     rows = [(*link, weight) for link, weight in weights.items()] + [(None, n, 1) for n in nodes]
     links = table(spark, rows, "source string, target string, weight long")
-    found = by_key(graphs.page_rank(links, damping=0.5, tolerance=1e-5, rows_per_block=40))
-    assert found == pytest.approx(power_iteration(nodes, weights, 0.5), rel=1e-4)
+    found = by_key(graphs.page_rank(links))
+    assert found == pytest.approx(power_iteration(nodes, weights, 0.85), rel=1e-10)
 
 
 def test_method_rank_follows_calls_from_the_later_frame_to_the_earlier(spark):
@@ -168,6 +169,30 @@ def test_a_discovered_schema_merges_numbers_and_stops_at_conflicts(spark):
     }
 
 
+def test_a_profile_shows_every_type_of_every_field(spark):
+    # Made-up documents with a repeated key, half a surrogate pair and text that looks like JSON.
+    files = {
+        "b": r'{"k": {"gone": 1}, "k": [1.0, -2, null], "x\ud83d": "{\"a\": 1}", "\u00e9": "true"}',
+        "a": ' {"k": [{"n": 1e400}, 7, 8]}\n',
+        "deep": '{"d":' * 1100 + "[false]" + "}" * 1100,
+        "bad": '{"no": 1',
+    }
+    found = json_trees.profile_fields(table(spark, files.items(), "path string, content string"))
+    assert bag(found) == Counter([
+        ("k", "array", 2, 2, "a"), ("k[]", "double", 1, 1, "b"), ("k[]", "bigint", 3, 2, "a"),
+        ("k[]", "null", 1, 1, "b"), ("k[]", "struct", 1, 1, "a"), ("k[].n", "double", 1, 1, "a"),
+        ("x?", "string", 1, 1, "b"), ("é", "string", 1, 1, "b"),
+        *((".".join("d" * n), "struct" if n < 1100 else "array", 1, 1, "deep") for n in range(1, 1101)),
+        (".".join("d" * 1100) + "[]", "boolean", 1, 1, "deep"),
+    ])
+
+
+def test_ordinary_documents_never_reach_python(spark, data_dir, monkeypatch):
+    monkeypatch.delattr(F, "arrow_udf")
+    for name in ("root_causes", "discover_schema", "entity_changes"):
+        assert ready_made_queries()[name](spark, data_dir).count() > 0
+
+
 def test_a_chain_of_inner_errors_is_followed_to_any_depth(spark):
     # Made-up chains, among them a cut-off one and one too deep for ordinary JSON parsers.
     last = json.dumps({"ClassName": "Root", "Message": 'é\n"', "InnerError": '{"ClassName": "No"}'})

@@ -1,8 +1,10 @@
 """Every ready-made query with an exact result equals its DuckDB statement."""
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.comparing import assert_matches_sql
+from tests.builders import by_key
+from tests.comparing import assert_matches_sql, json_object
 from tests.damaged_data import write_damaged_copy
 from tracelake.cli import ready_made_queries
 from tracelake.queries.statements import SQL_FOLDER, statement
@@ -19,3 +21,27 @@ def damaged_dir(data_root, tmp_path_factory):
 def test_query_equals_its_statement(spark, damaged_dir, name):
     result = ready_made_queries()[name](spark, damaged_dir)
     assert_matches_sql(result, statement(name), damaged_dir)
+
+
+def test_undeclared_fields_equal_reading_each_file(spark, damaged_dir):
+    def at(value, wanted, *steps):
+        for step in steps:
+            value = dict(enumerate(value)) if isinstance(value, list) else value
+            value = value.get(step) if isinstance(value, dict) else None
+        return value if type(value) in wanted else None
+
+    def row_of(found):
+        filled = sorted(key for key, value in (found or {}).items() if value not in (None, [], {}))
+        return (
+            at(found, [str], "Request", "IpAddress"),
+            None if found is None else ",".join(filled),
+            at(found, [int], "Runtime", "PeakBytes"),
+            at(found, [int, float], "Runtime", "Load", 0),
+            at(found, [bool], "Runtime", "Warm"),
+        )
+
+    assert by_key(ready_made_queries()["ingest_undeclared_fields"](spark, damaged_dir)) == {
+        file["path"]: row_of(json_object(file["content"]))
+        for file in pq.read_table(f"{damaged_dir}/report_files.parquet").to_pylist()
+        if file["content"] and not file["path"].rpartition("/")[2].startswith(("_", "."))
+    }

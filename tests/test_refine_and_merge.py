@@ -28,16 +28,21 @@ def test_every_file_reaches_gold_or_a_quarantine_and_copies_change_nothing(lake,
     assert list(map(by_key, reasons)) == [{"4": "not_object"}, {"3": "bad_time"}]
 
 
-def test_an_export_is_merged_once_and_null_matches_only_null(spark, lake, tmp_path):
+def test_each_file_of_an_export_is_merged_once_and_null_matches_only_null(spark, lake, tmp_path):
     staged = stage(spark, [report(1, ip=None), report(2, ip="a")] * 2)
     IpSummary(lake).merge_reports(staged, "stage")
     export = write_folder(tmp_path / "export", {"1": document(None), "2": document("")})
-    for _ in range(2):
-        assert by_key(IpSummary(lake).merge_export(export)) == {
-            None: (2, 1, 3, "updated"), "": (0, 1, 1, "inserted"), "a": (2, 0, 2, "unchanged"),
-        }
+    assert by_key(IpSummary(lake).merge_export(export)) == {
+        None: (2, 1, 3, "updated"), "": (0, 1, 1, "inserted"), "a": (2, 0, 2, "unchanged"),
+    }
+    assert by_key(IpSummary(lake).merge_export(export)) == {
+        None: (3, 0, 3, "unchanged"), "": (1, 0, 1, "unchanged"), "a": (2, 0, 2, "unchanged"),
+    }
+    write_folder(tmp_path / "export", {"0": document("a")})
+    for added in (1, 0):
+        assert by_key(IpSummary(lake).merge_export(export))["a"][1:3] == (added, 3)
     stored = lake.table(GOLD, "ip_summary").select("RequestIpAddress", "IpCount")
-    assert by_key(stored) == {None: 3, "": 1, "a": 2}
+    assert by_key(stored) == {None: 3, "": 1, "a": 3}
 
 
 def test_a_late_report_corrects_its_own_day_once(spark, lake):

@@ -44,10 +44,6 @@ def test_a_report_stays_in_the_jvm_and_never_narrows_to_one_task(plan_of, name):
     ("top_ips", "Request:struct<IpAddress:string>"),
     ("staged_row_count", "source_file:string"),
     ("approx_heavy_ips", "Request:struct<IpAddress:string>"),
-    (
-        "root_causes",
-        "report_id:bigint,Error:struct<Message:string,ClassName:string,InnerError:string>",
-    ),
     (
         "application_frame_blame",
         "report_id:bigint,Error:struct<ClassName:string,"
@@ -63,6 +59,17 @@ def test_a_scan_reads_only_the_nested_fields_it_needs(plan_of, name, columns):
     assert re.findall("ReadSchema: struct<(.*)>", plan_of(name)) == [columns]
 
 
+def test_following_inner_errors_reads_only_the_error_fields(plan_of, monkeypatch):
+    def explained(rows, **measures):
+        rows.explain("formatted")
+        return scratch.store_measured(rows, **measures)
+
+    monkeypatch.setattr("tracelake.operators.json_trees.store_measured", explained)
+    assert re.findall("ReadSchema: struct<(.*)>", plan_of("root_causes"))[0] == (
+        "report_id:bigint,Error:struct<Message:string,ClassName:string,InnerError:string>"
+    )
+
+
 def test_each_task_keeps_only_its_best_addresses_of_a_busy_account(plan_of):
     assert "row_number(), 5, Partial" in plan_of("top_ips_per_account")
 
@@ -100,8 +107,9 @@ def test_an_upsert_table_is_pruned_by_key_before_its_rows_are_shuffled(spark, tm
 
 
 def test_parsing_is_not_repeated_for_each_field_that_is_used(plan_of):
-    # One parse for every file, plus the check and the second parse that only a flawed one gets.
-    assert plan_of("extract_incident_fields").count("from_json(") == 3
+    # One parse for every file, plus the check and the second parse that only a flawed one gets,
+    # and the parse that only one with a fraction in a map gets.
+    assert plan_of("extract_incident_fields").count("from_json(") == 4
 
 
 def test_tasks_need_no_installed_copy_of_the_library(tmp_path):

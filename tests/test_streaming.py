@@ -1,8 +1,10 @@
 """Each delivery is processed by a new run of the job, so every test restarts between batches."""
 
 import os
+import random
+import time
 from collections import Counter
-from datetime import date
+from datetime import date, timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -20,6 +22,11 @@ from tests.builders import (
     write_folder,
 )
 from tracelake import schemas
+from tracelake.functions import fields
+from tracelake.operators.incidents import daily_account_counts
+from tracelake.operators.timelines import merge_spans, spans_of
+from tracelake.operators.traces import distinct_reports
+from tracelake.plans.landing import land_raw_files, raw_files
 from tracelake.sources.history import History
 from tracelake.streaming import counts, entities, episodes, files
 from tracelake.streaming.job import StreamJob
@@ -95,7 +102,7 @@ def test_the_copies_of_a_report_are_thinned_out_before_the_shuffle(feed):
     assert dedupe["customMetrics"]["numDroppedDuplicateRows"] < 10
 
 
-def test_windows_keep_the_most_extreme_timely_reports_and_forget_old_ones(feed):
+def test_windows_keep_the_most_extreme_timely_reports_and_hold_no_window_in_state(feed):
     early = report(1, at(hours=0), on=at(hours=24))
     deliveries = [
         [early, report(2, at(hours=0), on=at(days=999))],
@@ -112,9 +119,27 @@ def test_windows_keep_the_most_extreme_timely_reports_and_forget_old_ones(feed):
         for back in (0, 15, 30, 45)
     }
     assert by_key(tables.set_aside.read()).keys() == {2, 4}
-    operators = feed.job.queries[0].lastProgress["stateOperators"]
-    forgotten = {operator["operatorName"]: operator["numRowsRemoved"] for operator in operators}
-    assert forgotten == {"stateStoreSave": 8, "dedupe": 2}
+    state = feed.job.queries[0].lastProgress["stateOperators"]
+    assert [operator["operatorName"] for operator in state] == ["dedupe"]
+
+
+def test_reports_in_any_order_give_what_a_batch_gives(spark, feed, data_dir):
+    def start_all(job, reports):
+        jobs = (counts.count_account_days, counts.count_error_windows, episodes.track_ip_bursts)
+        return [start(job, reports) for start in jobs]
+
+    rows = pq.read_table(f"{data_dir}/crash_reports.parquet").to_pylist()
+    random.Random(0).shuffle(rows)
+    for part in range(3):
+        days, windows, bursts = feed.run(start_all, rows[part::3])
+
+    staged = stage(spark, rows)
+    assert bag(days.table.read().drop("last_received")) == bag(daily_account_counts(staged))
+    timed = distinct_reports(staged, ip=fields.known_ip(), at=fields.occurred_at()).dropna(subset="at")
+    counted = timed.count() - len(set(ordered(windows.set_aside.read())))
+    assert ordered(windows.table.read().groupBy().sum("report_count")) == [(4 * counted,)]
+    gap = timedelta(minutes=30)
+    assert bag(bursts.read()) == bag(merge_spans(spans_of(timed.dropna(), "ip", "at", gap), "ip", gap))
 
 
 def test_a_late_report_joins_two_bursts(feed, monkeypatch):
@@ -169,3 +194,19 @@ def test_each_arriving_file_is_added_once(spark, tmp_path):
         "1.json": "a", "2 [x]:.json": "a", "old.json": "b",
     }
     assert ordered(tables.quarantine.read()) == [("3.json", "not_object")]
+    assert len(os.listdir(tmp_path / "job" / "incoming_crashes")) == 3
+
+
+def test_a_running_job_follows_the_manifests_of_landings(spark, lake, tmp_path):
+    land_raw_files(lake, write_folder(tmp_path / "first", {"1.json": document()}))
+    job = StreamJob(spark, tmp_path / "job", "1 second")
+    tables = files.ingest_files(job, raw_files(lake, landed_only=True))
+    try:
+        land_raw_files(lake, write_folder(tmp_path / "second", dict.fromkeys(["1.json", "2.json"], {})))
+        deadline = time.monotonic() + 90
+        while tables.reports.read().count() < 2 and time.monotonic() < deadline:
+            job.queries[-1].processAllAvailable()
+        job.queries[-1].processAllAvailable()
+    finally:
+        job.stop()
+    assert sorted(ordered(tables.reports.read().select("path"))) == [("1.json",), ("2.json",)]

@@ -192,7 +192,7 @@ def test_skewed_rows_are_spread_evenly_over_the_files(spark, data_dir):
 
 def test_upserts_equal_a_dictionary_through_replays_removals_and_snapshots(spark, lake):
     schema = "key string, value int"
-    stored = UpsertTable(spark, lake.folder(GOLD, "keyed"), schema, ["key"], snapshot_every=2)
+    stored = UpsertTable(spark, lake.folder(GOLD, "keyed"), schema, ["key"], most_folders=2)
     expected = {}
     assert by_key(stored.read()) == expected
     steps = [({"a": 1, None: 2, "": 3}, []), ({None: 4}, ["a"]), ({}, [""]), ({"a": None}, [None])]
@@ -216,3 +216,14 @@ def test_an_upsert_that_dies_half_way_leaves_the_earlier_table(spark, tmp_path,
     assert ordered(stored.read()) == [(0,)]
     stored.upsert(spark.range(2), "second")
     assert sorted(ordered(stored.read())) == [(0,), (1,)]
+
+
+def test_small_upserts_neither_rewrite_a_large_table_nor_pile_up(spark, tmp_path):
+    stored = UpsertTable(spark, tmp_path / "keyed", "id long", ["id"], most_folders=4)
+    stored.upsert(spark.range(10_000), "all")
+    for number in range(50):
+        rows = spark.range(number, number + 1, numPartitions=1)
+        stored.upsert(rows, f"step {number}", removed=number % 2 == 0)
+        assert "changes-000000000000" in stored.history.latest()["folders"]
+        assert len(stored.superseded_folders()) <= 12
+    assert stored.read().count() == 10_000 - 25

@@ -10,20 +10,23 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tracelake import schemas
 from tracelake.plans.account_report import AccountReport
-from tracelake.plans.harvest import harvest_rest_entities, load_into_bronze
+from tracelake.plans.entities import key_fill, load_entity_folder
 from tracelake.plans.ingest import MODES, LoadSettings, run_load
-from tracelake.plans.landing import CRASH_FOLDER, compact_raw_files, land_raw_files
+from tracelake.plans.landing import CRASH_FOLDER, compact_raw_files, land_raw_files, raw_files
 from tracelake.plans.merges import IpSummary
 from tracelake.plans.refine import raw_to_gold
+from tracelake.plans.sync import sync_bronze
 from tracelake.queries import accounts, clients, entities, errors, files, loads, sketches, tables
 from tracelake.reports.loads import zone_storage_stats
 from tracelake.session import build_session
-from tracelake.sources.bronze import table_load_history
+from tracelake.sources.bronze import SCHEMA_MODES, table_load_history
 from tracelake.sources.csv_files import export_csv_report
-from tracelake.sources.files import list_folder
-from tracelake.sources.lake import BRONZE, RAW, Lake
-from tracelake.sources.rest import fetch_index, http_service
+from tracelake.sources.documents import profile_json_folder
+from tracelake.sources.files import Inventoried, list_folder
+from tracelake.sources.lake import BRONZE, Lake
+from tracelake.sources.rest import http_service
 from tracelake.streaming.files import ingest_files
 from tracelake.streaming.job import StreamJob
 
@@ -36,9 +39,11 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tracelake").setLevel(logging.INFO)
     spark = spark or build_session(options.master, dict(options.conf))
+    if options.export_inventory and options.export:
+        options.export = Inventoried(options.export, options.export_inventory)
     for title, rows in options.run(spark, options).items():
         if options.csv:
-            rows = export_csv_report(rows, f"{options.csv}/{title}")
+            rows = export_csv_report(rows, f"{options.csv}/{title}", options.single_file)
         print(title)
         rows.show(options.rows, truncate=80)
 
@@ -70,18 +75,20 @@ def _compact(spark: SparkSession, options: argparse.Namespace) -> Results:
 
 
 def _refine(spark: SparkSession, options: argparse.Namespace) -> Results:
-    return {"daily_errors": raw_to_gold(_lake(spark, options), options.export, options.raw_folder)}
+    lake = _lake(spark, options)
+    gold = raw_to_gold(lake, options.export, options.raw_folder, options.landed_only)
+    return {"daily_errors": gold}
 
 
 def _merge(spark: SparkSession, options: argparse.Namespace) -> Results:
-    effect = IpSummary(_lake(spark, options)).merge_export(options.export)
+    effect = IpSummary(_lake(spark, options)).merge_export(options.export, options.export_id)
     return {"ip_summary": effect.orderBy("IpCount", ascending=False)}
 
 
 def _watch(spark: SparkSession, options: argparse.Namespace) -> Results:
     lake = _lake(spark, options)
     job = StreamJob(spark, lake.zone(BRONZE), options.every)
-    ingested = ingest_files(job, lake.folder(RAW, options.raw_folder))
+    ingested = ingest_files(job, raw_files(lake, options.raw_folder, options.landed_only))
     job.wait()
     return {"quarantine": ingested.quarantine.read()}
 
@@ -93,15 +100,28 @@ def _storage(spark: SparkSession, options: argparse.Namespace) -> Results:
 
 def _harvest(spark: SparkSession, options: argparse.Namespace) -> Results:
     lake, service = _lake(spark, options), http_service(options.tasks)
-    pages = fetch_index(spark, dict(options.collections), service)
-    done = harvest_rest_entities(lake, pages, service, resume=options.resume)
-    load_into_bronze(lake, done)
+    numbered = [(number, *start) for number, start in enumerate(options.collections)]
+    starts = spark.createDataFrame(numbered, schemas.INDEX_START)
+    collections = list(dict(options.collections))
+    done = sync_bronze(lake, collections, starts, service, service, options.resume)
     return {
-        "outcomes": done.entries.groupBy("collection_name", "outcome").count(),
-        "unreadable_pages": done.unreadable_pages,
+        "actions": done.actions.groupBy("collection_name", "index_complete", "action").count(),
+        "outcomes": done.harvest.entries.groupBy("collection_name", "outcome").count(),
+        "broken_walks": done.broken_walks,
     }
 
 
+def _entities(spark: SparkSession, options: argparse.Namespace) -> Results:
+    lake = _lake(spark, options)
+    name = load_entity_folder(lake, options.export, options.table, options.schema_mode)
+    return {"keys": key_fill(spark.table(name)), "quarantine": spark.table(f"{name}_quarantine")}
+
+
+def _profile(spark: SparkSession, options: argparse.Namespace) -> Results:
+    fields = profile_json_folder(spark, options.export)
+    return {"fields": fields.orderBy("field_path", "value_type")}
+
+
 def _history(spark: SparkSession, options: argparse.Namespace) -> Results:
     name = _lake(spark, options).table_name(BRONZE, options.table)
     return {"history": table_load_history(spark, name).orderBy("version")}
@@ -143,11 +163,21 @@ def _parser() -> argparse.ArgumentParser:
     common.add_argument("--conf", type=_pair, action="append", default=[], metavar="KEY=VALUE")
     common.add_argument("--rows", type=int, default=20, help="how many rows of a result to show")
     common.add_argument("--csv", metavar="FOLDER", help="also save each result below this folder")
+    common.add_argument(
+        "--parts", dest="single_file", action="store_false", help="leave a large CSV in parts"
+    )
+    common.add_argument(
+        "--export-inventory", metavar="TABLE", help="the input folder's files, to save listing them"
+    )
+    common.set_defaults(export=None)
 
     on_lake = argparse.ArgumentParser(add_help=False, parents=[common])
     on_lake.add_argument("lake", help="the lake's root folder or URI")
     on_lake.add_argument("--lake-name", default="lake", help="the prefix of its databases")
     on_lake.add_argument("--raw-folder", default=CRASH_FOLDER, help="the reports' raw folder")
+    on_lake.add_argument(
+        "--landed-only", action="store_true", help="find raw files by the landings' manifests"
+    )
 
     parser = argparse.ArgumentParser(prog="tracelake")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -177,6 +207,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--attribute", help="the dotted path to keep")
     load.add_argument("--alias", help="the name of its column")
     load.add_argument("--wide", action="store_true", help="keep whole reports instead")
+    load.add_argument("--infer-schema", action="store_true", help="also keep every field found")
     load.add_argument("--sql", help="the report's statement")
     load.add_argument("--position", type=int, help="load from this file of the listing on")
     load.add_argument("--file-limit", type=int, help="try the load on this many files")
@@ -188,18 +219,28 @@ def _parser() -> argparse.ArgumentParser:
     command("land", _land, "copy an export into the raw zone").add_argument("export")
     command("compact", _compact, "pack an export into a bronze table").add_argument("export")
     command("refine", _refine, "rebuild bronze, silver and gold").add_argument("--export")
-    command("merge", _merge, "add an export to the stored IP summary").add_argument("export")
+    merge = command("merge", _merge, "add an export's new files to the stored IP summary")
+    merge.add_argument("export")
+    merge.add_argument("--export-id", help="what the export is known by, if not its location")
     command("storage", _storage, "count files and bytes per zone")
     command("history", _history, "list the writes to a bronze table").add_argument("table")
     command("watch", _watch, "add new raw files to a bronze table").add_argument(
         "--every", metavar="INTERVAL", help='keep watching, as in "1 minute"'
     )
 
-    harvest = command("harvest", _harvest, "load REST collections into bronze tables")
+    harvest = command("harvest", _harvest, "bring bronze tables up to date with a REST service")
     harvest.add_argument("collections", type=_pair, nargs="+", metavar="NAME=INDEX_URL")
     harvest.add_argument("--resume", action="store_true", help="fetch only what is still missing")
     harvest.add_argument("--tasks", type=int, default=4, help="how many tasks fetch at once")
 
+    entity_files = command("entities", _entities, "load a folder of entities into a bronze table")
+    entity_files.add_argument("export", metavar="folder")
+    entity_files.add_argument("table")
+    entity_files.add_argument("--schema-mode", choices=SCHEMA_MODES, default="replace")
+
+    profile = command("profile", _profile, "show the fields of a folder of JSON files", common)
+    profile.add_argument("export", metavar="folder")
+
     account = command("account", _account, "report one account's errors from a folder", common)
     account.add_argument("export")
     account.add_argument("account", nargs="?", help="omit it for the reports without an account")

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, StructField, StructType
 
 PARSED, NOT_OBJECT, MALFORMED = "parsed", "not_object", "malformed"
+STRING_TAG, NUMBER_TAG = "s", "n"
 
+_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -25,7 +27,10 @@ _END_MARK = f'{{"{_END}":true}}'
 
 def is_json_object(text: Column) -> Column:
     """Whether the whole text is one JSON object. Never null, and builds no values."""
-    framed = F.concat(F.lit("["), text, F.lit(f",{_END_MARK}]"))
+    return _ends_at_mark(F.concat(F.lit("["), text, F.lit(f",{_END_MARK}]")))
+
+
+def _ends_at_mark(framed: Column) -> Column:
     found = F.from_json(framed, f"array<struct<{_END}:boolean>>", _STRICT)
     marks = (F.lit(None).cast("boolean"), F.lit(True))
     return found.eqNullSafe(F.array(*(F.struct(mark.alias(_END)) for mark in marks)))
@@ -36,10 +41,12 @@ def json_status(text: Column, is_object: Column | None = None) -> Column:
 
     Pass ``is_object`` if that is already known.
     """
-    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
+    framed = F.concat(F.lit('[{"value":'), text, F.lit(f"}},{_END_MARK}]"))
+    # As a member, the text cannot be empty; as an element, it cannot go on with further members.
+    as_element = F.concat(F.lit('[{"value":['), text, F.lit(f"]}},{_END_MARK}]"))
     return (
         F.when(is_json_object(text) if is_object is None else is_object, PARSED)
-        .when(F.try_variant_get(framed, "$[1]", "string") == _END, NOT_OBJECT)
+        .when(_ends_at_mark(framed) & _ends_at_mark(as_element), NOT_OBJECT)
         .otherwise(MALFORMED)
     )
 
@@ -73,6 +80,21 @@ def parse_object(text: Column, schema: StructType | str) -> Column:
     )
 
 
+def with_quoted_numbers(text: Column, tag: str = "") -> Column:
+    """Valid JSON with each number turned into a string, so that parsing keeps it as written."""
+    up_to_a_number = rf'\G((?:[^"\d-]++|"{_STRING_BODY}")*+)([-\d][-+.\deE]*+)'
+    return F.regexp_replace(text, up_to_a_number, f'$1"{tag}$2"')
+
+
+def with_tagged_scalars(text: Column) -> Column:
+    """Valid JSON in which every key, string and number is a string that starts with its tag.
+
+    Parsed as text, any value then shows its type by its first character.
+    """
+    tagged_strings = F.regexp_replace(text, f'"({_STRING_BODY})"', f'"{STRING_TAG}$1"')
+    return with_quoted_numbers(tagged_strings, NUMBER_TAG)
+
+
 def single_line(text: Column) -> Column:
     """Valid JSON on one line. Line breaks occur only between tokens, so no value changes."""
     return F.regexp_replace(text, r"[\r\n][\r\n\t ]*", "")

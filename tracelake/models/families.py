@@ -11,17 +11,18 @@ from tracelake.functions import fields
 from tracelake.operators.traces import distinct_reports
 from tracelake.scratch import materialize, store_measured
 
-_PIECES_PER_PATH = 4
+_PIECES_PER_PATH, _FEATURES_PER_METHOD = 4, 8
+_UNTIL_CONVERGED = 2**31 - 1
 
 
 def cluster_crash_reports(
-    reports: DataFrame, families: int = 20, dimensions: int = 2**13, passes: int = 6, seed: int = 0
+    reports: DataFrame, families: int = 20, tolerance: float = 1e-3, seed: int = 0
 ) -> DataFrame:
     """``(report_id, cluster_no, cluster_reports)`` by k-means on the set of methods in each stack.
 
-    Methods are hashed into ``dimensions`` features, which bounds the centres that every task is
-    sent. Each distinct set is fitted once, weighted by its reports. Reports without a stack are
-    left out.
+    There are several hashed features per method, so few share one. Each distinct set is fitted
+    once, weighted by its reports, until no centre moves by more than ``tolerance``. Reports
+    without a stack are left out.
     """
     classes, names = fields.stack("ClassName"), fields.stack("MethodName")
     # Hashes stand in for the long names, which makes the sets cheap to sort and to shuffle.
@@ -39,9 +40,12 @@ def cluster_crash_reports(
     # into pieces of similar weight makes it draw paths about as often as they occur.
     pieces = F.ceil(_PIECES_PER_PATH * F.col("count") / seen["mean"]).cast("int")
     weights = F.explode(F.array_repeat(F.col("count") / pieces, pieces))
+    dimensions = _FEATURES_PER_METHOD * paths.select(F.explode("methods")).distinct().count()
     vectors = HashingTF(inputCol="methods", outputCol="features", numFeatures=dimensions)
     # The row solver keeps vectors sparse, and copes with fewer distinct paths than families.
-    k_means = KMeans(k=families, weightCol="weight", maxIter=passes, seed=seed, solver="row")
+    k_means = KMeans(
+        k=families, weightCol="weight", tol=tolerance, maxIter=_UNTIL_CONVERGED, solver="row"
+    ).setSeed(seed)
     model = k_means.fit(vectors.transform(paths).withColumn("weight", weights))
 
     def with_family(rows: DataFrame) -> DataFrame:

@@ -2,17 +2,12 @@
 
 from __future__ import annotations
 
-import math
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tracelake.scratch import store
-from tracelake.session import task_slots
-
-_SMALLEST_SPLIT_BYTES = 4 << 20
-_BYTES_WORTH_A_TASK = 128 << 10
 
 
 class Batches(NamedTuple):
@@ -22,17 +17,6 @@ class Batches(NamedTuple):
     sizes: list[int]
 
 
-def spread_small_input(rows: DataFrame) -> DataFrame:
-    """Share out the rows of a file scan that is too small for Spark to split among all cores.
-
-    Reports compress about twentyfold, so such a scan can still be slow to parse or flatten. Any
-    larger scan is returned as it is.
-    """
-    size = int(rows._jdf.queryExecution().analyzed().stats().sizeInBytes())
-    tasks = min(task_slots(rows.sparkSession), size // _BYTES_WORTH_A_TASK)
-    return rows.repartition(tasks) if tasks > 2 * math.ceil(size / _SMALLEST_SPLIT_BYTES) else rows
-
-
 def repartition_for_write(rows: DataFrame, files: int | None = None) -> DataFrame:
     """Deal the rows evenly into ``files`` partitions, or let Spark size them if that is unset."""
     return rows.repartition(files) if files else rows.hint("rebalance")

@@ -1,14 +1,12 @@
 """Connected components and PageRank on edge tables.
 
-Both let Spark cut the edges into blocks of bounded size, get as far as possible inside each block
-with NumPy, and shuffle only what crosses blocks. Every pass is stored in the shared scratch
-folder, so lineage stays short and a lost executor costs one pass at most.
+Progress is stored in the shared scratch folder, so lineage stays short and a lost executor costs
+little. Passes that are no longer needed are released.
 """
 
 from __future__ import annotations
 
 import itertools
-import math
 import sys
 from collections.abc import Iterable, Iterator
 
@@ -16,16 +14,18 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracelake.scratch import store, store_measured
+from tracelake.scratch import release, store, store_measured
 
 # Tasks receive this module's helpers with their function, so executors need not have it installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 ROWS_PER_BLOCK = 1_000_000
 
+_PASSES_PER_JOB = 8
+
 
 def connected_components(edges: DataFrame, rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
     """``(node, component)`` for the undirected graph of the string columns ``left``, ``right``.
@@ -35,14 +35,15 @@ def connected_components(edges: DataFrame, rows_per_block: int = ROWS_PER_BLOCK)
     Leaders are drawn at random, so the graph shrinks by a constant factor even along a chain.
     Any cut into blocks is correct, which lets Spark split the edges of a hub over many tasks.
     """
-    passes = []
+    passes, leaders = [], []
     for seed in itertools.count():
         led = store(_block_leaders(edges, seed, rows_per_block))
         chosen, seen = store_measured(
             led.groupBy("node").agg(F.min("leader").alias("component"), F.count("*").alias("n")),
             undecided=F.count_if(F.col("n") > 1),
         )
-        passes.append(chosen.drop("n"))
+        passes.append(chosen)
+        leaders.append(led)
         if not seen["undecided"]:
             break
         edges = (
@@ -52,13 +53,16 @@ def connected_components(edges: DataFrame, rows_per_block: int = ROWS_PER_BLOCK)
             .distinct()
         )
 
+    release(*leaders)
     components = passes.pop()
     for chosen in reversed(passes):
-        final = components.toDF("component", "final")
+        finished = components
+        final = finished.select("node", "component").toDF("component", "final")
         components = store(chosen.join(final, "component", "left").select(
             "node", F.coalesce("final", "component").alias("component")
         ))
-    return components
+        release(chosen, finished)
+    return components.select("node", "component")
 
 
 def _block_leaders(edges: DataFrame, seed: int, rows_per_block: int) -> DataFrame:
@@ -107,36 +111,16 @@ def lowest_reachable(left: np.ndarray, right: np.ndarray, node_count: int) -> np
     return lowest
 
 
-def page_rank(
-    links: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-12,
-    rows_per_block: int = ROWS_PER_BLOCK,
-) -> DataFrame:
+def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-12) -> DataFrame:
     """``(node, score)``: the weighted PageRank of distinct ``(source, target, weight)`` links.
 
     A row with a null ``source`` only declares its target as a node. Nodes without outgoing links
     pass their score evenly to all nodes, which is the same as solving ``x = 1 + damping * A x``
-    and scaling ``x`` to sum to 1. Each pass solves that within every block of nodes, given what
-    the other blocks sent in the pass before (block Jacobi), until the sum stops growing.
+    and scaling ``x`` to sum to 1. Each pass, a join and an aggregate, gives the next term of the
+    series ``1 + dA 1 + (dA)^2 1 + ...``, whose tail is estimated as geometric. The passes end when
+    the residual proves that the scores' errors sum to ``tolerance`` at most.
     """
-    links, seen = store_measured(links, rows=F.count("*"))
-    block_count = max(1, math.ceil(seen["rows"] / rows_per_block))
-    steps = math.ceil(math.log(tolerance * (1 - damping)) / math.log(damping))
-
-    def block_of(node: str) -> Column:
-        return F.pmod(F.xxhash64(node), F.lit(block_count))
-
-    def solve(inflows: pa.Table, inner: pa.Table) -> pa.Table:
-        nodes, inflow = inflows["node"].combine_chunks(), inflows["mass"].to_numpy()
-        source, target = (pc.index_in(inner[end], nodes).to_numpy() for end in ("source", "target"))
-        share, mass = inner["share"].to_numpy(), inflow
-        for _ in range(steps):
-            mass, earlier = inflow + np.bincount(target, share * mass[source], len(nodes)), mass
-            if np.all(mass - earlier <= tolerance * (1 - damping) * mass):
-                break
-        return pa.table({"node": nodes, "mass": mass})
-
+    links = store(links)
     nodes = store(
         links.select(F.inline(F.array(
             F.struct(F.col("source").alias("node"), F.col("weight").cast("double").alias("sent")),
@@ -146,28 +130,34 @@ def page_rank(
         .groupBy("node")
         .agg(F.sum("sent").alias("sent"))
     )
-    shares = store(links.join(nodes.withColumnRenamed("node", "source"), "source").select(
-        "source",
-        "target",
-        (damping * F.col("weight") / F.col("sent")).alias("share"),
-        (block_of("source") == block_of("target")).alias("is_inner"),
-    ))
-    inner_links = shares.where("is_inner").withColumn("block", block_of("target")).groupBy("block")
-
-    inflows = own_mass = nodes.select("node", F.lit(1.0).alias("mass"))
-    total = 0.0
-    for _ in range(steps):
-        blocks = inflows.withColumn("block", block_of("node")).groupBy("block").cogroup(inner_links)
-        masses, seen = store_measured(
-            blocks.applyInArrow(solve, "node string, mass double"), total=F.sum("mass")
-        )
-        total, earlier_total = seen["total"], total
-        if block_count == 1 or total - earlier_total <= tolerance * total:
-            break
-        received = (
-            shares.where(~F.col("is_inner"))
-            .join(masses.withColumnRenamed("node", "source"), "source")
-            .select(F.col("target").alias("node"), (F.col("share") * F.col("mass")).alias("mass"))
+    # Each node also has an edge that carries its earlier terms along. A pass thus reads the one
+    # before it only once, and the passes of a job share one shuffle of the edges.
+    edges = store(
+        links.join(nodes, F.col("source") == F.col("node"))
+        .select("node", "target", damping * F.col("weight") / F.col("sent"), F.lit(0.0))
+        .union(nodes.select("node", "node", F.lit(0.0), F.lit(1.0)))
+        .toDF("node", "target", "share", "carry")
+    )
+    settled, term, next_term = F.col("settled"), F.col("term"), F.col("next_term")
+    stored, ratio = nodes, 0.0
+    state = nodes.select("node", F.lit(0.0), F.lit(0.0), F.lit(1.0))
+    while True:
+        for _ in range(_PASSES_PER_JOB):
+            state = state.toDF("node", "settled", "term", "next_term").join(edges, "node")
+            state = state.groupBy(F.col("target").alias("node")).agg(
+                F.sum((settled + term) * F.col("carry")).alias("settled"),
+                F.sum(next_term * F.col("carry")).alias("term"),
+                F.sum(next_term * F.col("share")).alias("next_term"),
+            )
+        mass = settled + term / (1 - ratio)
+        state, seen = store_measured(
+            state,
+            mass=F.sum(mass),
+            residual=F.sum(F.abs(next_term - ratio * term)) / (1 - ratio),
+            ratio=F.try_divide(F.sum(next_term), F.sum(term)),
         )
-        inflows = own_mass.unionByName(received).groupBy("node").agg(F.sum("mass").alias("mass"))
-    return masses.select("node", (F.col("mass") / F.lit(total)).alias("score"))
+        release(stored)
+        if not seen["mass"] or 2 * seen["residual"] <= tolerance * (1 - damping) * seen["mass"]:
+            release(links, edges)
+            return state.select("node", (mass / F.lit(seen["mass"])).alias("score"))
+        stored, ratio = state, seen["ratio"]

@@ -1,11 +1,14 @@
-"""Work on JSON documents of unknown shape and depth, which no fixed Spark type can describe."""
+"""Work on JSON documents of unknown shape and depth, which no fixed Spark type can describe.
+
+Documents are opened level by level in the JVM. Spark's parsers give up beyond 1,000 levels, so
+only a document that they refuse is handed to Python.
+"""
 
 from __future__ import annotations
 
 import json
 import sys
-from collections.abc import Iterable, Iterator
-from decimal import Decimal
+from functools import reduce
 from typing import Any
 
 import pyarrow as pa
@@ -13,29 +16,165 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracelake.scratch import store
+from tracelake.functions.columns import computed_once, let
+from tracelake.functions.json_text import (
+    NUMBER_TAG,
+    STRING_TAG,
+    is_json_object,
+    parse_checked,
+    with_tagged_scalars,
+)
+from tracelake.scratch import store, store_measured
 
 # Tasks receive this module's helpers with their function, so executors need not have it installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_KINDS = {
-    dict: "struct", list: "array", bool: "boolean", int: "bigint", float: "double", str: "string",
-    type(None): None,
-}
-_SIGHTING = pa.schema(
-    [("field_path", pa.string()), ("kind", pa.string()), ("parents", pa.list_(pa.string()))]
-)
+# The details that a value's kind does not tell: a container without members, an integer that a
+# double would round, and one beyond 64 bits.
+EMPTY, WIDE, HUGE = "empty", "wide", "huge"
+
+_LEVELS_PER_JOB = 4
+_REFUSED = "refused"
+
+
+def json_values(documents: DataFrame, *by: str, exact: bool = False) -> DataFrame:
+    """``(*by, steps, kind, detail, count)`` for the values below the JSON objects in ``content``.
+
+    A step is a key behind :data:`STRING_TAG`, or the empty text for a list's element. Of a repeated
+    key the last value counts. With ``exact``, an element's step is its index, and the detail of a
+    scalar is its value in a form that is the same however it was written.
+    """
+    nothing = F.lit(None).cast("string")
+    # A row without a kind is a container that has yet to be opened, and its detail is its text.
+    rows = documents.select(
+        *by,
+        F.array().cast("array<string>").alias("steps"),
+        nothing.alias("kind"),
+        computed_once(with_tagged_scalars(F.btrim("content", F.lit(" \t\r\n")))).alias("detail"),
+        F.lit(1).alias("count"),
+    )
+    kind, finished = F.col("kind"), []
+    while True:
+        for _ in range(_LEVELS_PER_JOB):
+            rows = rows.select(*by, F.inline(_opened(exact)), "count")
+        table, seen = store_measured(
+            rows.groupBy(*by, "steps", "kind", "detail").agg(F.sum("count").alias("count")),
+            closed=F.count_if(kind.isNull()),
+            refused=F.count_if(kind == _REFUSED),
+        )
+        finished.append(table.where((kind != _REFUSED) & (F.size("steps") > 0)))
+        rows = table.where(kind.isNull())
+        if seen["refused"]:
+            rows = rows.unionByName(_opened_in_python(table.where(kind == _REFUSED), by, exact))
+        elif not seen["closed"]:
+            return reduce(DataFrame.union, finished)
+
+
+def _opened(exact: bool) -> Column:
+    """A row itself and, if it is a closed container, its members."""
+    steps, kind, text = F.col("steps"), F.col("kind"), F.col("detail")
+
+    def last_of_each_key(entries: Column) -> Column:
+        return let(F.reverse(entries["key"]), lambda keys: F.when(
+            F.size(F.array_distinct(keys)) < F.size(keys),
+            F.filter(entries, lambda e, i: F.array_position(keys, e["key"]) == F.size(keys) - i),
+        ).otherwise(entries))
+
+    def element(value: Column, index: Column) -> Column:
+        step = index.cast("string") if exact else F.lit("")
+        return F.struct(step.alias("key"), value.alias("value"))
+
+    def with_itself(members: Column) -> Column:
+        below = F.transform(members, lambda m: _value(F.array_append(steps, m["key"]), m["value"], exact))
+        own_kind = F.when(text.startswith("{"), "struct").otherwise("array")
+        itself = _row(steps, own_kind, F.when(F.size(members) == 0, EMPTY))
+        return F.coalesce(F.array_append(below, itself), F.array(_row(steps, F.lit(_REFUSED), text)))
+
+    entries = let(F.map_entries(parse_checked(text, "map<string, string>")), last_of_each_key)
+    elements = F.transform(parse_checked(text, "array<string>"), element)
+    members = F.when(text.startswith("{"), entries).otherwise(elements)
+    return F.when(kind.isNull(), let(members, with_itself)).otherwise(F.array(_row(steps, kind, text)))
+
+
+def _row(steps: Column, kind: Column, detail: Column) -> Column:
+    return F.struct(steps.alias("steps"), kind.alias("kind"), detail.alias("detail"))
+
+
+def _value(steps: Column, text: Column, exact: bool) -> Column:
+    is_number, literal = text.startswith(NUMBER_TAG), F.substr(text, F.lit(2))
+    is_integer = is_number & ~text.rlike("[.eE]")
+    kind = (
+        F.when(text.isNull(), "null")
+        .when(text.startswith(STRING_TAG), "string")
+        .when(is_integer, "bigint")
+        .when(is_number, "double")
+        .when(text.isin("true", "false"), "boolean")
+    )
+    if exact:
+        return _row(steps, kind, F.when(is_number, _plain_number(literal)).otherwise(text))
+    fits_a_double = literal.try_cast("long").between(-(2**53), 2**53)
+    size = F.when(fits_a_double.isNull(), HUGE).when(~fits_a_double, WIDE)
+    is_container = text.startswith("{") | text.startswith("[")
+    return _row(steps, kind, F.when(is_container, text).when(is_integer, size))
+
+
+def _plain_number(literal: Column) -> Column:
+    """A number of any length as its significant digits and their power of ten."""
+    sign, whole, fraction, exponent = (
+        F.regexp_extract(literal, r"^(-?)(\d+)\.?(\d*)[eE]?(.*)", group) for group in range(1, 5)
+    )
+    digits, zero = F.concat(whole, fraction), F.lit("0")
+    shift = F.length(whole) - F.length(F.rtrim(digits, zero))
+    power = F.coalesce(exponent.try_cast("decimal(37)"), F.lit(0)) + shift
+    significant = F.btrim(digits, zero)
+    return F.when(significant == "", zero).otherwise(F.concat_ws(" ", sign, significant, power))
+
+
+def _opened_in_python(rows: DataFrame, by: tuple[str, ...], exact: bool) -> DataFrame:
+    def flattened(text: str) -> list[dict]:
+        found, pending = [], [([], _load_deep(text))]
+        while pending:
+            steps, value = pending.pop()
+            if isinstance(value, (dict, list)):
+                kind = "struct" if isinstance(value, dict) else "array"
+                found.append({"below": steps, "own_kind": kind, "text": None if value else EMPTY})
+                listed = ((str(i) if exact else "", element) for i, element in enumerate(value))
+                members = value.items() if kind == "struct" else listed
+                pending += (([*steps, _as_text(step)], member) for step, member in members)
+            else:
+                found.append({"below": steps, "text": _as_text(value)})
+        return found
+
+    def flatten(texts: pa.Array) -> pa.Array:
+        row = {"below": pa.list_(pa.string()), "own_kind": pa.string(), "text": pa.string()}
+        return pa.array(map(flattened, texts.to_pylist()), pa.list_(pa.struct(row)))
+
+    values = F.arrow_udf(flatten, "array<struct<below array<string>, own_kind string, text string>>")
+    steps, kind, text = F.concat("steps", "below"), F.col("own_kind"), F.col("text")
+    row = F.when(kind.isNull(), _value(steps, text, exact)).otherwise(_row(steps, kind, text))
+    opened = rows.select(*by, "steps", "count", F.inline(values("detail")))
+    return opened.select(*by, F.inline(F.array(row)), "count")
+
+
+def field_path(steps: Column) -> Column:
+    """Steps as keys joined by dots, with ``[]`` for a list's elements."""
+    parts = F.transform(steps, lambda step: F.when(step == "", "[]").otherwise(
+        F.overlay(step, F.lit("."), 1)
+    ))
+    return F.substr(F.array_join(parts, ""), F.lit(2))
 
 
 def discover_schema(documents: DataFrame) -> DataFrame:
     """The merged schema of the JSON objects in ``content``, as ``(field_path, field_type)`` rows.
 
-    ``[]`` in a path stands for a list's elements. A path with conflicting or only null values is a
-    ``string``, and nothing beneath it is listed. Other content is ignored. Tasks reduce their
-    documents to the paths they saw and Spark merges those, so the schema may have any size.
+    A path with conflicting or only null values is a ``string``, as are the elements of lists that
+    are always empty, and nothing beneath it is listed. Other content is ignored. The schema stays
+    a DataFrame, so it may have any size.
     """
-    sightings = documents.select(F.col("content").cast("binary")).mapInArrow(
-        _sight_paths, "field_path string, kind string, parents array<string>"
+    values = json_values(documents.where(is_json_object(F.col("content"))))
+    unseen_elements = values.where((F.col("kind") == "array") & (F.col("detail") == EMPTY))
+    sightings = values.select("steps", F.nullif("kind", F.lit("null")).alias("kind")).union(
+        unseen_elements.select(F.array_append("steps", ""), F.lit(None))
     )
     kinds = F.array_sort(F.collect_set("kind"))
     field_type = (
@@ -44,91 +183,98 @@ def discover_schema(documents: DataFrame) -> DataFrame:
         .otherwise("string")
     )
     paths = store(
-        sightings.groupBy("field_path")
-        .agg(field_type.alias("field_type"), F.min("parents").alias("parents"))
+        sightings.groupBy(field_path(F.col("steps")).alias("field_path"))
+        .agg(field_type.alias("field_type"), F.min("steps").alias("steps"))
     )
     texts = paths.where(F.col("field_type") == "string").select(F.col("field_path").alias("parent"))
-    buried = paths.select("field_path", F.explode("parents").alias("parent")).join(
+    parents = F.transform("steps", lambda _, i: F.when(i > 0, field_path(F.slice("steps", 1, i))))
+    buried = paths.select("field_path", F.explode(parents).alias("parent")).join(
         texts, "parent", "left_semi"
     )
-    return paths.drop("parents").join(buried, "field_path", "left_anti")
-
-
-def _sight_paths(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        # A shape is the set of types seen at a path, and the shapes below it by key.
-        top: dict[str | None, tuple[set, dict]] = {}
-        for content in batch["content"].to_pylist():
-            pending = [(_load_object(content) or {}, top)]
-            while pending:
-                container, shapes = pending.pop()
-                if isinstance(container, dict):
-                    members = container.items()
-                else:
-                    members = [(None, element) for element in container or [None]]
-                for key, value in members:
-                    types, below = shapes.get(key) or shapes.setdefault(key, (set(), {}))
-                    types.add(type(value))
-                    if isinstance(value, (dict, list)):
-                        pending.append((value, below))
-        yield pa.RecordBatch.from_pylist(list(_sightings(top)), _SIGHTING)
-
-
-def _sightings(top: dict) -> Iterator[dict]:
-    pending: list[tuple[list[str], dict]] = [([], top)]
-    while pending:
-        parents, shapes = pending.pop()
-        for key, (types, below) in shapes.items():
-            step = "[]" if key is None else f".{key}"
-            path = parents[-1] + step if parents else key
-            yield from ({"field_path": path, "kind": _KINDS[t], "parents": parents} for t in types)
-            pending.append(([*parents, path], below))
-
-
-def differing_keys(old: Column, new: Column) -> Column:
-    """The sorted top-level keys whose values differ between two JSON objects.
+    return paths.drop("steps").join(buried, "field_path", "left_anti")
 
-    Key order, spacing and escapes play no role, numbers are compared by exact value, and a missing
-    top-level key equals null.
-    """
-    return F.arrow_udf(_differing_keys, "array<string>")(old, new)
 
+def profile_fields(files: DataFrame) -> DataFrame:
+    """Each type that each field takes in the files that hold one JSON object.
 
-def _differing_keys(old: pa.Array, new: pa.Array) -> pa.Array:
-    pairs = zip(map(_comparable, old.to_pylist()), map(_comparable, new.to_pylist()))
-    keys = [sorted(k for k in a.keys() | b.keys() if a.get(k) != b.get(k)) for a, b in pairs]
-    return pa.array(keys, pa.list_(pa.string()))
+    ``value_count`` and ``file_count`` say how often, and ``example_path`` is the first such file.
+    """
+    values = json_values(files.where(is_json_object(F.col("content"))), "path")
+    field = [field_path(F.col("steps")).alias("field_path"), F.col("kind").alias("value_type")]
+    return (
+        values.groupBy(*field, "path")
+        .agg(F.sum("count").alias("count"))
+        .groupBy("field_path", "value_type")
+        .agg(
+            F.sum("count").alias("value_count"),
+            F.count("*").alias("file_count"),
+            F.min("path").alias("example_path"),
+        )
+    )
 
 
-def _comparable(text: str) -> dict[str, Any]:
-    # Numbers are wrapped because Python would take a bare 1 to equal true.
-    def number(literal: str) -> tuple[Decimal]:
-        return (Decimal(literal),)
+def differing_keys(pairs: DataFrame, *by: str) -> DataFrame:
+    """``(*by, keys)``: the sorted top-level keys in which the objects ``old`` and ``new`` differ.
 
-    return json.loads(text, parse_int=number, parse_float=number)
+    Key order, spacing and escapes play no role, numbers are compared by exact value, and a missing
+    top-level key equals null. Pairs that are equal give no row.
+    """
+    sides = pairs.select(*by, F.posexplode(F.array("old", "new")).alias("side", "content"))
+    return (
+        json_values(sides, *by, "side", exact=True)
+        .where((F.size("steps") > 1) | (F.col("kind") != "null"))
+        .groupBy(*by, "steps", "kind", "detail")
+        .count()
+        .where(F.col("count") == 1)
+        .groupBy(*by)
+        .agg(F.sort_array(F.collect_set(F.substr(F.col("steps")[0], F.lit(2)))).alias("keys"))
+    )
 
 
-def chain_end(text: Column, link: str, *wanted: str) -> Column:
-    """Follow the key ``link`` from object to object, however deep, starting at the JSON ``text``.
+def with_chain_end(rows: DataFrame, link: str, *wanted: str) -> DataFrame:
+    """Follow the key ``link`` from object to object, however deep, from the JSON column ``link``.
 
-    Gives a struct of ``depth``, the number of objects visited, and the ``wanted`` keys of the last
-    one as text. It is null if the text is not one JSON object.
+    That column is replaced by a struct of ``depth``, the number of objects visited, and the
+    ``wanted`` keys of the last one as text. It is null if the text is not one JSON object.
     """
-    result = pa.struct([("depth", pa.int32()), *((key, pa.string()) for key in wanted)])
 
-    def end_of(content: bytes | None) -> tuple | None:
-        depth, last = 1, _load_object(content)
-        if last is None:
-            return None
+    def followed(state: Column, _: Column) -> Column:
+        inner = F.try_variant_get(state["last"], f"$.{link}", "variant")
+        onward = F.struct((state["depth"] + 1).alias("depth"), inner.alias("last"))
+        return F.when(inner.try_cast("struct<>").isNotNull(), onward).otherwise(state)
+
+    def described(state: Column) -> Column:
+        keys = (F.try_variant_get(state["last"], f"$.{key}", "string").alias(key) for key in wanted)
+        return F.struct(F.when(state["last"].isNotNull(), state["depth"]).alias("depth"), *keys)
+
+    text = F.col(link)
+    start = F.struct(F.lit(1).alias("depth"), F.try_parse_json(text).alias("last"))
+    one_step_per_object = F.array_repeat(F.lit(0), F.regexp_count(text, F.lit(r"\{")))
+    end = F.when(is_json_object(text), F.aggregate(one_step_per_object, start, followed, described))
+    is_refused = F.col("_end").isNotNull() & F.col("_end.depth").isNull()
+    ended, seen = store_measured(
+        rows.withColumn("_end", computed_once(end)).withColumn(link, F.when(is_refused, text)),
+        refused=F.count(link),
+    )
+    found = ended.where(text.isNull()).withColumn(link, F.col("_end"))
+    if seen["refused"]:
+        by_python = _chain_end_in_python(link, wanted)
+        found = found.union(ended.where(text.isNotNull()).withColumn(link, by_python))
+    return found.drop("_end")
+
+
+def _chain_end_in_python(link: str, wanted: tuple[str, ...]) -> Column:
+    def end_of(text: str) -> tuple:
+        depth, last = 1, _load_deep(text)
         while isinstance(last.get(link), dict):
             depth, last = depth + 1, last[link]
         return depth, *(_as_text(last.get(key)) for key in wanted)
 
-    def ends(contents: pa.Array) -> pa.Array:
-        return pa.array(map(end_of, contents.to_pylist()), result)
+    def ends(texts: pa.Array) -> pa.Array:
+        result = pa.struct({"depth": pa.int32()} | dict.fromkeys(wanted, pa.string()))
+        return pa.array(map(end_of, texts.to_pylist()), result)
 
-    columns = ", ".join(["depth int", *(f"{key} string" for key in wanted)])
-    return F.arrow_udf(ends, columns)(text.cast("binary"))
+    return F.arrow_udf(ends, ", ".join(["depth int", *(f"{key} string" for key in wanted)]))(link)
 
 
 def _as_text(value: Any) -> bytes | None:
@@ -138,25 +284,9 @@ def _as_text(value: Any) -> bytes | None:
     return text.encode(errors="replace")
 
 
-def _load_object(content: bytes | None) -> dict | None:
-    """The one JSON object in ``content``, or ``None``."""
-    if not content:
-        return None
-    text = content.decode(errors="replace")
-    try:
-        try:
-            # int() fails on NaN and Infinity, which are not JSON.
-            value = json.loads(text, parse_constant=int)
-        except RecursionError:
-            value = _load_deep(text)
-    except ValueError:
-        return None
-    return value if isinstance(value, dict) else None
-
-
 def _load_deep(text: str) -> Any:
     # The pure-Python scanner is bounded only by the recursion limit, unlike the C one.
-    decoder = json.JSONDecoder(parse_constant=int)
+    decoder = json.JSONDecoder()
     decoder.scan_once = json.scanner.py_make_scanner(decoder)
     limit = sys.getrecursionlimit()
     sys.setrecursionlimit(limit + 2 * len(text))

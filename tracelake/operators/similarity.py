@@ -73,7 +73,7 @@ def similar_sets(members: DataFrame, threshold: float) -> DataFrame:
 
 def _join_in_tiles(left: DataFrame, right: DataFrame) -> DataFrame:
     """Join prefixes on their item as ``a`` and ``b``, salting an item that is in many of them."""
-    tiles = left.groupBy("item").agg(F.ceil(F.count("*") / _SETS_PER_TILE).alias("tiles"))
+    tiles = store(left.groupBy("item").agg(F.ceil(F.count("*") / _SETS_PER_TILE).alias("tiles")))
     entry = F.struct("size", "set_id", "remaining")
     one_tile = F.pmod(F.xxhash64("set_id"), F.col("tiles"))
     every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))

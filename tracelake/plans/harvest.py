@@ -7,12 +7,12 @@ import math
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tracelake.functions.columns import computed_once
-from tracelake.functions.json_text import is_json_object, parse_checked, parse_object, single_line
+from tracelake.functions.json_text import is_json_object, parse_checked, single_line
 from tracelake.functions.paths import is_plain_name, storable_name
 from tracelake.plans.entities import entity_rows
 from tracelake.scratch import store, store_measured
@@ -20,15 +20,12 @@ from tracelake.session import side_by_side
 from tracelake.sources.bronze import overwrite_evolving_table
 from tracelake.sources.files import read_listed, spread_files, write_files
 from tracelake.sources.lake import BRONZE, RAW, STAGE, Lake, table_name_for
-from tracelake.sources.rest import Service
+from tracelake.sources.rest import Service, listed_entries
 from tracelake.sources.stage import Stage
 from tracelake.sources.storage import Folder, join
 
 log = logging.getLogger(__name__)
 
-# Each commit scans the list of URLs, so a very long list gets larger commits instead of more.
-_MOST_COMMITS = 32
-
 
 class Harvest(NamedTuple):
     """What a harvest did.
@@ -70,8 +67,7 @@ def harvest_rest_entities(
         rows.write.parquet(location, mode="overwrite")
         return spark.read.schema(rows.schema).parquet(location)
 
-    results = parse_object(F.col("body"), "results variant")["results"]
-    listed = results.try_cast("array<struct<name:string,url:string>>")
+    listed = listed_entries(F.col("body"))
     pages = store(pages.select("page_id", "collection_name", listed.alias("results")))
     entries = pages.select("*", F.posexplode("results").alias("at", "entry")).select(
         "page_id", (F.col("at") + 1).alias("entry_no"), "collection_name", "entry.*"
@@ -83,14 +79,16 @@ def harvest_rest_entities(
         resume,
         urls_per_commit,
     )
-    entries = record("entries", _with_outcomes(entries, documents.select("url")))
+    seen = Observation()
+    entries = _with_outcomes(entries, documents.select("url"))
+    entries = record("entries", entries.observe(seen, F.count("path").alias("files")))
 
     subfolders = pages.select("collection_name", storable_name(F.col("collection_name")))
     collections = dict(subfolders.distinct().collect())
     for subfolder in collections.values():
         Folder(join(folder, subfolder)).create()
-    winners = entries.dropna(subset="path")
-    files = write_files(spread_files(winners.join(documents, "url"), winners.count()), folder)
+    winners = entries.dropna(subset="path").join(documents, "url")
+    files = write_files(spread_files(winners, seen.get["files"]), folder)
     unreadable = record("unreadable_pages", pages.where(F.isnull("results")).drop("results"))
     return Harvest(folder, collections, entries, files, unreadable)
 
@@ -105,11 +103,13 @@ def _fetch_missing(
     else:
         stage.start_over(spark, schema)
     urls, seen = store_measured(urls, urls=F.count("*"))
-    commits = min(math.ceil(seen["urls"] / urls_per_commit), _MOST_COMMITS)
+    commits = math.ceil(seen["urls"] / urls_per_commit)
+    # Stored by commit, so that each one reads only its own URLs.
+    urls = store(urls.withColumn("commit", F.pmod(F.xxhash64("url"), max(commits, 1))), "commit")
     body = F.col("body")
     content = F.when((F.col("status_code") == 200) & is_json_object(body), single_line(body))
     for commit in range(commits):
-        answers = service(urls.where(F.pmod(F.xxhash64("url"), F.lit(commits)) == commit))
+        answers = service(urls.where(F.col("commit") == commit).select("url"))
         stage.append(answers.select("url", computed_once(content).alias("content")).dropna())
         log.info("fetched part %d of %d of %d URLs", commit + 1, commits, seen["urls"])
     return stage.read(spark, schema)
@@ -151,23 +151,26 @@ def entries_with_ids(harvest: Harvest) -> DataFrame:
     return written.join(ids, "path").unionByName(others, allowMissingColumns=True).drop("path")
 
 
+def harvested_documents(harvest: Harvest) -> DataFrame:
+    """``(collection_name, file_name, content)`` of the files written. Each is opened only once."""
+    files = read_listed(harvest.files.select("path", "size_bytes"), harvest.folder)
+    file_name = F.concat("name", F.lit(".json")).alias("file_name")
+    return store(files.join(harvest.entries, "path").select("collection_name", file_name, "content"))
+
+
 def load_into_bronze(lake: Lake, harvest: Harvest) -> dict[str, str]:
     """Overwrite each collection's bronze table with its files, and return the tables' names.
 
-    A collection without a single file keeps its earlier table, so an outage empties nothing.
+    A collection without a single file keeps its earlier table, so an outage empties nothing. To
+    keep rows that a partial harvest missed, use :func:`tracelake.plans.sync.sync_bronze`.
     """
-    listing = harvest.files.select(
-        "path", "size_bytes", F.substring_index("path", "/", 1).alias("subfolder")
-    )
-    # Each small file is opened once; schemas are then found and applied on the stored copy.
-    files = store(read_listed(listing, harvest.folder))
-    with_files = {row.subfolder for row in listing.select("subfolder").distinct().collect()}
+    files = harvested_documents(harvest)
 
     def load(collection: str) -> tuple[str, str]:
         table = table_name_for(collection)
-        rows = entity_rows(files.where(F.col("subfolder") == harvest.collections[collection]))
+        rows = entity_rows(files.where(F.col("collection_name") == collection))
         overwrite_evolving_table(rows, lake.table_name(BRONZE, table), lake.folder(BRONZE, table))
         return collection, lake.table_name(BRONZE, table)
 
-    filled = [name for name, subfolder in harvest.collections.items() if subfolder in with_files]
-    return dict(side_by_side(lake.spark, *(partial(load, collection) for collection in filled)))
+    filled = files.select("collection_name").distinct().collect()
+    return dict(side_by_side(lake.spark, *(partial(load, collection) for collection, in filled)))

@@ -8,13 +8,41 @@ from pyspark.sql import functions as F
 from tracelake import schemas
 from tracelake.operators.batches import repartition_for_write
 from tracelake.plans.checks import require_equal
-from tracelake.sources.files import PACKED_MARKER, data_files, list_folder, open_export, write_files
-from tracelake.sources.lake import BRONZE, RAW, Lake
+from tracelake.sources.files import (
+    PACKED_MARKER,
+    FolderLike,
+    Inventoried,
+    data_files,
+    list_folder,
+    open_export,
+    write_files,
+)
+from tracelake.sources.lake import BRONZE, RAW, STAGE, Lake
+from tracelake.sources.stage import Stage
 from tracelake.sources.storage import Folder
 
 CRASH_FOLDER = "crashes"
 
 
+def raw_files(lake: Lake, raw_folder: str = CRASH_FOLDER, landed_only: bool = False) -> FolderLike:
+    """A folder of the raw zone, as jobs should read it.
+
+    Every landing keeps its manifest. If the caller knows that files come by no other way
+    (``landed_only``), the manifests are the folder's inventory and it is never listed.
+    """
+    location = lake.folder(RAW, raw_folder)
+    return Inventoried(location, _manifests(lake, raw_folder).location) if landed_only else location
+
+
+def is_new_raw_folder(lake: Lake, raw_folder: str) -> bool:
+    """Whether the next landing's manifest will describe all of the folder, and nothing else."""
+    return not (Folder(lake.folder(RAW, raw_folder)).exists() or _manifests(lake, raw_folder).exists())
+
+
+def _manifests(lake: Lake, raw_folder: str) -> Stage:
+    return Stage(lake.folder(STAGE, f"{raw_folder}.manifests"))
+
+
 def land_files(
     lake: Lake, files: DataFrame, raw_folder: str, read_back: bool = False
 ) -> DataFrame:
@@ -22,8 +50,13 @@ def land_files(
 
     Returns the manifest: ``path``, ``object_key``, ``size_bytes`` and ``sha256``.
     """
+
+    def keep(manifest: DataFrame) -> DataFrame:
+        dated = manifest.withColumn("modified_at", F.current_timestamp())
+        return _manifests(lake, raw_folder).append(dated).read(lake.spark, dated.schema)
+
     lake.create_zones()
-    return write_files(files, lake.folder(RAW, raw_folder), read_back=read_back).select(
+    return write_files(files, lake.folder(RAW, raw_folder), read_back=read_back, keep=keep).select(
         "path",
         F.concat(F.lit(f"{RAW}/{raw_folder}/"), "path").alias("object_key"),
         "size_bytes",
@@ -33,22 +66,27 @@ def land_files(
 
 def land_raw_files(
     lake: Lake,
-    export: str,
+    export: FolderLike,
     raw_folder: str = CRASH_FOLDER,
     only_missing: bool = False,
     read_back: bool = True,
+    first: int | None = None,
+    landed_only: bool = False,
 ) -> DataFrame:
-    """Copy every file of an export byte for byte, and return the manifest of the copies.
+    """Copy every file of an export, or its ``first`` ones, and return the manifest of the copies.
 
     An earlier copy under the same key is replaced, unless ``only_missing`` is set to finish a
-    landing that was stopped. Turn off ``read_back`` to save reading each copy for the manifest.
+    landing that was stopped; see :func:`raw_files` for ``landed_only``. Turn off ``read_back`` to
+    save reading each copy for the manifest.
     """
-    target = lake.folder(RAW, raw_folder)
-    landed = list_folder(lake.spark, target) if only_missing and Folder(target).exists() else None
-    return land_files(lake, open_export(lake.spark, export, without=landed), raw_folder, read_back)
+    target = raw_files(lake, raw_folder, landed_only)
+    is_started = (_manifests(lake, raw_folder) if landed_only else Folder(target)).exists()
+    landed = list_folder(lake.spark, target) if only_missing and is_started else None
+    files = open_export(lake.spark, export, first=first, without=landed)
+    return land_files(lake, files, raw_folder, read_back)
 
 
-def compact_raw_files(lake: Lake, export: str, table: str = "report_files") -> DataFrame:
+def compact_raw_files(lake: Lake, export: FolderLike, table: str = "report_files") -> DataFrame:
     """Pack an export's small files into a bronze table of a few large ones, and return it.
 
     Every file can be restored from the table, and its location can stand in for the export in any

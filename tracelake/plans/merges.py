@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -11,9 +12,10 @@ from tracelake import schemas
 from tracelake.operators.incidents import daily_account_counts
 from tracelake.operators.traces import IP_ATTRIBUTE, IP_COLUMN, project_attribute
 from tracelake.scratch import store
-from tracelake.sources.documents import scan_json_documents
-from tracelake.sources.lake import GOLD, Lake
-from tracelake.sources.storage import uri
+from tracelake.sources.documents import parse_documents
+from tracelake.sources.files import FolderLike, data_files, open_export
+from tracelake.sources.lake import GOLD, Lake, table_name_for
+from tracelake.sources.storage import join, uri
 from tracelake.sources.upserts import UpsertTable
 
 
@@ -68,15 +70,26 @@ class IpSummary(CountSummary):
         counts = project_attribute(reports).groupBy(IP_COLUMN).agg(F.count("*").alias("IpCount"))
         self.add(counts, source)
 
-    def merge_export(self, export: str, export_id: str | None = None) -> DataFrame:
-        """Count in an export's files and return the effect. A replay does not even open them.
+    def merge_export(self, export: FolderLike, export_id: str | None = None) -> DataFrame:
+        """Count in the export's files that no earlier merge of it took, and return the effect.
 
-        An export is known by ``export_id``, by default its location.
+        An export is known by ``export_id``, by default its location. Each merge records its files
+        first, and that record counts once the merge has its receipt.
         """
-        source = export_id or uri(export)
-        if not self.table.history.has_source(source):
-            address_only = schemas.narrowed(schemas.REPORT, IP_ATTRIBUTE)
-            self.merge_reports(scan_json_documents(self._lake.spark, export, address_only), source)
+        spark, known_as = self._lake.spark, export_id or uri(export)
+        records = join(f"{self.table.location}.files", table_name_for(known_as))
+        merges = (f"{known_as} merge {number}" for number in itertools.count())
+        number, source = next(
+            merge for merge in enumerate(merges) if not self.table.history.has_source(merge[1])
+        )
+        merged = spark.read.schema("path string").parquet(*(f"{records}/{n}" for n in range(number)))
+        files = data_files(open_export(spark, export, without=merged if number else None))
+        reports = parse_documents(files, schemas.narrowed(schemas.REPORT, IP_ATTRIBUTE))
+        reports.write.parquet(f"{records}/{number}", mode="overwrite")
+        reports = spark.read.schema(reports.schema).parquet(f"{records}/{number}")
+        if reports.isEmpty():
+            return self.effect_of(None)
+        self.merge_reports(reports, source)
         return self.effect_of(source)
 
 

@@ -8,16 +8,13 @@ the other.
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
-from tracelake.operators.batches import (
-    repartition_for_write,
-    split_into_batches,
-    spread_small_input,
-)
+from tracelake.operators.batches import repartition_for_write, split_into_batches
 from tracelake.operators.traces import flatten_error_traces, project_columns
 from tracelake.plans.checks import require_equal
 from tracelake.plans.landing import CRASH_FOLDER, land_files
@@ -42,20 +39,20 @@ class Published(NamedTuple):
 def publish_stage(
     lake: Lake,
     staged: DataFrame,
-    column: str | None = None,
+    column: str | Sequence[str] | None = None,
     table: str = TRACE_TABLE,
     batches: int = 1,
     files: int | None = None,
 ) -> Published:
-    """Rebuild a silver trace table from staged rows: narrow with ``column``, otherwise wide.
+    """Rebuild a silver table from staged rows: narrow with ``column`` (or several), else wide.
 
     By default this is one write without a shuffle. ``files`` deals the rows into that many files,
     and ``batches`` loads them in that many separate appends.
     """
     if column:
-        traces = project_columns(staged, column)
+        traces = project_columns(staged, *[column] if isinstance(column, str) else column)
     else:
-        traces = flatten_error_traces(spread_small_input(staged))
+        traces = flatten_error_traces(staged)
     if files:
         traces = repartition_for_write(traces, files)
 

@@ -11,11 +11,11 @@ from tracelake.functions import fields
 from tracelake.functions.json_text import PARSED
 from tracelake.operators.traces import distinct_reports
 from tracelake.plans.checks import require_equal
-from tracelake.plans.landing import CRASH_FOLDER, land_raw_files
+from tracelake.plans.landing import CRASH_FOLDER, is_new_raw_folder, land_raw_files, raw_files
 from tracelake.session import side_by_side
 from tracelake.sources.documents import check_documents, rejected_documents
-from tracelake.sources.files import data_files, list_folder, read_listed
-from tracelake.sources.lake import BRONZE, GOLD, RAW, SILVER, Lake
+from tracelake.sources.files import FolderLike, data_files, list_folder, read_listed
+from tracelake.sources.lake import BRONZE, GOLD, SILVER, Lake
 
 
 class Refined(NamedTuple):
@@ -61,18 +61,23 @@ def refine_stage(lake: Lake, staged: DataFrame, table: str = "reports") -> Refin
     return refined
 
 
-def raw_to_gold(lake: Lake, export: str | None = None, raw_folder: str = CRASH_FOLDER) -> DataFrame:
+def raw_to_gold(
+    lake: Lake,
+    export: FolderLike | None = None,
+    raw_folder: str = CRASH_FOLDER,
+    landed_only: bool = False,
+) -> DataFrame:
     """Land an export, rebuild each zone from the one before it, and return the gold table."""
     if export:
+        landed_only = landed_only or is_new_raw_folder(lake, raw_folder)
         land_raw_files(lake, export, raw_folder, read_back=False)
-    raw_to_bronze(lake, raw_folder)
+    raw_to_bronze(lake, raw_files(lake, raw_folder, landed_only))
     bronze_to_silver(lake)
     return silver_to_gold(lake)
 
 
-def raw_to_bronze(lake: Lake, raw_folder: str = CRASH_FOLDER) -> None:
+def raw_to_bronze(lake: Lake, folder: FolderLike) -> None:
     """Parse the raw files into ``crashes``; name the bad ones in ``crashes_quarantine``."""
-    folder = lake.folder(RAW, raw_folder)
     listing = data_files(list_folder(lake.spark, folder))
     parsed = check_documents(read_listed(listing, folder)).where(F.col("status") == PARSED)
     digest = F.sha2("content", 256).alias("content_sha256")

@@ -2,22 +2,24 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracelake.operators import traces
-from tracelake.plans import entities, harvest
+from tracelake.plans import entities, harvest, index_walk, sync
 from tracelake.reports import entities as entity_reports
 from tracelake.scratch import scratch_folder
+from tracelake.session import side_by_side
 from tracelake.sources import bronze, catalog
-from tracelake.sources.datasets import harvested_files, read_table
+from tracelake.sources.datasets import COLLECTIONS, harvested_files, read_table
 from tracelake.sources.documents import valid_documents
 from tracelake.sources.files import write_files
 from tracelake.sources.history import RECEIPT
 from tracelake.sources.lake import SILVER, Lake
 from tracelake.sources.rest import Service, recorded_service
+from tracelake.sources.stage import Stage
 
 LATEST_HARVEST = 3
 
@@ -38,6 +40,37 @@ def harvest_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     return _key_fill_of(spark, harvest.load_into_bronze(lake, done), "collection_name")
 
 
+def follow_index_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every entry that walks of the recorded linked index reach, and how each page turned out."""
+    starts, pages = (read_table(spark, data_dir, name) for name in ("api_starts", "api_pages"))
+    stage = Stage(scratch_folder(spark, "index"))
+    return index_walk.index_entries(index_walk.walk_index(starts, recorded_service(pages), stage))
+
+
+def sync_bronze_with_service(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a sync with the recorded service does to each entity of the latest harvest's tables."""
+    lake = Lake.scratch(spark)
+
+    def load(collection: str) -> None:
+        files = harvested_files(spark, data_dir, collection)
+        entities.load_harvest(lake, files.where(F.col("harvest_no") == LATEST_HARVEST), collection)
+
+    def figures(collection: str, table: str) -> DataFrame:
+        types = dict.fromkeys(("id", "weight", "power"), "long")
+        rows = entities.typed_keys(spark.table(table), types, F.lit(collection), entities.FILE_NAME)
+        return rows.toDF("entity_id", "weight", "power", "collection_name", "file_name")
+
+    side_by_side(spark, *(partial(load, collection) for collection in COLLECTIONS))
+    starts, pages, documents = (
+        read_table(spark, data_dir, name) for name in ("api_starts", "api_pages", "api_responses")
+    )
+    done = sync.sync_bronze(
+        lake, list(COLLECTIONS), starts, recorded_service(pages), recorded_service(documents)
+    )
+    final = reduce(DataFrame.union, (figures(*table) for table in done.tables.items()))
+    return done.actions.join(final, ["collection_name", "file_name"], "left")
+
+
 def write_entity_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The manifest after saving each entity's newest good copy as ``<collection>/<name>.json``."""
     newest = (

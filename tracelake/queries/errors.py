@@ -16,12 +16,27 @@ from tracelake.sources.lake import GOLD, Lake
 
 TRAINING_ENDS = datetime(2024, 4, 1, tzinfo=timezone.utc)
 
+# The attributes that most often explain where an error group comes from.
+SUSPECT_ATTRIBUTES = (
+    "Request.IpAddress",
+    "Request.QueryString.lac",
+    "Request.Headers.User-Agent",
+    "Request.Data.GEOIP_COUNTRY_CODE",
+    "MachineName",
+    "Version",
+)
+
 
 def error_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reports grouped by error class and throwing method."""
     return errors.error_groups(staged_reports(spark, data_dir))
 
 
+def error_group_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each error group's reports have in common, compared with all reports."""
+    return errors.error_group_drivers(staged_reports(spark, data_dir), SUSPECT_ATTRIBUTES)
+
+
 def endpoint_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Errors per host, HTTP method and route."""
     return errors.endpoint_errors(staged_reports(spark, data_dir))

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tracelake.operators import profiling
 from tracelake.plans import landing, publish
 from tracelake.plans.ingest import LoadSettings, ReportLoad, run_load
 from tracelake.reports import clients, loads
 from tracelake.sources.datasets import export_location, read_table, staged_reports, store_listing
+from tracelake.sources.inference import converted, is_filled, key_of
 from tracelake.sources.lake import RAW, Lake
 
 STORE_URI = "s3a://lake"
@@ -74,6 +78,26 @@ def project_attribute(spark: SparkSession, data_dir: str) -> DataFrame:
     return staged.groupBy("UserAgent").agg(F.count("*").alias("report_count"))
 
 
+def ingest_undeclared_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each file's keys and undeclared runtime figures, from a stage whose schema was inferred."""
+    staged = _staged_export(spark, data_dir, LoadSettings(alias="ip", infer_schema=True))
+    document, found = F.col("document"), staged.schema["document"].dataType
+    wanted = StructType.fromDDL("Runtime struct<PeakBytes long, Load array<double>, Warm boolean>")
+    runtime = converted(document, found, wanted)["Runtime"]
+    filled_keys = (
+        F.when(is_filled(document[field.name], field.dataType), key_of(field))
+        for field in sorted(found, key=key_of)
+    )
+    return staged.select(
+        F.col("source_file").alias("path"),
+        "ip",
+        F.when(document.isNotNull(), F.concat_ws(",", *filled_keys)).alias("filled_keys"),
+        runtime["PeakBytes"].alias("peak_bytes"),
+        F.get(runtime["Load"], 0).alias("first_load"),
+        runtime["Warm"].alias("warm"),
+    )
+
+
 def land_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The manifest of the export's copy in the raw zone."""
     return landing.land_raw_files(Lake.scratch(spark), export_location(data_dir))
@@ -122,8 +146,7 @@ def request_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _staged_export(spark: SparkSession, data_dir: str, settings: LoadSettings) -> DataFrame:
-    lake = Lake.scratch(spark)
-    landing.land_raw_files(lake, export_location(data_dir))
-    load = ReportLoad(lake, settings)
+    load = ReportLoad(Lake.scratch(spark), replace(settings, export=export_location(data_dir)))
+    load.land()
     load.ingest_in_chunks(fresh=True)
     return load.staged()

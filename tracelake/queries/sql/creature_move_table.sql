@@ -2,11 +2,11 @@ WITH latest AS (
     SELECT * FROM entities WHERE harvest_no = 3
 ), listed AS (
     SELECT file_name, generate_subscripts(moves, 1)::INT AS move_no,
-           unnest(moves) ->> 'name' AS move_name, (unnest(moves) ->> 'level')::BIGINT AS move_level
+           unnest(moves) ->> 'name' AS move_name, try_cast(unnest(moves) ->> 'level' AS BIGINT) AS move_level
     FROM (SELECT *, json_extract(document, '$.moves[*]') AS moves FROM latest)
     WHERE collection_name = 'creatures'
 )
-SELECT listed.*, m.document IS NOT NULL AS move_found, (m.document ->> 'power')::BIGINT AS move_power,
+SELECT listed.*, m.document IS NOT NULL AS move_found, try_cast(m.document ->> 'power' AS BIGINT) AS move_power,
        m.document ->> 'type' AS type_name, t.document IS NOT NULL AS type_found,
        t.document ->> 'damage_class' AS damage_class
 FROM listed

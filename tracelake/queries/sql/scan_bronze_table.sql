@@ -1,4 +1,4 @@
-SELECT (document ->> 'id')::BIGINT AS id, document ->> 'name' AS name,
-       (document ->> 'accuracy')::DOUBLE AS accuracy
+SELECT try_cast(document ->> 'id' AS BIGINT) AS id, document ->> 'name' AS name,
+       try_cast(document ->> 'accuracy' AS DOUBLE) AS accuracy
 FROM entities
 WHERE collection_name = 'moves'

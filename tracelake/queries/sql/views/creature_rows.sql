@@ -1,4 +1,4 @@
-SELECT harvest_no, content, document, (document ->> 'id')::BIGINT AS id, document ->> 'name' AS name,
+SELECT harvest_no, content, document, try_cast(document ->> 'id' AS BIGINT) AS id, document ->> 'name' AS name,
        from_json(document -> 'moves', '[{"name": "VARCHAR", "level": "BIGINT"}]') AS moves
 FROM entity_files
 WHERE collection_name = 'creatures'

@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracelake.functions import fields, text
-from tracelake.functions.columns import non_empty
+from tracelake.functions.columns import most_frequent, non_empty
 from tracelake.functions.times import micros, micros_between, slot_start
-from tracelake.operators.json_trees import chain_end
+from tracelake.operators.json_trees import with_chain_end
 from tracelake.operators.ordering import neighbours, number_rows
 from tracelake.operators.traces import distinct_reports
-from tracelake.scratch import store
+from tracelake.scratch import store, store_measured
 
 
 def error_groups(reports: DataFrame) -> DataFrame:
@@ -34,6 +35,42 @@ def error_groups(reports: DataFrame) -> DataFrame:
     return reach.join(examples, "error_group")
 
 
+def error_group_drivers(reports: DataFrame, paths: Sequence[str]) -> DataFrame:
+    """Each error group's commonest value at each dotted path, and its ``lift``.
+
+    The lift says how many times more often the group's reports have the value than all reports do,
+    so a high one points at the address, machine or release behind the group.
+    """
+    paths = list(dict.fromkeys(paths))
+    values = F.array(F.lit("any"), *(non_empty(F.col(path).cast("string")) for path in paths))
+    # Every report also counts under path number 0, so one pass gives the sizes of the groups too.
+    is_total, count = F.col("path_no") == 0, F.col("count")
+    counts, seen = store_measured(
+        distinct_reports(reports, error_group=fields.error_group(), values=values)
+        .select("error_group", F.posexplode("values").alias("path_no", "value"))
+        .dropna()
+        .groupBy("error_group", "path_no", "value")
+        .count(),
+        reports=F.sum(F.when(is_total, count)),
+    )
+    sizes = counts.where(is_total).select("error_group", count.alias("group_reports"))
+    tops = counts.where(~is_total).groupBy("error_group", "path_no").agg(
+        most_frequent(F.col("value"), count).alias("value"), F.max(count).alias("value_reports")
+    )
+    overall = store(counts.groupBy("path_no", "value").agg(
+        (F.sum(count) / F.lit(seen["reports"])).alias("overall_share")
+    ))
+    return tops.join(sizes, "error_group").join(overall, ["path_no", "value"]).select(
+        "error_group",
+        F.lit(paths).cast("array<string>")[F.col("path_no") - 1].alias("field_path"),
+        F.col("value").alias("top_value"),
+        "value_reports",
+        "group_reports",
+        "overall_share",
+        (F.col("value_reports") / F.col("group_reports") / F.col("overall_share")).alias("lift"),
+    )
+
+
 def endpoint_errors(reports: DataFrame) -> DataFrame:
     """Reports and addresses per host, HTTP method and route."""
     endpoint = {
@@ -135,14 +172,14 @@ def root_causes(reports: DataFrame) -> DataFrame:
     errors = reports.where(F.isnotnull("Error")).select(
         "report_id", "Error.ClassName", "Error.Message", "Error.InnerError"
     )
-    inner = chain_end(F.col("InnerError"), "InnerError", "ClassName", "Message")
+    inner = F.col("InnerError")
 
     def innermost(key: str) -> Column:
-        return F.when(F.isnull("inner"), F.col(key)).otherwise(F.col("inner")[key])
+        return F.when(inner.isNull(), F.col(key)).otherwise(inner[key])
 
-    return errors.distinct().withColumn("inner", inner).select(
+    return with_chain_end(errors.distinct(), "InnerError", "ClassName", "Message").select(
         "report_id",
-        F.coalesce("inner.depth", F.lit(0)).alias("chain_depth"),
+        F.coalesce(inner["depth"], F.lit(0)).alias("chain_depth"),
         F.col("ClassName").alias("outer_class"),
         innermost("ClassName").alias("root_class"),
         innermost("Message").alias("root_message"),

@@ -1,7 +1,7 @@
 """Declared schemas.
 
-Crash reports are never inferred: inference costs a second pass over every file, and it would
-turn each new header or query parameter into a new column. Open-keyed objects are maps instead,
+Crash reports are inferred only on request: inference costs a second pass over every file, and
+it turns each new header or query parameter into a new column. Here open-keyed objects are maps,
 and values of unknown or recursive shape stay JSON text.
 """
 
@@ -62,10 +62,14 @@ STAGED_REPORT = StructType(
     + REPORT.fields
 )
 
+LOCATED_REPORT = StructType(_struct(path=_TEXT).fields + REPORT.fields)
+
 # A folder as a table: one row per file, with its path relative to the folder.
 FILE_SET = _struct(path=_TEXT, modified_at=TimestampType(), content=_TEXT)
+LISTING = _struct(path=_TEXT, size_bytes=LongType(), modified_at=TimestampType())
 
 STORE_LISTING = _struct(object_key=_TEXT, size_bytes=LongType(), modified_at=TimestampType())
+INDEX_START = _struct(start_id=LongType(), collection_name=_TEXT, url=_TEXT)
 INDEX_PAGE = _struct(page_id=LongType(), collection_name=_TEXT, body=_TEXT)
 RESPONSE = _struct(url=_TEXT, status_code=IntegerType(), body=_TEXT)
 HARVESTED_FILE = _struct(

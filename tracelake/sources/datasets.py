@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracelake import schemas
-from tracelake.operators.batches import spread_small_input
 
 TABLES = {
     "crash_reports": schemas.STAGED_REPORT,
     "report_files": schemas.FILE_SET,
     "bucket_objects": schemas.STORE_LISTING,
     "api_index": schemas.INDEX_PAGE,
+    "api_starts": schemas.INDEX_START,
+    "api_pages": schemas.RESPONSE,
     "api_responses": schemas.RESPONSE,
     "creature_files": schemas.HARVESTED_FILE,
     "move_files": schemas.HARVESTED_FILE,
@@ -57,8 +58,7 @@ def store_listing(spark: SparkSession, data_dir: str) -> DataFrame:
 def harvested_files(spark: SparkSession, data_dir: str, *collections: str) -> DataFrame:
     """The files of all harvests with their ``collection_name``; of every collection by default."""
     tables = (
-        spread_small_input(read_table(spark, data_dir, COLLECTIONS[name]))
-        .withColumn("collection_name", F.lit(name))
+        read_table(spark, data_dir, COLLECTIONS[name]).withColumn("collection_name", F.lit(name))
         for name in collections or COLLECTIONS
     )
     return reduce(DataFrame.unionByName, tables)

@@ -2,29 +2,33 @@
 
 from __future__ import annotations
 
-import re
+from collections.abc import Iterator, Sequence
+from functools import partial, reduce
+from operator import getitem
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ArrayType,
-    DataType,
-    DecimalType,
-    DoubleType,
-    NullType,
-    StringType,
-    StructField,
-    StructType,
-    VariantType,
-)
+from pyspark.sql.types import MapType, StringType, StructType
 
 from tracelake import schemas
-from tracelake.functions.columns import computed_once
-from tracelake.functions.json_text import PARSED, is_json_object, json_status, parse_object
-from tracelake.sources.files import data_files, open_export, read_paths
+from tracelake.functions.columns import computed_once, let
+from tracelake.functions.json_text import (
+    PARSED,
+    is_json_object,
+    json_status,
+    parse_checked,
+    parse_object,
+    with_quoted_numbers,
+)
+from tracelake.functions.paths import is_hidden
+from tracelake.operators.json_trees import profile_fields
+from tracelake.sources.files import FolderLike, data_files, open_export, read_paths
+from tracelake.sources.inference import infer_schema, parse_inferred
 from tracelake.sources.storage import uri
 
+_TEXT_MAP = MapType(StringType(), StringType())
+
 
 class TolerantScan(NamedTuple):
     """The good and the bad files of a scan."""
@@ -33,9 +37,11 @@ class TolerantScan(NamedTuple):
     rejected: DataFrame
 
 
-def parse_documents(files: DataFrame, schema: StructType = schemas.REPORT) -> DataFrame:
-    """One row per file: ``path`` and the fields of ``schema``, all null for a bad file."""
-    return _with_document(files, schema).select("path", "document.*")
+def parse_documents(
+    files: DataFrame, schema: StructType = schemas.REPORT, keep: Sequence[str] = ("path",)
+) -> DataFrame:
+    """Per file, the columns in ``keep`` and the fields of ``schema``, all null for a bad file."""
+    return _with_document(files, schema).select(*keep, "document.*")
 
 
 def check_documents(files: DataFrame, schema: StructType = schemas.REPORT) -> DataFrame:
@@ -46,7 +52,8 @@ def check_documents(files: DataFrame, schema: StructType = schemas.REPORT) -> Da
 
 def _with_document(files: DataFrame, schema: StructType) -> DataFrame:
     content = F.col("content")
-    parsed = files.withColumn("document", computed_once(parse_object(content, schema)))
+    document = _with_numbers_as_written(parse_object(content, schema), content, schema)
+    parsed = files.withColumn("document", computed_once(document))
     stack_type = schemas.type_at(schema, "Error.StackTrace")
     if stack_type is None:
         return parsed
@@ -59,6 +66,43 @@ def _with_document(files: DataFrame, schema: StructType) -> DataFrame:
     return parsed.withColumn("document", F.col("document").withField("Error.StackTrace", stack))
 
 
+def _with_numbers_as_written(document: Column, content: Column, schema: StructType) -> Column:
+    """The parser prints a fraction in a map anew, so the few documents with one are read again."""
+    maps = list(_text_maps(schema))
+    if not maps:
+        return document
+
+    def at(found: Column, path: str) -> Column:
+        return reduce(getitem, path.split("."), found)
+
+    def is_fraction(value: Column) -> Column:
+        return value.rlike(r"^-?\d+\.\d+(E-?\d+)?$")
+
+    def mended(found: Column, written: Column) -> Column:
+        def mended_map(path: str) -> Column:
+            return F.transform_values(at(found, path), lambda key, value: F.when(
+                is_fraction(value), at(written, path)[key]
+            ).otherwise(value))
+
+        return reduce(lambda done, path: done.withField(path, mended_map(path)), maps, found)
+
+    def checked(found: Column) -> Column:
+        suspects = (F.exists(F.map_values(at(found, path)), is_fraction) for path in maps)
+        needs_it = F.array_contains(F.array(*suspects), True) & content.rlike(r'"\s*:\s*-?\d+[.eE]')
+        written = parse_checked(with_quoted_numbers(content), schemas.narrowed(schema, *maps))
+        return F.when(needs_it, let(written, partial(mended, found))).otherwise(found)
+
+    return let(document, checked)
+
+
+def _text_maps(schema: StructType, prefix: str = "") -> Iterator[str]:
+    for field in schema:
+        if field.dataType == _TEXT_MAP:
+            yield prefix + field.name
+        elif isinstance(field.dataType, StructType):
+            yield from _text_maps(field.dataType, f"{prefix}{field.name}.")
+
+
 def valid_documents(files: DataFrame) -> DataFrame:
     """The rows whose ``content`` is one JSON object."""
     return blank_bad_documents(files).dropna(subset="content")
@@ -77,7 +121,7 @@ def rejected_documents(files: DataFrame) -> DataFrame:
 
 
 def scan_json_documents(
-    spark: SparkSession, source: str | list[str], schema: StructType | None = schemas.REPORT
+    spark: SparkSession, source: FolderLike | list[str], schema: StructType | None = schemas.REPORT
 ) -> DataFrame:
     """Read an export or a list of files, one document per file in any layout.
 
@@ -101,46 +145,14 @@ def scan_json_lines(
     spark: SparkSession, folder: str, schema: StructType | str | None = None
 ) -> DataFrame:
     """Read a folder whose files hold one record per line, inferring the schema if none is given."""
-    return spark.read.json(uri(folder), schema=schema)
+    if schema:
+        return spark.read.json(uri(folder), schema=schema)
+    lines = spark.read.text(uri(folder)).where(F.col("value").rlike(r"\S"))
+    documents = blank_bad_documents(lines.select(F.col("value").alias("content")))
+    document = parse_inferred(F.col("content"), infer_schema(documents))
+    return documents.select(F.inline(F.array(document)))
 
 
-def infer_schema(documents: DataFrame) -> StructType:
-    """The merged schema of the JSON objects in ``content``, in types that Parquet can store.
-
-    Every key is kept. One whose values conflict, or are always null or ``{}``, becomes text.
-    """
-    merged = documents.agg(F.schema_of_variant_agg(F.try_parse_json("content"))).first()[0]
-    # Quoted key names are matched first, so that only type names are rewritten.
-    ddl = re.sub(r"(`[^`]*`)|OBJECT<", lambda found: found[1] or "STRUCT<", merged)
-    storable = _storable(DataType.fromDDL(ddl))
-    return storable if isinstance(storable, StructType) else StructType()
-
-
-def _storable(found: DataType) -> DataType:
-    if isinstance(found, StructType) and found.fields:
-        return StructType([StructField(f.name, _storable(f.dataType)) for f in found])
-    if isinstance(found, ArrayType):
-        return ArrayType(_storable(found.elementType))
-    if isinstance(found, DecimalType):
-        too_long_for_a_double = found.scale == 0 and found.precision > 15
-        return found if too_long_for_a_double else DoubleType()
-    return StringType() if isinstance(found, (StructType, NullType, VariantType)) else found
-
-
-def caseless_names(found: DataType) -> DataType:
-    """``found`` with a ``_`` added to keys that differ from an earlier one only in case.
-
-    Tables cannot tell such columns apart. The key as written is kept in the field's metadata.
-    """
-    if isinstance(found, ArrayType):
-        return ArrayType(caseless_names(found.elementType))
-    if not isinstance(found, StructType):
-        return found
-    written, renamed = {name.lower() for name in found.names}, {}
-    for field in found:
-        name = field.name
-        while name.lower() in renamed or (name != field.name and name.lower() in written):
-            name += "_"
-        metadata = {} if name == field.name else {"key": field.name}
-        renamed[name.lower()] = StructField(name, caseless_names(field.dataType), metadata=metadata)
-    return StructType(list(renamed.values()))
+def profile_json_folder(spark: SparkSession, folder: FolderLike) -> DataFrame:
+    """Each type of each field in the JSON objects below ``folder``; hidden files are left out."""
+    return profile_fields(open_export(spark, folder).where(~is_hidden(F.col("path"))))

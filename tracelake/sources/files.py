@@ -15,7 +15,10 @@ import math
 import posixpath
 import sys
 from collections import deque
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+from functools import reduce
 from itertools import islice
 
 import pyarrow as pa
@@ -26,8 +29,8 @@ from pyspark.sql.types import BinaryType, StructField, StructType
 
 from tracelake import schemas
 from tracelake.functions.paths import is_data_file, is_folder_marker, is_top_level_json
-from tracelake.operators.batches import spread_small_input
-from tracelake.scratch import store, store_measured
+from tracelake.operators.ordering import number_rows
+from tracelake.scratch import release, store, store_measured
 from tracelake.session import task_slots
 from tracelake.sources.storage import Entry, Folder, uri
 
@@ -45,8 +48,57 @@ _BYTES_PER_BATCH = 32 << 20
 _FEWEST_FILES_PER_TASK, _MOST_FILES_PER_TASK = 200, 5000
 
 
-def list_folder(spark: SparkSession, folder: str, recursive: bool = True) -> DataFrame:
-    """Every file below ``folder``, empty and hidden ones included, as of now.
+@dataclass(frozen=True)
+class Inventoried:
+    """A folder with a Parquet table of its files, which any job then reads instead of listing it.
+
+    A store lists one folder page by page, which is too slow for hundreds of millions of files that
+    are not divided into subfolders. The table has the columns of a listing, as the manifests of
+    landings and the inventories that stores publish do. Of a repeated path the latest row counts.
+    """
+
+    location: str
+    inventory: str
+
+    def __fspath__(self) -> str:
+        return uri(self.location)
+
+
+FolderLike = str | Inventoried
+
+
+def list_folder(spark: SparkSession, folder: FolderLike, recursive: bool = True) -> DataFrame:
+    """Every file below ``folder``, empty and hidden ones included, as of now."""
+    return _listing(spark, folder, recursive)[0]
+
+
+@contextmanager
+def listed(spark: SparkSession, folder: FolderLike, recursive: bool = True) -> Iterator[DataFrame]:
+    """:func:`list_folder` for jobs that list again and again: it leaves no scratch table behind."""
+    listing, tables = _listing(spark, folder, recursive)
+    try:
+        yield listing
+    finally:
+        release(*tables)
+
+
+def _listing(
+    spark: SparkSession, folder: FolderLike, recursive: bool
+) -> tuple[DataFrame, list[DataFrame]]:
+    if isinstance(folder, Inventoried):
+        reader = spark.read.schema(schemas.LISTING)
+        known = reader.parquet(uri(folder.inventory), recursiveFileLookup=True)
+        latest = F.max(F.struct("modified_at", "size_bytes")).alias("latest")
+        files = known.where(F.lit(recursive) | ~F.col("path").contains("/")).groupBy("path")
+        return files.agg(latest).select("path", "latest.size_bytes", "latest.modified_at"), []
+    levels = list(_walk_in_tasks(spark, folder, recursive))
+    files = reduce(DataFrame.union, levels).where(~F.col("is_folder"))
+    modified_at = F.timestamp_micros("modified_micros").alias("modified_at")
+    return files.select("path", "size_bytes", modified_at), levels
+
+
+def _walk_in_tasks(spark: SparkSession, folder: str, recursive: bool) -> Iterator[DataFrame]:
+    """Stored tables of the entries below ``folder``.
 
     A task walks down from its folders until it has done a fair share of work. The subfolders that
     it has not reached by then are spread over the cluster for the next job.
@@ -62,18 +114,14 @@ def list_folder(spark: SparkSession, folder: str, recursive: bool = True) -> Dat
         while some := list(islice(entries, _ENTRIES_PER_BATCH)):
             yield pa.record_batch(dict(zip(Entry._fields, zip(*some))))
 
-    listing = None
     to_visit = spark.range(1, numPartitions=1).select(F.lit("").alias("path"))
     while True:
         level, found = store_measured(
             to_visit.mapInArrow(list_entries, _ENTRY), folders=F.count_if("is_folder")
         )
-        files = level.where(~F.col("is_folder")).select(
-            "path", "size_bytes", F.timestamp_micros("modified_micros").alias("modified_at")
-        )
-        listing = files if listing is None else listing.unionByName(files)
+        yield level
         if not recursive or not found["folders"]:
-            return listing
+            return
         tasks = min(found["folders"], 4 * task_slots(spark))
         to_visit = level.where("is_folder").select("path").repartition(tasks)
 
@@ -160,21 +208,28 @@ def read_paths(spark: SparkSession, locations: list[str]) -> DataFrame:
 
 
 def open_export(
-    spark: SparkSession, location: str, json_only: bool = False, without: DataFrame | None = None
+    spark: SparkSession,
+    location: FolderLike,
+    json_only: bool = False,
+    first: int | None = None,
+    without: DataFrame | None = None,
 ) -> DataFrame:
     """The file set of an export: a folder of files, or a Parquet table that holds a file set.
 
     A table is known by the ending ``.parquet`` or by the marker that compaction leaves.
-    ``json_only`` keeps just the top-level ``.json`` files, and ``without`` lists paths to leave
-    out. In a folder, the other files are not opened.
+    ``json_only`` keeps just the top-level ``.json`` files and ``first`` just that many in path
+    order; ``without`` lists paths to leave out. In a folder, the other files are not opened.
     """
     is_packed = uri(location).endswith(".parquet") or Folder(location).exists(PACKED_MARKER)
     if is_packed:
-        files = spread_small_input(spark.read.schema(schemas.FILE_SET).parquet(uri(location)))
+        files = spark.read.schema(schemas.FILE_SET).parquet(uri(location))
     else:
         files = list_folder(spark, location, recursive=not json_only)
     if json_only:
         files = filter_json_files(files)
+    if first is not None:
+        places = number_rows(files.select("path"), ["path"], "place")
+        files = files.join(store(places.where(F.col("place") <= first)), "path", "left_semi")
     if without is not None:
         files = files.join(without, "path", "left_anti")
     return files if is_packed else read_listed(files, location)
@@ -192,13 +247,17 @@ def data_files(files: DataFrame) -> DataFrame:
 
 
 def write_files(
-    files: DataFrame, folder: str, keep_times: bool = False, read_back: bool = False
+    files: DataFrame,
+    folder: str,
+    keep_times: bool = False,
+    read_back: bool = False,
+    keep: Callable[[DataFrame], DataFrame] = store,
 ) -> DataFrame:
     """Write each ``(path, content)`` row as a file below ``folder``, replacing earlier copies.
 
     Returns the manifest ``(path, size_bytes, sha256)`` once all files are written. It describes the
-    bytes sent, or with ``read_back`` the copies as the store returns them. A path that leads out of
-    the folder fails the job. A retried task writes the same files again.
+    bytes sent, or with ``read_back`` the copies as the store returns them, and ``keep`` stores it.
+    A path that leads out of the folder fails the job. A retried task writes the same files again.
     """
     folder = uri(folder)
     Folder(folder).create()
@@ -218,4 +277,4 @@ def write_files(
 
     modified = F.unix_micros("modified_at") if keep_times else F.lit(None).cast("long")
     rows = files.select("path", F.col("content").cast("binary"), modified.alias("modified"))
-    return store(rows.mapInArrow(write, "path string, size_bytes long, sha256 string"))
+    return keep(rows.mapInArrow(write, "path string, size_bytes long, sha256 string"))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import sys
 import time
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from http.client import HTTPException
 from urllib.error import HTTPError
@@ -16,12 +16,10 @@ from urllib.request import Request, urlopen
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame
 
 from tracelake import schemas
 from tracelake.functions.json_text import parse_object
-from tracelake.scratch import store_measured
 
 # Tasks receive this module's helpers with their function, so executors need not have it installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -87,29 +85,7 @@ def http_service(
     return lambda urls: urls.repartition(tasks, "url").mapInArrow(fetch, schemas.RESPONSE)
 
 
-def fetch_index(spark: SparkSession, index_urls: Mapping[str, str], service: Service) -> DataFrame:
-    """The index pages ``(page_id, collection_name, body)`` of collections, given by name and URL.
-
-    A page's ``next`` link is followed until it is missing or leads to a page already read. A page
-    that cannot be fetched has an empty body.
-    """
-    wanted = spark.createDataFrame(list(index_urls.items()), "collection_name string, url string")
-    pages, page_id = None, 0
-    while True:
-        page_id += 1
-        body = F.coalesce(F.when(F.col("status_code") == 200, F.col("body")), F.lit(""))
-        fetched, seen = store_measured(
-            wanted.join(service(wanted.select("url").distinct()), "url", "left").select(
-                F.lit(page_id).cast("long").alias("page_id"),
-                "collection_name",
-                body.alias("body"),
-                "url",
-                parse_object(body, "next string")["next"].alias("next"),
-            ),
-            links=F.count("next"),
-        )
-        pages = fetched if pages is None else pages.unionByName(fetched)
-        if not seen["links"]:
-            return pages.select(*schemas.INDEX_PAGE.names)
-        linked = fetched.select("collection_name", F.col("next").alias("url")).dropna()
-        wanted = linked.join(pages, ["collection_name", "url"], "left_anti")
+def listed_entries(body: Column) -> Column:
+    """The ``(name, url)`` entries of an index page; null unless it is an object with such a list."""
+    results = parse_object(body, "results variant")["results"]
+    return results.try_cast("array<struct<name:string,url:string>>")

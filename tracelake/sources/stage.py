@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,14 +26,16 @@ class Stage:
         """Whether the stage has been started."""
         return any(not e.path.startswith(("_", ".")) for e in Folder(self.location).entries())
 
-    def append(self, rows: DataFrame) -> None:
-        """Add a chunk, keeping everything staged before.
+    def append(self, rows: DataFrame, rows_per_file: int = 0) -> Stage:
+        """Add a chunk, keeping everything staged before, and return the chunk as a stage.
 
         Each append gets a subfolder, named like a partition so that any reader finds it. In a
         shared folder, Hadoop would commit the finished tasks of a killed write along with the next
         one, and so stage their rows twice.
         """
-        self._write(rows, join(uri(self.location), f"append_id={uuid.uuid4()}"), "append")
+        chunk = replace(self, location=join(uri(self.location), f"append_id={uuid.uuid4()}"))
+        self._write(rows, chunk.location, "append", maxRecordsPerFile=rows_per_file)
+        return chunk
 
     def start_over(self, spark: SparkSession, schema: StructType) -> None:
         """Overwrite the stage with an empty one that has the given columns."""
@@ -54,8 +56,8 @@ class Stage:
             reader = reader.options(**csv_files.read_options(columns))
         return reader.load(uri(self.location), schema=schema)
 
-    def _write(self, rows: DataFrame, folder: str, mode: str) -> None:
-        options = {"compression": self.compression}
+    def _write(self, rows: DataFrame, folder: str, mode: str, **options: object) -> None:
+        options["compression"] = self.compression
         if self.file_format == "csv":
             options |= csv_files.write_options(len(rows.columns)) | {"header": self.header}
         elif self.file_format == "json":

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -40,8 +40,12 @@ class UpsertTable:
 
     A folder counts once its receipt is in the table's history. A job that stops half-way thus
     leaves the earlier table readable, and a source that already has a receipt is not applied
-    again. Every ``snapshot_every`` upserts the whole table is written, so a read never opens more
-    folders than that and no key has more rows than that. One writer at a time.
+    again. One writer at a time.
+
+    A read never opens more than ``most_folders``. Beyond that, the newest folders are merged,
+    together with each older one that is at most twice as large as they are. So the whole table is
+    rewritten only once the changes reach half its size. A merged folder stays for ``most_folders``
+    more upserts, for readers, and is then removed if this object wrote it.
     """
 
     def __init__(
@@ -50,14 +54,15 @@ class UpsertTable:
         location: str,
         schema: StructType | str,
         keys: Sequence[str],
-        snapshot_every: int = 16,
+        most_folders: int = 16,
     ):
         self.location = uri(location)
         self.history = History(location)
         self._spark = spark
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._keys = list(keys)
-        self._snapshot_every = snapshot_every
+        self._most_folders = most_folders
+        self._last_needed_by: dict[str, int] = {}
 
     @classmethod
     def find(cls, spark: SparkSession, location: str) -> UpsertTable | None:
@@ -68,7 +73,7 @@ class UpsertTable:
         return cls(spark, location, StructType.fromJson(receipt["schema"]), receipt["keys"])
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows. Later upserts do not change the returned DataFrame.
+        """The current rows. The next ``most_folders`` upserts do not change the DataFrame.
 
         ``matching`` keeps the rows that equal one of its own in the key columns that it has. Like
         a filter on key columns, this is applied before the rows are shuffled to find the newest.
@@ -79,7 +84,10 @@ class UpsertTable:
         """Publish the current rows of a table that has been written as the catalog's ``view``."""
         located = (quoted(f"{self.location}/{folder}") for folder in self._folders())
         all_rows = " UNION ALL ".join(f"SELECT * FROM parquet.{path}" for path in located)
-        self._spark.sql(f"CREATE OR REPLACE VIEW {view} AS {self._newest_of(f'({all_rows})')}")
+        columns, newest = ", ".join(map(quoted, self._schema.names)), self._newest_of(f"({all_rows})")
+        self._spark.sql(
+            f"CREATE OR REPLACE VIEW {view} AS SELECT {columns} FROM ({newest}) WHERE NOT _removed"
+        )
 
     def upsert(
         self, rows: DataFrame, source: str, removed: Column | bool = False, **details: Any
@@ -91,47 +99,77 @@ class UpsertTable:
         """
         if self.history.has_source(source):
             return
-        latest = self.history.latest() or {"version": -1, "folders": []}
-        version, written = latest["version"] + 1, Observation()
-        changes = rows.observe(written, F.count("*").alias("rows"))
-        folders = [*latest["folders"], self._write(changes, removed, "changes", version)]
-        if len(folders) > self._snapshot_every:
-            folders = [self._write(self._read(folders), False, "snapshot", version)]
-        layout = {"folders": folders, "schema": self._schema.jsonValue(), "keys": self._keys}
-        self.history.record("MERGE", "upsert", written.get["rows"], source, **layout, **details)
-
-    def _write(self, rows: DataFrame, removed: Column | bool, kind: str, version: int) -> str:
-        folder = f"{kind}-{version:012d}"
-        rows.select(
+        latest = self.history.latest() or {"version": -1, "folders": {}}
+        version = latest["version"] + 1
+        changes = rows.select(
             *(F.col(quoted(field.name)).cast(field.dataType) for field in self._schema),
             F.lit(removed).alias("_removed"),
-            F.lit(version).cast("long").alias("_version"),
+        )
+        folder, size = self._write(changes, "changes", version)
+        sizes = self._merged_down(latest["folders"] | {folder: size}, version)
+        layout = {"folders": sizes, "schema": self._schema.jsonValue(), "keys": self._keys}
+        self.history.record("MERGE", "upsert", size, source, **layout, **details)
+        self._expire(sizes, version)
+
+    def superseded_folders(self) -> list[str]:
+        """The locations that no current read needs, such as those that earlier runs merged."""
+        held = {entry.path for entry in Folder(self.location).entries() if entry.is_folder}
+        return [f"{self.location}/{folder}" for folder in sorted(held - set(self._folders()))]
+
+    def _merged_down(self, sizes: dict[str, int], version: int) -> dict[str, int]:
+        """The rows per folder, oldest first, after merging the newest if there are too many."""
+        if len(sizes) <= self._most_folders:
+            return sizes
+        merged = dict(sizes.popitem() for _ in range(2))
+        while sizes and next(reversed(sizes.values())) <= 2 * sum(merged.values()):
+            merged.update([sizes.popitem()])
+        rows = self._spark.sql(self._newest_of("{rows}"), rows=self._scan(list(merged)))
+        # A removal has to be remembered as long as an older folder may hold its key.
+        rows = rows if sizes else rows.where(~F.col("_removed"))
+        return sizes | dict([self._write(rows, "merged", version)])
+
+    def _write(self, rows: DataFrame, kind: str, version: int) -> tuple[str, int]:
+        folder, written = f"{kind}-{version:012d}", Observation()
+        rows.withColumn("_version", F.lit(version).cast("long")).observe(
+            written, F.count("*").alias("rows")
         ).write.parquet(f"{self.location}/{folder}", mode="overwrite")
-        return folder
+        self._last_needed_by[folder] = version
+        return folder, written.get["rows"]
+
+    def _expire(self, needed: Collection[str], version: int) -> None:
+        for folder, last_version in list(self._last_needed_by.items()):
+            if folder in needed:
+                self._last_needed_by[folder] = version
+            elif version - last_version > self._most_folders:
+                Folder(f"{self.location}/{folder}").remove_tree()
+                del self._last_needed_by[folder]
 
     def _folders(self) -> list[str]:
         latest = self.history.latest()
-        return latest["folders"] if latest else []
+        return list(latest["folders"]) if latest else []
 
-    def _read(self, folders: list[str], matching: DataFrame | None = None) -> DataFrame:
+    def _scan(self, folders: list[str]) -> DataFrame:
         stored = StructType(list(self._schema)).add("_removed", "boolean").add("_version", "long")
-        rows = self._spark.read.schema(stored).parquet(*(f"{self.location}/{f}" for f in folders))
+        return self._spark.read.schema(stored).parquet(*(f"{self.location}/{f}" for f in folders))
+
+    def _read(self, folders: list[str], matching: DataFrame | None = None) -> DataFrame:
+        rows = self._scan(folders)
         if matching is not None:
             shared = [quoted(key) for key in self._keys if key in matching.columns]
             same_key = [rows[key].eqNullSafe(matching[key]) for key in shared]
             rows = rows.join(matching.select(*shared).distinct(), same_key, "left_semi")
         if len(folders) > 1:
-            return self._spark.sql(self._newest_of("{rows}"), rows=rows)
+            rows = self._spark.sql(self._newest_of("{rows}"), rows=rows)
         return rows.where(~F.col("_removed")).drop("_removed", "_version")
 
     def _newest_of(self, relation: str) -> str:
         columns = ", ".join(map(quoted, self._schema.names))
         keys = ", ".join(map(quoted, self._keys))
         return f"""
-            SELECT {columns}
+            SELECT {columns}, _removed
             FROM (
                 SELECT *, row_number() OVER (PARTITION BY {keys} ORDER BY _version DESC) AS _age
                 FROM {relation}
             )
-            WHERE _age = 1 AND NOT _removed
+            WHERE _age = 1
         """

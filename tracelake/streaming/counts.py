@@ -1,7 +1,7 @@
 """Counts that stay current while staged reports arrive.
 
-Spark's state store holds the running counts, which are reduced within each task before the
-shuffle. Only the rows that a batch changes are written to the table.
+Counts are reduced within each task before the shuffle, and only the rows that a batch changes are
+written to the table. No job has a watermark, so reports may come in any order and none is dropped.
 """
 
 from __future__ import annotations
@@ -19,10 +19,7 @@ from tracelake.functions import fields
 from tracelake.functions.times import micros, micros_between
 from tracelake.operators.traces import IP_COLUMN
 from tracelake.sources.upserts import BatchTable, UpsertTable
-from tracelake.streaming.job import StreamJob
-
-# How far behind the newest received_at a report may be when it first appears in the stream.
-ARRIVAL_DISORDER = timedelta(days=7)
+from tracelake.streaming.job import StreamJob, batch_name, cached
 
 
 class Maintained(NamedTuple):
@@ -32,19 +29,11 @@ class Maintained(NamedTuple):
     set_aside: BatchTable
 
 
-def first_copies(reports: DataFrame, disorder: timedelta | None, **columns: Column) -> DataFrame:
+def first_copies(reports: DataFrame, **columns: Column) -> DataFrame:
     """Each report of a stream once, with its ``report_id``, ``received_at`` and ``columns``.
 
-    A copy has the arrival time of its original. In a stream that is in order of arrival to within
-    ``disorder``, anything older than that must be a copy, so only recent ids are remembered. With
-    ``None`` any order is safe and every id is kept.
+    The state store, which is partitioned and on disk, remembers every id.
     """
-    rows = reports.select("report_id", "received_at", *(c.alias(n) for n, c in columns.items()))
-    return _drop_copies(rows, "received_at", disorder)
-
-
-def _drop_copies(rows: DataFrame, time: str, horizon: timedelta | None) -> DataFrame:
-    """Keep each report once, remembering it until the newest ``time`` is ``horizon`` past it."""
 
     # A stream's dropDuplicates does nothing before its shuffle, so every copy of a much-repeated
     # report would go to one task. Each task drops the copies that it can see first.
@@ -52,10 +41,8 @@ def _drop_copies(rows: DataFrame, time: str, horizon: timedelta | None) -> DataF
         for batch in batches:
             yield batch.take(np.unique(batch["report_id"].to_numpy(), return_index=True)[1])
 
-    rows = rows.mapInArrow(thin_out, rows.schema)
-    if horizon is not None:
-        rows = rows.withWatermark(time, _interval(horizon))
-    return rows.dropDuplicates(["report_id", time])
+    rows = reports.select("report_id", "received_at", *(c.alias(n) for n, c in columns.items()))
+    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates(["report_id"])
 
 
 def count_ips(job: StreamJob, reports: DataFrame) -> UpsertTable:
@@ -66,9 +53,7 @@ def count_ips(job: StreamJob, reports: DataFrame) -> UpsertTable:
     return job.upsert("ip_counts", counts, [IP_COLUMN])
 
 
-def count_account_days(
-    job: StreamJob, reports: DataFrame, disorder: timedelta | None = ARRIVAL_DISORDER
-) -> Maintained:
+def count_account_days(job: StreamJob, reports: DataFrame) -> Maintained:
     """Keep the errors per account and day. A report corrects its own day, however old that is.
 
     Reports without a valid time are set aside.
@@ -76,7 +61,7 @@ def count_account_days(
     keys = {"account": fields.account(), "event_date": fields.event_date()}
     incidents = reports.where(keys["account"].isNotNull() & keys["event_date"].isNotNull())
     counts = (
-        first_copies(incidents, disorder, **keys)
+        first_copies(incidents, **keys)
         .groupBy(*keys)
         .agg(F.count("*").alias("error_count"), F.max("received_at").alias("last_received"))
     )
@@ -94,38 +79,41 @@ def count_error_windows(
     length: timedelta = timedelta(hours=1),
     slide: timedelta = timedelta(minutes=15),
     tolerance: timedelta = timedelta(hours=24),
-    disorder: timedelta = timedelta(hours=1),
 ) -> Maintained:
     """Keep the reports per error class in sliding windows of the time at which they occurred.
 
     A report received more than ``tolerance`` before or after its time is set aside. That rule
-    looks only at the report, so the result does not depend on where batches end. It also bounds
-    the state: no kept report is more than two tolerances, plus the stream's ``disorder`` of
-    arrival, older than one seen before it, and windows older than that are forgotten.
+    looks only at the report, so the result depends neither on the order of arrival nor on where
+    batches end. The job forgets a window as soon as its count is in the table. A batch reads back
+    only the windows that it changes.
     """
-    timed = reports.select(
-        "report_id",
-        "received_at",
-        fields.occurred_at().alias("occurred_at"),
-        fields.error_class().alias("error_class"),
-    )
-    on_time = F.abs(micros_between(F.col("occurred_at"), F.col("received_at"))) <= micros(tolerance)
-    counts = (
-        _drop_copies(timed.where(on_time), "occurred_at", 2 * tolerance + disorder)
-        .groupBy(F.window("occurred_at", _interval(length), _interval(slide)), "error_class")
-        .agg(F.count("*").alias("report_count"))
-        .select(
-            F.col("window.start").alias("window_start"),
-            F.col("window.end").alias("window_end"),
-            "error_class",
-            "report_count",
-        )
-    )
-    return Maintained(
-        job.upsert("error_windows", counts, ["window_start", "error_class"]),
-        job.append("error_windows_untimely", timed.where(~on_time)),
+    keys = ["window_start", "window_end", "error_class"]
+    windows = job.upsert_table(
+        "error_windows",
+        "window_start timestamp, window_end timestamp, error_class string, report_count long",
+        keys,
     )
 
+    def add(batch: DataFrame, batch_id: int) -> None:
+        window = F.window("occurred_at", _interval(length), _interval(slide))
+        counts = batch.groupBy(window, "error_class").count()
+        with cached(counts.select("window.*", "error_class", "count").toDF(*keys, "added")) as new:
+            earliest = new.agg(F.min(F.unix_micros("window_start"))).first()[0]
+            if earliest is None:
+                return
+            in_reach = F.col("window_start") >= F.timestamp_micros(F.lit(earliest))
+            both = new.union(windows.read(matching=new).where(in_reach))
+            totals = both.groupBy(*keys).agg(F.sum("added").alias("report_count"))
+            windows.upsert(totals, batch_name(batch_id))
+
+    columns = {"occurred_at": fields.occurred_at(), "error_class": fields.error_class()}
+    delay = micros_between(columns["occurred_at"], F.col("received_at"))
+    on_time = F.abs(delay) <= micros(tolerance)
+    job.start("error_windows", first_copies(reports.where(on_time), **columns), add)
+    untimely = reports.where(~on_time).withColumns(columns)
+    untimely = untimely.select("report_id", "received_at", *columns)
+    return Maintained(windows, job.append("error_windows_untimely", untimely))
+
 
 def _interval(duration: timedelta) -> str:
     return f"{micros(duration)} microseconds"

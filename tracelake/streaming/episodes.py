@@ -15,7 +15,7 @@ from tracelake.functions import fields
 from tracelake.functions.times import micros, micros_between, slot_start
 from tracelake.operators.timelines import merge_spans, spans_of
 from tracelake.sources.upserts import BatchTable, UpsertTable
-from tracelake.streaming.counts import ARRIVAL_DISORDER, first_copies
+from tracelake.streaming.counts import first_copies
 from tracelake.streaming.job import StreamJob, batch_name, cached
 
 # With the end in the key, the filter for recent bursts reaches the table's files.
@@ -23,10 +23,7 @@ _BURST_KEY = ["ip", "burst_start", "burst_end"]
 
 
 def track_ip_bursts(
-    job: StreamJob,
-    reports: DataFrame,
-    gap: timedelta = timedelta(minutes=30),
-    disorder: timedelta | None = ARRIVAL_DISORDER,
+    job: StreamJob, reports: DataFrame, gap: timedelta = timedelta(minutes=30)
 ) -> UpsertTable:
     """Keep each address's bursts: runs of reports without a pause of more than ``gap``.
 
@@ -48,7 +45,7 @@ def track_ip_bursts(
 
     columns = {"ip": fields.known_ip(), "at": fields.occurred_at()}
     usable = reports.where(columns["ip"].isNotNull() & columns["at"].isNotNull())
-    job.start("ip_bursts", first_copies(usable, disorder, **columns), merge)
+    job.start("ip_bursts", first_copies(usable, **columns), merge)
     return bursts
 
 

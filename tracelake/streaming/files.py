@@ -1,17 +1,29 @@
-"""Loading crash reports as their files arrive."""
+"""Loading crash reports as their files arrive.
+
+Spark's file source would keep the name of every file in one process for ever. Here new files are
+found by an anti-join and recorded in manifests. The manifests are the stream, and tasks read the
+files that they name.
+"""
 
 from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tracelake import schemas
 from tracelake.functions.json_text import PARSED
-from tracelake.session import session_with, task_slots
 from tracelake.sources.documents import check_documents
-from tracelake.sources.files import data_files, filter_json_files
-from tracelake.sources.storage import uri
+from tracelake.sources.files import (
+    FolderLike,
+    data_files,
+    filter_json_files,
+    listed,
+    read_files,
+    spread_files,
+)
+from tracelake.sources.stage import Stage
 from tracelake.sources.upserts import BatchTable
 from tracelake.streaming.job import StreamJob, cached
 
@@ -23,47 +35,33 @@ class IngestedFiles(NamedTuple):
     quarantine: BatchTable
 
 
-def ingest_files(job: StreamJob, folder: str, files_per_batch: int = 5000) -> IngestedFiles:
+def ingest_files(job: StreamJob, folder: FolderLike, files_per_batch: int = 5000) -> IngestedFiles:
     """Add each top-level ``.json`` file that appears in ``folder`` to a table, exactly once."""
-    spark, folder = _session_for_small_files(job.stream_session), uri(folder)
-    arrivals = (
-        spark.readStream.format("binaryFile")
-        .schema("path string, modificationTime timestamp, length long, content binary")
-        .options(pathGlobFilter="*.json", recursiveFileLookup=True)
-        .option("maxFilesPerTrigger", files_per_batch)
-        # By default a file that was copied in with a time over a week old would be ignored.
-        .option("maxFileAge", "36500d")
-        .load(folder)
-        .select(
-            F.substr("path", F.lit(len(folder) + 2)).alias("path"),
-            F.col("length").alias("size_bytes"),
-            F.col("content").cast("string"),
-        )
-    )
-    checked = check_documents(data_files(filter_json_files(arrivals))).select(
-        "path", F.col("status").alias("reason"), "document.*"
-    )
+    spark, arrivals = job.spark, Stage(job.location("incoming_crashes.arrivals"))
+    if not arrivals.exists():
+        arrivals.start_over(spark, schemas.LISTING)
     tables = IngestedFiles(
-        job.batch_table("incoming_crashes", checked.drop("reason").schema),
+        job.batch_table("incoming_crashes", schemas.LOCATED_REPORT),
         job.batch_table("incoming_crashes_quarantine", "path string, reason string"),
     )
 
-    def split(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
+    def record_arrivals() -> None:
+        with listed(spark, folder, recursive=False) as listing:
+            known = arrivals.read(spark, schemas.LISTING)
+            new = data_files(filter_json_files(listing)).join(known, "path", "left_anti")
+            with cached(new):
+                if count := new.count():
+                    arrivals.append(new.repartition(1 + count // 1_000_000), files_per_batch)
+
+    def load(manifest: DataFrame, batch_id: int) -> None:
+        if not (count := manifest.count()):
+            return
+        checked = check_documents(read_files(spread_files(manifest, count), folder))
+        with cached(checked.select("path", F.col("status").alias("reason"), "document.*")) as batch:
             tables.reports.write(batch.where(F.col("reason") == PARSED), batch_id)
             tables.quarantine.write(batch.where(F.col("reason") != PARSED), batch_id)
 
-    job.start("incoming_crashes", checked, split)
+    job.at_every_trigger("incoming_crashes.arrivals", record_arrivals)
+    manifests = job.watch_stage(arrivals.location, schemas.LISTING, files_per_batch=1)
+    job.start("incoming_crashes", manifests, load)
     return tables
-
-
-def _session_for_small_files(spark: SparkSession) -> SparkSession:
-    return session_with(spark, {
-        # The defaults would look up each file in a task of its own and read only 32 per task.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(task_slots(spark)),
-        "spark.sql.files.openCostInBytes": str(128 << 10),
-        # Mounted folders are read without Hadoop's checksum files, which senders do not write
-        # and whose lookup fails on a name that holds a colon.
-        "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-        "fs.file.impl.disable.cache": "true",
-    })

@@ -52,18 +52,29 @@ class StreamJob:
         self._folder = uri(folder)
         self._trigger = {"processingTime": interval} if interval else {"availableNow": True}
 
-    def watch_stage(self, folder: str, schema: StructType = schemas.STAGED_REPORT) -> DataFrame:
-        """The rows appended to a Parquet folder, as a stream. Each batch takes all new files."""
+    def watch_stage(
+        self,
+        folder: str,
+        schema: StructType = schemas.STAGED_REPORT,
+        files_per_batch: int | None = None,
+    ) -> DataFrame:
+        """The rows appended to a Parquet folder, as a stream; by default all new files at once."""
         reader = self.stream_session.readStream.schema(schema)
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
         return reader.parquet(uri(folder), recursiveFileLookup=True)
 
+    def location(self, name: str) -> str:
+        """Where this job keeps the table ``name``."""
+        return join(self._folder, name)
+
     def batch_table(self, name: str, schema: StructType | str) -> BatchTable:
         """An append-only table of this job."""
-        return BatchTable(self.spark, join(self._folder, name), schema)
+        return BatchTable(self.spark, self.location(name), schema)
 
     def upsert_table(self, name: str, schema: StructType | str, keys: Sequence[str]) -> UpsertTable:
         """A keyed table of this job."""
-        return UpsertTable(self.spark, join(self._folder, name), schema, keys)
+        return UpsertTable(self.spark, self.location(name), schema, keys)
 
     def append(self, name: str, rows: DataFrame) -> BatchTable:
         """Start appending a stream to the table ``name``."""
@@ -96,11 +107,18 @@ class StreamJob:
         self.queries.append(
             stream.writeStream.foreachBatch(handle)
             .outputMode(output_mode)
-            .option("checkpointLocation", join(self._folder, f"{name}.progress"))
+            .option("checkpointLocation", self.location(f"{name}.progress"))
             .trigger(**self._trigger)
             .start()
         )
 
+    def at_every_trigger(self, name: str, action: Callable[[], None]) -> None:
+        """Run ``action`` now and, if the job has an interval, again after each one."""
+        action()
+        if "processingTime" in self._trigger:
+            ticks = self.stream_session.readStream.load(format="rate-micro-batch", rowsPerBatch=1)
+            self.start(name, ticks, lambda *_: action())
+
     def wait(self) -> None:
         """Block until the job ends. If one query fails, stop the others and raise its error."""
         try:
