@@ -45,7 +45,8 @@ def test_a_ready_made_query_runs_by_name(run, data_dir):
 
 def test_a_folder_can_be_profiled_and_loaded_as_entities(run, lake, export):
     assert "|Error.StackTrace[].LineNumber|bigint|6|3|0.json|" in run("profile", export)
-    assert "|OccurredOn|3|3|" in run("entities", lake.root, export, "things", "--lake-name", lake.name)
+    shown = run("entities", lake.root, export, "things", "--lake-name", lake.name)
+    assert "|OccurredOn|3|3|" in shown
 
 
 def test_an_inventory_stands_in_for_listing_an_export(spark, run, lake, export, tmp_path):
@@ -53,5 +54,6 @@ def test_an_inventory_stands_in_for_listing_an_export(spark, run, lake, export,
     table(spark, [("1.json", 9, None)] * 2, schemas.LISTING).write.parquet(inventory)
     assert "|t|1|" in run("account", export, "A", "--export-inventory", inventory)
     for command in ("land", "compact"):
-        shown = run(command, lake.root, export, "--export-inventory", inventory, "--lake-name", lake.name)
+        options = ("--export-inventory", inventory, "--lake-name", lake.name)
+        shown = run(command, lake.root, export, *options)
         assert "1.json" in shown and "2.json" not in shown

@@ -96,7 +96,8 @@ def test_the_live_service_retries_passing_failures_and_follows_pages(spark, tmp_
         return (200, site[url]) if url in site else (404, None)
 
     live = rest.http_service(tasks=2, first_pause=0, get=busy_at_first)
-    starts = table(spark, [(n, "c", url) for n, url in enumerate([*site, "missing"])], schemas.INDEX_START)
+    urls = enumerate([*site, "missing"])
+    starts = table(spark, [(number, "c", url) for number, url in urls], schemas.INDEX_START)
     pages = index_walk.walk_index(starts, live, Stage(tmp_path / "pages"))
     assert bag(index_walk.index_entries(pages).drop("collection_name", "name", "url")) == Counter([
         (0, 1, "p1", "followed", 0), (0, 2, "p2", "loop", 1), (1, 1, "p2", "followed", 1),
@@ -108,7 +109,8 @@ def test_a_sync_removes_delisted_entities_only_after_complete_walks(spark, lake)
     def page(following, *names):
         return json.dumps({"next": following, "results": [{"name": n, "url": n} for n in names]})
 
-    old = table(spark, [("", f"{name}.json", 1, '{"id": 1}') for name in ("a", "down", "gone")], FILES)
+    names = ("a.json", "down.json", "gone.json")
+    old = table(spark, [("", name, 1, '{"id": 1}') for name in names], FILES)
     for collection in ("whole", "broken"):
         entities.load_harvest(lake, old, collection)
     site = service(
@@ -125,7 +127,8 @@ def test_a_sync_removes_delisted_entities_only_after_complete_walks(spark, lake)
         ("broken", "a.json", False, "replaced"), ("broken", "down.json", False, "kept"),
         ("broken", "gone.json", False, "kept"),
     ])
-    assert [by_key(spark.table(name).select("_file_name", "id")) for name in done.tables.values()] == [
+    tables = map(spark.table, done.tables.values())
+    assert [by_key(rows.select(entities.FILE_NAME, "id")) for rows in tables] == [
         {"a.json": 2, "down.json": 1, "new.json": 3}, {"a.json": 2, "down.json": 1, "gone.json": 1},
     ]
     assert ordered(done.broken_walks) == [(2, "broken", 2, "b2", "failed")]
@@ -149,8 +152,10 @@ def test_one_odd_document_changes_no_other_row(spark, lake, odd, its_row):
 
 
 def test_folders_loaded_in_merge_mode_keep_every_key_ever_seen(spark, lake, tmp_path):
-    for number, files in enumerate([{"a": {"Key": 1, "old": 1}}, {"b": {"key": ""}, "c": '[{"a":1,"a":2}]'}]):
-        name = entities.load_entity_folder(lake, write_folder(tmp_path / str(number), files), "things", "merge")
+    folders = [{"a": {"Key": 1, "old": 1}}, {"b": {"key": ""}, "c": '[{"a":1,"a":2}]'}]
+    for number, files in enumerate(folders):
+        folder = write_folder(tmp_path / str(number), files)
+        name = entities.load_entity_folder(lake, folder, "things", "merge")
     loaded = spark.table(name)
     keys = (entities.keys_where(loaded, test) for test in (F.isnotnull, F.isnull))
     assert ordered(loaded.select(entities.FILE_NAME, *keys)) == [("b", "key", "Key,old")]
@@ -201,7 +206,7 @@ def test_changes_are_found_by_value(spark):
         "same": ('{"a": {"x": 1e2, "y": "\\u00e9"}, "n": null}', '{"a":{"y":"é","x":100.0}}'),
         "list": ('{"b": [1, 2], "a": 1, "c": {"x": null}}', '{"b": [2, 1], "a": true, "c": {}}'),
         "long": ('{"id": 9007199254740992}', '{"id": 9007199254740993}'),
-        "zero": ('{"a": -0.0, "b": 0.0120, "x\\ud83d": 1}', '{"a": 0e5, "b": 12E-3, "x\\ud83d": 2}'),
+        "zero": (r'{"a": -0.0, "b": 0.0120, "x\ud83d": 1}', r'{"a":0e5,"b":12E-3,"x\ud83d":2}'),
         "broke": ("{}", "{"),
     }
     files = [("c", name, no, text) for name, pair in pairs.items() for no, text in enumerate(pair)]

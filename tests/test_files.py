@@ -154,7 +154,8 @@ def test_json_lines_are_read_with_a_merged_schema(spark, tmp_path):
 def test_numbers_in_maps_stay_as_written_and_nested_json_keeps_its_types(spark, tmp_path):
     numbers = ["12345678.5", "0.0001", "1.50", "1E3", "7"]
     members = ", ".join(f'"k{number}": {number}' for number in numbers)
-    text = f'{{"UserCustomData": {{{members}, "text": "2.0", "nested": [3]}}, "Error": {{"Data": [4]}}}}'
+    members += ', "text": "2.0", "nested": [3]'
+    text = '{"Error": {"Data": [4]}, "UserCustomData": {' + members + "}}"
     [row] = documents.scan_json_documents(spark, write_folder(tmp_path, {"a": text})).collect()
     assert row.UserCustomData == {f"k{n}": n for n in numbers} | {"text": "2.0", "nested": "[3]"}
     assert row.Error.Data == "[4]"

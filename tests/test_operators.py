@@ -182,7 +182,8 @@ def test_a_profile_shows_every_type_of_every_field(spark):
         ("k", "array", 2, 2, "a"), ("k[]", "double", 1, 1, "b"), ("k[]", "bigint", 3, 2, "a"),
         ("k[]", "null", 1, 1, "b"), ("k[]", "struct", 1, 1, "a"), ("k[].n", "double", 1, 1, "a"),
         ("x?", "string", 1, 1, "b"), ("é", "string", 1, 1, "b"),
-        *((".".join("d" * n), "struct" if n < 1100 else "array", 1, 1, "deep") for n in range(1, 1101)),
+        *((".".join("d" * n), "struct", 1, 1, "deep") for n in range(1, 1100)),
+        (".".join("d" * 1100), "array", 1, 1, "deep"),
         (".".join("d" * 1100) + "[]", "boolean", 1, 1, "deep"),
     ])
 

@@ -1,4 +1,4 @@
-"""Reports on small made-up stages, against values worked out by hand at the edges of their rules."""
+"""Reports on small made-up stages, against values worked out by hand at their rules' edges."""
 
 from collections import Counter
 from datetime import date
@@ -76,7 +76,8 @@ def test_tied_addresses_are_ordered_by_their_bytes(staged):
     addresses = ["z", "z", "😀", "\uffff", "é", "a", "B", "", None]
     reports = staged(*({"ip": ip, "account": "A"} for ip in addresses))
     assert by_key(clients.top_ips_per_account(reports).drop("account")) == {
-        1: ("z", 2, 2 / 7), **{rank: (ip, 1, 1 / 7) for rank, ip in enumerate("Baé\uffff", start=2)},
+        1: ("z", 2, 2 / 7),
+        **{rank: (ip, 1, 1 / 7) for rank, ip in enumerate("Baé\uffff", start=2)},
     }
     assert by_key(clients.ip_concentration(reports)) == {
         ip: (4 if ip == "z" else 2, rank, 2 + 2 * rank, (2 + 2 * rank) / 14)
@@ -167,14 +168,17 @@ def test_a_chunk_ends_with_its_five_thousandth_file(spark):
     listing = table(spark, [(key, 1, at()) for key in keys], schemas.STORE_LISTING)
     listed = by_key(loads.list_files(listing, "s3a://b", "Raw/c/"))
     assert len(listed) == 5001
-    assert [listed[n] for n in (5000, 5001)] == [("s3a://b/Raw/c/5000", 1, 1), ("s3a://b/Raw/c/5001", 1, 2)]
+    assert listed[5000] == ("s3a://b/Raw/c/5000", 1, 1)
+    assert listed[5001] == ("s3a://b/Raw/c/5001", 1, 2)
 
 
 def test_storage_is_summed_by_zone_and_folder_without_markers(spark):
     sizes = {"top": 1, "Raw/x": 2, "Raw/a/": 0, "Raw/a/_empty": 0, "Raw/a/b/c": 4}
     listing = table(spark, [(k, n, at(days=n)) for k, n in sizes.items()], schemas.STORE_LISTING)
     assert bag(loads.zone_storage_stats(listing)) == Counter([
-        (None, None, 1, 1, at(days=1)), ("Raw", None, 1, 2, at(days=2)), ("Raw", "a", 2, 4, at(days=4)),
+        (None, None, 1, 1, at(days=1)),
+        ("Raw", None, 1, 2, at(days=2)),
+        ("Raw", "a", 2, 4, at(days=4)),
     ])
 
 
@@ -182,7 +186,9 @@ def test_reconciling_names_all_but_the_files_staged_once(spark):
     sizes = {"1": 1, "2": 2, "3": 3, "4": 0, "_5": 5}
     keys = [(f"Raw/crashes/{name}.json", size, at()) for name, size in sizes.items()]
     found = loads.reconcile_raw_and_stage(
-        table(spark, keys, schemas.STORE_LISTING), stage(spark, map(report, [1, 2, 2, 4])), "Raw/crashes/"
+        table(spark, keys, schemas.STORE_LISTING),
+        stage(spark, map(report, [1, 2, 2, 4])),
+        "Raw/crashes/",
     )
     assert by_key(found) == {
         "Raw/crashes/2.json": (2, 2, "staged_again"),
@@ -194,7 +200,9 @@ def test_reconciling_names_all_but_the_files_staged_once(spark):
 def test_a_key_drifts_when_it_first_appears_or_disappears(spark):
     contents = ['{"old": null}', '{"new": 1, "new": 2}', '{"new": 1}']
     files = table(spark, [("c", "a", no, text) for no, text in enumerate(contents, start=1)], FILES)
-    drift = entities.entity_schema_drift(files).select("field_name", "harvest_no", "present_count", "drift")
+    drift = entities.entity_schema_drift(files).select(
+        "field_name", "harvest_no", "present_count", "drift"
+    )
     assert bag(drift) == Counter([
         ("old", 1, 1, None), ("old", 2, 0, "dropped"), ("old", 3, 0, None),
         ("new", 1, 0, None), ("new", 2, 1, "added"), ("new", 3, 1, None),

@@ -135,11 +135,13 @@ def test_reports_in_any_order_give_what_a_batch_gives(spark, feed, data_dir):
 
     staged = stage(spark, rows)
     assert bag(days.table.read().drop("last_received")) == bag(daily_account_counts(staged))
-    timed = distinct_reports(staged, ip=fields.known_ip(), at=fields.occurred_at()).dropna(subset="at")
+    columns = {"ip": fields.known_ip(), "at": fields.occurred_at()}
+    timed = distinct_reports(staged, **columns).dropna(subset="at")
     counted = timed.count() - len(set(ordered(windows.set_aside.read())))
     assert ordered(windows.table.read().groupBy().sum("report_count")) == [(4 * counted,)]
     gap = timedelta(minutes=30)
-    assert bag(bursts.read()) == bag(merge_spans(spans_of(timed.dropna(), "ip", "at", gap), "ip", gap))
+    spans = spans_of(timed.dropna(), "ip", "at", gap)
+    assert bag(bursts.read()) == bag(merge_spans(spans, "ip", gap))
 
 
 def test_a_late_report_joins_two_bursts(feed, monkeypatch):
@@ -202,7 +204,7 @@ def test_a_running_job_follows_the_manifests_of_landings(spark, lake, tmp_path):
     job = StreamJob(spark, tmp_path / "job", "1 second")
     tables = files.ingest_files(job, raw_files(lake, landed_only=True))
     try:
-        land_raw_files(lake, write_folder(tmp_path / "second", dict.fromkeys(["1.json", "2.json"], {})))
+        land_raw_files(lake, write_folder(tmp_path / "second", {"1.json": {}, "2.json": {}}))
         deadline = time.monotonic() + 90
         while tables.reports.read().count() < 2 and time.monotonic() < deadline:
             job.queries[-1].processAllAvailable()

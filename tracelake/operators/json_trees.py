@@ -85,15 +85,19 @@ def _opened(exact: bool) -> Column:
         return F.struct(step.alias("key"), value.alias("value"))
 
     def with_itself(members: Column) -> Column:
-        below = F.transform(members, lambda m: _value(F.array_append(steps, m["key"]), m["value"], exact))
+        below = F.transform(members, lambda member: _value(
+            F.array_append(steps, member["key"]), member["value"], exact
+        ))
         own_kind = F.when(text.startswith("{"), "struct").otherwise("array")
         itself = _row(steps, own_kind, F.when(F.size(members) == 0, EMPTY))
-        return F.coalesce(F.array_append(below, itself), F.array(_row(steps, F.lit(_REFUSED), text)))
+        refusal = F.array(_row(steps, F.lit(_REFUSED), text))
+        return F.coalesce(F.array_append(below, itself), refusal)
 
     entries = let(F.map_entries(parse_checked(text, "map<string, string>")), last_of_each_key)
     elements = F.transform(parse_checked(text, "array<string>"), element)
     members = F.when(text.startswith("{"), entries).otherwise(elements)
-    return F.when(kind.isNull(), let(members, with_itself)).otherwise(F.array(_row(steps, kind, text)))
+    unchanged = F.array(_row(steps, kind, text))
+    return F.when(kind.isNull(), let(members, with_itself)).otherwise(unchanged)
 
 
 def _row(steps: Column, kind: Column, detail: Column) -> Column:
@@ -149,7 +153,8 @@ def _opened_in_python(rows: DataFrame, by: tuple[str, ...], exact: bool) -> Data
         row = {"below": pa.list_(pa.string()), "own_kind": pa.string(), "text": pa.string()}
         return pa.array(map(flattened, texts.to_pylist()), pa.list_(pa.struct(row)))
 
-    values = F.arrow_udf(flatten, "array<struct<below array<string>, own_kind string, text string>>")
+    columns = "below array<string>, own_kind string, text string"
+    values = F.arrow_udf(flatten, f"array<struct<{columns}>>")
     steps, kind, text = F.concat("steps", "below"), F.col("own_kind"), F.col("text")
     row = F.when(kind.isNull(), _value(steps, text, exact)).otherwise(_row(steps, kind, text))
     opened = rows.select(*by, "steps", "count", F.inline(values("detail")))

@@ -155,7 +155,8 @@ def harvested_documents(harvest: Harvest) -> DataFrame:
     """``(collection_name, file_name, content)`` of the files written. Each is opened only once."""
     files = read_listed(harvest.files.select("path", "size_bytes"), harvest.folder)
     file_name = F.concat("name", F.lit(".json")).alias("file_name")
-    return store(files.join(harvest.entries, "path").select("collection_name", file_name, "content"))
+    named = files.join(harvest.entries, "path")
+    return store(named.select("collection_name", file_name, "content"))
 
 
 def load_into_bronze(lake: Lake, harvest: Harvest) -> dict[str, str]:

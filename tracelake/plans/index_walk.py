@@ -25,7 +25,7 @@ def walk_index(starts: DataFrame, service: Service, stage: Stage) -> DataFrame:
     """Walk from each ``(start_id, collection_name, url)``; stage and return the pages visited.
 
     A page has ``failed`` unless it is one JSON object with a list of results. It is the ``last`` if
-    it has no link, a ``loop`` if its walk has been where the link leads, and otherwise ``followed``.
+    it has no link, a ``loop`` if its walk has been where the link leads, and else ``followed``.
     All walks advance together, one job per step, and a step reads only the step before it.
     """
     spark, schema = starts.sparkSession, StructType.fromDDL(_PAGE)

@@ -36,7 +36,8 @@ def raw_files(lake: Lake, raw_folder: str = CRASH_FOLDER, landed_only: bool = Fa
 
 def is_new_raw_folder(lake: Lake, raw_folder: str) -> bool:
     """Whether the next landing's manifest will describe all of the folder, and nothing else."""
-    return not (Folder(lake.folder(RAW, raw_folder)).exists() or _manifests(lake, raw_folder).exists())
+    places = (Folder(lake.folder(RAW, raw_folder)), _manifests(lake, raw_folder))
+    return not any(place.exists() for place in places)
 
 
 def _manifests(lake: Lake, raw_folder: str) -> Stage:

@@ -82,8 +82,9 @@ class IpSummary(CountSummary):
         number, source = next(
             merge for merge in enumerate(merges) if not self.table.history.has_source(merge[1])
         )
-        merged = spark.read.schema("path string").parquet(*(f"{records}/{n}" for n in range(number)))
-        files = data_files(open_export(spark, export, without=merged if number else None))
+        earlier = [f"{records}/{merge}" for merge in range(number)]
+        merged = spark.read.schema("path string").parquet(*earlier) if earlier else None
+        files = data_files(open_export(spark, export, without=merged))
         reports = parse_documents(files, schemas.narrowed(schemas.REPORT, IP_ATTRIBUTE))
         reports.write.parquet(f"{records}/{number}", mode="overwrite")
         reports = spark.read.schema(reports.schema).parquet(f"{records}/{number}")

@@ -128,9 +128,11 @@ def converted(value: Column, found: DataType, wanted: DataType) -> Column:
         )
         return F.when(value.isNotNull(), F.struct(*fields)).cast(wanted)
     if isinstance(found, ArrayType) and isinstance(wanted, ArrayType):
-        return F.transform(value, lambda item: converted(item, found.elementType, wanted.elementType))
+        elements = (found.elementType, wanted.elementType)
+        return F.transform(value, lambda element: converted(element, *elements))
     if isinstance(wanted, StringType):
-        return F.to_json(value) if isinstance(found, (StructType, ArrayType)) else value.cast(wanted)
+        is_nested = isinstance(found, (StructType, ArrayType))
+        return F.to_json(value) if is_nested else value.cast(wanted)
     if {type(found), type(wanted)} == {LongType, DoubleType}:
         return F.when(value.try_cast(wanted) == value, value.try_cast(wanted))
     return F.lit(None).cast(wanted)

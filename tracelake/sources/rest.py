@@ -86,6 +86,6 @@ def http_service(
 
 
 def listed_entries(body: Column) -> Column:
-    """The ``(name, url)`` entries of an index page; null unless it is an object with such a list."""
+    """The ``(name, url)`` entries of an index page; null unless it is an object with that list."""
     results = parse_object(body, "results variant")["results"]
     return results.try_cast("array<struct<name:string,url:string>>")

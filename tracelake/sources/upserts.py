@@ -84,7 +84,8 @@ class UpsertTable:
         """Publish the current rows of a table that has been written as the catalog's ``view``."""
         located = (quoted(f"{self.location}/{folder}") for folder in self._folders())
         all_rows = " UNION ALL ".join(f"SELECT * FROM parquet.{path}" for path in located)
-        columns, newest = ", ".join(map(quoted, self._schema.names)), self._newest_of(f"({all_rows})")
+        columns = ", ".join(map(quoted, self._schema.names))
+        newest = self._newest_of(f"({all_rows})")
         self._spark.sql(
             f"CREATE OR REPLACE VIEW {view} AS SELECT {columns} FROM ({newest}) WHERE NOT _removed"
         )
