@@ -18,7 +18,9 @@ from tracelake.llm.queries import round_trip, toxicity_model
 from tracelake.llm.steps import keep
 from tracelake.llm.toxicity import score_toxicity
 
-COLUMNS = {"doc_id": "long", "text": "string", "lang": "string", "source": "string", "n_chars": "long"}
+COLUMNS = {
+    "doc_id": "long", "text": "string", "lang": "string", "source": "string", "n_chars": "long",
+}
 
 
 def _as_documents(docs: DataFrame) -> DataFrame:

@@ -44,7 +44,8 @@ def with_odd_ids(texts: dict[int, str | None]) -> list[tuple]:
 def prose(seed: int, words: int) -> str:
     chance = random.Random(seed)
     syllables = "ba de fi go hu ka le mi no pu ra se ti vo zu ñe".split()
-    return " ".join("".join(chance.choices(syllables, k=chance.randint(1, 3))) for _ in range(words))
+    drawn = (chance.choices(syllables, k=chance.randint(1, 3)) for _ in range(words))
+    return " ".join(map("".join, drawn))
 
 
 def given_texts(data_dir: str) -> dict[int, str]:

@@ -17,7 +17,8 @@ def compared_with_brute_force(spark, matrix, labels, **settings):
     is_link = np.triu((units @ units.T >= 0.98) & (labels == labels[:, None]), 1)
     rows = list(zip(range(len(matrix)), matrix.tolist(), labels.tolist()))
     found = find_near_duplicate_vectors(table(spark, rows), **settings)
-    return by_id(found, "component_id", "n_links"), classes(range(len(matrix)), np.argwhere(is_link))
+    expected = classes(range(len(matrix)), np.argwhere(is_link))
+    return by_id(found, "component_id", "n_links"), expected
 
 
 def test_pairs_at_the_threshold_are_recalled_by_deep_trees(spark):

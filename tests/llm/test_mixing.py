@@ -65,7 +65,8 @@ def test_a_seed_gives_one_mix_however_the_input_is_partitioned(spark):
 
 def test_texts_without_words_take_nothing(spark):
     found = mix_sources(documents(spark, with_odd_ids({1: None, 2: "", 3: " \n"})))
-    assert by_id(found, "size", "source_size", "target", "taken") == dict.fromkeys((1, 2, 3), (0,) * 4)
+    figures = by_id(found, "size", "source_size", "target", "taken")
+    assert figures == dict.fromkeys((1, 2, 3), (0, 0, 0, 0))
 
 
 def test_an_empty_table_gives_no_rows(spark):

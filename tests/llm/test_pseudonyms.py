@@ -81,7 +81,8 @@ def test_values_stay_linked_and_the_rest_of_a_text_stays(spark):
 def test_a_whole_format_is_permuted(spark):
     addresses = [".".join(f"{number:04d}") for number in range(10_000)]
     days = [str(date(1900, 1, 1) + timedelta(day)) for day in (*range(0, 73_049, 97), 73_048)]
-    new_addresses, new_days = (t.split() for t, _ in pseudonyms_of(spark, map(" ".join, (addresses, days))))
+    found = pseudonyms_of(spark, [" ".join(addresses), " ".join(days)])
+    new_addresses, new_days = (text.split() for text, _ in found)
     assert sorted(new_addresses) == addresses != new_addresses
     assert len(set(map(date.fromisoformat, new_days))) == len(days)
 

@@ -61,7 +61,8 @@ def test_insults_are_caught_however_they_are_disguised_or_buried(spark, model):
     toxic = [f"{prose(0, 9)} {word} {prose(1, 9)}" for word in disguises]
     toxic.append(f"{prose(2, 40_000)} blockhead")
     clean = [None, "", " \n", "...", "a block ahead", "x" * 50_000, prose(2, 40_000)]
-    found = by_id(score_toxicity(documents(spark, enumerate(toxic + clean)), model), "predicted", "score")
+    scored = score_toxicity(documents(spark, enumerate(toxic + clean)), model)
+    found = by_id(scored, "predicted", "score")
     assert [found[i][0] for i in sorted(found)] == [1] * len(toxic) + [0] * len(clean)
     assert all(0 <= score <= 1 for _, score in found.values())
 

@@ -61,7 +61,8 @@ class InvertedIndex:
                 found, spare = found[spare >= 0], spare[spare >= 0]
                 if not len(found):
                     break
-            spare -= weights[i] * (lists[i].take(lists[i].searchsorted(found), mode="clip") != found)
+            probed = lists[i].take(lists[i].searchsorted(found), mode="clip")
+            spare -= weights[i] * (probed != found)
         return found[spare >= 0]
 
 
@@ -75,7 +76,9 @@ def _merge(lists: list[np.ndarray], weights: np.ndarray, needed: int) -> np.ndar
     return np.stack([np.flatnonzero(totals >= needed), totals[totals >= needed]])
 
 
-def merge_skip(lists: list[list[int]], weights: list[int], needed: int) -> Iterator[tuple[int, int]]:
+def merge_skip(
+    lists: list[list[int]], weights: list[int], needed: int
+) -> Iterator[tuple[int, int]]:
     """Merge sorted lists on a heap, jumping over entries whose lists cannot weigh ``needed``."""
     heap = [(entries[0], i, 0) for i, entries in enumerate(lists)]
     heapq.heapify(heap)

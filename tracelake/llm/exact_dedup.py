@@ -74,7 +74,8 @@ def find_exact_duplicates(docs: DataFrame, trie_bytes: int = TRIE_BYTES) -> Data
             break
 
     owners = reduce(DataFrame.unionByName, settled)
-    return delegated.select("member", "owner").toDF("doc_id", "member").join(owners, "member").select(
+    delegates = delegated.select("member", "owner").toDF("doc_id", "member")
+    return delegates.join(owners, "member").select(
         "doc_id",
         F.col("owner").alias("keep_id"),
         F.col("copies").alias("group_size"),

@@ -57,7 +57,8 @@ def mix_sources(
 
     slices = keep(sized.groupBy("origin", "size", "slice").count())
     lengths = slices.groupBy("origin", "size").agg(F.sum("count").alias("count"))
-    sources = lengths.groupBy("origin").agg(F.sum(F.col("size") * F.col("count")).alias("source_size"))
+    words = F.sum(F.col("size") * F.col("count"))
+    sources = lengths.groupBy("origin").agg(words.alias("source_size"))
     targets = _targets(sources, weights, budget, max_passes)
 
     # A source of n words has fewer than sqrt(2n) + 1 distinct lengths, which bounds these groups.
@@ -102,7 +103,7 @@ def _targets(
 
 
 def _fit_source(lengths: pa.Table, seed: int) -> pa.Table:
-    """Fill in the source's whole ``passes``, and how many documents of each length are ``extra``."""
+    """Fill in the source's whole ``passes``, and the ``extra`` documents of each length."""
     lengths = lengths.sort_by([("size", "descending")])
     source_size, target = lengths["source_size"][0].as_py(), lengths["target"][0].as_py()
     passes, rest = divmod(round(target), source_size) if source_size else (0, 0)

@@ -44,7 +44,8 @@ def split_sentences(texts: pa.Array) -> Sentences:
     bare, token_no = _join_spelled_words(bare, token_no, opens_text)
     words = bare.dictionary_encode()
     word_no = words.indices.to_numpy()[token_no]
-    return Sentences(words.dictionary.to_numpy(False), word_no, np.cumsum(opens) - 1, text_of[opens])
+    sentence_no = np.cumsum(opens) - 1
+    return Sentences(words.dictionary.to_numpy(False), word_no, sentence_no, text_of[opens])
 
 
 def _join_spelled_words(

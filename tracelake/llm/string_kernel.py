@@ -34,13 +34,13 @@ class LandmarkKernel:
         order = np.argsort(code)
         self._landmark, self._code, self._weight = landmark[order], code[order], weight[order]
         self._may_occur = np.zeros(2**_FILTER_BITS, bool)
-        self._may_occur[code >> _CODE_BITS - _FILTER_BITS] = True
+        self._may_occur[code >> (_CODE_BITS - _FILTER_BITS)] = True
 
     def values(self, words: Sequence[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """``(word, landmark, value)`` wherever the kernel is not zero, in parts and by word."""
         for start in range(0, len(words), _WORDS_AT_ONCE):
             word, code, weight = _subsequences(words[start : start + _WORDS_AT_ONCE])
-            ours = np.flatnonzero(self._may_occur[code >> _CODE_BITS - _FILTER_BITS])
+            ours = np.flatnonzero(self._may_occur[code >> (_CODE_BITS - _FILTER_BITS)])
             low, high = (self._code.searchsorted(code[ours], side) for side in ("left", "right"))
             ours, theirs = ours.repeat(high - low), _index_ranges(low, high)
             word, landmark = word[ours], self._landmark[theirs]
@@ -101,8 +101,9 @@ def _subsequences(words: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndar
     characters = np.frombuffer(marked.encode("utf-32-le"), np.uint32).astype(np.uint64)
     sizes = np.fromiter(map(len, words), np.int64, len(words)) + 2
     owner = np.arange(len(words)).repeat(sizes)
-    room, tag = np.cumsum(sizes)[owner] - np.arange(len(owner)), owner << _CODE_BITS + 2
+    room, tag = np.cumsum(sizes)[owner] - np.arange(len(owner)), owner << (_CODE_BITS + 2)
 
+    # One integer holds an occurrence's word, the hash of its characters and how many it skips.
     keys = []
     for pattern in _PATTERNS:
         code = np.zeros(len(owner), np.uint64)
@@ -110,10 +111,11 @@ def _subsequences(words: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndar
             code += characters[step : step + len(owner)]
             code *= np.uint64(0x9E3779B97F4A7C15)
         skipped = pattern[-1] + 1 - _LENGTH
-        keys.append((tag | (code >> 64 - _CODE_BITS << 2 | skipped).view(np.int64))[room > pattern[-1]])
+        code = (code >> (64 - _CODE_BITS)).view(np.int64)
+        keys.append((tag | code << 2 | skipped)[room > pattern[-1]])
     keys = np.sort(np.concatenate(keys))
 
     is_first = run_starts(keys >> 2)
     weight = np.bincount(np.cumsum(is_first) - 1, (_DECAY ** np.arange(4))[keys & 3])
-    word, code = keys[is_first] >> _CODE_BITS + 2, keys[is_first] >> 2 & 2**_CODE_BITS - 1
+    word, code = np.divmod(keys[is_first] >> 2, 2**_CODE_BITS)
     return word, code, weight / np.sqrt(np.bincount(word, weight * weight))[word]

@@ -47,9 +47,10 @@ def train_toxicity(
     drawn = keep(docs.join(F.broadcast(toxic.union(clean)), "doc_id").withColumns({
         "text": text_or_empty(), "chars": F.length(text_or_empty())
     }))
+    as_drawn = Window.partitionBy("is_toxic").orderBy(*draw)
     within_budget = (
         drawn.where(F.col("chars") <= sample_chars)
-        .select("doc_id", F.sum("chars").over(Window.partitionBy("is_toxic").orderBy(*draw)).alias("used"))
+        .select("doc_id", F.sum("chars").over(as_drawn).alias("used"))
         .where(F.col("used") <= sample_chars)
     )
     sample = drawn.join(F.broadcast(within_budget), "doc_id").toArrow().sort_by("doc_id")
@@ -57,7 +58,9 @@ def train_toxicity(
     return fit_model(sample["text"].combine_chunks(), sample["is_toxic"].to_numpy(), landmarks)
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
+) -> DataFrame:
     """``docs`` with a ``score`` from 0 to 1, and ``predicted`` 1 if it is ``threshold`` or more.
 
     A text scores as its worst sentence does, so one insult counts in a text of any length. A null

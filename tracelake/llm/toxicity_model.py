@@ -5,7 +5,7 @@ mostly harmless, so only its sentences with a *witness* are taken as toxic: a wo
 toxic texts far too well for chance. The witnesses, and the clean words most like them, are the
 Nyström landmarks. Witnesses with an inserted character are further toxic examples.
 
-A logistic curve, fitted to the texts' labels, then turns the sentences' margins into a text's score.
+A logistic curve, fitted to the texts' labels, then turns the sentences' margins into a score.
 """
 
 from __future__ import annotations
@@ -96,7 +96,8 @@ def _logistic(values: np.ndarray) -> np.ndarray:
 def _fit_curve(evidence: np.ndarray, is_toxic: np.ndarray, shares: np.ndarray) -> np.ndarray:
     """Logistic regression, stepping by a bound on the curvature so that every step is a gain."""
     curve = _PRIOR_CURVE
-    inverse_bound = np.linalg.inv((evidence.T * shares) @ evidence / 4 + _RIDGE * np.eye(len(curve)))
+    bound = (evidence.T * shares) @ evidence / 4 + _RIDGE * np.eye(len(curve))
+    inverse_bound = np.linalg.inv(bound)
     while True:
         errors = shares * (_logistic(evidence @ curve) - is_toxic)
         step = inverse_bound @ (errors @ evidence + _RIDGE * (curve - _PRIOR_CURVE))
@@ -125,7 +126,8 @@ def _train(
         labels = np.append(labels, signs[added])
         costs = np.append(costs, np.full(len(added), _SENTENCE_COST))
         weights = nystrom @ fit_svm(features, labels, costs)
-        margins = sentences.sums(np.bincount(word, weights[landmark] * value, len(sentences.words))) - 1
+        by_word = np.bincount(word, weights[landmark] * value, len(sentences.words))
+        margins = sentences.sums(by_word) - 1
     return weights
 
 
