@@ -8,9 +8,14 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark import cloudpickle
+from pyspark.sql import functions as F
 
+from tests.builders import frame, report, stage
 from tracelake import scratch
 from tracelake.cli import ready_made_queries
+from tracelake.models import table_guess, unusual
+from tracelake.operators import similarity
+from tracelake.reports import entities
 from tracelake.reports.clients import client_clusters
 from tracelake.session import session_with
 from tracelake.sources.storage import Folder
@@ -74,13 +79,17 @@ def test_each_task_keeps_only_its_best_addresses_of_a_busy_account(plan_of):
     assert "row_number(), 5, Partial" in plan_of("top_ips_per_account")
 
 
-def test_the_join_of_a_giant_cluster_is_split_over_several_tasks(spark, capsys):
-    as_if_large = session_with(spark, {
+@pytest.fixture
+def as_if_large(spark):
+    return session_with(spark, {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
     })
+
+
+def test_the_join_of_a_giant_cluster_is_split_over_several_tasks(as_if_large, capsys):
     one_roaming_user = as_if_large.range(5000, numPartitions=8).selectExpr(
         "id AS report_id",
         "named_struct('IpAddress', string(id)) AS Request",
@@ -92,6 +101,54 @@ def test_the_join_of_a_giant_cluster_is_split_over_several_tasks(spark, capsys):
     assert "skew=true" in capsys.readouterr().out
 
 
+def alike_reports(spark):
+    """Many reports that differ only in their id and address."""
+    one = stage(spark, [report(0, table="t", stack=[frame()])])
+    many = one.withColumn("report_id", F.explode(F.sequence(F.lit(1), F.lit(8000)))).repartition(8)
+    request = F.col("Request").withField("IpAddress", F.col("report_id").cast("string"))
+    return scratch.store(many.withColumn("Request", request))
+
+
+def equal_sets(spark):
+    entries = spark.range(8000, numPartitions=8).selectExpr(
+        "id AS set_id", "id div 8000 AS item", "1 AS size", "1 AS remaining"
+    )
+    return similarity._join_in_tiles(entries, entries.where("set_id = 0"))
+
+
+def one_clue(spark):
+    reports = alike_reports(spark)
+    return table_guess.predict(reports, scratch.store(table_guess.train(reports)))
+
+
+def one_habit(spark):
+    return unusual.unusual_ip_scores(alike_reports(spark))
+
+
+def one_move(spark):
+    return entities.creature_moves(spark.range(8000, numPartitions=8).selectExpr(
+        "if(id = 0, 'moves', 'creatures') AS collection_name",
+        "concat(id, '.json') AS file_name",
+        """'{"moves": [{"name": "0"}]}' AS content""",
+    ))
+
+
+@pytest.mark.parametrize("job, key", [
+    (equal_sets, "item"), (one_clue, "clue"), (one_habit, "aspect"), (one_move, "concat"),
+])
+def test_the_join_of_a_hot_key_is_split_over_several_tasks(
+    as_if_large, capsys, monkeypatch, job, key
+):
+    def shown(rows):
+        rows.collect()
+        rows.explain()
+        return rows
+
+    monkeypatch.setattr(unusual, "store", lambda rows: scratch.store(shown(rows)))
+    shown(job(as_if_large))
+    assert f"(skew=true) [{key}" in capsys.readouterr().out
+
+
 def test_a_key_prefix_is_pushed_into_the_scan(plan_of):
     assert "StringStartsWith(object_key,Raw/crashes/)" in plan_of("reconcile_raw_and_stage")
 
@@ -107,9 +164,9 @@ def test_an_upsert_table_is_pruned_by_key_before_its_rows_are_shuffled(spark, tm
 
 
 def test_parsing_is_not_repeated_for_each_field_that_is_used(plan_of):
-    # One parse for every file, plus the check and the second parse that only a flawed one gets,
-    # and the parse that only one with a fraction in a map gets.
-    assert plan_of("extract_incident_fields").count("from_json(") == 4
+    # One parse for every file. Only a flawed one gets a check and a second parse, only one that is
+    # no object two checks more, and only one with a fraction in a map a parse for that.
+    assert plan_of("extract_incident_fields").count("from_json(") == 6
 
 
 def test_tasks_need_no_installed_copy_of_the_library(tmp_path):

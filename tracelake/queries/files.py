@@ -32,8 +32,9 @@ def scan_json_tolerant(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_incident_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw report's time, account and table as written, and the date that the time gives."""
-    scan = documents.scan_json_tolerant(_json_files(spark, data_dir), incidents.INCIDENT_KEYS)
-    return incidents.incident_fields(scan.parsed, "path")
+    checked = documents.check_documents(_json_files(spark, data_dir), incidents.INCIDENT_KEYS)
+    reports = checked.where(F.col("status") == PARSED).select("path", "document.*")
+    return incidents.incident_fields(reports, "path")
 
 
 def discover_schema(spark: SparkSession, data_dir: str) -> DataFrame:

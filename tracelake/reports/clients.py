@@ -78,18 +78,31 @@ def top_ips_per_account(reports: DataFrame, count: int = 5) -> DataFrame:
 
 def ip_profiles(reports: DataFrame) -> DataFrame:
     """Each address's volume, reach, active span and main error class."""
-    addressed = reports.withColumn("ip", fields.known_ip()).where(F.col("ip").isNotNull())
-    # Copies of a report cannot change these figures, so they need not be removed first.
-    reach = addressed.groupBy("ip").agg(
-        F.count_distinct(non_empty(fields.account())).alias("accounts"),
-        F.count_distinct(fields.known_user()).alias("users"),
-        F.count_distinct(non_empty(fields.header("User-Agent"))).alias("user_agents"),
-        F.min(fields.occurred_at()).alias("first_seen"),
-        F.max(fields.occurred_at()).alias("last_seen"),
+    reached = {
+        "accounts": non_empty(fields.account()),
+        "users": fields.known_user(),
+        "user_agents": non_empty(fields.header("User-Agent")),
+    }
+    # One scan reduces the stage to each address's habits, from which both halves are worked out.
+    habits = store(
+        reports.withColumns({"ip": fields.known_ip(), "error_class": fields.error_class()})
+        .withColumns(reached)
+        .dropna(subset="ip")
+        .groupBy("ip", "error_class", *reached)
+        .agg(
+            F.count_distinct("report_id").alias("reports"),
+            F.min(fields.occurred_at()).alias("first_seen"),
+            F.max(fields.occurred_at()).alias("last_seen"),
+        )
+    )
+    reach = habits.groupBy("ip").agg(
+        *(F.count_distinct(name).alias(name) for name in reached),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
     )
     volume = (
-        addressed.groupBy("ip", fields.error_class().alias("error_class"))
-        .agg(F.count_distinct("report_id").alias("reports"))
+        habits.groupBy("ip", "error_class")
+        .agg(F.sum("reports").alias("reports"))
         .groupBy("ip")
         .agg(
             F.sum("reports").alias("report_count"),

@@ -19,20 +19,28 @@ from tracelake.scratch import store, store_measured
 
 def error_groups(reports: DataFrame) -> DataFrame:
     """Each error group's size, reach, first and last sighting, and its earliest report."""
-    groups = reports.groupBy(fields.error_group().alias("error_group"))
-    reach = groups.agg(
-        F.count_distinct("report_id").alias("report_count"),
-        F.count_distinct(fields.known_user()).alias("users"),
-        F.count_distinct(non_empty(fields.account())).alias("accounts"),
-        F.min(fields.occurred_at()).alias("first_seen"),
-        F.max(fields.occurred_at()).alias("last_seen"),
-    )
-    # Kept apart, because a text-valued aggregate would make Spark sort for the distinct counts too.
-    examples = groups.agg(
-        F.min("report_id").alias("example_report_id"),
-        F.min_by("Error.Message", "report_id").alias("example_message"),
+    # Reports are reduced per user and account first, so few rows are expanded to count those.
+    who = (fields.known_user().alias("user"), non_empty(fields.account()).alias("account"))
+    example = F.min("example")
+    return (
+        reports.groupBy(fields.error_group().alias("error_group"), *who)
+        .agg(
+            F.count_distinct("report_id").alias("reports"),
+            F.min(fields.occurred_at()).alias("first_seen"),
+            F.max(fields.occurred_at()).alias("last_seen"),
+            F.min(F.struct("report_id", "Error.Message")).alias("example"),
+        )
+        .groupBy("error_group")
+        .agg(
+            F.sum("reports").alias("report_count"),
+            F.count_distinct("user").alias("users"),
+            F.count_distinct("account").alias("accounts"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
+            example["report_id"].alias("example_report_id"),
+            example["Message"].alias("example_message"),
+        )
     )
-    return reach.join(examples, "error_group")
 
 
 def error_group_drivers(reports: DataFrame, paths: Sequence[str]) -> DataFrame:

@@ -23,6 +23,7 @@ from tracelake.functions.json_text import (
 )
 from tracelake.functions.paths import is_hidden
 from tracelake.operators.json_trees import profile_fields
+from tracelake.scratch import store
 from tracelake.sources.files import FolderLike, data_files, open_export, read_paths
 from tracelake.sources.inference import infer_schema, parse_inferred
 from tracelake.sources.storage import uri
@@ -135,9 +136,11 @@ def scan_json_documents(
 
 def scan_json_tolerant(files: DataFrame, schema: StructType = schemas.REPORT) -> TolerantScan:
     """Split a file set into its parsed documents and the ``(path, reason)`` of the rest."""
-    parsed = check_documents(files, schema).where(F.col("status") == PARSED)
+    checked = store(check_documents(files, schema).select("path", "status", "document"))
+    is_parsed = F.col("status") == PARSED
     return TolerantScan(
-        parsed.select("path", "document.*"), rejected_documents(files).select("path", "reason")
+        checked.where(is_parsed).select("path", "document.*"),
+        checked.where(~is_parsed).select("path", F.col("status").alias("reason")),
     )
 
 
