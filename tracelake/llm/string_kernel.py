@@ -36,8 +36,8 @@ class LandmarkKernel:
         self._may_occur = np.zeros(2**_FILTER_BITS, bool)
         self._may_occur[code >> (_CODE_BITS - _FILTER_BITS)] = True
 
-    def values(self, words: Sequence[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """``(word, landmark, value)`` wherever the kernel is not zero, in parts and by word."""
+    def values(self, words: Sequence[str], above: float = 0.0) -> Iterator[tuple[np.ndarray, ...]]:
+        """``(word, landmark, value)`` wherever the kernel is ``above`` a bound, in parts."""
         for start in range(0, len(words), _WORDS_AT_ONCE):
             word, code, weight = _subsequences(words[start : start + _WORDS_AT_ONCE])
             ours = np.flatnonzero(self._may_occur[code >> (_CODE_BITS - _FILTER_BITS)])
@@ -45,8 +45,9 @@ class LandmarkKernel:
             ours, theirs = ours.repeat(high - low), _index_ranges(low, high)
             word, landmark = word[ours], self._landmark[theirs]
             firsts, pair = distinct(word, landmark)
-            likeness = np.bincount(pair, weight[ours] * self._weight[theirs])
-            yield start + word[firsts], landmark[firsts], likeness**_SHARPNESS
+            value = np.bincount(pair, weight[ours] * self._weight[theirs]) ** _SHARPNESS
+            firsts = firsts[value > above]
+            yield start + word[firsts], landmark[firsts], value[value > above]
 
     def weighted_sums(self, words: Sequence[str], weights: np.ndarray) -> np.ndarray:
         """For each word, the sum over the landmarks of their weight times the kernel."""

@@ -26,8 +26,8 @@ _SENTENCE_COST, _DISGUISE_COST, _DISGUISES = 300.0, 30.0, 8
 # For the logistic curve, all disguises together count as so many toxic texts.
 _DISGUISES_AS_TEXTS = 10
 
-# Each round of training adds at most this many of the sentences that the last one got most wrong.
-_ROUNDS, _SENTENCES_PER_ROUND = 4, 2000
+# Each fit adds at most this many of the sentences that the last one got most wrong.
+_FITS, _SENTENCES_PER_FIT = 4, 2000
 
 # The logistic curve's weights before any evidence: a harmless text scores 0.02, and one whose worst
 # sentence lies on the toxic margin 0.9. The ridge holds the fitted weights near these.
@@ -115,10 +115,11 @@ def _train(
     labels, costs = np.ones(len(features)), np.full(len(features), _DISGUISE_COST)
     is_waiting, margins = signs != 0, np.full(len(signs), -1.0)
     weights = np.zeros(len(kernel.landmarks))
-    word, landmark, value = map(np.concatenate, zip(*kernel.values(sentences.words)))
-    for _ in range(_ROUNDS):
+    # Most kernel values are too faint to matter for choosing sentences, and are not held for it.
+    word, landmark, value = map(np.concatenate, zip(*kernel.values(sentences.words, above=1e-3)))
+    for _ in range(_FITS):
         slack = (1 - signs * margins) * is_waiting
-        worst = np.argsort(-slack, kind="stable")[:_SENTENCES_PER_ROUND]
+        worst = np.argsort(-slack, kind="stable")[:_SENTENCES_PER_FIT]
         if not len(added := np.sort(worst[slack[worst] > 0.1])):
             break
         is_waiting[added] = False
