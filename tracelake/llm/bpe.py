@@ -3,9 +3,9 @@
 A tokenizer that drops white space encodes a text as it encodes its words one by one. Spark splits
 the words, each distinct one is encoded once, and its ids are joined back to every place it has.
 
-The commonest words, which are also the hot keys, are a table of bounded size and are joined by
-broadcast. Only the places of the other words are shuffled. A broadcast join leaves a document's
-rows together and in order, so they are put back into one row without another shuffle.
+The places of rare words are shuffled to meet the table. The commonest words, which would be hot
+keys, and the pieces are tables of bounded size, so they are broadcast. Tasks join whole Arrow
+columns of words or ids with those, which keeps their order and needs no Spark row per token.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from tracelake.llm.corpus import text_or_empty, texts
@@ -31,6 +32,8 @@ _WHITE_SPACE = r"[\x20\x09-\x0D]+"
 # A word has at most one id per byte, so this bounds a broadcast row to about 200 bytes.
 _LONGEST_BROADCAST_WORD = 24
 
+_ELEMENTS_AT_ONCE = 1_000_000
+
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """The tokenizer file ``name`` in ``folder``, by default the one that TOKENIZER_DIR names."""
@@ -50,11 +53,11 @@ def encode(docs: DataFrame, path: str, broadcast_words: int = BROADCAST_WORDS) -
         F.struct("doc_id", F.xxhash64("text").alias("version")).alias("key"), "text"
     )
     table = keep(_word_table(docs.select(F.explode(words).alias("word")), _load(path)))
-    common = F.broadcast(keep(_commonest(table, broadcast_words)))
+    common = keep(_commonest(table, broadcast_words))
 
     rare_places = keep(
         docs.select("key", F.posexplode(words).alias("place", "word"))
-        .join(common, "word", "left_anti")
+        .join(F.broadcast(common), "word", "left_anti")
         .join(table, "word")
         .select("key", "place", "ids")
     )
@@ -63,48 +66,33 @@ def encode(docs: DataFrame, path: str, broadcast_words: int = BROADCAST_WORDS) -
     rare = keep(rare_places.repartition("key").groupBy("key").agg(in_order.alias("rare")))
     release(rare_places)
 
-    # A document's own columns travel in its first row. The other rows get an empty list, because
-    # Spark's Arrow writer needs quadratic time for a run of null lists.
-    is_first = F.col("place") == 0
+    shipped = docs.sparkSession.sparkContext.broadcast(common.toArrow().combine_chunks())
+    release(common)
     return (
         docs.join(rare, "key", "left")
-        .select("key", "rare", F.posexplode(words).alias("place", "word"))
-        .join(common, "word", "left")
-        .select(
-            is_first.alias("is_first"),
-            F.col("ids").alias("value"),
-            "key.doc_id",
-            F.coalesce(F.when(is_first, F.col("rare")), F.array()).alias("rare"),
+        .select("key.doc_id", words.alias("words"), F.coalesce("rare", F.array()).alias("rare"))
+        .mapInArrow(
+            lambda batches: _join_ids(batches, shipped.value),
+            "doc_id long, ids array<int>, packed binary",
         )
-        .mapInArrow(_gather_ids, "doc_id long, ids array<int>, packed binary")
     )
 
 
 def decode(encoded: DataFrame, path: str) -> DataFrame:
-    """``(doc_id, packed, decoded)`` for each row of :func:`encode`: its pieces, joined by spaces.
+    """``encoded`` with its ``ids`` replaced by ``decoded``, their pieces joined by spaces.
 
     That is how a tokenizer without a decoder decodes. Special tokens stay, null and unknown ids
-    are skipped, and a null or empty list gives the empty text. ``packed`` is only passed through.
+    are skipped, and a null or empty list gives the empty text. An earlier ``decoded`` is replaced.
     """
     tokenizer = _load(path)
     if tokenizer.decoder:
         raise ValueError(f"{path} has a decoder, so its text is not just its pieces")
     vocabulary = tokenizer.get_vocab()
-    pieces = encoded.sparkSession.createDataFrame(
-        pa.table({"id": pa.array(vocabulary.values(), pa.int32()), "piece": list(vocabulary)})
-    )
-    is_first = F.coalesce("place", F.lit(0)) == 0
-    return (
-        encoded.select("doc_id", "packed", F.posexplode_outer("ids").alias("place", "id"))
-        .join(F.broadcast(pieces), "id", "left")
-        .select(
-            is_first.alias("is_first"),
-            F.col("piece").alias("value"),
-            "doc_id",
-            F.when(is_first, F.col("packed")).alias("packed"),
-        )
-        .mapInArrow(_gather_pieces, "doc_id long, packed binary, decoded string")
-    )
+    pieces = pa.table({"id": pa.array(vocabulary.values(), pa.int32()), "piece": list(vocabulary)})
+    shipped = encoded.sparkSession.sparkContext.broadcast(pieces)
+    encoded = encoded.drop("decoded").withColumn("ids", F.col("ids").cast("array<int>"))
+    schema = StructType(list(encoded.drop("ids").schema)).add("decoded", "string")
+    return encoded.mapInArrow(lambda batches: _join_pieces(batches, shipped.value), schema)
 
 
 def _load(path: str) -> Tokenizer:
@@ -124,14 +112,16 @@ def _word_table(words: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     shipped = words.sparkSession.sparkContext.broadcast(tokenizer)
 
     def encoded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode_word = shipped.value.encode
-        for portion in portions(batches, "word", 1 << 18):
-            ids = [
-                encode_word(word, add_special_tokens=False).ids for word in portion["word"].to_numpy()
-            ]
-            yield from portion.append_column("ids", pa.array(ids, pa.list_(pa.int32()))).to_batches()
+        # A task has one core.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        for portion in portions(batches, "word", 1 << 16):
+            some = portion["word"].to_numpy().tolist()
+            found = shipped.value.encode_batch_fast(some, add_special_tokens=False)
+            ids = pa.array([encoding.ids for encoding in found], pa.list_(pa.int32()))
+            yield from portion.append_column("ids", ids).to_batches()
 
-    return words.groupBy("word").count().mapInArrow(encoded, "word string, count long, ids array<int>")
+    counted = words.groupBy("word").count()
+    return counted.mapInArrow(encoded, "word string, count long, ids array<int>")
 
 
 def _commonest(table: DataFrame, most: int) -> DataFrame:
@@ -146,47 +136,37 @@ def _commonest(table: DataFrame, most: int) -> DataFrame:
     return short.where(tier > too_many_from).select("word", "ids")
 
 
-def _whole_documents(
-    batches: Iterable[pa.RecordBatch],
-) -> Iterator[tuple[pa.RecordBatch, np.ndarray, pa.Array]]:
-    """Rows regrouped so that no document is split: their first rows, bounds and values."""
-
-    def joined(parts: list[pa.RecordBatch]) -> tuple[pa.RecordBatch, np.ndarray, pa.Array]:
-        rows = pa.concat_batches(parts)
-        starts = pc.indices_nonzero(rows["is_first"]).to_numpy().astype(int)
-        return rows.take(starts), np.append(starts, len(rows)), rows["value"]
-
-    held = []
-    for batch in batches:
-        starts = pc.indices_nonzero(batch["is_first"])
-        if held and len(starts):
-            last = starts[-1].as_py()
-            yield joined([*held, batch.slice(0, last)])
-            held, batch = [], batch.slice(last)
-        held.append(batch)
-    if held:
-        yield joined(held)
-
-
-def _gather_ids(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for heads, bounds, words in _whole_documents(batches):
-        # The words that the broadcast table lacks take the documents' rare words in turn.
-        source = np.arange(len(words))
-        source[words.is_null().to_numpy(False)] = len(words) + np.arange(words.null_count)
-        words = pa.concat_arrays([words, heads["rare"].flatten()]).take(source)
-        offsets, ids = words.offsets.to_numpy()[bounds], words.flatten()
-        packed = [part.tobytes() for part in np.split(ids.to_numpy().astype("<u4"), offsets[1:-1])]
+def _join_ids(batches: Iterable[pa.RecordBatch], common: pa.Table) -> Iterator[pa.RecordBatch]:
+    for docs in _bounded(batches, "words"):
+        match = pc.index_in(docs["words"].flatten(), common["word"])
+        # The places without a match take the documents' rare words in turn.
+        row = match.fill_null(-1).to_numpy().copy()
+        row[row < 0] = len(common) + np.arange(match.null_count)
+        by_place = pa.concat_arrays([*common["ids"].chunks, docs["rare"].flatten()]).take(row)
+        ids, ends = by_place.flatten(), by_place.offsets.to_numpy()[_bounds(docs["words"])]
         yield pa.record_batch({
-            "doc_id": heads["doc_id"],
-            "ids": pa.ListArray.from_arrays(offsets, ids),
-            "packed": packed,
+            "doc_id": docs["doc_id"],
+            "ids": pa.ListArray.from_arrays(ends, ids),
+            "packed": list(map(bytes, np.split(ids.to_numpy().astype("<u4"), ends[1:-1]))),
         })
 
 
-def _gather_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for heads, bounds, pieces in _whole_documents(batches):
-        unknown = pc.indices_nonzero(pieces.is_null()).to_numpy().astype(int)
-        offsets = (bounds - np.searchsorted(unknown, bounds)).astype(np.int32)
-        by_document = pa.ListArray.from_arrays(offsets, pieces.drop_null())
-        decoded = pc.binary_join(by_document, " ")
-        yield heads.select(["doc_id", "packed"]).append_column("decoded", decoded)
+def _join_pieces(batches: Iterable[pa.RecordBatch], pieces: pa.Table) -> Iterator[pa.RecordBatch]:
+    for docs in _bounded(batches, "ids"):
+        match, ends = pc.index_in(docs["ids"].flatten(), pieces["id"]), _bounds(docs["ids"])
+        ends -= np.searchsorted(np.flatnonzero(match.is_null()), ends)
+        found = pieces["piece"].take(match.drop_null()).combine_chunks()
+        decoded = pc.binary_join(pa.ListArray.from_arrays(ends, found), " ")
+        yield docs.append_column("decoded", decoded).drop_columns("ids")
+
+
+def _bounds(lists: pa.ListArray) -> np.ndarray:
+    """Where each list begins among all their elements, and where the last one ends."""
+    return np.append(0, pc.list_value_length(lists).fill_null(0)).cumsum()
+
+
+def _bounded(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        part = _bounds(batch[column])[:-1] // _ELEMENTS_AT_ONCE
+        _, starts, sizes = np.unique(part, return_index=True, return_counts=True)
+        yield from map(batch.slice, starts, sizes)
