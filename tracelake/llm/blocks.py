@@ -10,6 +10,7 @@ Larger blocks and ranges make fewer, fuller rows; raise them with the executors'
 
 from __future__ import annotations
 
+import math
 import struct
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import Any, NamedTuple
@@ -27,14 +28,15 @@ KEY_BITS = 48
 
 BlockRow = dict[str, Any]
 
-# A packed array begins with its bytes per value, its number of columns and their length.
-_SHAPE = "<BBI"
+# A packed array begins with its number of columns and their length.
+_SHAPE = "<II"
 
 
 class Blocks(NamedTuple):
-    """A stored table of blocks, and the bytes of text that it holds."""
+    """A stored table of blocks, how many there are, and the bytes of text that they hold."""
 
     table: DataFrame
+    count: int
     size: int
 
 
@@ -79,9 +81,10 @@ def pack_blocks(rows: DataFrame, block_bytes: int = BLOCK_BYTES) -> Blocks:
     )
     table, seen = keep_measured(
         packed.withColumn("block", F.monotonically_increasing_id()),
+        count=F.count("*"),
         size=F.sum(F.element_at("ends", -1)),
     )
-    return Blocks(table, seen["size"] or 0)
+    return Blocks(table, seen["count"], seen["size"] or 0)
 
 
 def read_block(row: BlockRow) -> tuple[bytes, np.ndarray]:
@@ -103,8 +106,14 @@ def map_blocks(
     return blocks.mapInArrow(each, schema)
 
 
+def count_ranges(blocks: DataFrame, keys: int, range_keys: int) -> int:
+    """Enough ranges to bound their size, and to fill the cluster unless they would become tiny."""
+    return max(1, min(shuffle_width(blocks, keys, range_keys), math.ceil(4 * keys / range_keys)))
+
+
 def exchange(
     blocks: DataFrame,
+    range_count: int,
     ask: Callable[[BlockRow], Question],
     answer: Callable[[np.ndarray], np.ndarray],
 ) -> Replies:
@@ -136,11 +145,14 @@ def exchange(
             "size": np.full(len(payloads), size),
         })
 
-    # Notes have negative range numbers, and each is a group of its own.
+    # Each range is one task. Notes have negative range numbers, and each is a group of its own.
+    sender = F.when(F.col("range") < 0, F.xxhash64("block"))
+    task = F.pmod(F.coalesce(sender, "range"), range_count).cast("int")
     answered = (
         map_blocks(blocks, send, "block long, range long, payload binary")
-        .withColumn("sender", F.when(F.col("range") < 0, F.col("block")))
-        .groupBy("range", "sender")
+        .withColumns({"sender": sender, "task": task})
+        .repartitionById(range_count, "task")
+        .groupBy("task", "range", "sender")
         .applyInArrow(reply, "block long, range long, payload binary, size long")
     )
     table, seen = keep_measured(answered, sizes=F.collect_set(F.array("range", "size")))
@@ -165,7 +177,7 @@ def count_keys(
     blocks: Blocks, keys_of: Callable[[BlockRow], np.ndarray], bytes_per_key: int, range_keys: int
 ) -> Replies:
     """Count over all blocks each of their keys, which are hashes of :data:`KEY_BITS` bits."""
-    range_count = shuffle_width(blocks.table, blocks.size // bytes_per_key, range_keys)
+    range_count = count_ranges(blocks.table, blocks.size // bytes_per_key, range_keys)
 
     def ask(row: BlockRow) -> Question:
         keys, counts = np.unique(keys_of(row), return_counts=True)
@@ -175,7 +187,7 @@ def count_keys(
         _, key_no = distinct(columns[0])
         return np.bincount(key_no, columns[1]).astype(np.int64)[key_no]
 
-    return exchange(blocks.table, ask, answer)
+    return exchange(blocks.table, range_count, ask, answer)
 
 
 def read_counts(row: BlockRow, keys: np.ndarray) -> np.ndarray:
@@ -225,30 +237,36 @@ def _bits(values: np.ndarray) -> int:
 
 def _pack(columns: np.ndarray) -> bytes:
     """Compress the differences of successive integers, with their bytes of equal rank together."""
-    steps = np.diff(columns, prepend=0).astype(np.int64, order="C", copy=False)
+    height, length = columns.shape
+    steps = np.zeros((height, length), np.int64)
+    np.subtract(columns[:, 1:], columns[:, :-1], out=steps[:, 1:])
     signs = steps >> 63
     steps <<= 1
     steps ^= signs
-    width = (_bits(steps.view(np.uint64)) + 7) // 8
-    planes = steps.reshape(-1, 1).view(np.uint8)[:, :width].T
-    shape = struct.pack(_SHAPE, width, *columns.shape)
-    return shape + _compress(np.ascontiguousarray(planes).tobytes())
+    firsts, used_bits = columns[:, :1].sum(axis=1), np.bitwise_or.reduce(steps, axis=1)
+    planes = _byte_planes(steps)[used_bits[:, None].view(np.uint8) > 0]
+    shape = struct.pack(_SHAPE, height, length)
+    return b"".join([shape, firsts.tobytes(), used_bits.tobytes(), _compress(planes.tobytes())])
 
 
 def _unpack(payload: bytes) -> np.ndarray:
-    width, height, length = struct.unpack_from(_SHAPE, payload)
-    content = _decompress(payload[struct.calcsize(_SHAPE) :], width * height * length)
-    planes = np.frombuffer(content, np.uint8)
-    octets = np.zeros((height * length, 8), np.uint8)
-    for rank, plane in enumerate(planes.reshape(width, height * length)):
-        octets[:, rank] = plane
-    steps = octets.view(np.uint64).reshape(height, length)
+    height, length = struct.unpack_from(_SHAPE, payload)
+    head = np.frombuffer(payload, np.uint64, 1 + 2 * height)
+    is_used = head[1 + height :, None].view(np.uint8) > 0
+    content = _decompress(payload[head.nbytes :], np.count_nonzero(is_used) * length)
+    steps = np.zeros((height, length), np.uint64)
+    _byte_planes(steps)[is_used] = np.frombuffer(content, np.uint8).reshape(is_used.sum(), length)
     signs = -(steps & 1)
     steps >>= 1
     steps ^= signs
+    steps[:, :1] = head[1 : 1 + height, None]
     return np.cumsum(steps, axis=1, out=steps).view(np.int64)
 
 
+def _byte_planes(columns: np.ndarray) -> np.ndarray:
+    return columns[:, :, None].view(np.uint8).transpose(0, 2, 1)
+
+
 def _compress(content: bytes) -> bytes:
     return pa.Codec("zstd", 1).compress(content, asbytes=True)
 

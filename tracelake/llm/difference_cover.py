@@ -26,6 +26,7 @@ from tracelake.llm.blocks import (
     Blocks,
     Question,
     Replies,
+    count_ranges,
     distinct,
     exchange,
     map_blocks,
@@ -33,11 +34,12 @@ from tracelake.llm.blocks import (
     read_replies,
     run_starts,
 )
-from tracelake.llm.steps import keep, shuffle_width
+from tracelake.llm.steps import keep
 from tracelake.llm.windows import true_runs, window_hashes, window_starts
 from tracelake.scratch import release
 
-_SAMPLES_PER_RANGE = 96
+# The borders of a sort's ranges are chosen from a few records per range, from some of the blocks.
+_SAMPLES_PER_RANGE, _FEWEST_SAMPLED_BLOCKS, _SAMPLED_SHARE = 96, 16, 0.1
 
 # A suffix to be merged: its position modulo 3, its first symbol, the rank of the first sampled
 # suffix from its position on, its second symbol, and the rank of the next sampled suffix. At the
@@ -52,10 +54,16 @@ class _Level(NamedTuple):
     read: Callable[[BlockRow], tuple[np.ndarray, np.ndarray]]
     length: int
     depth: int
+    block_count: int
     range_keys: int
 
+    @property
+    def range_count(self) -> int:
+        return count_ranges(self.table, self.length, self.range_keys)
+
     def reduced(self, table: DataFrame, read: Callable) -> _Level:
-        return _Level(table, read, 2 * self.length // 3, math.ceil(self.depth / 3), self.range_keys)
+        length, depth = 2 * self.length // 3, math.ceil(self.depth / 3)
+        return self._replace(table=table, read=read, length=length, depth=depth)
 
 
 def repeated_prefixes(blocks: Blocks, length: int, range_keys: int) -> DataFrame:
@@ -65,7 +73,7 @@ def repeated_prefixes(blocks: Blocks, length: int, range_keys: int) -> DataFrame
     that travels with them, so the chance of an error grows with the text and not with its square.
     """
     read = partial(_read_bytes, length)
-    top = _Level(blocks.table, read, blocks.size, length, range_keys)
+    top = _Level(blocks.table, read, blocks.size, length, blocks.count, range_keys)
     # Three bytes are their own name, which saves the first sort.
     sample_ranks = _rank_suffixes(top.reduced(blocks.table, partial(_read_byte_triples, length)))
     verdicts = _merge(top, sample_ranks, compare_prefixes=True)
@@ -111,10 +119,10 @@ def _name_triples(level: _Level, of_sample: bool) -> Replies:
         sample, wanted_of_sample = _sample(len(symbols), wanted)
         return _triples(symbols, sample), [wanted_of_sample]
 
-    drawn, range_count = _draw(level, records, width=3)
-    splitters = _evenly_spaced(drawn[:, np.lexsort(drawn[::-1])], range_count)
+    drawn = _draw(level, records, width=3)
+    splitters = _evenly_spaced(drawn[:, np.lexsort(drawn[::-1])], level.range_count)
     return _sort(
-        level.table,
+        level,
         records,
         range_of=lambda triples: _splitters_up_to(triples, splitters),
         answer=lambda triples: distinct(*triples)[1],
@@ -141,9 +149,9 @@ def _merge(level: _Level, sample_ranks: Replies, compare_prefixes: bool = False)
         return columns, []
 
     # Only a suffix of kind 1 can be compared with each kind by one symbol and one rank.
-    drawn, range_count = _draw(level, records, width=5 + compare_prefixes)
+    drawn = _draw(level, records, width=5 + compare_prefixes)
     drawn = drawn[:, drawn[_KIND] == 1]
-    splitters = _evenly_spaced(drawn[:, np.argsort(drawn[_NEAR])], range_count)
+    splitters = _evenly_spaced(drawn[:, np.argsort(drawn[_NEAR])], level.range_count)
     if compare_prefixes:
         splitters = splitters[:, run_starts(splitters[_PREFIX])]
 
@@ -159,13 +167,13 @@ def _merge(level: _Level, sample_ranks: Replies, compare_prefixes: bool = False)
         return ranges
 
     answer = _equals_a_neighbour if compare_prefixes else _merged_ranks
-    replies = _sort(level.table, records, range_of, answer)
+    replies = _sort(level, records, range_of, answer)
     release(level.table)
     return replies
 
 
 def _merged_ranks(suffixes: np.ndarray) -> np.ndarray:
-    """How many suffixes of the range are less than each, counted for one pair of kinds at a time."""
+    """How many suffixes of the range are less than each, counted for two kinds at a time."""
     kinds = [np.flatnonzero(suffixes[_KIND] == kind) for kind in range(3)]
     ranks = np.zeros(suffixes.shape[1], np.int64)
     for ours, our_key, theirs, their_key in (
@@ -192,7 +200,7 @@ def _equals_a_neighbour(suffixes: np.ndarray) -> np.ndarray:
     return verdicts
 
 
-def _sort(table: DataFrame, records: Callable, range_of: Callable, answer: Callable) -> Replies:
+def _sort(level: _Level, records: Callable, range_of: Callable, answer: Callable) -> Replies:
     """Sort each block's records, send the distinct ones to their ranges, and store the answers."""
 
     def ask(row: BlockRow) -> Question:
@@ -208,13 +216,13 @@ def _sort(table: DataFrame, records: Callable, range_of: Callable, answer: Calla
         place[order] = np.arange(len(order))
         return Question(ranges[order], columns.take(order, axis=1), [place[record_no], *notes])
 
-    return exchange(table, ask, answer)
+    return exchange(level.table, level.range_count, ask, answer)
 
 
-def _draw(level: _Level, records: Callable, width: int) -> tuple[np.ndarray, int]:
-    """A few records per range, to choose the ranges' borders from; and the number of ranges."""
-    range_count = shuffle_width(level.table, level.length, level.range_keys)
-    share = min(1.0, _SAMPLES_PER_RANGE * range_count / max(level.length, 1))
+def _draw(level: _Level, records: Callable, width: int) -> np.ndarray:
+    """A few records per range, to choose the ranges' borders from."""
+    of_blocks = min(1.0, max(_SAMPLED_SHARE, _FEWEST_SAMPLED_BLOCKS / max(level.block_count, 1)))
+    share = min(1.0, _SAMPLES_PER_RANGE * level.range_count / max(of_blocks * level.length, 1))
 
     def some(row: BlockRow) -> Iterator[pa.RecordBatch]:
         columns, _ = records(row)
@@ -222,8 +230,9 @@ def _draw(level: _Level, records: Callable, width: int) -> tuple[np.ndarray, int
         chosen = random.integers(size, size=random.binomial(size, share))
         yield pa.record_batch({f"c{i}": column[chosen] for i, column in enumerate(columns)})
 
-    drawn = map_blocks(level.table, some, ", ".join(f"c{i} long" for i in range(width))).toArrow()
-    return np.stack([column.to_numpy() for column in drawn.columns]), range_count
+    schema = ", ".join(f"c{i} long" for i in range(width))
+    drawn = map_blocks(level.table.sample(of_blocks, seed=0), some, schema).toArrow()
+    return np.stack([column.to_numpy() for column in drawn.columns])
 
 
 def _evenly_spaced(records: np.ndarray, range_count: int) -> np.ndarray:

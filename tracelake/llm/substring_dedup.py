@@ -2,12 +2,16 @@
 
 Sorting suffixes is costly, so two steps that lose nothing shrink the text first. Equal windows have
 equal minimizers, so a window whose minimizer occurs once in the whole corpus has no copy; what
-remains are *regions* of text. And a region that occurs many times is sorted only once.
+remains are *regions* of text. And identical regions, or identical *pieces* of regions, are
+aggregated beforehand, so that a passage with a million copies is not sorted a million times.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterable, Iterator
+from functools import partial
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -60,40 +64,51 @@ def remove_repeated_substrings(
     regions = _candidate_regions(contents, length, block_bytes, range_keys)
     unique, seen = keep_measured(
         regions.groupBy("id").agg(
-            F.first("content").alias("content"),
-            F.min("theme").alias("theme"),
             F.count("*").alias("copies"),
+            *(F.first(name).alias(name) for name in ("content", "cuts", "theme")),
         ),
         size=F.sum(F.length("content")),
     )
 
-    # Regions with a common passage tend to share a block, which then sends their keys only once.
-    # Suffix sorting holds many arrays per byte, so its blocks and ranges are half as large.
-    gathered = unique.repartitionByRange(
-        shuffle_width(unique, seen["size"], 4 * block_bytes), "theme", "id"
-    ).sortWithinPartitions("theme")
-    blocks = pack_blocks(gathered, block_bytes // 2)
-    found = repeated_prefixes(blocks, length, range_keys // 2)
-    copied = unique.where(F.col("copies") > 1).select(
-        "id", F.lit(0).alias("start"), (F.length("content") - length + 1).alias("stop")
+    # Regions with a common passage tend to have the same theme, which brings their pieces together.
+    tasks = shuffle_width(unique, seen["size"], 4 * block_bytes)
+    stretches = keep(
+        unique.repartitionByRange(tasks, "theme", "id")
+        .sortWithinPartitions("theme")
+        .drop("theme")
+        .mapInArrow(
+            partial(_aggregate_pieces, length, 2 * block_bytes),
+            "id binary, start long, stop long, content binary",
+        )
+    )
+    to_sort = stretches.dropna().select(F.struct("id", "start").alias("id"), "content")
+    # Suffix sorting holds many arrays per byte, so its blocks are half as large.
+    blocks = pack_blocks(to_sort, block_bytes // 2)
+    found = repeated_prefixes(blocks, length, range_keys)
+    repeated = stretches.where(F.col("content").isNull()).drop("content").union(
+        found.select("id.id", *(F.col("id.start") + F.col(end) for end in ("start", "stop")))
     )
 
     offset = F.col("offset")
     span = F.array(offset + F.col("start"), offset + F.col("stop") + length - 1)
     covered = keep(
         regions.select("id", "doc_id", "offset")
-        .join(found.unionByName(copied), "id")
+        .join(repeated, "id")
         .groupBy(F.col("doc_id").alias("id"))
         .agg(F.collect_list(span).alias("covered"))
     )
-    release(regions, unique, blocks.table, found)
+    release(regions, unique, stretches, blocks.table, found)
     return contents.join(covered, "id", "left").mapInArrow(_cut, from_arrow_schema(_RESULT))
 
 
 def _candidate_regions(
     contents: DataFrame, length: int, block_bytes: int, range_keys: int
 ) -> DataFrame:
-    """The stretches of text in which every window shares its minimizer with some other place."""
+    """The stretches of text in which every window shares its minimizer with some other place.
+
+    ``cuts`` divides a region's windows into pieces, one per minimizer, and ``theme`` is the least
+    of those minimizers.
+    """
     choices, most_windows = max(1, length // 6), max(1, block_bytes // 8)
 
     def fingerprints(content: bytes) -> tuple[np.ndarray, np.ndarray]:
@@ -113,6 +128,7 @@ def _candidate_regions(
                     "doc_id": row["ids"][text_no],
                     "offset": offset,
                     "content": content[first : last + length],
+                    "cuts": [0, *(ends[low:high] - first).tolist(), last + 1 - first],
                     "theme": keys[low : high + 1].min(),
                 })
         if found:
@@ -125,13 +141,40 @@ def _candidate_regions(
     found = map_blocks(
         blocks.table.join(counts.by_block(), "block"),
         regions,
-        "doc_id long, offset long, content binary, theme long",
+        "doc_id long, offset long, content binary, cuts array<long>, theme long",
     )
     found = keep(found.withColumn("id", F.unhex(F.sha2("content", 256))))
     release(blocks.table, counts.table)
     return found
 
 
+def _aggregate_pieces(
+    length: int, portion_bytes: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Runs of a region's windows: those with copies and, with their content, those to sort."""
+
+    def runs(cuts: list[int], flags: list[bool]) -> Iterator[tuple[int, int]]:
+        for is_flagged, numbers in groupby(range(len(flags)), flags.__getitem__):
+            if is_flagged:
+                first, *others = numbers
+                yield cuts[first], cuts[first + len(others) + 1]
+
+    for portion in portions(batches, "content", portion_bytes):
+        first_seen, copies, regions, rows = {}, Counter(), [], []
+        for region, count, content, cuts in zip(*portion.to_pydict().values()):
+            pieces, is_new = [], []
+            for start, stop in pairwise(cuts):
+                piece = first_seen.setdefault(content[start : stop + length - 1], len(first_seen))
+                pieces.append(piece)
+                is_new.append(piece not in copies)
+                copies[piece] += count
+            regions.append((region, cuts, pieces))
+            rows += ((region, a, b, content[a : b + length - 1]) for a, b in runs(cuts, is_new))
+        for region, cuts, pieces in regions:
+            rows += ((region, *run, None) for run in runs(cuts, [copies[p] > 1 for p in pieces]))
+        yield pa.record_batch(dict(zip(("id", "start", "stop", "content"), map(list, zip(*rows)))))
+
+
 def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for portion in portions(batches, "content", BLOCK_BYTES):
         rows = []
