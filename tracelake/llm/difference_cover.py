@@ -76,7 +76,7 @@ def repeated_prefixes(blocks: Blocks, length: int, range_keys: int) -> DataFrame
     top = _Level(blocks.table, read, blocks.size, length, blocks.count, range_keys)
     # Three bytes are their own name, which saves the first sort.
     sample_ranks = _rank_suffixes(top.reduced(blocks.table, partial(_read_byte_triples, length)))
-    verdicts = _merge(top, sample_ranks, compare_prefixes=True)
+    comparisons = _merge(top, sample_ranks, compare_prefixes=True)
 
     def runs(row: BlockRow) -> Iterator[pa.RecordBatch]:
         has_twin, (record_no,) = read_replies(row)
@@ -90,9 +90,9 @@ def repeated_prefixes(blocks: Blocks, length: int, range_keys: int) -> DataFrame
         )
 
     id_type = blocks.table.schema["ids"].dataType.elementType.simpleString()
-    judged = blocks.table.drop("content").join(verdicts.by_block(), "block")
+    judged = blocks.table.drop("content").join(comparisons.by_block(), "block")
     found = keep(map_blocks(judged, runs, f"id {id_type}, start long, stop long"))
-    release(verdicts.table)
+    release(comparisons.table)
     return found
 
 
@@ -195,9 +195,9 @@ def _merged_ranks(suffixes: np.ndarray) -> np.ndarray:
 def _equals_a_neighbour(suffixes: np.ndarray) -> np.ndarray:
     order = np.argsort(_merged_ranks(suffixes))
     equals_previous = ~run_starts(suffixes[_PREFIX][order])
-    verdicts = np.empty(len(order), np.int64)
-    verdicts[order] = equals_previous | np.roll(equals_previous, -1)
-    return verdicts
+    has_twin = np.empty(len(order), np.int64)
+    has_twin[order] = equals_previous | np.roll(equals_previous, -1)
+    return has_twin
 
 
 def _sort(level: _Level, records: Callable, range_of: Callable, answer: Callable) -> Replies:
