@@ -1,5 +1,6 @@
 """Harvests and entity tables. The service, its documents and its failures are made up."""
 
+import hashlib
 import json
 from collections import Counter
 
@@ -9,9 +10,10 @@ from pyspark.sql import functions as F
 from tests.builders import bag, by_key, files_in, ordered, table, write_folder
 from tracelake import schemas
 from tracelake.plans import entities, harvest, index_walk, sync
-from tracelake.queries.entities import CREATURE_TYPES
+from tracelake.queries.entities import CREATURE_TYPES, write_entity_documents
 from tracelake.reports.entities import entity_changes
 from tracelake.sources import rest
+from tracelake.sources.datasets import COLLECTIONS
 from tracelake.sources.lake import RAW
 from tracelake.sources.stage import Stage
 
@@ -74,7 +76,7 @@ def test_a_restarted_harvest_fetches_only_what_is_missing(spark, lake):
         harvest.harvest_rest_entities(lake, pages, failing_second_time, urls_per_commit=4)
     done = harvest.harvest_rest_entities(lake, pages, failing_second_time, resume=True)
     names = harvest.load_into_bronze(lake, done)
-    assert asked[0] and asked[2] == set(urls) - asked[0]
+    assert len(asked[0]) == 4 and asked[2] == set(urls) - asked[0]
 
     during_outage = harvest.harvest_rest_entities(lake, pages, service(spark))
     assert harvest.load_into_bronze(lake, during_outage) == {}
@@ -181,6 +183,21 @@ def test_a_bronze_load_keeps_every_key_and_refuses_to_run_twice(spark, lake):
         entities.load_entity_files(lake, files, "things")
 
 
+def test_the_newest_good_copy_of_each_entity_is_saved(spark, tmp_path):
+    copies = [("a.json", no, None, text) for no, text in enumerate(['{"old": 1}', "{}", '{"cut'])]
+    for collection, name in COLLECTIONS.items():
+        files = table(spark, copies if collection == "moves" else [], schemas.HARVESTED_FILE)
+        files.write.parquet(f"{tmp_path}/{name}.parquet")
+    assert ordered(write_entity_documents(spark, str(tmp_path))) == [
+        ("moves/a.json", 2, hashlib.sha256(b"{}").hexdigest())
+    ]
+
+
+def test_an_index_without_entries_fetches_nothing(spark, lake):
+    done = harvest.harvest_rest_entities(lake, index(spark, ("moves", [])), service(spark))
+    assert done.entries.count() == done.files.count() == 0
+
+
 def test_a_harvest_without_good_files_gives_an_empty_table(spark, lake):
     name = entities.load_harvest(lake, table(spark, [("c", "a.json", 1, "[")], FILES), "things")
     assert spark.table(name).count() == entities.key_fill(spark.table(name)).count() == 0

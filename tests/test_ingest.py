@@ -20,6 +20,7 @@ from tracelake import schemas
 from tracelake.plans.checks import VerificationError
 from tracelake.plans.ingest import LoadSettings, ReportLoad, run_load
 from tracelake.plans.merges import DailyAccountSummary
+from tracelake.plans.publish import load_trace_table
 from tracelake.reports.errors import error_groups
 from tracelake.sources.lake import GOLD, OUTPUTS, RAW
 from tracelake.streaming.counts import count_ips
@@ -174,6 +175,13 @@ def test_a_missing_stage_or_one_of_another_attribute_is_not_published(lake, raw)
         run_load(lake, "publish")
 
 
+def test_a_load_without_a_stage_takes_the_frames_of_top_level_json_files(lake, tmp_path):
+    names = ("a.json", "b.JSON", "sub/c.json", "_d.json")
+    files = {name: document(name, stack=[frame()] * 2) for name in names} | {"e.json": document()}
+    published = load_trace_table(lake, write_folder(tmp_path / "export", files))
+    assert ordered(lake.spark.table(published.name).select("RequestIpAddress")) == [("a.json",)] * 2
+
+
 def test_a_trial_lands_no_file_beyond_its_limit(lake, tmp_path):
     settings = LoadSettings(write_folder(tmp_path / "export", FILES), file_limit=3)
     assert by_key(run_load(lake, "ingest", settings)) == {"ip1": 1, "ip2": 1}

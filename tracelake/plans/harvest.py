@@ -14,8 +14,9 @@ from pyspark.sql.types import StructType
 from tracelake.functions.columns import computed_once
 from tracelake.functions.json_text import is_json_object, parse_checked, single_line
 from tracelake.functions.paths import is_plain_name, storable_name
+from tracelake.operators.ordering import number_rows
 from tracelake.plans.entities import entity_rows
-from tracelake.scratch import store, store_measured
+from tracelake.scratch import store
 from tracelake.session import side_by_side
 from tracelake.sources.bronze import overwrite_evolving_table
 from tracelake.sources.files import read_listed, spread_files, write_files
@@ -102,10 +103,12 @@ def _fetch_missing(
         urls = urls.join(stage.read(spark, schema), "url", "left_anti")
     else:
         stage.start_over(spark, schema)
-    urls, seen = store_measured(urls, urls=F.count("*"))
-    commits = math.ceil(seen["urls"] / urls_per_commit)
     # Stored by commit, so that each one reads only its own URLs.
-    urls = store(urls.withColumn("commit", F.pmod(F.xxhash64("url"), max(commits, 1))), "commit")
+    numbered, counted = number_rows(urls, [F.xxhash64("url"), "url"], "url_no"), Observation()
+    numbered = numbered.withColumn("commit", F.floor((F.col("url_no") - 1) / urls_per_commit))
+    urls = store(numbered.observe(counted, F.count("*").alias("urls")), "commit")
+    seen = counted.get
+    commits = math.ceil(seen["urls"] / urls_per_commit)
     body = F.col("body")
     content = F.when((F.col("status_code") == 200) & is_json_object(body), single_line(body))
     for commit in range(commits):
