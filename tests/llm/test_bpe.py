@@ -33,14 +33,15 @@ def by_library(path, rows):
     for doc_id, text in rows:
         ids = tokenizer.encode(text or "", add_special_tokens=False).ids
         packed = struct.pack(f"<{len(ids)}I", *ids)
-        yield doc_id, packed, tokenizer.decode(ids, skip_special_tokens=False)
+        yield doc_id, tuple(ids), packed, tokenizer.decode(ids, skip_special_tokens=False)
 
 
 @pytest.mark.parametrize("broadcast_words", [0, 300])
 def test_ids_and_decoding_equal_the_library(spark, path, broadcast_words):
     rows = with_odd_ids(dict(enumerate([prose(1, 20), *ODD_TEXTS])))
     found = bpe.decode(bpe.encode(documents(spark, rows), path, broadcast_words), path)
-    assert Counter(map(tuple, found.collect())) == Counter(by_library(path, rows))
+    found = ((doc_id, tuple(ids), *others) for doc_id, ids, *others in found.collect())
+    assert Counter(found) == Counter(by_library(path, rows))
 
 
 def test_the_query_digests_what_the_library_gives(spark, path, data_dir):
@@ -49,13 +50,13 @@ def test_the_query_digests_what_the_library_gives(spark, path, data_dir):
 
     assert sorted(token_digests(spark, data_dir).collect()) == [
         (doc_id, len(packed) // 4, digest(packed), digest(decoded.encode()))
-        for doc_id, packed, decoded in by_library(path, sorted(given_texts(data_dir).items()))
+        for doc_id, _, packed, decoded in by_library(path, sorted(given_texts(data_dir).items()))
     ]
 
 
 def test_decoding_skips_what_is_no_id(spark, path):
-    rows = [(1, [320, None, 10**6, 49407], None), (2, None, None), (3, [-1], None)]
-    encoded = spark.createDataFrame(rows, "doc_id long, ids array<int>, packed binary")
+    rows = [(1, struct.pack("<3I", 320, 10**6, 49407)), (2, None), (3, b"\xff" * 4)]
+    encoded = spark.createDataFrame(rows, "doc_id long, packed binary")
     found = {row.doc_id: row.decoded for row in bpe.decode(encoded, path).collect()}
     assert found == {1: "a</w> <|endoftext|>", 2: "", 3: ""}
 

@@ -11,7 +11,8 @@ columns of words or ids with those, which keeps their order and needs no Spark r
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +33,7 @@ _WHITE_SPACE = r"[\x20\x09-\x0D]+"
 # A word has at most one id per byte, so this bounds a broadcast row to about 200 bytes.
 _LONGEST_BROADCAST_WORD = 24
 
-_ELEMENTS_AT_ONCE = 1_000_000
+_BYTES_AT_ONCE = 6 << 20
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -48,16 +49,17 @@ def encode(docs: DataFrame, path: str, broadcast_words: int = BROADCAST_WORDS) -
     Every row gives one row, also with a null or repeated id. A null or blank text has no ids. Texts
     and words are taken whole, other columns are ignored, and an empty table gives no rows.
     """
-    words = F.split("text", _WHITE_SPACE)
-    docs = texts(docs).withColumn("text", text_or_empty()).select(
+    docs = texts(docs).withColumn("text", F.make_valid_utf8(text_or_empty())).select(
         F.struct("doc_id", F.xxhash64("text").alias("version")).alias("key"), "text"
     )
-    table = keep(_word_table(docs.select(F.explode(words).alias("word")), _load(path)))
-    common = keep(_commonest(table, broadcast_words))
+    words = docs.select(F.explode(F.split("text", _WHITE_SPACE)).alias("word"))
+    table = keep(_word_table(words, _load(path)))
+    common = _commonest(table, broadcast_words).toArrow().combine_chunks()
+    shipped = docs.sparkSession.sparkContext.broadcast(common)
 
+    places = StructType([docs.schema["key"]]).add("place", "long").add("word", "string")
     rare_places = keep(
-        docs.select("key", F.posexplode(words).alias("place", "word"))
-        .join(F.broadcast(common), "word", "left_anti")
+        docs.mapInArrow(lambda batches: _rare_places(batches, shipped.value), places)
         .join(table, "word")
         .select("key", "place", "ids")
     )
@@ -66,11 +68,12 @@ def encode(docs: DataFrame, path: str, broadcast_words: int = BROADCAST_WORDS) -
     rare = keep(rare_places.repartition("key").groupBy("key").agg(in_order.alias("rare")))
     release(rare_places)
 
-    shipped = docs.sparkSession.sparkContext.broadcast(common.toArrow().combine_chunks())
-    release(common)
+    # The texts are most of this shuffle, and Spark's fast codec does little for them.
+    sized = docs.select("key", F.col("text").cast("binary"), F.octet_length("text").alias("size"))
     return (
-        docs.join(rare, "key", "left")
-        .select("key.doc_id", words.alias("words"), F.coalesce("rare", F.array()).alias("rare"))
+        sized.mapInArrow(_compress_texts, sized.schema)
+        .join(rare, "key", "left")
+        .select("key.doc_id", "text", "size", F.coalesce("rare", F.array()).alias("rare"))
         .mapInArrow(
             lambda batches: _join_ids(batches, shipped.value),
             "doc_id long, ids array<int>, packed binary",
@@ -79,10 +82,10 @@ def encode(docs: DataFrame, path: str, broadcast_words: int = BROADCAST_WORDS) -
 
 
 def decode(encoded: DataFrame, path: str) -> DataFrame:
-    """``encoded`` with its ``ids`` replaced by ``decoded``, their pieces joined by spaces.
+    """``encoded`` with ``decoded``: the pieces of its ``packed`` ids, joined by spaces.
 
-    That is how a tokenizer without a decoder decodes. Special tokens stay, null and unknown ids
-    are skipped, and a null or empty list gives the empty text. An earlier ``decoded`` is replaced.
+    That is how a tokenizer without a decoder decodes. Special tokens stay, unknown ids are skipped,
+    and null gives the empty text. Other columns are kept, and an earlier ``decoded`` is replaced.
     """
     tokenizer = _load(path)
     if tokenizer.decoder:
@@ -90,8 +93,8 @@ def decode(encoded: DataFrame, path: str) -> DataFrame:
     vocabulary = tokenizer.get_vocab()
     pieces = pa.table({"id": pa.array(vocabulary.values(), pa.int32()), "piece": list(vocabulary)})
     shipped = encoded.sparkSession.sparkContext.broadcast(pieces)
-    encoded = encoded.drop("decoded").withColumn("ids", F.col("ids").cast("array<int>"))
-    schema = StructType(list(encoded.drop("ids").schema)).add("decoded", "string")
+    encoded = encoded.drop("decoded")
+    schema = StructType(list(encoded.schema)).add("decoded", "string")
     return encoded.mapInArrow(lambda batches: _join_pieces(batches, shipped.value), schema)
 
 
@@ -127,23 +130,48 @@ def _word_table(words: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 def _commonest(table: DataFrame, most: int) -> DataFrame:
     """At most ``most`` short words, taken in whole tiers of frequency so that no sort is needed."""
     tier = F.floor(8 * F.log2("count"))
-    short = table.where(F.octet_length("word") <= _LONGEST_BROADCAST_WORD)
+    short = table.where(F.octet_length("word").between(1, _LONGEST_BROADCAST_WORD))
     too_many_from = -1
     for number, size in sorted(short.groupBy(tier).count().collect(), reverse=True):
         if (most := most - size) < 0:
             too_many_from = number
             break
-    return short.where(tier > too_many_from).select("word", "ids")
+    # White space at either end of a text leaves an empty word.
+    empty = table.sparkSession.range(1, numPartitions=1).select(F.lit(""), F.array())
+    return short.where(tier > too_many_from).select("word", "ids").union(empty)
+
+
+def _rare_places(batches: Iterable[pa.RecordBatch], common: pa.Table) -> Iterator[pa.RecordBatch]:
+    """The anti-join of the documents' numbered words with the common ones."""
+    for docs in _bounded(batches, lambda batch: pc.binary_length(batch["text"])):
+        words = pc.ascii_split_whitespace(docs["text"])
+        rare = np.flatnonzero(pc.index_in(words.flatten(), common["word"]).is_null())
+        doc_no = _bounds(words).searchsorted(rare, side="right") - 1
+        yield pa.record_batch({
+            "key": docs["key"].take(doc_no),
+            "place": rare - _bounds(words)[doc_no],
+            "word": words.flatten().take(rare),
+        })
+
+
+def _compress_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    codec = pa.Codec("zstd", 1)
+    for docs in portions(batches, "text", _BYTES_AT_ONCE):
+        compressed = [codec.compress(text, asbytes=True) for text in docs["text"].to_pylist()]
+        yield from docs.set_column(1, "text", pa.array(compressed)).to_batches()
 
 
 def _join_ids(batches: Iterable[pa.RecordBatch], common: pa.Table) -> Iterator[pa.RecordBatch]:
-    for docs in _bounded(batches, "words"):
-        match = pc.index_in(docs["words"].flatten(), common["word"])
+    decompress = partial(pa.Codec("zstd").decompress, asbytes=True)
+    for docs in _bounded(batches, lambda batch: batch["size"]):
+        contents = map(decompress, docs["text"].to_pylist(), docs["size"].to_pylist())
+        words = pc.ascii_split_whitespace(pa.array(contents, pa.binary()).view(pa.string()))
+        match = pc.index_in(words.flatten(), common["word"])
         # The places without a match take the documents' rare words in turn.
         row = match.fill_null(-1).to_numpy().copy()
         row[row < 0] = len(common) + np.arange(match.null_count)
         by_place = pa.concat_arrays([*common["ids"].chunks, docs["rare"].flatten()]).take(row)
-        ids, ends = by_place.flatten(), by_place.offsets.to_numpy()[_bounds(docs["words"])]
+        ids, ends = by_place.flatten(), by_place.offsets.to_numpy()[_bounds(words)]
         yield pa.record_batch({
             "doc_id": docs["doc_id"],
             "ids": pa.ListArray.from_arrays(ends, ids),
@@ -152,21 +180,24 @@ def _join_ids(batches: Iterable[pa.RecordBatch], common: pa.Table) -> Iterator[p
 
 
 def _join_pieces(batches: Iterable[pa.RecordBatch], pieces: pa.Table) -> Iterator[pa.RecordBatch]:
-    for docs in _bounded(batches, "ids"):
-        match, ends = pc.index_in(docs["ids"].flatten(), pieces["id"]), _bounds(docs["ids"])
+    for docs in _bounded(batches, lambda batch: pc.binary_length(batch["packed"])):
+        ids = [np.frombuffer(packed or b"", "<i4") for packed in docs["packed"].to_pylist()]
+        match, ends = pc.index_in(np.concatenate(ids), pieces["id"]), np.cumsum([0, *map(len, ids)])
         ends -= np.searchsorted(np.flatnonzero(match.is_null()), ends)
         found = pieces["piece"].take(match.drop_null()).combine_chunks()
         decoded = pc.binary_join(pa.ListArray.from_arrays(ends, found), " ")
-        yield docs.append_column("decoded", decoded).drop_columns("ids")
+        yield docs.append_column("decoded", decoded)
 
 
 def _bounds(lists: pa.ListArray) -> np.ndarray:
     """Where each list begins among all their elements, and where the last one ends."""
-    return np.append(0, pc.list_value_length(lists).fill_null(0)).cumsum()
+    return np.append(0, pc.list_value_length(lists)).cumsum()
 
 
-def _bounded(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+def _bounded(
+    batches: Iterable[pa.RecordBatch], row_bytes: Callable[[pa.RecordBatch], pa.Array]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        part = _bounds(batch[column])[:-1] // _ELEMENTS_AT_ONCE
+        part = row_bytes(batch).fill_null(0).to_numpy().cumsum() // _BYTES_AT_ONCE
         _, starts, sizes = np.unique(part, return_index=True, return_counts=True)
         yield from map(batch.slice, starts, sizes)
