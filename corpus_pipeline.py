@@ -17,6 +17,7 @@ from tracelake.llm.mixing import mix_sources
 from tracelake.llm.queries import round_trip, toxicity_model
 from tracelake.llm.steps import keep
 from tracelake.llm.toxicity import score_toxicity
+from tracelake.scratch import release
 
 COLUMNS = {
     "doc_id": "long", "text": "string", "lang": "string", "source": "string", "n_chars": "long",
@@ -77,6 +78,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, storing each result for the next to read."""
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = keep(stage(spark, docs, sf_dir))
+    for number, (_, stage) in enumerate(STAGES):
+        docs, earlier = keep(stage(spark, docs, sf_dir)), docs
+        if number:
+            release(earlier)
     return docs

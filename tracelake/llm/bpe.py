@@ -17,7 +17,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
@@ -33,7 +33,7 @@ _WHITE_SPACE = r"[\x20\x09-\x0D]+"
 # A word has at most one id per byte, so this bounds a broadcast row to about 200 bytes.
 _LONGEST_BROADCAST_WORD = 24
 
-_BYTES_AT_ONCE = 6 << 20
+_BYTES_AT_ONCE = 4 << 20
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -41,10 +41,13 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def encode(docs: DataFrame, path: str, broadcast_words: int = BROADCAST_WORDS) -> DataFrame:
+def encode(
+    docs: DataFrame, path: str, broadcast_words: int = BROADCAST_WORDS, and_decode: bool = False
+) -> DataFrame:
     """``(doc_id, ids, packed)``: each text's ids, also as little-endian 32-bit integers.
 
     They are what the tokenizer in ``path`` gives without special tokens, truncation or padding.
+    ``and_decode`` applies :func:`decode` in the same step, which saves a Python process per task.
 
     Every row gives one row, also with a null or repeated id. A null or blank text has no ids. Texts
     and words are taken whole, other columns are ignored, and an empty table gives no rows.
@@ -70,15 +73,14 @@ def encode(docs: DataFrame, path: str, broadcast_words: int = BROADCAST_WORDS) -
 
     # The texts are most of this shuffle, and Spark's fast codec does little for them.
     sized = docs.select("key", F.col("text").cast("binary"), F.octet_length("text").alias("size"))
-    return (
+    joined = (
         sized.mapInArrow(_compress_texts, sized.schema)
         .join(rare, "key", "left")
         .select("key.doc_id", "text", "size", F.coalesce("rare", F.array()).alias("rare"))
-        .mapInArrow(
-            lambda batches: _join_ids(batches, shipped.value),
-            "doc_id long, ids array<int>, packed binary",
-        )
     )
+    schema = "doc_id long, ids array<int>, packed binary" + ", decoded string" * and_decode
+    finish = _decoder(docs.sparkSession, path) if and_decode else iter
+    return joined.mapInArrow(lambda batches: finish(_join_ids(batches, shipped.value)), schema)
 
 
 def decode(encoded: DataFrame, path: str) -> DataFrame:
@@ -87,15 +89,19 @@ def decode(encoded: DataFrame, path: str) -> DataFrame:
     That is how a tokenizer without a decoder decodes. Special tokens stay, unknown ids are skipped,
     and null gives the empty text. Other columns are kept, and an earlier ``decoded`` is replaced.
     """
+    encoded = encoded.drop("decoded")
+    schema = StructType(list(encoded.schema)).add("decoded", "string")
+    return encoded.mapInArrow(_decoder(encoded.sparkSession, path), schema)
+
+
+def _decoder(spark: SparkSession, path: str) -> Callable:
     tokenizer = _load(path)
     if tokenizer.decoder:
         raise ValueError(f"{path} has a decoder, so its text is not just its pieces")
     vocabulary = tokenizer.get_vocab()
     pieces = pa.table({"id": pa.array(vocabulary.values(), pa.int32()), "piece": list(vocabulary)})
-    shipped = encoded.sparkSession.sparkContext.broadcast(pieces)
-    encoded = encoded.drop("decoded")
-    schema = StructType(list(encoded.schema)).add("decoded", "string")
-    return encoded.mapInArrow(lambda batches: _join_pieces(batches, shipped.value), schema)
+    shipped = spark.sparkContext.broadcast(pieces)
+    return lambda batches: _join_pieces(batches, shipped.value)
 
 
 def _load(path: str) -> Tokenizer:
@@ -201,3 +207,4 @@ def _bounded(
         part = row_bytes(batch).fill_null(0).to_numpy().cumsum() // _BYTES_AT_ONCE
         _, starts, sizes = np.unique(part, return_index=True, return_counts=True)
         yield from map(batch.slice, starts, sizes)
+    pa.default_memory_pool().release_unused()

@@ -74,7 +74,7 @@ def pseudonymized_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def round_trip(docs: DataFrame) -> DataFrame:
     """Each row's token count, digests of its ids and their decoded text, and the ``packed`` ids."""
     path = bpe.tokenizer_path(TOKENIZER)
-    return bpe.decode(bpe.encode(docs, path).drop("ids"), path).select(
+    return bpe.encode(docs, path, and_decode=True).select(
         "doc_id",
         (F.length("packed") / 4).cast("long").alias("n_tokens"),
         F.sha2("packed", 256).alias("ids_sha256"),

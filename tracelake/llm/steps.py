@@ -70,3 +70,5 @@ def portions(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Itera
             room -= ends[-1] - used
     if held:
         yield pa.Table.from_batches(held)
+    # The worker process goes on to other tasks, which may need the memory for other things.
+    pa.default_memory_pool().release_unused()
