@@ -7,6 +7,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm.corpora import by_id, classes, documents, prose, stated_in_sql, with_odd_ids
+from tracelake.llm.components import link_classes
 from tracelake.llm.divide_skip import merge_skip
 from tracelake.llm.jaccard_join import find_similar_documents
 from tracelake.llm.queries import similar_documents
@@ -33,10 +34,12 @@ def edited(text: str, edits: int, seed: int) -> str:
     return " ".join(words)
 
 
-@pytest.mark.parametrize("percent, words, shard_postings", [(80, 5, 200_000), (80, 5, 900), (50, 2, 3000)])
-def test_classes_and_links_equal_brute_force(spark, percent, words, shard_postings):
+@pytest.mark.parametrize("count_links", [False, True])
+@pytest.mark.parametrize("percent, words, shard_postings", [(80, 5, 900), (50, 2, 9000)])
+def test_classes_and_links_equal_brute_force(spark, percent, words, shard_postings, count_links):
     numbers = [f"w{i}" for i in range(400)]
-    odd = [None, "", " \n", " \n", "One two", "one\tTWO ", "É", "é", "a b c d", "a b c d e", "x " * 9]
+    odd = [None, "", " \n", " \n", "One two", "one\tTWO ", "É", "é"]
+    odd += ["a b c d", "a b c d e", "x " * 9]
     at_the_threshold = [" ".join(numbers[:size]) for size in (104, 84, 67)]
     chain = [" ".join(numbers[start : start + 100]) for start in range(150, 300, 9)]
     near_copies = [edited(prose(i % 5 // 4, 110), i % 4, i) for i in range(160)]
@@ -45,18 +48,33 @@ def test_classes_and_links_equal_brute_force(spark, percent, words, shard_postin
     texts = [*odd, *at_the_threshold, *chain, *near_copies, *quoting, *long]
     texts = dict(zip(random.Random(0).sample(range(-500, 500), len(texts)), texts))
     docs = documents(spark, with_odd_ids(texts))
-    found = find_similar_documents(docs, percent, words, shard_postings, block_bytes=9000)
-    assert by_id(found) == brute_force(texts, percent, words)
+    found = find_similar_documents(docs, percent, words, count_links, shard_postings, 9000)
+    expected = brute_force(texts, percent, words)
+    assert by_id(found) == {doc_id: row[: 2 + count_links] for doc_id, row in expected.items()}
+
+
+def test_the_searches_for_a_crowd_grow_only_with_its_size(spark, monkeypatch):
+    def counted(members, summaries):
+        searches.append(summaries.count())
+        return link_classes(members, summaries)
+
+    searches = []
+    monkeypatch.setattr("tracelake.llm.jaccard_join.link_classes", counted)
+    texts = [f"{prose(0, 60)} end{number}" for number in range(3000)]
+    found = find_similar_documents(documents(spark, enumerate(texts)), shard_postings=6000)
+    assert set(by_id(found, "component_id").values()) == {(0,)}
+    assert searches[0] < 5 * len(texts)
 
 
 @pytest.mark.parametrize("texts", [{}, {1: None, 2: ""}])
 def test_tables_without_words_have_no_links(spark, texts):
     found = find_similar_documents(documents(spark, texts.items()))
-    assert by_id(found) == {doc_id: (0, doc_id, 0) for doc_id in texts}
+    assert by_id(found) == {doc_id: (0, doc_id) for doc_id in texts}
 
 
 @given(
-    st.lists(st.tuples(st.sets(st.integers(0, 12), min_size=1), st.integers(1, 4))), st.integers(1, 9)
+    st.lists(st.tuples(st.sets(st.integers(0, 12), min_size=1), st.integers(1, 4))),
+    st.integers(1, 9),
 )
 def test_skipping_loses_no_entry_of_enough_weight(lists, needed):
     totals = Counter(entry for entries, weight in lists for entry in [*entries] * weight)

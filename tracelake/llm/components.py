@@ -13,17 +13,23 @@ from tracelake.operators.graphs import connected_components
 LINK_SUMMARY = "node long, links long, leader long"
 
 
+def components(summaries: DataFrame) -> DataFrame:
+    """``(node, component)`` for the nodes of stored summaries; a component is any of its nodes."""
+    edges = summaries.select(
+        F.col("node").cast("string").alias("left"), F.col("leader").cast("string").alias("right")
+    )
+    placed = connected_components(edges)
+    return placed.select(*(F.col(name).cast("long") for name in placed.columns))
+
+
 def link_classes(members: DataFrame, summaries: DataFrame) -> DataFrame:
     """``members`` with ``n_links`` and ``component_id``, the smallest id that links lead to.
 
     A member has an ``id``. If it is one of ``copies`` identical ones, all linked with each other,
-    ``node`` is the smallest id of those. If it can link with nothing, both are null.
+    ``node`` is the smallest id of those. If it can link with nothing, both are null. The
+    ``summaries`` are read more than once, so they should be stored.
     """
-    summaries = keep(summaries)
-    edges = summaries.select(
-        F.col("node").cast("string").alias("left"), F.col("leader").cast("string").alias("right")
-    )
-    placed = connected_components(edges).withColumn("node", F.col("node").cast("long"))
+    placed = components(summaries)
     smallest = keep(placed.groupBy("component").agg(F.min("node").alias("smallest")))
     totals = summaries.groupBy("node").agg(F.sum("links").alias("links"))
     linked = keep(placed.join(smallest, "component").drop("component").join(totals, "node"))

@@ -82,7 +82,7 @@ def find_near_duplicate_vectors(
         .applyInArrow(lambda leaf: _compare(leaf, cosine), LINK_SUMMARY)
     )
     members = vectors.join(points, ["label", "embedding"], "left").select("id", "node", "copies")
-    return link_classes(keep(members), summaries).select(
+    return link_classes(keep(members), keep(summaries)).select(
         F.col("id").alias("vec_id"),
         "n_links",
         "component_id",
@@ -171,7 +171,8 @@ def _compare(points: pa.Table, cosine: float) -> pa.Table:
     ours, theirs = (np.flatnonzero(points["tile"].to_numpy() == tile) for tile in (low, high))
     matrix = _matrix(points["embedding"])
     squares = np.einsum("ij,ij->i", matrix, matrix)
-    is_link = matrix[ours] @ matrix[theirs].T / np.sqrt(np.outer(squares[ours], squares[theirs])) >= cosine
+    lengths = np.sqrt(np.outer(squares[ours], squares[theirs]))
+    is_link = matrix[ours] @ matrix[theirs].T / lengths >= cosine
     left, right = np.nonzero(np.triu(is_link, 1) if low == high else is_link)
     left, right = ours[left], theirs[right]
 

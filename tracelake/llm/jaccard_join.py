@@ -7,6 +7,10 @@
    principle, every set that is similar enough lies in one of them.
 4. A shard finds with DivideSkip the smaller sets that reach the required overlap. It returns a
    count and a spanning link per node, never the pairs.
+
+A huge group of near copies would still have every pair compared. So the nodes are first searched
+for in one *pilot* shard of each such group. Those that this connects form a *crowd*, and links
+within a crowd cannot change a class, so its nodes are then searched for only outside it.
 """
 
 from __future__ import annotations
@@ -35,7 +39,7 @@ from tracelake.llm.blocks import (
     read_counts,
     run_starts,
 )
-from tracelake.llm.components import LINK_SUMMARY, link_classes
+from tracelake.llm.components import LINK_SUMMARY, components, link_classes
 from tracelake.llm.corpus import one_row_per_id, text_or_empty, texts
 from tracelake.llm.divide_skip import InvertedIndex
 from tracelake.llm.steps import keep, keep_measured, shuffle_width
@@ -60,14 +64,16 @@ def find_similar_documents(
     docs: DataFrame,
     percent: int = 80,
     words: int = 5,
+    count_links: bool = False,
     shard_postings: int = SHARD_POSTINGS,
     block_bytes: int = 2 * BLOCK_BYTES,
 ) -> DataFrame:
-    """``(doc_id, n_shingles, component_id, n_links)`` for every document.
+    """``(doc_id, n_shingles, component_id)`` for every document, and on request ``n_links``.
 
     A document is the set of its shingles of ``words`` words, with A-Z in lower case; a shorter text
     is one shingle. Two link if their intersection is ``percent`` of their union or more. Shingles
-    are compared by 64-bit hashes. ``component_id`` is the smallest id that links lead to.
+    are compared by 64-bit hashes. ``component_id`` is the smallest id that links lead to. To
+    ``count_links``, all pairs of a group of near copies have to be compared, in bounded tiles.
 
     A null or wordless text has no shingles and no links. Texts are taken whole. Null and repeated
     ids are treated as in :func:`one_row_per_id`, other columns are ignored, and an empty table
@@ -86,18 +92,21 @@ def find_similar_documents(
         postings=F.sum(F.size("shared") + _SET_OVERHEAD),
     )
     width = shuffle_width(nodes, seen["postings"], shard_postings // 2)
-    places = _places(nodes, percent, width, shard_postings)
-    summaries = (
-        nodes.join(places, "node")
-        .repartition(shuffle_width(nodes, seen["postings"], 4 * shard_postings), "shard")
-        .sortWithinPartitions("shard", "is_query", "size", "node")
-        .select("shard", "is_query", "size", "node", "copies", "shared")
-        .mapInArrow(partial(_search_shards, percent), LINK_SUMMARY)
-    )
+    heads = keep(_heads(nodes, percent, width))
+    search = partial(_search, nodes, percent, width, shard_postings)
+    if count_links:
+        summaries = search(heads, pilots_only=False)
+    else:
+        piloted = search(heads, pilots_only=True)
+        crowd = F.when(F.isnotnull("component"), F.xxhash64("component"))
+        in_crowds = keep(heads.join(components(piloted), "node", "left").withColumn("crowd", crowd))
+        summaries = piloted.union(search(in_crowds, pilots_only=False))
+
     members = sets.drop("shared").join(nodes.select("digest", "node", "copies"), "digest", "left")
-    return link_classes(keep(members), summaries).select(
-        F.col("id").alias("doc_id"), F.col("size").alias("n_shingles"), "component_id", "n_links"
-    )
+    classes = link_classes(keep(members), summaries)
+    release(sets, nodes, heads)
+    columns = [F.col("id").alias("doc_id"), F.col("size").alias("n_shingles"), "component_id"]
+    return classes.select(*columns, "n_links") if count_links else classes.select(*columns)
 
 
 def shingles(text: bytes, words: int) -> np.ndarray:
@@ -147,38 +156,83 @@ def _shingle_sets(docs: DataFrame, percent: int, words: int, block_bytes: int) -
     return sets
 
 
-def _places(nodes: DataFrame, percent: int, width: int, shard_postings: int) -> DataFrame:
-    """``(node, shard, is_query)``: where each node is indexed, and where it is searched for."""
+def _heads(nodes: DataFrame, percent: int, width: int) -> DataFrame:
+    """What it takes to route each node: its home, its weight in a shard and its rarest shingles."""
 
-    def prefix(share_percent: int, of: int) -> Column:
+    def prefix(share: int, of: int) -> Column:
         """So many of the rarest shingles that any overlap of this share of the set includes one."""
-        overlap = F.expr(f"(size * {share_percent} + {of - 1}) div {of}")
-        return F.slice("shared", 1, F.greatest(F.lit(0), F.size("shared") - overlap + 1).cast("int"))
+        overlap = F.expr(f"(size * {share} + {of - 1}) div {of}")
+        length = F.greatest(F.lit(0), F.size("shared") - overlap + 1)
+        return F.slice("shared", 1, length.cast("int"))
 
-    # Similar sets tend to have the same least hash, so that a search visits few shards.
-    homes = nodes.select(
+    return nodes.select(
         "node",
-        F.pmod(F.xxhash64(F.array_min("shared")), F.lit(width)).alias("home"),
+        # Similar sets tend to have the same least hash, so that a search visits few shards.
+        F.pmod(F.xxhash64(F.array_min("shared")), width).alias("home"),
+        F.lit(None).cast("long").alias("crowd"),
         (F.size("shared") + _SET_OVERHEAD).alias("postings"),
-        prefix(2 * percent, 100 + percent).alias("prefix"),
+        prefix(2 * percent, 100 + percent).alias("index_prefix"),
+        prefix(percent, 100).alias("query_prefix"),
     )
-    shares = keep(homes.groupBy("home").agg(F.ceil(F.sum("postings") / shard_postings).alias("n")))
-    shard = F.col("home") + width * F.pmod(F.xxhash64("node"), "n")
-    indexed = keep(homes.join(shares, "home").select("node", shard.alias("shard"), "prefix"))
 
-    directory = keep(indexed.select("shard", F.explode("prefix").alias("token")).distinct())
-    queries = (
-        nodes.select("node", F.explode(prefix(percent, 100)).alias("token"))
+
+def _in_parts(rows: DataFrame, key: str, most_postings: int) -> DataFrame:
+    """``rows`` with the number of ``parts`` that their key needs, and the ``part`` they are in."""
+    parts = keep(rows.groupBy(key).agg(F.ceil(F.sum("postings") / most_postings).alias("parts")))
+    return rows.join(parts, key).withColumn("part", F.pmod(F.xxhash64("node", key), "parts"))
+
+
+def _search(
+    nodes: DataFrame,
+    percent: int,
+    width: int,
+    shard_postings: int,
+    heads: DataFrame,
+    pilots_only: bool,
+) -> DataFrame:
+    """The stored link summaries of searching all shards, or just one of each overfull home."""
+    homed = heads.withColumn("home", F.coalesce("crowd", "home"))
+    shard = F.xxhash64("home", "part")
+    indexed = _in_parts(homed, "home", shard_postings).withColumn("shard", shard)
+    if pilots_only:
+        indexed = indexed.where((F.col("parts") > 1) & (F.col("part") == 0))
+    # A crowd is one route however many shards it has, so leaving it out costs no more than a shard.
+    route = F.coalesce("crowd", "shard").alias("route")
+    indexed = keep(indexed.select("node", "shard", route, "index_prefix"))
+    directory = keep(indexed.select("route", F.explode("index_prefix").alias("token")).distinct())
+    visits = keep(
+        heads.select("node", "crowd", "postings", F.explode("query_prefix").alias("token"))
         .join(directory, "token")
-        .select("node", "shard", F.lit(True).alias("is_query"))
+        .where(~F.col("route").eqNullSafe(F.col("crowd")))
+        .select("node", "postings", "route")
         .distinct()
     )
-    places = keep(queries.union(indexed.select("node", "shard", F.lit(False))))
-    release(shares, indexed, directory)
-    return places
+
+    # The queries of a busy route are split too, and each part gets a copy of the route's shards.
+    visits = _in_parts(visits, "route", shard_postings // 2)
+    tiles = keep(
+        visits.select("route", "part").distinct()
+        .join(indexed.select("route", "shard").distinct(), "route")
+    )
+    tile = F.xxhash64("shard", "part").alias("shard")
+    as_member = F.lit(False).alias("is_query")
+    places = indexed.join(tiles, "shard").select("node", tile, as_member).union(
+        visits.join(tiles, ["route", "part"]).select("node", tile, F.lit(True))
+    )
+    summaries = keep(
+        nodes.join(places, "node")
+        .repartition(shuffle_width(nodes, width, 8), "shard")
+        .sortWithinPartitions("shard", "is_query", "size", "node")
+        .select("shard", "is_query", "size", "node", "copies", "shared")
+        .mapInArrow(partial(_search_shards, percent, not pilots_only), LINK_SUMMARY)
+    )
+    release(indexed, directory, tiles)
+    return summaries
 
 
-def _search_shards(percent: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _search_shards(
+    percent: int, pairs_once: bool, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     def nodes() -> Iterator[_Node]:
         for batch in batches:
             scalars = (column.to_pylist() for column in batch.columns[:-1])
@@ -186,12 +240,12 @@ def _search_shards(percent: int, batches: Iterable[pa.RecordBatch]) -> Iterator[
                 yield _Node(*facts, np.sort(shared.values.to_numpy()))
 
     for _, shard in itertools.groupby(nodes(), lambda node: node.shard):
-        summaries = _search_shard(percent, shard)
+        summaries = _search_shard(percent, pairs_once, shard)
         while rows := list(itertools.islice(summaries, 10_000)):
             yield pa.record_batch(dict(zip(("node", "links", "leader"), np.array(rows).T)))
 
 
-def _search_shard(percent: int, nodes: Iterator[_Node]) -> Iterator[tuple[int, int, int]]:
+def _search_shard(percent: int, pairs_once: bool, nodes: Iterator[_Node]) -> Iterator[tuple]:
     """Index the shard's own nodes, which come first by size, and stream its queries past them."""
     roles = itertools.groupby(nodes, lambda node: node.is_query)
     own = list(next(roles)[1])
@@ -200,9 +254,10 @@ def _search_shard(percent: int, nodes: Iterator[_Node]) -> Iterator[tuple[int, i
     links, leaders = np.zeros(len(own), np.int64), np.arange(len(own))
 
     for query in next(roles, (True, ()))[1]:
-        # Each pair is judged once, when its larger set is the query.
         first = int(sizes.searchsorted(-(-query.size * percent // 100)))
-        stop = bisect_left(order, (query.size, query.id))
+        # A pair is judged once if that is left to the query that is its larger set.
+        too_large = (query.size, query.id) if pairs_once else (query.size * 100 // percent + 1,)
+        stop = bisect_left(order, too_large)
         if first >= stop:
             continue
         required = -(-(query.size + sizes[first:stop]) * percent // (100 + percent))

@@ -23,6 +23,5 @@ WITH RECURSIVE worded AS (
     SELECT doc_id, other FROM reached JOIN links ON one = place
 )
 SELECT doc_id, n AS n_shingles,
-    (SELECT min(place) FROM reached WHERE reached.doc_id = sizes.doc_id) AS component_id,
-    (SELECT count(*) FROM links WHERE one = doc_id) AS n_links
+    (SELECT min(place) FROM reached WHERE reached.doc_id = sizes.doc_id) AS component_id
 FROM sizes
