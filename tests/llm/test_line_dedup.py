@@ -42,5 +42,11 @@ def test_removal_equals_brute_force(spark, data_dir, min_lines, gram_lines):
     assert by_id(found) == brute_force(texts, min_lines)
 
 
+def test_a_text_of_very_many_lines_is_taken_whole(spark):
+    once = "\n".join(f"line {i}" for i in range(100_000))
+    found = remove_repeated_lines(documents(spark, [(1, f"{once}\n{once}")]))
+    assert by_id(found) == {1: (once, 200_000, 100_000, [(100_000, 199_999)])}
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_repeated_lines(documents(spark, [])).count() == 0

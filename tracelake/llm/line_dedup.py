@@ -59,39 +59,44 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, gram_lines: int =
 def _winnow(docs: DataFrame, min_lines: int, gram_lines: int) -> DataFrame:
     """Each selected fingerprint with the lines around it, as far as a match can need them."""
     window = min_lines - gram_lines + 1
-    lines, grams, pick = F.col("lines"), F.col("grams"), F.col("pick")
+    lines, grams = F.col("lines"), F.col("grams")
 
     def hashed(line: Column, number: Column) -> Column:
         bare = F.btrim(line, F.lit(_PADDING))
         return F.when(bare != "", F.struct(F.xxhash64(bare).alias("hash"), number.alias("number")))
 
     def starts(length: int) -> Column:
-        return F.sequence(F.lit(1), F.size(lines) - length + 1)
+        return F.sequence(F.lit(0), F.size(lines) - length)
 
     def least_of_window(start: Column) -> Column:
-        seen = F.slice(grams, start, window)
+        seen = _elements(grams, start, window)
         return start - 1 + F.array_position(seen, F.array_min(seen)).cast("int")
 
+    def position(pick: Column) -> Column:
+        around = F.array_compact(_elements(lines, pick - window + 1, window - 1 + min_lines))
+        return F.struct(grams[pick].alias("fingerprint"), around.alias("around"))
+
     every_line = F.array_compact(F.transform(F.split("text", "\n"), hashed))
     every_gram = F.transform(
-        starts(gram_lines), lambda start: F.xxhash64(F.slice(lines, start, gram_lines)["hash"])
+        starts(gram_lines), lambda start: F.xxhash64(_elements(lines, start, gram_lines)["hash"])
     )
-    reach = F.greatest(F.lit(1), pick - window + 1)
+    picks = F.array_distinct(F.transform(starts(min_lines), least_of_window))
     return (
         docs.select("doc_id", computed_once(every_line).alias("lines"))
         .where(F.size(lines) >= min_lines)
         .withColumn("grams", computed_once(every_gram))
-        .withColumn(
-            "pick", F.explode(F.array_distinct(F.transform(starts(min_lines), least_of_window)))
-        )
-        .select(
-            "doc_id",
-            F.element_at(grams, pick).alias("fingerprint"),
-            F.slice(lines, reach, pick + min_lines - reach).alias("around"),
-        )
+        .select("doc_id", F.inline(F.transform(picks, position)))
     )
 
 
+def _elements(values: Column, start: Column, length: int) -> Column:
+    """So many ``values`` from index ``start`` on, with null for those beyond either end.
+
+    Inside a lambda, ``slice`` copies the whole array, which makes a loop over it quadratic.
+    """
+    return F.array(*(F.get(values, start + step) for step in range(length)))
+
+
 def _extend(positions: DataFrame, min_lines: int) -> DataFrame:
     """Every way of growing a position, to the left and to the right, into a run of full length."""
     start = F.explode(F.sequence(F.lit(1), F.size("around") - min_lines + 1))
