@@ -8,7 +8,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm.corpora import by_id, documents, given_texts, prose, with_odd_ids
-from tracelake.llm.blocks import distinct, pack_blocks
+from tracelake.llm.blocks import FAN_OUT, distinct, pack_blocks
 from tracelake.llm.difference_cover import repeated_prefixes
 from tracelake.llm.substring_dedup import remove_repeated_substrings
 from tracelake.llm.windows import minimizers
@@ -66,8 +66,11 @@ def test_removal_equals_brute_force(spark, data_dir):
     assert by_id(found) == brute_force(texts, 200)
 
 
-@pytest.mark.parametrize("length, alphabet", [(2, range(256)), (8, b"abc"), (13, b"\0\1")])
-def test_suffix_order_alone_finds_every_repeat(spark, length, alphabet):
+@pytest.mark.parametrize("length, alphabet, fan_out", [
+    (2, range(256), FAN_OUT), (8, b"abc", FAN_OUT), (13, b"\0\1", FAN_OUT), (8, b"abc", 6)
+])
+def test_suffix_order_alone_finds_every_repeat(spark, monkeypatch, length, alphabet, fan_out):
+    monkeypatch.setattr("tracelake.llm.blocks.FAN_OUT", fan_out)
     chance = random.Random(length)
     contents = {i: bytes(chance.choices(alphabet, k=chance.randint(0, 300))) for i in range(50)}
     rows = spark.createDataFrame(contents.items(), "id long, content binary")

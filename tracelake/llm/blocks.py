@@ -5,14 +5,20 @@ texts, or all keys that one block has in one range of keys, as a compressed arra
 all partitioning, shuffling and joining. A block sends each of its keys once, so however common a
 key is, its range receives it no more often than there are blocks.
 
+The ranges grow in number with the corpus, so a block would have ever fewer keys for each. To keep
+the rows full, no sender has more than :data:`FAN_OUT` receivers. Keys take as many hops as that
+needs, through *relays* that pool what many senders have for one *district* of successive ranges.
+
 Larger blocks and ranges make fewer, fuller rows; raise them with the executors' memory.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
 import struct
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -20,17 +26,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracelake.llm.steps import keep_measured, portions, shuffle_width
+from tracelake.llm.steps import keep, keep_measured, portions, shuffle_width
+from tracelake.scratch import release
 
 BLOCK_BYTES = 2 << 20
 RANGE_KEYS = 1 << 20
 KEY_BITS = 48
+FAN_OUT = 1 << 13
 
 BlockRow = dict[str, Any]
 
 # A packed array begins with its number of columns and their length.
 _SHAPE = "<II"
 
+# What a block has for one range or district, or gets back from it. A note has a negative number.
+_PARCEL = "block long, range long, payload binary"
+
 
 class Blocks(NamedTuple):
     """A stored table of blocks, how many there are, and the bytes of text that they hold."""
@@ -118,16 +129,85 @@ def exchange(
     answer: Callable[[np.ndarray], np.ndarray],
 ) -> Replies:
     """Bring each range's records together, and keep the number that ``answer`` gives each one."""
+    hops = next(hops for hops in itertools.count(1) if FAN_OUT**hops >= range_count)
+    fan_out = math.ceil(range_count ** (1 / hops))
+
+    senders, way_out = blocks, []
+    for hops_left in reversed(range(1, hops)):
+        width = fan_out**hops_left
+        sent = keep(map_blocks(senders, partial(_send_to_districts, ask, width), _PARCEL))
+        way_out.append((sent, width))
+        senders, ask = _relays(sent, width, range_count), _pooled_question
+
+    table, sizes = _ask_ranges(senders, range_count, ask, answer)
+    for sent, width in reversed(way_out):
+        answered = Replies(table, sizes)
+        handed_back = map_blocks(answered.by_block(), partial(_hand_back, width), _PARCEL)
+        table = keep(handed_back.union(sent.where(F.col("range") < 0)))
+        release(answered.table, sent)
+    return Replies(table, sizes)
+
+
+def _parcels(block: int, question: Question) -> pa.RecordBatch:
+    ranges, columns, notes = question
+    starts = np.flatnonzero(run_starts(ranges))
+    parts = [*(note[None] for note in notes), *np.split(columns, starts, axis=1)[1:]]
+    return pa.record_batch({
+        "block": np.full(len(parts), block),
+        "range": np.concatenate([np.arange(-len(notes), 0), ranges[starts]]),
+        "payload": pa.array(map(_pack, parts), pa.binary()),
+    })
+
+
+def _send_to_districts(
+    ask: Callable[[BlockRow], Question], width: int, row: BlockRow
+) -> Iterator[pa.RecordBatch]:
+    """One parcel for every ``width`` ranges, in which each record names its own range."""
+    ranges, columns, notes = ask(row)
+    yield _parcels(row["block"], Question(ranges // width, np.vstack([ranges, columns]), notes))
+
+
+def _relays(sent: DataFrame, width: int, range_count: int) -> DataFrame:
+    """``(block, parcels)``. A district has a relay per range, so each is about a range in size."""
+    relay = F.col("range") * width + F.pmod(F.xxhash64("block"), width)
+    return (
+        sent.where(F.col("range") >= 0)
+        .select(relay.alias("block"), F.struct("block", "payload").alias("parcel"))
+        .repartition(range_count, "block")
+        .groupBy("block")
+        # In a fixed order, so that a repeated task sends exactly what the lost one did.
+        .agg(F.sort_array(F.collect_list("parcel")).alias("parcels"))
+    )
+
+
+def _pooled_question(relay: BlockRow) -> Question:
+    """All records of a relay by range, with notes on where each of them came from."""
+    senders = np.array([parcel["block"] for parcel in relay["parcels"]])
+    parts = [_unpack(parcel["payload"]) for parcel in relay["parcels"]]
+    ends, records = np.cumsum([part.shape[1] for part in parts]), np.concatenate(parts, axis=1)
+    order = np.argsort(records[0], kind="stable")
+    return Question(records[0, order], records[1:].take(order, axis=1), [order, senders, ends])
+
+
+def _hand_back(width: int, relay: BlockRow) -> Iterator[pa.RecordBatch]:
+    numbers, ranges, (order, senders, ends) = _open_replies(relay)
+    ranges = [np.broadcast_to(of_part, part.shape) for of_part, part in zip(ranges, numbers)]
+    replies = np.empty((2, len(order)), np.int64)
+    replies[:, order] = np.concatenate(numbers), np.concatenate(ranges)
+    yield pa.record_batch({
+        "block": senders,
+        "range": np.full(len(senders), relay["block"] // width),
+        "payload": [_pack(part) for part in np.split(replies, ends[:-1], axis=1)],
+    })
 
-    def send(row: BlockRow) -> Iterator[pa.RecordBatch]:
-        ranges, columns, notes = ask(row)
-        starts = np.flatnonzero(run_starts(ranges))
-        parts = [*(note[None] for note in notes), *np.split(columns, starts, axis=1)[1:]]
-        yield pa.record_batch({
-            "block": np.full(len(parts), row["block"]),
-            "range": np.concatenate([np.arange(-len(notes), 0), ranges[starts]]),
-            "payload": pa.array(map(_pack, parts), pa.binary()),
-        })
+
+def _ask_ranges(
+    senders: DataFrame,
+    range_count: int,
+    ask: Callable[[BlockRow], Question],
+    answer: Callable[[np.ndarray], np.ndarray],
+) -> Replies:
+    """The last hop, and the replies to those who made it."""
 
     def reply(questions: pa.Table) -> pa.Table:
         payloads, size = questions["payload"], 0
@@ -149,11 +229,11 @@ def exchange(
     sender = F.when(F.col("range") < 0, F.xxhash64("block"))
     task = F.pmod(F.coalesce(sender, "range"), range_count).cast("int")
     answered = (
-        map_blocks(blocks, send, "block long, range long, payload binary")
+        map_blocks(senders, lambda row: [_parcels(row["block"], ask(row))], _PARCEL)
         .withColumns({"sender": sender, "task": task})
         .repartitionById(range_count, "task")
         .groupBy("task", "range", "sender")
-        .applyInArrow(reply, "block long, range long, payload binary, size long")
+        .applyInArrow(reply, f"{_PARCEL}, size long")
     )
     table, seen = keep_measured(answered, sizes=F.collect_set(F.array("range", "size")))
     return Replies(table, {number: size for number, size in seen["sizes"] if number >= 0})
@@ -163,14 +243,23 @@ def read_replies(
     row: BlockRow, offsets: np.ndarray | None = None
 ) -> tuple[np.ndarray, list[np.ndarray]]:
     """A block's replies in the order of its records, plus their range's offset; and its notes."""
-    numbers, notes = [np.zeros(0, np.int64)], []
+    numbers, ranges, notes = _open_replies(row)
+    if offsets is not None:
+        numbers = [part + offsets[of_part] for part, of_part in zip(numbers, ranges)]
+    return np.concatenate([np.zeros(0, np.int64), *numbers]), notes
+
+
+def _open_replies(row: BlockRow) -> tuple[list[np.ndarray], list, list[np.ndarray]]:
+    """Each parcel's numbers; its range, or that of each number if it was relayed; and the notes."""
+    numbers, ranges, notes = [], [], []
     for reply in row["replies"] or ():
-        values = _unpack(reply["payload"])[0]
+        values, *relayed = _unpack(reply["payload"])
         if reply["range"] < 0:
             notes.append(values)
         else:
-            numbers.append(values if offsets is None else values + offsets[reply["range"]])
-    return np.concatenate(numbers), notes
+            numbers.append(values)
+            ranges.append(relayed[0] if relayed else reply["range"])
+    return numbers, ranges, notes
 
 
 def count_keys(
