@@ -2,8 +2,19 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
+from hypothesis.extra.numpy import arrays
 
-from tracelake.llm.blocks import KEY_BITS, count_keys, pack_blocks, read_block, read_counts
+from tracelake.llm.blocks import (
+    KEY_BITS,
+    _pack,
+    _unpack,
+    count_keys,
+    pack_blocks,
+    read_block,
+    read_counts,
+)
 
 
 @pytest.mark.parametrize("fan_out", [3, 6, 100])
@@ -27,3 +38,9 @@ def test_keys_are_counted_alike_in_any_number_of_hops(spark, monkeypatch, fan_ou
     for row in rows:
         assert read_counts(row, keys_of(row)).tolist() == [expected[key] for key in keys_of(row)]
         assert len(row["replies"] or ()) <= fan_out
+
+
+@given(arrays(np.int64, st.tuples(st.integers(1, 4), st.integers(0, 200))), st.integers(0, 4))
+def test_any_integers_survive_packing(columns, rising):
+    columns[:rising].sort()
+    assert np.array_equal(_unpack(_pack(columns)), columns)

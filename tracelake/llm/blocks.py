@@ -36,8 +36,8 @@ FAN_OUT = 1 << 13
 
 BlockRow = dict[str, Any]
 
-# A packed array begins with its number of columns and their length.
-_SHAPE = "<II"
+# A packed array begins with its number of columns, how many of them rise, and their length.
+_SHAPE = "<HHI"
 
 # What a block has for one range or district, or gets back from it. A note has a negative number.
 _PARCEL = "block long, range long, payload binary"
@@ -296,17 +296,17 @@ def distinct(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     if not len(columns[0]):
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
     # Sorting one machine word is far faster than sorting by several columns.
-    key = columns[0] - columns[0].min()
-    for column in columns[1:]:
-        column = column - column.min()
-        if _bits(key) + _bits(column) > 63:
-            key = distinct(key)[1]
-        if _bits(key) + _bits(column) > 63:
-            column = distinct(column)[1]
-        key <<= _bits(column)
+    key, key_bits = _from_zero(columns[0])
+    for column, bits in map(_from_zero, columns[1:]):
+        if key_bits + bits > 63:
+            key, key_bits = _ranked(key)
+        if key_bits + bits > 63:
+            column, bits = _ranked(column)
+        key <<= bits
         key |= column
+        key_bits += bits
     place_bits = len(key).bit_length()
-    if _bits(key) + place_bits > 63:
+    if key_bits + place_bits > 63:
         order = np.argsort(key)
         key = key[order]
     else:
@@ -316,40 +316,57 @@ def distinct(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         order = key & (2**place_bits - 1)
         key >>= place_bits
     is_new = run_starts(key)
-    key[order] = np.cumsum(is_new) - 1
+    places = is_new.astype(np.int64)
+    places[0] = 0
+    key[order] = np.cumsum(places, out=places)
     return order[is_new], key
 
 
-def _bits(values: np.ndarray) -> int:
-    return int(values.max(initial=0)).bit_length()
+def _from_zero(values: np.ndarray) -> tuple[np.ndarray, int]:
+    values = values - values.min()
+    return values, int(values.max()).bit_length()
+
+
+def _ranked(values: np.ndarray) -> tuple[np.ndarray, int]:
+    firsts, places = distinct(values)
+    return places, len(firsts).bit_length()
 
 
 def _pack(columns: np.ndarray) -> bytes:
-    """Compress the differences of successive integers, with their bytes of equal rank together."""
+    """Compress integers with their bytes of equal rank together.
+
+    Leading columns that mostly rise are stored as differences, which would only widen the others.
+    """
     height, length = columns.shape
-    steps = np.zeros((height, length), np.int64)
-    np.subtract(columns[:, 1:], columns[:, :-1], out=steps[:, 1:])
+    falls = np.diff(columns[:, :128]) < 0
+    rising = [*(4 * falls.sum(axis=1) > falls.shape[1]), True].index(True)
+    values = columns.astype(np.int64, order="C")
+    steps, firsts = values[:rising], values[:rising, :1].sum(axis=1)
+    steps[:, 1:] -= columns[:rising, :-1]
+    steps[:, :1] = 0
     signs = steps >> 63
     steps <<= 1
     steps ^= signs
-    firsts, used_bits = columns[:, :1].sum(axis=1), np.bitwise_or.reduce(steps, axis=1)
-    planes = _byte_planes(steps)[used_bits[:, None].view(np.uint8) > 0]
-    shape = struct.pack(_SHAPE, height, length)
+    used_bits = np.bitwise_or.reduce(values, axis=1)
+    planes = _byte_planes(values)[used_bits[:, None].view(np.uint8) > 0]
+    shape = struct.pack(_SHAPE, height, rising, length)
     return b"".join([shape, firsts.tobytes(), used_bits.tobytes(), _compress(planes.tobytes())])
 
 
 def _unpack(payload: bytes) -> np.ndarray:
-    height, length = struct.unpack_from(_SHAPE, payload)
-    head = np.frombuffer(payload, np.uint64, 1 + 2 * height)
-    is_used = head[1 + height :, None].view(np.uint8) > 0
+    height, rising, length = struct.unpack_from(_SHAPE, payload)
+    head = np.frombuffer(payload, np.uint64, 1 + rising + height)
+    is_used = head[1 + rising :, None].view(np.uint8) > 0
     content = _decompress(payload[head.nbytes :], np.count_nonzero(is_used) * length)
-    steps = np.zeros((height, length), np.uint64)
-    _byte_planes(steps)[is_used] = np.frombuffer(content, np.uint8).reshape(is_used.sum(), length)
+    values = np.zeros((height, length), np.uint64)
+    _byte_planes(values)[is_used] = np.frombuffer(content, np.uint8).reshape(is_used.sum(), length)
+    steps = values[:rising]
     signs = -(steps & 1)
     steps >>= 1
     steps ^= signs
-    steps[:, :1] = head[1 : 1 + height, None]
-    return np.cumsum(steps, axis=1, out=steps).view(np.int64)
+    steps[:, :1] = head[1 : 1 + rising, None]
+    np.cumsum(steps, axis=1, out=steps)
+    return values.view(np.int64)
 
 
 def _byte_planes(columns: np.ndarray) -> np.ndarray:

@@ -115,9 +115,8 @@ def _name_triples(level: _Level, of_sample: bool) -> Replies:
     def records(row: BlockRow) -> tuple[list[np.ndarray], list[np.ndarray]]:
         symbols, wanted = read(row)
         if not of_sample:
-            return _triples(symbols, wanted), []
-        sample, wanted_of_sample = _sample(len(symbols), wanted)
-        return _triples(symbols, sample), [wanted_of_sample]
+            return [symbols[step:][wanted] for step in range(3)], []
+        return _sampled_triples(symbols), [_needed_of_sample(len(symbols), wanted)]
 
     drawn = _draw(level, records, width=3)
     splitters = _evenly_spaced(drawn[:, np.lexsort(drawn[::-1])], level.range_count)
@@ -138,10 +137,11 @@ def _merge(level: _Level, sample_ranks: Replies, compare_prefixes: bool = False)
 
     def records(row: BlockRow) -> tuple[list[np.ndarray], list[np.ndarray]]:
         symbols, wanted = read(row)
-        sample, wanted_of_sample = _sample(len(symbols), wanted)
+        needed = _sample(np.arange(len(symbols) - 2))[_needed_of_sample(len(symbols), wanted)]
         ranks = np.zeros(len(symbols), np.int64)
-        (ranks[sample[wanted_of_sample]],) = _read_ranks(offsets, {"replies": row["ranks"]})
-        kind = wanted % 3
+        (ranks[needed],) = _read_ranks(offsets, {"replies": row["ranks"]})
+        # NumPy divides by a constant several times faster than it takes the remainder.
+        kind = wanted - wanted // 3 * 3
         near, far = ranks[wanted + (kind == 0)], ranks[wanted + 2 - (kind == 1)]
         columns = [kind, symbols[wanted], near, symbols[wanted + 1], far]
         if compare_prefixes:
@@ -156,7 +156,7 @@ def _merge(level: _Level, sample_ranks: Replies, compare_prefixes: bool = False)
         splitters = splitters[:, run_starts(splitters[_PREFIX])]
 
     def range_of(suffixes: np.ndarray) -> np.ndarray:
-        kinds = np.split(suffixes[[_FIRST, _NEAR]], np.searchsorted(suffixes[_KIND], [1, 2]), 1)
+        kinds = np.split(suffixes[_FIRST : _NEAR + 1], np.searchsorted(suffixes[_KIND], [1, 2]), 1)
         ranges = np.concatenate([
             _splitters_up_to(of_kind, splitters[[_FIRST, rank]])
             for of_kind, rank in zip(kinds, (_FAR, _NEAR, _NEAR))
@@ -209,12 +209,16 @@ def _sort(level: _Level, records: Callable, range_of: Callable, answer: Callable
         if len(columns) > _PREFIX:
             is_new = run_starts(columns[_PREFIX][firsts])
             firsts, record_no = firsts[is_new], (np.cumsum(is_new) - 1)[record_no]
-        columns = np.stack([column[firsts] for column in columns])
-        ranges = range_of(columns)
+        unique = np.empty((len(columns), len(firsts)), np.int64)
+        for column, taken in zip(columns, unique):
+            column.take(firsts, out=taken, mode="clip")
+        ranges = range_of(unique)
+        if (ranges[1:] >= ranges[:-1]).all():
+            return Question(ranges, unique, [record_no, *notes])
         order = np.argsort(ranges, kind="stable")
         place = np.empty_like(order)
         place[order] = np.arange(len(order))
-        return Question(ranges[order], columns.take(order, axis=1), [place[record_no], *notes])
+        return Question(ranges[order], unique.take(order, axis=1), [place[record_no], *notes])
 
     return exchange(level.table, level.range_count, ask, answer)
 
@@ -243,7 +247,8 @@ def _evenly_spaced(records: np.ndarray, range_count: int) -> np.ndarray:
 def _splitters_up_to(records: np.ndarray, splitters: np.ndarray) -> np.ndarray:
     """For each of the sorted ``records``, the number of ``splitters`` that do not exceed it."""
     places = np.searchsorted(np.rec.fromarrays(records), np.rec.fromarrays(splitters))
-    return np.cumsum(np.bincount(places, minlength=records.shape[1] + 1))[:-1]
+    sizes = np.diff(np.sort(places), prepend=0, append=records.shape[1])
+    return np.arange(len(sizes)).repeat(sizes)
 
 
 def _offsets(ranks: Replies) -> np.ndarray:
@@ -268,19 +273,23 @@ def _read_bytes(length: int, row: BlockRow) -> tuple[np.ndarray, np.ndarray]:
 
 def _read_byte_triples(length: int, row: BlockRow) -> tuple[np.ndarray, np.ndarray]:
     symbols, wanted = _read_bytes(length, row)
-    sample, wanted_of_sample = _sample(len(symbols), wanted)
-    first, second, third = _triples(symbols, sample)
-    return first << 16 | second << 8 | third, wanted_of_sample
+    first, second, third = _sampled_triples(symbols.astype(np.int32))
+    names = first << 16 | second << 8 | third
+    return names.astype(np.int64), _needed_of_sample(len(symbols), wanted)
 
 
-def _sample(length: int, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The sampled positions in the order of the reduced string, and which of them merging needs."""
-    sample = np.concatenate([np.arange(1, length - 2, 3), np.arange(2, length - 2, 3)])
+def _sample(values: np.ndarray) -> np.ndarray:
+    """The values at the sampled positions, in the order of the reduced string."""
+    return np.concatenate([values[1::3], values[2::3]])
+
+
+def _sampled_triples(symbols: np.ndarray) -> list[np.ndarray]:
+    return [_sample(symbols[step : len(symbols) - 2 + step]) for step in range(3)]
+
+
+def _needed_of_sample(length: int, wanted: np.ndarray) -> np.ndarray:
+    """The places in the reduced string whose ranks it takes to merge the ``wanted`` suffixes."""
     is_wanted = np.zeros(length + 2, bool)
     is_wanted[2:][wanted] = True
     is_needed = is_wanted[2:] | is_wanted[1:-1] | is_wanted[:-2]
-    return sample, np.flatnonzero(is_needed[sample])
-
-
-def _triples(symbols: np.ndarray, positions: np.ndarray) -> list[np.ndarray]:
-    return [symbols[step:][positions] for step in range(3)]
+    return np.flatnonzero(_sample(is_needed[:-2]))

@@ -8,13 +8,13 @@ aggregated beforehand, so that a passage with a million copies is not sorted a m
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import groupby, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -28,6 +28,7 @@ from tracelake.llm.blocks import (
     pack_blocks,
     read_block,
     read_counts,
+    run_starts,
 )
 from tracelake.llm.corpus import one_row_per_id, text_or_empty, texts
 from tracelake.llm.difference_cover import repeated_prefixes
@@ -152,27 +153,34 @@ def _aggregate_pieces(
     length: int, portion_bytes: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Runs of a region's windows: those with copies and, with their content, those to sort."""
-
-    def runs(cuts: list[int], flags: list[bool]) -> Iterator[tuple[int, int]]:
-        for is_flagged, numbers in groupby(range(len(flags)), flags.__getitem__):
-            if is_flagged:
-                first, *others = numbers
-                yield cuts[first], cuts[first + len(others) + 1]
-
     for portion in portions(batches, "content", portion_bytes):
-        first_seen, copies, regions, rows = {}, Counter(), [], []
-        for region, count, content, cuts in zip(*portion.to_pydict().values()):
-            pieces, is_new = [], []
-            for start, stop in pairwise(cuts):
-                piece = first_seen.setdefault(content[start : stop + length - 1], len(first_seen))
-                pieces.append(piece)
-                is_new.append(piece not in copies)
-                copies[piece] += count
-            regions.append((region, cuts, pieces))
-            rows += ((region, a, b, content[a : b + length - 1]) for a, b in runs(cuts, is_new))
-        for region, cuts, pieces in regions:
-            rows += ((region, *run, None) for run in runs(cuts, [copies[p] > 1 for p in pieces]))
-        yield pa.record_batch(dict(zip(("id", "start", "stop", "content"), map(list, zip(*rows)))))
+        contents, cuts = portion["content"].to_pylist(), portion["cuts"].combine_chunks()
+        seen: dict[bytes, int] = {}
+        piece_no = np.fromiter((
+            seen.setdefault(content[start : stop + length - 1], len(seen))
+            for content, own in zip(contents, cuts)
+            for start, stop in pairwise(own.values.to_numpy().tolist())
+        ), np.int64)
+
+        # Every cut but the last of its region begins a piece.
+        places, region_no = cuts.flatten().to_numpy(), pc.list_parent_indices(cuts).to_numpy()
+        begins = np.flatnonzero(np.diff(region_no) == 0)
+        copies = np.bincount(piece_no, portion["copies"].to_numpy()[region_no[begins]])
+        is_new = run_starts(np.maximum.accumulate(piece_no))
+        for is_chosen, to_sort in ((is_new, True), (copies[piece_no] > 1, False)):
+            flags = np.zeros(len(places), bool)
+            flags[begins] = is_chosen
+            firsts, lasts = np.flatnonzero(np.diff(flags, prepend=False)).reshape(-1, 2).T
+            owners, starts, stops = region_no[firsts], places[firsts], places[lasts]
+            yield pa.record_batch({
+                "id": portion["id"].take(owners).combine_chunks(),
+                "start": starts,
+                "stop": stops,
+                "content": pa.array([
+                    contents[owner][start : stop + length - 1] if to_sort else None
+                    for owner, start, stop in zip(owners, starts, stops)
+                ], pa.binary()),
+            })
 
 
 def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -20,7 +20,7 @@ def window_hashes(symbols: np.ndarray, length: int) -> np.ndarray:
     hashes = np.empty(max(0, len(symbols) - length + 1), np.uint64)
     for start in range(0, len(hashes), _STRETCH):
         stretch = _BYTE_HASHES.take(symbols[start : start + _STRETCH + length - 1])
-        folded = _fold(stretch, length, lambda left, right, step: left * _FACTORS[step] + right)
+        folded = _fold(stretch, length, _mix)
         np.right_shift(folded, 64 - KEY_BITS, out=hashes[start : start + _STRETCH])
     return hashes.view(np.int64)
 
@@ -34,13 +34,15 @@ def minimizers(symbols: np.ndarray, length: int, choices: int) -> tuple[np.ndarr
     hashes = window_hashes(symbols, length - choices + 1)
     picks, firsts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     window_count = max(0, len(symbols) - length + 1)
+    places = np.arange(_STRETCH + choices, dtype=np.uint32)
+    place_bits = len(places).bit_length()
     for start in range(0, window_count, _STRETCH):
         stretch = hashes[start : start + _STRETCH + choices - 1]
         # The low bits of a hash choose, so that the high bits of those chosen stay evenly spread.
-        tagged = (stretch & 0xFFFFFF) << 32 | np.arange(len(stretch))
+        tagged = stretch.astype(np.uint32) << place_bits | places[: len(stretch)]
         least = _fold(tagged, choices, lambda left, right, _: np.minimum(left, right))
         changes = np.flatnonzero(run_starts(least))
-        picks.append(start + (least[changes] & 0xFFFFFFFF))
+        picks.append(start + (least[changes] & (2**place_bits - 1)).astype(np.int64))
         firsts.append(start + changes)
     picks, firsts = np.concatenate(picks), np.concatenate(firsts)
     is_new = run_starts(picks)
@@ -61,6 +63,12 @@ def true_runs(flags: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
     return text_no, starts - bounds[text_no], stops - bounds[text_no]
 
 
+def _mix(left: np.ndarray, right: np.ndarray, step: int) -> np.ndarray:
+    mixed = left * _FACTORS[step]
+    mixed += right
+    return mixed
+
+
 def _fold(values: np.ndarray, length: int, join: Callable) -> np.ndarray:
     """Combine every ``length`` successive values, doubling the span covered at each step."""
     covered = 1
