@@ -135,7 +135,8 @@ def exchange(
     senders, way_out = blocks, []
     for hops_left in reversed(range(1, hops)):
         width = fan_out**hops_left
-        sent = keep(map_blocks(senders, partial(_send_to_districts, ask, width), _PARCEL))
+        send = partial(_send_to_districts, ask, width)
+        sent = keep(map_blocks(senders, send, _PARCEL), packed=True)
         way_out.append((sent, width))
         senders, ask = _relays(sent, width, range_count), _pooled_question
 
@@ -143,7 +144,7 @@ def exchange(
     for sent, width in reversed(way_out):
         answered = Replies(table, sizes)
         handed_back = map_blocks(answered.by_block(), partial(_hand_back, width), _PARCEL)
-        table = keep(handed_back.union(sent.where(F.col("range") < 0)))
+        table = keep(handed_back.union(sent.where(F.col("range") < 0)), packed=True)
         release(answered.table, sent)
     return Replies(table, sizes)
 
@@ -235,7 +236,8 @@ def _ask_ranges(
         .groupBy("task", "range", "sender")
         .applyInArrow(reply, f"{_PARCEL}, size long")
     )
-    table, seen = keep_measured(answered, sizes=F.collect_set(F.array("range", "size")))
+    sizes = F.collect_set(F.array("range", "size"))
+    table, seen = keep_measured(answered, packed=True, sizes=sizes)
     return Replies(table, {number: size for number, size in seen["sizes"] if number >= 0})
 
 
@@ -323,7 +325,7 @@ def distinct(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _from_zero(values: np.ndarray) -> tuple[np.ndarray, int]:
-    values = values - values.min()
+    values = np.subtract(values, values.min(), dtype=np.int64)
     return values, int(values.max()).bit_length()
 
 

@@ -101,7 +101,8 @@ def _rank_suffixes(level: _Level) -> Replies:
     if level.depth <= 3:
         return _name_triples(level, of_sample=False)
     names = _name_triples(level, of_sample=True)
-    reduced = level.reduced(keep(names.by_block()), partial(_read_ranks, _offsets(names)))
+    names_by_block = keep(names.by_block(), packed=True)
+    reduced = level.reduced(names_by_block, partial(_read_ranks, _offsets(names)))
     release(names.table)
     sample_ranks = _rank_suffixes(reduced)
     release(reduced.table)
@@ -111,6 +112,8 @@ def _rank_suffixes(level: _Level) -> Replies:
 def _name_triples(level: _Level, of_sample: bool) -> Replies:
     """Rank the triples at the sampled positions, or else those at the wanted ones."""
     read = level.read
+    if of_sample:
+        level = level._replace(length=2 * level.length // 3)
 
     def records(row: BlockRow) -> tuple[list[np.ndarray], list[np.ndarray]]:
         symbols, wanted = read(row)
@@ -132,18 +135,19 @@ def _merge(level: _Level, sample_ranks: Replies, compare_prefixes: bool = False)
     """Rank all wanted suffixes, or tell for each whether a neighbour has the same prefix."""
     read, offsets, depth = level.read, _offsets(sample_ranks), level.depth
     ranks_by_block = sample_ranks.by_block().withColumnRenamed("replies", "ranks")
-    level = level._replace(table=keep(level.table.join(ranks_by_block, "block")))
+    level = level._replace(table=keep(level.table.join(ranks_by_block, "block"), packed=True))
     release(sample_ranks.table)
 
     def records(row: BlockRow) -> tuple[list[np.ndarray], list[np.ndarray]]:
         symbols, wanted = read(row)
         needed = _sample(np.arange(len(symbols) - 2))[_needed_of_sample(len(symbols), wanted)]
-        ranks = np.zeros(len(symbols), np.int64)
-        (ranks[needed],) = _read_ranks(offsets, {"replies": row["ranks"]})
+        (known,) = _read_ranks(offsets, {"replies": row["ranks"]})
+        ranks = np.zeros(len(symbols), known.dtype)
+        ranks[needed] = known
         # NumPy divides by a constant several times faster than it takes the remainder.
-        kind = wanted - wanted // 3 * 3
-        near, far = ranks[wanted + (kind == 0)], ranks[wanted + 2 - (kind == 1)]
-        columns = [kind, symbols[wanted], near, symbols[wanted + 1], far]
+        kind = (wanted - wanted // 3 * 3).astype(np.uint8)
+        near, far = ranks[wanted + (kind == 0)], ranks[1:][wanted + (kind != 1)]
+        columns = [kind, symbols[wanted], near, symbols[1:][wanted], far]
         if compare_prefixes:
             columns.append(window_hashes(symbols, depth)[wanted])
         return columns, []
@@ -209,9 +213,7 @@ def _sort(level: _Level, records: Callable, range_of: Callable, answer: Callable
         if len(columns) > _PREFIX:
             is_new = run_starts(columns[_PREFIX][firsts])
             firsts, record_no = firsts[is_new], (np.cumsum(is_new) - 1)[record_no]
-        unique = np.empty((len(columns), len(firsts)), np.int64)
-        for column, taken in zip(columns, unique):
-            column.take(firsts, out=taken, mode="clip")
+        unique = np.stack([column[firsts] for column in columns], dtype=np.int64)
         ranges = range_of(unique)
         if (ranges[1:] >= ranges[:-1]).all():
             return Question(ranges, unique, [record_no, *notes])
@@ -232,7 +234,8 @@ def _draw(level: _Level, records: Callable, width: int) -> np.ndarray:
         columns, _ = records(row)
         random, size = np.random.default_rng(row["block"]), len(columns[0])
         chosen = random.integers(size, size=random.binomial(size, share))
-        yield pa.record_batch({f"c{i}": column[chosen] for i, column in enumerate(columns)})
+        drawn = np.stack([column[chosen] for column in columns], dtype=np.int64)
+        yield pa.record_batch({f"c{i}": column for i, column in enumerate(drawn)})
 
     schema = ", ".join(f"c{i} long" for i in range(width))
     drawn = map_blocks(level.table.sample(of_blocks, seed=0), some, schema).toArrow()
@@ -246,8 +249,14 @@ def _evenly_spaced(records: np.ndarray, range_count: int) -> np.ndarray:
 
 def _splitters_up_to(records: np.ndarray, splitters: np.ndarray) -> np.ndarray:
     """For each of the sorted ``records``, the number of ``splitters`` that do not exceed it."""
-    places = np.searchsorted(np.rec.fromarrays(records), np.rec.fromarrays(splitters))
-    sizes = np.diff(np.sort(places), prepend=0, append=records.shape[1])
+    # A binary search for all splitters at once, which reads only the records that it probes.
+    places, count = np.zeros(splitters.shape[1], np.int64), records.shape[1]
+    significance = 2 ** np.arange(len(records))[::-1]
+    for bit in reversed(range(count.bit_length())):
+        probes = np.minimum(places + 2**bit, count)
+        is_less = significance @ np.sign(records[:, probes - 1] - splitters) < 0
+        places[is_less] = probes[is_less]
+    sizes = np.diff(np.sort(places), prepend=0, append=count)
     return np.arange(len(sizes)).repeat(sizes)
 
 
@@ -258,7 +267,8 @@ def _offsets(ranks: Replies) -> np.ndarray:
 
 def _read_ranks(offsets: np.ndarray, row: BlockRow) -> tuple[np.ndarray, ...]:
     ranks, (record_no, *notes) = read_replies(row, offsets)
-    return ranks[record_no], *notes
+    # Ranks are looked up at random, which goes the faster the more of them fit the cache.
+    return ranks.astype(np.min_scalar_type(-1 - ranks.max(initial=0)))[record_no], *notes
 
 
 def _read_bytes(length: int, row: BlockRow) -> tuple[np.ndarray, np.ndarray]:
@@ -267,15 +277,14 @@ def _read_bytes(length: int, row: BlockRow) -> tuple[np.ndarray, np.ndarray]:
     The padding keeps every comparison of every level inside the block.
     """
     content, bounds = read_block(row)
-    symbols = np.frombuffer(content + bytes(8 * length + 8), np.uint8).astype(np.int64)
+    symbols = np.frombuffer(content + bytes(8 * length + 8), np.uint8)
     return symbols, np.flatnonzero(window_starts(bounds, length))
 
 
 def _read_byte_triples(length: int, row: BlockRow) -> tuple[np.ndarray, np.ndarray]:
     symbols, wanted = _read_bytes(length, row)
     first, second, third = _sampled_triples(symbols.astype(np.int32))
-    names = first << 16 | second << 8 | third
-    return names.astype(np.int64), _needed_of_sample(len(symbols), wanted)
+    return first << 16 | second << 8 | third, _needed_of_sample(len(symbols), wanted)
 
 
 def _sample(values: np.ndarray) -> np.ndarray:

@@ -26,8 +26,11 @@ _WIDE_ROWS = {
     "parquet.page.size.row.check.min": "1",
 }
 
+# Values that their task has compressed already gain nothing from a codec or a dictionary.
+_PACKED_ROWS = _WIDE_ROWS | {"compression": "uncompressed", "parquet.enable.dictionary": "false"}
 
-def keep(rows: DataFrame) -> DataFrame:
+
+def keep(rows: DataFrame, packed: bool = False) -> DataFrame:
     """Store ``rows``, and have Spark free the shuffle files that led to them right away.
 
     Otherwise these files, each set about as large as the corpus, pile up on the executors' disks
@@ -37,16 +40,18 @@ def keep(rows: DataFrame) -> DataFrame:
     before = conf.get(_FREE_SHUFFLES)
     conf.set(_FREE_SHUFFLES, "true")
     try:
-        return store(rows, options=_WIDE_ROWS)
+        return store(rows, options=_PACKED_ROWS if packed else _WIDE_ROWS)
     finally:
         conf.set(_FREE_SHUFFLES, before)
 
 
-def keep_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+def keep_measured(
+    rows: DataFrame, /, packed: bool = False, **measures: Column
+) -> tuple[DataFrame, dict[str, Any]]:
     """:func:`keep`, also returning aggregates of the rows."""
     seen = Observation()
     named = [column.alias(name) for name, column in measures.items()]
-    return keep(rows.observe(seen, *named)), seen.get
+    return keep(rows.observe(seen, *named), packed), seen.get
 
 
 def shuffle_width(rows: DataFrame, amount: int | None = 0, per_task: int = 1) -> int:
