@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpora import by_id, classes, with_clashing_columns
-from tracelake.llm.embedding_dedup import find_near_duplicate_vectors
+from tracelake.llm.embedding_dedup import _trees_needed, find_near_duplicate_vectors
 
 
 def table(spark, rows):
@@ -41,6 +41,24 @@ def test_a_crowd_larger_than_a_leaf_keeps_every_link_once(spark):
     assert found == expected
 
 
+@pytest.mark.parametrize("typical_cosine, scattered", [(0.97, 0), (0.975, 5000)])
+def test_a_crowd_as_wide_as_the_linking_distance_keeps_every_link(spark, typical_cosine, scattered):
+    random = np.random.default_rng(2)
+    crowd = 1 + random.normal(scale=math.sqrt(1 / typical_cosine - 1), size=(20_000, 64))
+    matrix = np.vstack([crowd, random.normal(size=(scattered, 64))])
+    units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    links = np.hstack([(part @ units.T >= 0.98).sum(axis=1) - 1 for part in np.split(units, 50)])
+    rows = [(i, vector, 0) for i, vector in enumerate(matrix.tolist())]
+    found = by_id(find_near_duplicate_vectors(table(spark, rows)), "n_links")
+    assert sum(count for (count,) in found.values()) == links.sum()
+    assert found == {i: (count,) for i, count in enumerate(links)}
+
+
+def test_deeper_forests_get_more_trees():
+    one_leaf, shallow, deep, deeper = (_trees_needed(10**power, 1024) for power in (3, 5, 7, 9))
+    assert 1 == one_leaf < shallow <= 8 < deep < deeper
+
+
 def test_odd_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]]
     lonely = [*((vector, 1) for vector in unusable * 2), *[([1.0, 2.0], None)] * 2]

@@ -5,8 +5,9 @@ at the median of a random projection, and points close to the median spill to bo
 are compared exactly within the leaves. A pair is counted in the first leaf that it shares, so the
 tasks return counts and spanning links instead of pairs.
 
-A node so tight that most of it would spill stays a leaf of any size. It is compared in tiles of
-bounded size, side by side, so that no link in it is lost.
+A cut through a node that is not much wider than the linking distance would part many links. Such a
+node stays a leaf of any size. It is compared in tiles of bounded size, side by side, so that no
+link in it is lost. Each cut of a wide node still parts a few, so deeper forests get more trees.
 """
 
 from __future__ import annotations
@@ -31,8 +32,16 @@ from tracelake.scratch import release
 # A node is split along the widest of this many directions, if no child gets more than this share.
 _DIRECTIONS, _LARGEST_CHILD = 3, 0.65
 
-# The spill on each side of a median, as a share of the greatest distance that links.
-_SPILL = 0.25
+# As shares of the greatest distance that links: the spill on each side of a median, and the room
+# that a node needs between its median and the quantiles of the largest child in order to be split.
+_SPILL, _CLEARANCE = 0.5, 0.75
+
+# The chance that the tightest cut allowed parts a pair at the threshold. It is the density at the
+# median, 0.15 / _CLEARANCE, times 0.167, the mean excess of a normal gap over both spills.
+_PARTED_BY_CUT = 0.034
+
+# The accepted chance that every tree parts such a pair.
+_PARTED_BY_FOREST = 0.001
 
 
 def find_near_duplicate_vectors(
@@ -42,8 +51,8 @@ def find_near_duplicate_vectors(
 
     Vectors of equal label and length link if they share a leaf and their cosine, in double
     precision, is ``cosine`` or more. Identical ones always do. Of each component of the links, the
-    smallest id is kept. With the defaults a pair right at the threshold is missed less than once
-    in a hundred times even by trees of twenty levels.
+    smallest id is kept. There are at least ``trees`` trees, and as many as the largest label needs
+    for a pair right at the threshold to be missed an estimated once in a thousand times at most.
 
     A vector links with nothing if it or its label is null, or if it is empty, zero, or has a null
     or non-finite component. Null and repeated ids are treated as in :func:`one_row_per_id`, other
@@ -62,21 +71,23 @@ def find_near_duplicate_vectors(
     points = keep(vectors.where(is_usable).groupBy("label", "embedding").agg(
         F.min("id").alias("node"), F.count("*").alias("copies")
     ))
-    spill = _SPILL * math.sqrt(2 - 2 * cosine)
-    leaves = _grow_forest(points, trees, leaf_size, spill, seed)
+    roots = points.groupBy("label", F.size("embedding")).count()
+    trees = max(trees, _trees_needed(roots.agg(F.max("count")).first()[0] or 0, leaf_size))
+    leaves = _grow_forest(points, trees, leaf_size, math.sqrt(2 - 2 * cosine), seed)
 
-    tile, other = F.pmod(F.xxhash64("node"), "tiles"), F.col("other")
+    tile, other = F.col("tile"), F.col("other")
     summaries = (
-        points.join(leaves, "node")
+        points.join(_deal_tiles(leaves, leaf_size), "node")
         .select("*", F.inline("places"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+        .where(F.col("partners") > 0)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
         .select(
             "node", "copies", "embedding", "label", "leaf",
             F.col("places.leaf").alias("leaves"),
             F.size("embedding").alias("width"),
             F.least(tile, other).alias("low_tile"),
             F.greatest(tile, other).alias("high_tile"),
-            tile.alias("tile"),
+            "tile",
         )
         .groupBy("leaf", "label", "width", "low_tile", "high_tile")
         .applyInArrow(lambda leaf: _compare(leaf, cosine), LINK_SUMMARY)
@@ -90,10 +101,19 @@ def find_near_duplicate_vectors(
     )
 
 
+def _trees_needed(size: int, leaf_size: int) -> int:
+    """Enough trees for a root of ``size`` points, even if all its cuts are as tight as allowed."""
+    if size <= leaf_size:
+        return 1
+    depth = math.ceil(math.log(leaf_size / size, _LARGEST_CHILD))
+    return math.ceil(math.log(_PARTED_BY_FOREST, 1 - (1 - _PARTED_BY_CUT) ** depth))
+
+
 def _grow_forest(
-    points: DataFrame, trees: int, leaf_size: int, spill: float, seed: int
+    points: DataFrame, trees: int, leaf_size: int, distance: float, seed: int
 ) -> DataFrame:
-    """``(node, places)``: the leaves that hold each point, with the number of tiles of each."""
+    """``(node, leaves)``: the leaves that hold each point, for links up to ``distance`` long."""
+    spill = _SPILL * distance
     arrivals = points.withColumn("tree", F.explode(F.lit(list(range(trees))))).select(
         "node", "tree", F.xxhash64("label", F.size("embedding"), "tree").alias("cell")
     )
@@ -106,7 +126,7 @@ def _grow_forest(
         direction.alias("direction"),
         at[1].alias("median"),
     )))
-    is_split = (F.col("size") > leaf_size) & (F.col("cut.clearance") > spill)
+    is_split = (F.col("size") > leaf_size) & (F.col("cut.clearance") > _CLEARANCE * distance)
     offset = F.col("heights")[F.col("cut.direction")] - F.col("cut.median")
     sides = F.array_compact(F.array(F.when(offset <= spill, 0), F.when(offset > -spill, 1)))
 
@@ -130,17 +150,48 @@ def _grow_forest(
             .select("node", "tree", F.xxhash64("cell", "side").alias("cell"))
         )
 
-    place = F.struct(F.col("cell").alias("leaf"), F.ceil(F.col("size") / leaf_size).alias("tiles"))
     leaves = keep(
         reduce(DataFrame.union, stored[::2])
         .join(reduce(DataFrame.union, settled), "cell")
         .groupBy("node")
-        .agg(F.collect_list(place).alias("places"))
+        .agg(F.collect_list("cell").alias("leaves"))
     )
     release(*stored)
     return leaves
 
 
+def _deal_tiles(leaves: DataFrame, leaf_size: int) -> DataFrame:
+    """``(node, places)``: in each ``leaf``, a point's ``tile`` meets the first ``partners`` tiles.
+
+    Every tree finds much the same crowd. So in a large leaf, the largest set of points that have
+    met in one earlier leaf takes the last tiles, and those are not compared with each other.
+    """
+    leaf, first, size = F.col("leaf"), F.col("first"), F.col("size")
+    members = leaves.select(
+        "node", F.array_min("leaves").alias("first"), F.explode("leaves").alias("leaf")
+    )
+    met = F.max(F.when(first < leaf, F.struct("count", "first")))
+    crowds = keep(
+        members.groupBy("leaf", "first").count()
+        .groupBy("leaf")
+        .agg(F.sum("count").alias("size"), met.alias("met"))
+        .where(size > leaf_size)
+    )
+    has_met, met_count = first == F.col("met.first"), F.coalesce("met.count", F.lit(0))
+    new_tiles = F.coalesce(F.ceil((size - met_count) / leaf_size), F.lit(1))
+    met_tiles, lot = F.ceil(met_count / leaf_size), F.xxhash64("node")
+    tile = F.when(has_met, new_tiles + F.pmod(lot, met_tiles)).otherwise(F.pmod(lot, new_tiles))
+    partners = F.when(has_met, new_tiles).otherwise(new_tiles + met_tiles)
+    place = F.struct("leaf", tile.alias("tile"), partners.alias("partners"))
+    places = keep(
+        members.join(crowds, "leaf", "left")
+        .groupBy("node")
+        .agg(F.collect_list(place).alias("places"))
+    )
+    release(crowds)
+    return places
+
+
 def _matrix(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Vectors of equal length, each scaled by a power of two so that its squares stay in range."""
     matrix = pc.list_flatten(embeddings).to_numpy().reshape(len(embeddings), -1)
