@@ -2,21 +2,26 @@ import random
 
 import pytest
 
-from tests.llm.corpora import by_id, documents, given_texts, with_odd_ids
+from tests.llm.corpora import by_id, documents, given_texts, prose, with_odd_ids
 from tracelake.llm.line_dedup import remove_repeated_lines
 
 
+def count_words(lines):
+    return sum(len(line.encode().split()) for line in lines)
+
+
 def brute_force(texts, min_lines):
     seen, expected = set(), {}
     for doc_id, text in sorted(texts.items()):
         lines = [] if text is None else text.split("\n")
         filled = [(i, bare) for i, line in enumerate(lines) if (bare := line.strip(" \t\v\f\r"))]
         doomed = set()
-        for start in range(len(filled) - min_lines + 1):
-            numbers, run = zip(*filled[start : start + min_lines])
-            if run in seen:
-                doomed.update(range(numbers[0], numbers[-1] + 1))
-            seen.add(run)
+        for length in range(1, min_lines + 1):
+            for start in range(len(filled) - length + 1):
+                numbers, run = zip(*filled[start : start + length])
+                if run in seen and (length == min_lines or count_words(run) > 50):
+                    doomed.update(range(numbers[0], numbers[-1] + 1))
+                seen.add(run)
         kept = text and "\n".join(line for i, line in enumerate(lines) if i not in doomed)
         firsts, lasts = (sorted(i for i in doomed if i + step not in doomed) for step in (-1, 1))
         expected[doc_id] = (kept, len(lines), len(doomed), list(zip(firsts, lasts)))
@@ -31,6 +36,33 @@ def test_a_later_run_goes_and_shorter_repeats_stay(spark):
     }
 
 
+def test_a_passage_of_over_fifty_words_goes_however_few_lines_it_has(spark):
+    line, top, bottom = prose(0, 51), prose(1, 25), prose(2, 26)
+    fifties = f"{prose(3, 50)}\n{{}}\n{prose(4, 25)}\n{prose(5, 25)}"
+    texts = {
+        1: line,
+        2: f"{top}\n{bottom}",
+        3: line,
+        4: f"a\n {line}\r\nb",
+        5: f"c\n{top}\n\n{bottom}\nd\n{top}",
+        6: f"{line}\nb",
+        7: f"{prose(6, 60)}\n{prose(6, 60)}",
+        8: fifties.format("e"),
+        9: fifties.format("f"),
+    }
+    assert by_id(remove_repeated_lines(documents(spark, texts.items()))) == {
+        1: (line, 1, 0, []),
+        2: (texts[2], 2, 0, []),
+        3: ("", 1, 1, [(0, 0)]),
+        4: ("a\nb", 3, 1, [(1, 1)]),
+        5: (f"c\nd\n{top}", 6, 3, [(1, 3)]),
+        6: ("", 2, 2, [(0, 1)]),
+        7: (prose(6, 60), 2, 1, [(1, 1)]),
+        8: (texts[8], 4, 0, []),
+        9: (texts[9], 4, 0, []),
+    }
+
+
 @pytest.mark.parametrize("min_lines, gram_lines", [(3, 2), (1, 1), (6, 2)])
 def test_removal_equals_brute_force(spark, data_dir, min_lines, gram_lines):
     chance = random.Random(0)

@@ -5,6 +5,9 @@ selects the least hash of each window. Two equal runs of ``min_lines`` lines hol
 they are guaranteed to select the same fingerprint. Positions that share a fingerprint are extended
 both ways to every run of ``min_lines`` around them, and each run is compared with the earliest of
 its kind. That takes one aggregate and one join however often a run occurs, never a list of pairs.
+
+A line can be a whole paragraph, so a run of fewer lines counts too if it has ``min_words`` words.
+It holds no whole window; each such run is therefore a fingerprint of its own.
 """
 
 from __future__ import annotations
@@ -13,18 +16,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracelake.functions.columns import computed_once, let
-from tracelake.llm.corpus import one_row_per_id, texts
+from tracelake.llm.corpus import WORD, one_row_per_id, texts
 from tracelake.llm.steps import keep
 from tracelake.scratch import release
 
 _PADDING = " \t\x0b\x0c\r"
 
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, gram_lines: int = 2) -> DataFrame:
+def remove_repeated_lines(
+    docs: DataFrame, min_lines: int = 3, gram_lines: int = 2, min_words: int = 51
+) -> DataFrame:
     """``(doc_id, text, n_lines, n_removed, runs)`` with later repeats of line runs deleted.
 
-    A line goes if it is in a run of ``min_lines`` lines that also starts at an earlier place, by
-    ``doc_id`` and then line number. The earlier run may be in the same document and may overlap.
+    A line goes if it is in a run of at least ``min_lines`` lines, or of at least ``min_words``
+    words in however few lines, that also starts at an earlier place, by ``doc_id`` and then line
+    number. The earlier run may be in the same document and may overlap.
     Lines are compared without their padding. Blank lines do not count, and go only if they lie
     inside a deleted run. ``runs`` has the ``first`` and ``last`` line, from 0, of each maximal gap.
 
@@ -35,7 +41,7 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, gram_lines: int =
     if not 1 <= gram_lines <= min_lines:
         raise ValueError("gram_lines must be between 1 and min_lines")
     docs = one_row_per_id(texts(docs))
-    positions = keep(_winnow(docs, min_lines, gram_lines))
+    positions = keep(_winnow(docs, min_lines, gram_lines, min_words))
     # Both aggregates are stored, which lets Spark split the join of a very common fingerprint.
     shared = keep(positions.groupBy("fingerprint").count().where(F.col("count") > 1))
     runs = keep(_extend(positions.join(shared, "fingerprint", "left_semi"), min_lines))
@@ -56,17 +62,22 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, gram_lines: int =
     return _delete(docs.join(doomed, "doc_id", "left"))
 
 
-def _winnow(docs: DataFrame, min_lines: int, gram_lines: int) -> DataFrame:
+def _winnow(docs: DataFrame, min_lines: int, gram_lines: int, min_words: int) -> DataFrame:
     """Each selected fingerprint with the lines around it, as far as a match can need them."""
     window = min_lines - gram_lines + 1
     lines, grams = F.col("lines"), F.col("grams")
 
     def hashed(line: Column, number: Column) -> Column:
         bare = F.btrim(line, F.lit(_PADDING))
-        return F.when(bare != "", F.struct(F.xxhash64(bare).alias("hash"), number.alias("number")))
+        return F.when(bare != "", F.struct(
+            F.xxhash64(bare).alias("hash"),
+            number.alias("number"),
+            F.regexp_count(line, F.lit(WORD)).alias("words"),
+        ))
 
     def starts(length: int) -> Column:
-        return F.sequence(F.lit(0), F.size(lines) - length)
+        last = F.size(lines) - length
+        return F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array())
 
     def least_of_window(start: Column) -> Column:
         seen = _elements(grams, start, window)
@@ -76,16 +87,26 @@ def _winnow(docs: DataFrame, min_lines: int, gram_lines: int) -> DataFrame:
         around = F.array_compact(_elements(lines, pick - window + 1, window - 1 + min_lines))
         return F.struct(grams[pick].alias("fingerprint"), around.alias("around"))
 
+    def wordy_runs(length: int) -> Column:
+        def if_wordy(start: Column) -> Column:
+            run = _elements(lines, start, length)
+            words = sum(lines[start + step]["words"] for step in range(length))
+            # The length keeps a run from sharing a fingerprint with the gram of the same lines.
+            fingerprint = F.xxhash64(run["hash"], F.lit(length)).alias("fingerprint")
+            return F.when(words >= min_words, F.struct(fingerprint, run.alias("around")))
+
+        return F.array_compact(F.transform(starts(length), if_wordy))
+
     every_line = F.array_compact(F.transform(F.split("text", "\n"), hashed))
     every_gram = F.transform(
         starts(gram_lines), lambda start: F.xxhash64(_elements(lines, start, gram_lines)["hash"])
     )
     picks = F.array_distinct(F.transform(starts(min_lines), least_of_window))
+    positions = F.concat(F.transform(picks, position), *map(wordy_runs, range(1, min_lines)))
     return (
         docs.select("doc_id", computed_once(every_line).alias("lines"))
-        .where(F.size(lines) >= min_lines)
         .withColumn("grams", computed_once(every_gram))
-        .select("doc_id", F.inline(F.transform(picks, position)))
+        .select("doc_id", F.inline(positions))
     )
 
 
@@ -98,14 +119,18 @@ def _elements(values: Column, start: Column, length: int) -> Column:
 
 
 def _extend(positions: DataFrame, min_lines: int) -> DataFrame:
-    """Every way of growing a position, to the left and to the right, into a run of full length."""
-    start = F.explode(F.sequence(F.lit(1), F.size("around") - min_lines + 1))
-    run = F.slice("around", F.col("start"), min_lines)
+    """Every way of growing a position, to the left and to the right, into a run of full length.
+
+    A position with fewer lines was selected for its words, and is a run as it stands.
+    """
+    length = F.least(F.size("around"), F.lit(min_lines))
+    start = F.explode(F.sequence(F.lit(1), F.size("around") - length + 1))
+    run = F.slice("around", F.col("start"), length)
     return positions.withColumn("start", start).select(
         "doc_id",
         run["hash"].alias("hashes"),
         run[0]["number"].alias("first"),
-        run[min_lines - 1]["number"].alias("last"),
+        run[length - 1]["number"].alias("last"),
     )
 
 

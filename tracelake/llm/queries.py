@@ -36,7 +36,7 @@ def _occurrences(values: Column, wanted: str) -> Column:
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the runs of three or more lines that occurred earlier."""
+    """Each document without the runs of three or more lines, or over 50 words, seen earlier."""
     cleaned = remove_repeated_lines(_documents(spark, data_dir))
     return cleaned.withColumn("n_runs", F.size("runs").cast("long")).drop("runs")
 
