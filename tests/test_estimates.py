@@ -162,6 +162,37 @@ def test_clustering_copes_with_fewer_stacks_than_families(spark):
     assert families.cluster_crash_reports(stage(spark, [report(3)])).count() == 0
 
 
+def test_dense_centres_do_not_grow_with_the_number_of_methods(spark, monkeypatch):
+    def recorded(**settings):
+        dimensions.append(settings["numFeatures"])
+        return hashing(**settings)
+
+    def stack(n):
+        shared = [frame(f"shared {n % 2} {i}") for i in range(200)]
+        return shared + [frame(f"own {n} {i}") for i in range(30)]
+
+    dimensions, hashing = [], families.HashingTF
+    monkeypatch.setattr(families, "HashingTF", recorded)
+    rows = [report(n, stack=stack(n)) for n in range(70)]
+    found = by_key(families.cluster_crash_reports(stage(spark, rows + rows[:5]), families=2))
+    assert {found[0], found[1]} == {(0, 35), (1, 35)}
+    assert found == {n: found[n % 2] for n in range(70)}
+    assert max(dimensions) <= 2**14
+
+
+def test_refining_moves_paths_until_each_is_nearest_to_its_own_centre(spark):
+    rows = [(list(range(n, n + 6)), 1 + n % 2, 4 if n else 7) for n in range(6)]
+    vectors = np.array([[m in methods for m in range(11)] for methods, *_ in rows], dtype=float)
+    weights, expected = (np.array([row[i] for row in rows]) for i in (1, 2))
+    for _ in range(10):
+        centres = [np.average(vectors, 0, weights * (expected == no)) for no in (4, 7)]
+        expected = np.array([4, 7])[((vectors[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)]
+    paths = spark.createDataFrame(rows, "methods array<int>, count long, family int")
+    refined = families.refine_families(paths, tolerance=1e-3).orderBy("methods").collect()
+    assert [(row.methods, row["count"]) for row in refined] == [row[:2] for row in rows]
+    assert [row.family for row in refined] == expected.tolist() != [row[2] for row in rows]
+
+
 def test_a_quiet_scanner_scores_above_every_ordinary_address(spark, data_dir):
     # A made-up scanner: few reports, at night, each with another route and agent.
     draw = random.Random(3)

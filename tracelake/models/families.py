@@ -4,25 +4,32 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import HashingTF
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracelake.functions import fields
+from tracelake.functions.columns import sum_where
 from tracelake.operators.traces import distinct_reports
-from tracelake.scratch import materialize, store_measured
+from tracelake.scratch import materialize, release, store, store_measured
 
 _PIECES_PER_PATH, _FEATURES_PER_METHOD = 4, 8
 _UNTIL_CONVERGED = 2**31 - 1
 
+# Spark's k-means collects every centre as a dense vector in each of its passes.
+_MOST_DENSE_FEATURES = 1 << 14
+
 
 def cluster_crash_reports(
     reports: DataFrame, families: int = 20, tolerance: float = 1e-3, seed: int = 0
 ) -> DataFrame:
     """``(report_id, cluster_no, cluster_reports)`` by k-means on the set of methods in each stack.
 
-    There are several hashed features per method, so few share one. Each distinct set is fitted
-    once, weighted by its reports, until no centre moves by more than ``tolerance``. Reports
-    without a stack are left out.
+    Each distinct set is fitted once, weighted by its reports, until no centre moves by more than
+    ``tolerance``. Reports without a stack are left out.
+
+    There are several hashed features per method, so few share one. Where that would make dense
+    centres too large, a fit on fewer features is only the start, and :func:`refine_families` goes
+    on from it with a dimension for every method.
     """
     classes, names = fields.stack("ClassName"), fields.stack("MethodName")
     # Hashes stand in for the long names, which makes the sets cheap to sort and to shuffle.
@@ -40,7 +47,8 @@ def cluster_crash_reports(
     # into pieces of similar weight makes it draw paths about as often as they occur.
     pieces = F.ceil(_PIECES_PER_PATH * F.col("count") / seen["mean"]).cast("int")
     weights = F.explode(F.array_repeat(F.col("count") / pieces, pieces))
-    dimensions = _FEATURES_PER_METHOD * paths.select(F.explode("methods")).distinct().count()
+    needed = _FEATURES_PER_METHOD * paths.select(F.explode("methods")).distinct().count()
+    dimensions = min(needed, _MOST_DENSE_FEATURES)
     vectors = HashingTF(inputCol="methods", outputCol="features", numFeatures=dimensions)
     # The row solver keeps vectors sparse, and copes with fewer distinct paths than families.
     k_means = KMeans(
@@ -49,12 +57,69 @@ def cluster_crash_reports(
     model = k_means.fit(vectors.transform(paths).withColumn("weight", weights))
 
     def with_family(rows: DataFrame) -> DataFrame:
-        return model.transform(vectors.transform(rows))
+        predicted = model.transform(vectors.transform(rows))
+        return predicted.select(*rows.columns, F.col("prediction").alias("family"))
 
-    sizes = with_family(paths).groupBy("prediction").agg(F.sum("count").alias("reports"))
+    if dimensions < needed:
+        paths = refine_families(with_family(paths), tolerance)
+        stacks = stacks.join(paths.drop("count"), "methods")
+    else:
+        paths, stacks = with_family(paths), with_family(stacks)
+    sizes = paths.groupBy("family").agg(F.sum("count").alias("reports"))
     return (
-        with_family(stacks)
-        .join(F.broadcast(sizes), "prediction", "left")  # one row per family
-        .select("report_id", "prediction", "reports")
+        stacks.join(F.broadcast(sizes), "family", "left")  # one row per family
+        .select("report_id", "family", "reports")
         .toDF("report_id", "cluster_no", "cluster_reports")
     )
+
+
+def refine_families(paths: DataFrame, tolerance: float) -> DataFrame:
+    """Go on with k-means from ``(methods, count, family)`` until no centre moves by ``tolerance``.
+
+    The centres are a table with a row per method, which is joined and never collected or broadcast.
+    A pass hands back only a few numbers per family.
+    """
+    paths = store(paths.withColumn("path", F.monotonically_increasing_id()))
+    sizes, centres = _centres(paths)
+    while True:
+        earlier_paths, earlier_sizes, earlier = paths, sizes, centres
+        paths = store(_with_nearest_family(paths, sizes, centres))
+        sizes, centres = _centres(paths)
+        squared_shifts = (
+            centres.alias("now").join(earlier.hint("merge").alias("then"), "method").agg(*(
+                F.sum((F.col(f"now.in_{no}") / n - F.col(f"then.in_{no}") / earlier_sizes[no]) ** 2)
+                for no, n in sizes.items()
+            ))
+        ).first()
+        release(earlier_paths, earlier)
+        if max(squared_shifts) <= tolerance**2:
+            release(centres)
+            return paths.drop("path")
+
+
+def _centres(paths: DataFrame) -> tuple[dict[int, int], DataFrame]:
+    """The reports of each family, and per method how many of them hold it, as ``in_<family>``."""
+    sizes = dict(paths.groupBy("family").agg(F.sum("count")).collect())
+    holders = (
+        sum_where(F.col("family") == no, F.col("count")).alias(f"in_{no}") for no in sorted(sizes)
+    )
+    members = paths.select("family", "count", F.explode("methods").alias("method"))
+    return sizes, store(members.groupBy("method").agg(*holders))
+
+
+def _with_nearest_family(paths: DataFrame, sizes: dict[int, int], centres: DataFrame) -> DataFrame:
+    numbers = sorted(sizes)
+    norms = centres.agg(*(F.sum(F.col(f"in_{no}") ** 2) for no in numbers)).first()
+
+    def choice(no: int, norm: float) -> Column:
+        # The squared distance less the path's own length, which is the same for every centre.
+        distance = norm / sizes[no] ** 2 - 2 * F.sum(f"in_{no}") / sizes[no]
+        return F.struct(distance.alias("distance"), F.lit(no).alias("family"))
+
+    nearest = F.array_min(F.array(*map(choice, numbers, norms)))["family"]
+    return (
+        paths.select("path", "count", F.explode("methods").alias("method"))
+        .join(centres.hint("merge"), "method")
+        .groupBy("path", "count")
+        .agg(F.sort_array(F.collect_list("method")).alias("methods"), nearest.alias("family"))
+    )
