@@ -132,6 +132,20 @@ def test_page_rank_equals_power_iteration(spark, draw):
     assert found == pytest.approx(power_iteration(nodes, weights, 0.85), rel=1e-10)
 
 
+def test_page_rank_never_broadcasts_scores_or_edges(spark, monkeypatch, capsys):
+    def explained(rows):
+        rows.collect()
+        rows.explain()
+        return store(rows)
+
+    store = graphs.store
+    monkeypatch.setattr(graphs, "store", explained)
+    rows = [("a", "b", 1), ("b", "a", 3)]
+    found = graphs.page_rank(table(spark, rows, "source string, target string, weight long"))
+    assert by_key(found) == pytest.approx({"a": 0.5, "b": 0.5})
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_method_rank_follows_calls_from_the_later_frame_to_the_earlier(spark):
     paths = {1: "abab", 2: "ccad", 3: "e", 4: "", 5: "ad"}
     rows = [report(n, stack=[frame(name) for name in path]) for n, path in paths.items()]

@@ -133,29 +133,31 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-12)
     # Each node also has an edge that carries its earlier terms along. A pass thus reads the one
     # before it only once, and the passes of a job share one shuffle of the edges.
     edges = store(
-        links.join(nodes, F.col("source") == F.col("node"))
+        links.join(nodes.hint("merge"), F.col("source") == F.col("node"))
         .select("node", "target", damping * F.col("weight") / F.col("sent"), F.lit(0.0))
         .union(nodes.select("node", "node", F.lit(0.0), F.lit(1.0)))
         .toDF("node", "target", "share", "carry")
     )
+    # Left to itself, Spark would collect the scores of every pass in order to broadcast them.
+    shuffled_edges = edges.hint("merge")
     settled, term, next_term = F.col("settled"), F.col("term"), F.col("next_term")
     stored, ratio = nodes, 0.0
     state = nodes.select("node", F.lit(0.0), F.lit(0.0), F.lit(1.0))
     while True:
         for _ in range(_PASSES_PER_JOB):
-            state = state.toDF("node", "settled", "term", "next_term").join(edges, "node")
+            state = state.toDF("node", "settled", "term", "next_term").join(shuffled_edges, "node")
             state = state.groupBy(F.col("target").alias("node")).agg(
                 F.sum((settled + term) * F.col("carry")).alias("settled"),
                 F.sum(next_term * F.col("carry")).alias("term"),
                 F.sum(next_term * F.col("share")).alias("next_term"),
             )
         mass = settled + term / (1 - ratio)
-        state, seen = store_measured(
-            state,
-            mass=F.sum(mass),
-            residual=F.sum(F.abs(next_term - ratio * term)) / (1 - ratio),
-            ratio=F.try_divide(F.sum(next_term), F.sum(term)),
-        )
+        state = store(state)
+        seen = state.agg(
+            F.sum(mass).alias("mass"),
+            (F.sum(F.abs(next_term - ratio * term)) / (1 - ratio)).alias("residual"),
+            F.try_divide(F.sum(next_term), F.sum(term)).alias("ratio"),
+        ).first()
         release(stored)
         if not seen["mass"] or 2 * seen["residual"] <= tolerance * (1 - damping) * seen["mass"]:
             release(links, edges)
