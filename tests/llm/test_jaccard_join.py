@@ -7,10 +7,12 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm.corpora import by_id, classes, documents, prose, stated_in_sql, with_odd_ids
+from tracelake import scratch
 from tracelake.llm.components import link_classes
 from tracelake.llm.divide_skip import merge_skip
 from tracelake.llm.jaccard_join import find_similar_documents
 from tracelake.llm.queries import similar_documents
+from tracelake.session import session_with
 
 
 def brute_force(texts, percent, length):
@@ -66,6 +68,26 @@ def test_the_searches_for_a_crowd_grow_only_with_its_size(spark, monkeypatch):
     assert searches[0] < 5 * len(texts)
 
 
+def test_small_steps_do_not_write_a_file_for_every_shuffle_partition(spark, monkeypatch):
+    def counted(rows, **options):
+        table = store(rows, **options)
+        files.append(len(table.inputFiles()))
+        return table
+
+    files, store, cores = [], scratch.store, spark.sparkContext.defaultParallelism
+    for module in ("scratch", "llm.steps", "operators.graphs"):
+        monkeypatch.setattr(f"tracelake.{module}.store", counted)
+    wide = session_with(spark, {
+        "spark.sql.shuffle.partitions": str(5 * cores),
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    })
+    texts = [f"{prose(number // 2, 60)} end{number}" for number in range(400)]
+    found = find_similar_documents(documents(wide, enumerate(texts)))
+    assert by_id(found, "component_id") == {n: (n - n % 2,) for n in range(400)}
+    # Only the two searches of the shards are as wide as the session.
+    assert sum(count > cores for count in files) <= 2
+
+
 @pytest.mark.parametrize("texts", [{}, {1: None, 2: ""}])
 def test_tables_without_words_have_no_links(spark, texts):
     found = find_similar_documents(documents(spark, texts.items()))

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracelake.llm.steps import keep
-from tracelake.operators.graphs import connected_components
+from tracelake.llm.steps import fitted, keep
+from tracelake.operators.graphs import ROWS_PER_BLOCK, connected_components
 
 # A task reports, for each ``node`` it linked, how many ``links`` it counted and a ``leader`` that
 # the node is connected to. That is one row per node, however many pairs the task has linked.
@@ -18,7 +18,7 @@ def components(summaries: DataFrame) -> DataFrame:
     edges = summaries.select(
         F.col("node").cast("string").alias("left"), F.col("leader").cast("string").alias("right")
     )
-    placed = connected_components(edges)
+    placed = connected_components(edges, edge_count=summaries.count())
     return placed.select(*(F.col(name).cast("long") for name in placed.columns))
 
 
@@ -29,10 +29,12 @@ def link_classes(members: DataFrame, summaries: DataFrame) -> DataFrame:
     ``node`` is the smallest id of those. If it can link with nothing, both are null. The
     ``summaries`` are read more than once, so they should be stored.
     """
-    placed = components(summaries)
-    smallest = keep(placed.groupBy("component").agg(F.min("node").alias("smallest")))
+    placed, count = components(summaries), summaries.count()
+    smallest = placed.groupBy("component").agg(F.min("node").alias("smallest"))
+    smallest = keep(fitted(smallest, count, ROWS_PER_BLOCK))
     totals = summaries.groupBy("node").agg(F.sum("links").alias("links"))
-    linked = keep(placed.join(smallest, "component").drop("component").join(totals, "node"))
+    linked = placed.join(smallest, "component").drop("component").join(totals, "node")
+    linked = keep(fitted(linked, count, ROWS_PER_BLOCK))
     return members.join(linked, "node", "left").withColumns({
         "n_links": F.coalesce("links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1,
         "component_id": F.coalesce("smallest", "node", "id"),

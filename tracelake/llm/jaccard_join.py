@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import itertools
 from bisect import bisect_left
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -32,6 +32,7 @@ from tracelake.llm.blocks import (
     KEY_BITS,
     RANGE_KEYS,
     BlockRow,
+    Blocks,
     count_keys,
     map_blocks,
     pack_blocks,
@@ -42,7 +43,7 @@ from tracelake.llm.blocks import (
 from tracelake.llm.components import LINK_SUMMARY, components, link_classes
 from tracelake.llm.corpus import one_row_per_id, text_or_empty, texts
 from tracelake.llm.divide_skip import InvertedIndex
-from tracelake.llm.steps import keep, keep_measured, shuffle_width
+from tracelake.llm.steps import fitted, keep, keep_measured, shuffle_width
 from tracelake.scratch import release
 
 SHARD_POSTINGS = 200_000
@@ -50,6 +51,8 @@ SHARD_POSTINGS = 200_000
 # What a set costs a shard besides its postings, which also bounds the number of its sets.
 _SET_OVERHEAD = 50
 
+_BLOCKS_PER_TASK, _SHARDS_PER_TASK = 4, 4
+
 
 class _Node(NamedTuple):
     shard: int
@@ -81,19 +84,27 @@ def find_similar_documents(
     """
     if not 0 < percent <= 100 or words < 1:
         raise ValueError("percent must be from 1 to 100, and words positive")
-    sets = _shingle_sets(one_row_per_id(texts(docs)), percent, words, block_bytes)
+    content = text_or_empty().cast("binary").alias("content")
+    contents = one_row_per_id(texts(docs)).select(F.col("doc_id").alias("id"), content)
+    blocks = pack_blocks(contents, block_bytes)
+    sets = _shingle_sets(blocks, percent, words)
+    distinct_sets = sets.where(F.col("shared").isNotNull()).groupBy("digest").agg(
+        F.min("id").alias("node"),
+        F.count("*").alias("copies"),
+        F.first("size").alias("size"),
+        F.first("shared").alias("shared"),
+    )
     nodes, seen = keep_measured(
-        sets.where(F.col("shared").isNotNull()).groupBy("digest").agg(
-            F.min("id").alias("node"),
-            F.count("*").alias("copies"),
-            F.first("size").alias("size"),
-            F.first("shared").alias("shared"),
-        ),
+        fitted(distinct_sets, blocks.count, _BLOCKS_PER_TASK),
         postings=F.sum(F.size("shared") + _SET_OVERHEAD),
     )
+
+    def keep_routing(rows: DataFrame) -> DataFrame:
+        return keep(fitted(rows, seen["postings"], _SHARDS_PER_TASK * shard_postings))
+
     width = shuffle_width(nodes, seen["postings"], shard_postings // 2)
     heads = keep(_heads(nodes, percent, width))
-    search = partial(_search, nodes, percent, width, shard_postings)
+    search = partial(_search, nodes, percent, width, shard_postings, keep_routing)
     if count_links:
         summaries = search(heads, pilots_only=False)
     else:
@@ -121,7 +132,7 @@ def shingles(text: bytes, words: int) -> np.ndarray:
     return combined[run_starts(combined)]
 
 
-def _shingle_sets(docs: DataFrame, percent: int, words: int, block_bytes: int) -> DataFrame:
+def _shingle_sets(blocks: Blocks, percent: int, words: int) -> DataFrame:
     """Each set's size and digest and, if it can link at all, its shared shingles, rarest first."""
 
     def sets_of(row: BlockRow) -> tuple[list[np.ndarray], np.ndarray]:
@@ -144,11 +155,9 @@ def _shingle_sets(docs: DataFrame, percent: int, words: int, block_bytes: int) -
             "shared": pa.array(shared, pa.list_(pa.int64())),
         })
 
-    content = text_or_empty().cast("binary").alias("content")
-    blocks = pack_blocks(docs.select(F.col("doc_id").alias("id"), content), block_bytes)
     counts = count_keys(blocks, lambda row: sets_of(row)[1], bytes_per_key=6, range_keys=RANGE_KEYS)
     sets = keep(map_blocks(
-        blocks.table.join(counts.by_block(), "block", "left"),
+        fitted(blocks.table.join(counts.by_block(), "block", "left"), blocks.count, per_task=1),
         describe,
         "id long, size long, digest binary, shared array<long>",
     ))
@@ -176,9 +185,12 @@ def _heads(nodes: DataFrame, percent: int, width: int) -> DataFrame:
     )
 
 
-def _in_parts(rows: DataFrame, key: str, most_postings: int) -> DataFrame:
+def _in_parts(
+    rows: DataFrame, key: str, most_postings: int, keep_routing: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     """``rows`` with the number of ``parts`` that their key needs, and the ``part`` they are in."""
-    parts = keep(rows.groupBy(key).agg(F.ceil(F.sum("postings") / most_postings).alias("parts")))
+    needed = F.ceil(F.sum("postings") / most_postings)
+    parts = keep_routing(rows.groupBy(key).agg(needed.alias("parts")))
     return rows.join(parts, key).withColumn("part", F.pmod(F.xxhash64("node", key), "parts"))
 
 
@@ -187,20 +199,22 @@ def _search(
     percent: int,
     width: int,
     shard_postings: int,
+    keep_routing: Callable[[DataFrame], DataFrame],
     heads: DataFrame,
     pilots_only: bool,
 ) -> DataFrame:
     """The stored link summaries of searching all shards, or just one of each overfull home."""
     homed = heads.withColumn("home", F.coalesce("crowd", "home"))
     shard = F.xxhash64("home", "part")
-    indexed = _in_parts(homed, "home", shard_postings).withColumn("shard", shard)
+    indexed = _in_parts(homed, "home", shard_postings, keep_routing).withColumn("shard", shard)
     if pilots_only:
         indexed = indexed.where((F.col("parts") > 1) & (F.col("part") == 0))
     # A crowd is one route however many shards it has, so leaving it out costs no more than a shard.
     route = F.coalesce("crowd", "shard").alias("route")
-    indexed = keep(indexed.select("node", "shard", route, "index_prefix"))
-    directory = keep(indexed.select("route", F.explode("index_prefix").alias("token")).distinct())
-    visits = keep(
+    indexed = keep_routing(indexed.select("node", "shard", route, "index_prefix"))
+    tokens = indexed.select("route", F.explode("index_prefix").alias("token"))
+    directory = keep_routing(tokens.distinct())
+    visits = keep_routing(
         heads.select("node", "crowd", "postings", F.explode("query_prefix").alias("token"))
         .join(directory, "token")
         .where(~F.col("route").eqNullSafe(F.col("crowd")))
@@ -209,8 +223,8 @@ def _search(
     )
 
     # The queries of a busy route are split too, and each part gets a copy of the route's shards.
-    visits = _in_parts(visits, "route", shard_postings // 2)
-    tiles = keep(
+    visits = _in_parts(visits, "route", shard_postings // 2, keep_routing)
+    tiles = keep_routing(
         visits.select("route", "part").distinct()
         .join(indexed.select("route", "shard").distinct(), "route")
     )

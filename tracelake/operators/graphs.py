@@ -27,21 +27,25 @@ ROWS_PER_BLOCK = 1_000_000
 _PASSES_PER_JOB = 8
 
 
-def connected_components(edges: DataFrame, rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
+def connected_components(
+    edges: DataFrame, rows_per_block: int = ROWS_PER_BLOCK, edge_count: int | None = None
+) -> DataFrame:
     """``(node, component)`` for the undirected graph of the string columns ``left``, ``right``.
 
     A component is named after an arbitrary one of its nodes. Each pass shrinks every connected
     piece of a block to one leader, and links the leaders that a node got in different blocks.
     Leaders are drawn at random, so the graph shrinks by a constant factor even along a chain.
     Any cut into blocks is correct, which lets Spark split the edges of a hub over many tasks.
+
+    Nearly empty blocks shrink the graph least. Given the ``edge_count``, no pass has more tasks
+    than it can fill with a block, however many shuffle partitions the session has.
     """
     passes, leaders = [], []
     for seed in itertools.count():
-        led = store(_block_leaders(edges, seed, rows_per_block))
-        chosen, seen = store_measured(
-            led.groupBy("node").agg(F.min("leader").alias("component"), F.count("*").alias("n")),
-            undecided=F.count_if(F.col("n") > 1),
-        )
+        tasks = None if edge_count is None else 1 + 2 * edge_count // rows_per_block
+        led = store(_block_leaders(edges, seed, rows_per_block, tasks))
+        least = led.groupBy("node").agg(F.min("leader").alias("component"), F.count("*").alias("n"))
+        chosen, seen = store_measured(_in_tasks(least, tasks), undecided=F.sum(F.col("n") - 1))
         passes.append(chosen)
         leaders.append(led)
         if not seen["undecided"]:
@@ -52,6 +56,7 @@ def connected_components(edges: DataFrame, rows_per_block: int = ROWS_PER_BLOCK)
             .select(F.col("leader").alias("left"), F.col("component").alias("right"))
             .distinct()
         )
+        edge_count = edge_count and seen["undecided"]
 
     release(*leaders)
     components = passes.pop()
@@ -65,7 +70,13 @@ def connected_components(edges: DataFrame, rows_per_block: int = ROWS_PER_BLOCK)
     return components.select("node", "component")
 
 
-def _block_leaders(edges: DataFrame, seed: int, rows_per_block: int) -> DataFrame:
+def _in_tasks(rows: DataFrame, tasks: int | None) -> DataFrame:
+    return rows.coalesce(tasks) if tasks else rows
+
+
+def _block_leaders(
+    edges: DataFrame, seed: int, rows_per_block: int, tasks: int | None
+) -> DataFrame:
     """The distinct ``(node, leader)`` pairs over all blocks."""
 
     def lead(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,13 +92,13 @@ def _block_leaders(edges: DataFrame, seed: int, rows_per_block: int) -> DataFram
         F.struct(F.col(node).alias("node"), F.col(other).alias("other"))
         for node, other in (("left", "right"), ("right", "left"))
     ))))
-    return (
-        both_ways.hint("rebalance", "node")
+    led = (
+        _in_tasks(both_ways.hint("rebalance", "node"), tasks)
         .sortWithinPartitions("node")
         .withColumns({f"{end}_draw": F.xxhash64(end, F.lit(seed)) for end in ("node", "other")})
         .mapInArrow(lead, "node string, leader string")
-        .distinct()
     )
+    return _in_tasks(led.distinct(), tasks)
 
 
 def _blocks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
