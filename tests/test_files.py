@@ -1,6 +1,7 @@
 import hashlib
 import os
 
+import pyarrow as pa
 import pytest
 from pyspark import TaskContext
 from pyspark.errors import PythonException
@@ -159,3 +160,21 @@ def test_numbers_in_maps_stay_as_written_and_nested_json_keeps_its_types(spark,
     [row] = documents.scan_json_documents(spark, write_folder(tmp_path, {"a": text})).collect()
     assert row.UserCustomData == {f"k{n}": n for n in numbers} | {"text": "2.0", "nested": "[3]"}
     assert row.Error.Data == "[4]"
+
+
+def test_files_reach_their_writer_a_few_megabytes_at_a_time(spark, tmp_path):
+    def named_after_their_batch(batches):
+        for batch in batches:
+            paths = [f"{batch.num_rows}/{path}" for path in batch["path"].to_pylist()]
+            yield batch.set_column(0, "path", pa.array(paths))
+
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting)
+    rows = spark.range(60, numPartitions=1).selectExpr(
+        "string(id) AS path", "repeat('x', 250000) AS content"
+    )
+    rows = rows.mapInArrow(named_after_their_batch, "path string, content string")
+    manifest = files.write_files(rows, tmp_path, read_back=True).collect()
+    assert [row.size_bytes for row in manifest] == [250_000] * 60
+    assert max(int(row.path.split("/")[0]) for row in manifest) <= 16
+    assert spark.conf.get(setting) == before
