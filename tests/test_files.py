@@ -178,3 +178,8 @@ def test_files_reach_their_writer_a_few_megabytes_at_a_time(spark, tmp_path):
     assert [row.size_bytes for row in manifest] == [250_000] * 60
     assert max(int(row.path.split("/")[0]) for row in manifest) <= 16
     assert spark.conf.get(setting) == before
+
+
+def test_files_are_read_a_few_megabytes_at_a_time_and_a_large_one_whole():
+    listing = pa.record_batch({"size_bytes": [1 << 20] * 5 + [50 << 20, 0]})
+    assert [part.num_rows for part in files._bounded_by_size(listing)] == [2, 2, 1, 1, 1]
