@@ -199,6 +199,25 @@ def test_each_arriving_file_is_added_once(spark, tmp_path):
     assert len(os.listdir(tmp_path / "job" / "incoming_crashes")) == 3
 
 
+def test_a_large_delivery_is_loaded_once_by_lanes_of_bounded_batches(spark, tmp_path):
+    def run():
+        job = StreamJob(spark, tmp_path / "job")
+        tables = files.ingest_files(job, watched, files_per_batch=4)
+        job.wait()
+        return len(job.queries), tables
+
+    good = {f"{n}.json": document(str(n)) for n in range(9)}
+    watched = write_folder(tmp_path / "watched", good | {"list.json": "[]"})
+    assert run()[0] == 3
+    write_folder(tmp_path / "watched", {"late.json": document("late")})
+    _, tables = run()
+    loaded = [row.path for row in tables.reports.read().select("path").collect()]
+    assert sorted(loaded) == [*good, "late.json"]
+    assert ordered(tables.quarantine.read()) == [("list.json", "not_object")]
+    accepted, rejected = (spark.read.parquet(table.location).select("batch_id") for table in tables)
+    assert accepted.union(rejected).groupBy("batch_id").count().where("count > 4").isEmpty()
+
+
 def test_a_running_job_follows_the_manifests_of_landings(spark, lake, tmp_path):
     land_raw_files(lake, write_folder(tmp_path / "first", {"1.json": document()}))
     job = StreamJob(spark, tmp_path / "job", "1 second")

@@ -3,10 +3,15 @@
 Spark's file source would keep the name of every file in one process for ever. Here new files are
 found by an anti-join and recorded in manifests. The manifests are the stream, and tasks read the
 files that they name.
+
+A stream runs one batch at a time, and a few thousand files cannot keep a cluster busy. So a large
+delivery is dealt into *lanes*: streams that run side by side, each with its own progress.
 """
 
 from __future__ import annotations
 
+import math
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -24,9 +29,14 @@ from tracelake.sources.files import (
     spread_files,
 )
 from tracelake.sources.stage import Stage
+from tracelake.sources.storage import Folder
 from tracelake.sources.upserts import BatchTable
 from tracelake.streaming.job import StreamJob, cached
 
+_LANES = ("incoming_crashes", *(f"incoming_crashes.lane{no}" for no in range(1, 6)))
+_BATCH_IDS_PER_LANE = 10**12
+_FEWEST_FILES_PER_TASK = 1250
+
 
 class IngestedFiles(NamedTuple):
     """Whole reports with their ``path``, and the ``(path, reason)`` of rejected files."""
@@ -36,10 +46,13 @@ class IngestedFiles(NamedTuple):
 
 
 def ingest_files(job: StreamJob, folder: FolderLike, files_per_batch: int = 5000) -> IngestedFiles:
-    """Add each top-level ``.json`` file that appears in ``folder`` to a table, exactly once."""
-    spark, arrivals = job.spark, Stage(job.location("incoming_crashes.arrivals"))
-    if not arrivals.exists():
-        arrivals.start_over(spark, schemas.LISTING)
+    """Add each top-level ``.json`` file that appears in ``folder`` to a table, exactly once.
+
+    No batch has more than ``files_per_batch`` files, but each lane may have a batch under way.
+    """
+    spark, lanes = job.spark, [Stage(job.location(f"{name}.arrivals")) for name in _LANES]
+    for arrivals in lanes:
+        Folder(arrivals.location).create()
     tables = IngestedFiles(
         job.batch_table("incoming_crashes", schemas.LOCATED_REPORT),
         job.batch_table("incoming_crashes_quarantine", "path string, reason string"),
@@ -47,21 +60,34 @@ def ingest_files(job: StreamJob, folder: FolderLike, files_per_batch: int = 5000
 
     def record_arrivals() -> None:
         with listed(spark, folder, recursive=False) as listing:
-            known = arrivals.read(spark, schemas.LISTING)
+            known = reduce(DataFrame.union, (lane.read(spark, schemas.LISTING) for lane in lanes))
             new = data_files(filter_json_files(listing)).join(known, "path", "left_anti")
             with cached(new):
-                if count := new.count():
-                    arrivals.append(new.repartition(1 + count // 1_000_000), files_per_batch)
+                _deal(new, lanes, files_per_batch)
 
-    def load(manifest: DataFrame, batch_id: int) -> None:
-        if not (count := manifest.count()):
-            return
-        checked = check_documents(read_files(spread_files(manifest, count), folder))
-        with cached(checked.select("path", F.col("status").alias("reason"), "document.*")) as batch:
-            tables.reports.write(batch.where(F.col("reason") == PARSED), batch_id)
-            tables.quarantine.write(batch.where(F.col("reason") != PARSED), batch_id)
+    def load(first_id: int, checked: DataFrame, batch_id: int) -> None:
+        is_parsed = F.col("reason") == PARSED
+        with cached(checked) as batch:
+            tables.reports.write(batch.where(is_parsed), first_id + batch_id)
+            tables.quarantine.write(batch.where(~is_parsed).coalesce(1), first_id + batch_id)
 
     job.at_every_trigger("incoming_crashes.arrivals", record_arrivals)
-    manifests = job.watch_stage(arrivals.location, schemas.LISTING, files_per_batch=1)
-    job.start("incoming_crashes", manifests, load)
+    for no, (name, arrivals) in enumerate(zip(_LANES, lanes)):
+        if job.interval or arrivals.exists():
+            manifests = job.watch_stage(arrivals.location, schemas.LISTING, files_per_batch=1)
+            manifests = spread_files(manifests, files_per_batch, _FEWEST_FILES_PER_TASK)
+            checked = check_documents(read_files(manifests, folder))
+            checked = checked.select("path", F.col("status").alias("reason"), "document.*")
+            job.start(name, checked, partial(load, no * _BATCH_IDS_PER_LANE))
     return tables
+
+
+def _deal(new: DataFrame, lanes: list[Stage], files_per_batch: int) -> None:
+    """Record each new file in one lane. What a stop leaves unrecorded stays new."""
+    count = new.count()
+    lanes = lanes[: math.ceil(count / files_per_batch)]
+    for no, arrivals in enumerate(lanes):
+        share = new.where(F.pmod(F.xxhash64("path"), len(lanes)) == no)
+        if not share.isEmpty():
+            writers = 1 + count // len(lanes) // 1_000_000
+            arrivals.append(share.repartition(writers), files_per_batch)
