@@ -4,10 +4,13 @@ import json
 import random
 from collections import Counter, defaultdict
 from datetime import timedelta
+from functools import wraps
 from itertools import combinations, pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.accumulators import AddingAccumulatorParam
 from pyspark.sql import functions as F
 
 from tests.builders import at, bag, by_key, frame, ordered, report, stage, table
@@ -202,6 +205,30 @@ def test_a_profile_shows_every_type_of_every_field(spark):
     ])
 
 
+def test_deep_documents_leave_python_one_at_a_time(spark, monkeypatch):
+    def watched_udf(flatten, returns):
+        @wraps(flatten)
+        def watched(texts):
+            found = flatten(texts)
+            return noted(found) if isinstance(found, pa.Array) else map(noted, found)
+
+        return arrow_udf(watched, returns)
+
+    def noted(flattened):
+        sizes.add([len(flattened)])
+        return flattened
+
+    arrow_udf, sizes = F.arrow_udf, spark.sparkContext.accumulator([], AddingAccumulatorParam([]))
+    monkeypatch.setattr(F, "arrow_udf", watched_udf)
+    # Made-up documents that are too deep for Spark's parsers, all of them in one task.
+    texts = [(f'{{"k{n}":' + "[" * 1100 + "true" + "]" * 1100 + "}",) for n in range(3)]
+    one_task = session_with(spark, {"spark.sql.shuffle.partitions": "1"})
+    values = json_trees.json_values(table(one_task, texts, "content string"))
+    leaves = values.where("kind = 'boolean'").select(json_trees.field_path(F.col("steps")), "count")
+    assert by_key(leaves) == {f"k{n}" + "[]" * 1100: 1 for n in range(3)}
+    assert set(sizes.value) == {1}
+
+
 def test_ordinary_documents_never_reach_python(spark, data_dir, monkeypatch):
     monkeypatch.delattr(F, "arrow_udf")
     for name in ("root_causes", "discover_schema", "entity_changes"):
