@@ -2,6 +2,7 @@
 
 import json
 import random
+import re
 from collections import Counter, defaultdict
 from datetime import timedelta
 from functools import wraps
@@ -205,6 +206,39 @@ def test_a_profile_shows_every_type_of_every_field(spark):
     ])
 
 
+def test_a_profile_neither_stores_nor_shuffles_the_values_of_small_documents(spark):
+    content = json.dumps({f"k{n}": {"list": [{"text": "[[[[[[[", "n": n}]} for n in range(20)})
+    files = table(spark, [(str(n), content) for n in range(30)], "path string, content string")
+    found = json_trees.profile_fields(files)
+    assert spark.read.parquet(*found.inputFiles()).count() == 30
+    plan = spark.sql("EXPLAIN SELECT * FROM {found}", found=found).first().plan
+    keys = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", re.sub(r"#\d+", "", plan))
+    assert keys == ["field_path, value_type", "path"]
+    assert bag(found.drop("field_path", "value_type")) == {(30, 30, "0"): 100}
+
+
+def test_a_profile_counts_a_path_once_over_small_large_and_deep_documents(spark):
+    # Made-up odd rows: null and repeated paths, and keys that read like nested fields.
+    files = [
+        ("twice", '{"a.b": 1, "a": {"b": 9007199254740993}, "l[]": "x", "": [[], {}]}'),
+        ("twice", json.dumps({"a": {"b": 2}, "l": ['": 1'] * 5000})),
+        ("twice", '{"a" : {"b": 3}, "d": [[[[[[null]]]]]]}'),
+        (None, '{"a": {"b": 4}, "d": [[[[[]]]]]}'),
+        (None, '{"a": {}, "only": ""}'),
+        ("null", None), ("empty", ""), ("no keys", "{}"),
+    ]
+    found = json_trees.profile_fields(table(spark, files, "path string, content string"))
+    assert bag(found) == Counter([
+        ("a", "struct", 5, 2, "twice"), ("a.b", "bigint", 5, 2, "twice"),
+        ("l", "array", 1, 1, "twice"), ("l[]", "string", 5001, 1, "twice"),
+        ("", "array", 1, 1, "twice"), ("[]", "array", 1, 1, "twice"),
+        ("[]", "struct", 1, 1, "twice"), ("only", "string", 1, 1, None),
+        *(("d" + "[]" * n, "array", 2, 2, "twice") for n in range(5)),
+        ("d" + "[]" * 5, "array", 1, 1, "twice"), ("d" + "[]" * 6, "null", 1, 1, "twice"),
+    ])
+    assert json_trees.profile_fields(table(spark, [], "path string, content string")).count() == 0
+
+
 def test_deep_documents_leave_python_one_at_a_time(spark, monkeypatch):
     def watched_udf(flatten, returns):
         @wraps(flatten)
