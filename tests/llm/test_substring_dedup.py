@@ -12,6 +12,7 @@ from tracelake.llm.blocks import FAN_OUT, distinct, pack_blocks
 from tracelake.llm.difference_cover import repeated_prefixes
 from tracelake.llm.substring_dedup import remove_repeated_substrings
 from tracelake.llm.windows import minimizers
+from tracelake.session import session_with
 
 
 def repeated_starts(contents: dict[int, bytes], length: int) -> set[tuple[int, int]]:
@@ -66,6 +67,42 @@ def test_removal_equals_brute_force(spark, data_dir):
     assert by_id(found) == brute_force(texts, 200)
 
 
+@pytest.fixture
+def sorted_sizes(monkeypatch) -> list[int]:
+    def watched(blocks, *settings):
+        sizes.append(blocks.size)
+        return repeated_prefixes(blocks, *settings)
+
+    sizes = []
+    monkeypatch.setattr("tracelake.llm.substring_dedup.repeated_prefixes", watched)
+    return sizes
+
+
+def test_a_copied_passage_is_sorted_only_where_other_text_may_match_it(spark, sorted_sizes):
+    passage = random.Random(0).randbytes(10_000).hex()
+    texts = dict(enumerate([
+        None,
+        "",
+        passage,
+        passage,
+        prose(1, 60) + passage + prose(2, 60),
+        *(f"<{passage[start : start + 60]}>" for start in (3000, 3070, 9000)),
+        f"<{passage[15_000:15_059]}>",
+    ]))
+    # With so few regions each would get a task of its own, and their pieces would never meet.
+    one_task = session_with(spark, {"spark.sql.shuffle.partitions": "1"})
+    found = remove_repeated_substrings(documents(one_task, with_odd_ids(texts)), length=60)
+    assert by_id(found) == brute_force(texts, 60)
+    assert 0 < sorted_sizes[0] < len(passage) / 10
+
+
+def test_whole_copies_are_removed_when_no_text_is_left_to_sort(spark, sorted_sizes):
+    texts = dict(enumerate(["one text", "one text", "other", None]))
+    found = remove_repeated_substrings(documents(spark, with_odd_ids(texts)), length=5)
+    assert by_id(found) == brute_force(texts, 5)
+    assert sorted_sizes == [0]
+
+
 @pytest.mark.parametrize("length, alphabet, fan_out", [
     (2, range(256), FAN_OUT), (8, b"abc", FAN_OUT), (13, b"\0\1", FAN_OUT), (8, b"abc", 6)
 ])

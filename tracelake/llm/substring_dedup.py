op5: skip the suffix sort for passages with no other match

Symptom: Removing repeated substrings from 0.51 GB of documents wrote and read 6,110 MB of shuffle, 12 times the input.
Evidence: The suffix array's eight sorts made about 4,500 MB of that. They received one copy of every repeated piece, even where the minimizer counts showed that nothing but its known copies could match it.
Fix: Carry each piece's minimizer count to the step that merges identical pieces, and sort only pieces that may have another match, plus short gaps between them. The sort itself is unchanged and nothing is broadcast.
Effect: at 0.6 GB of input CPU 1185 -> 893 s, shuffle 7.28 -> 3.94 GB, spill 0.00 -> 0.00 GB, read 8.44 -> 5.65 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 9921 -> 6349 s, shuffle 86.39 -> 49.57 GB, spill 0.00 -> 0.00 GB, read 90.68 -> 59.57 GB, longest task 32 -> 24 s, peak JVM execution memory of a task 472 -> 411 MB; with hot keys, at 0.6 GB of input CPU 611 -> 594 s, shuffle 1.69 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 2.23 -> 1.73 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -3,7 +3,8 @@
 Sorting suffixes is costly, so two steps that lose nothing shrink the text first. Equal windows have
 equal minimizers, so a window whose minimizer occurs once in the whole corpus has no copy; what
 remains are *regions* of text. And identical regions, or identical *pieces* of regions, are
-aggregated beforehand, so that a passage with a million copies is not sorted a million times.
+aggregated beforehand, so that a passage with a million copies is not sorted a million times. Where
+a piece shares its minimizer only with its own copies, the sort has no further match to find for it.
 """
 
 from __future__ import annotations
@@ -66,7 +67,7 @@ def remove_repeated_substrings(
     unique, seen = keep_measured(
         regions.groupBy("id").agg(
             F.count("*").alias("copies"),
-            *(F.first(name).alias(name) for name in ("content", "cuts", "theme")),
+            *(F.first(name).alias(name) for name in ("content", "cuts", "counts", "theme")),
         ),
         size=F.sum(F.length("content")),
     )
@@ -107,8 +108,8 @@ def _candidate_regions(
 ) -> DataFrame:
     """The stretches of text in which every window shares its minimizer with some other place.
 
-    ``cuts`` divides a region's windows into pieces, one per minimizer, and ``theme`` is the least
-    of those minimizers.
+    ``cuts`` divides a region's windows into pieces, one per minimizer. ``counts`` says at how many
+    places of the corpus each minimizer was chosen, and ``theme`` is the least of those minimizers.
     """
     choices, most_windows = max(1, length // 6), max(1, block_bytes // 8)
 
@@ -118,8 +119,8 @@ def _candidate_regions(
     def regions(row: BlockRow) -> Iterator[pa.RecordBatch]:
         content, bounds = read_block(row)
         keys, windows = fingerprints(content)
-        is_candidate = window_starts(bounds, length)
-        is_candidate[: windows.sum()] &= (read_counts(row, keys) > 1).repeat(windows)
+        is_candidate, key_counts = window_starts(bounds, length), read_counts(row, keys)
+        is_candidate[: windows.sum()] &= (key_counts > 1).repeat(windows)
         ends, found = np.cumsum(windows), []
         for text_no, start, stop in zip(*true_runs(is_candidate, bounds)):
             for offset in range(start, stop, most_windows):
@@ -130,6 +131,7 @@ def _candidate_regions(
                     "offset": offset,
                     "content": content[first : last + length],
                     "cuts": [0, *(ends[low:high] - first).tolist(), last + 1 - first],
+                    "counts": key_counts[low : high + 1],
                     "theme": keys[low : high + 1].min(),
                 })
         if found:
@@ -142,7 +144,8 @@ def _candidate_regions(
     found = map_blocks(
         blocks.table.join(counts.by_block(), "block"),
         regions,
-        "doc_id long, offset long, content binary, cuts array<long>, theme long",
+        "doc_id long, offset long, content binary, "
+        "cuts array<long>, counts array<long>, theme long",
     )
     found = keep(found.withColumn("id", F.unhex(F.sha2("content", 256))))
     release(blocks.table, counts.table)
@@ -167,7 +170,11 @@ def _aggregate_pieces(
         begins = np.flatnonzero(np.diff(region_no) == 0)
         copies = np.bincount(piece_no, portion["copies"].to_numpy()[region_no[begins]])
         is_new = run_starts(np.maximum.accumulate(piece_no))
-        for is_chosen, to_sort in ((is_new, True), (copies[piece_no] > 1, False)):
+        may_match = copies[piece_no] < pc.list_flatten(portion["counts"]).to_numpy()
+        is_needed = is_new & _with_short_gaps(
+            is_new & may_match, region_no[begins], places[begins], places[begins + 1], length
+        )
+        for is_chosen, to_sort in ((is_needed, True), (copies[piece_no] > 1, False)):
             flags = np.zeros(len(places), bool)
             flags[begins] = is_chosen
             firsts, lasts = np.flatnonzero(np.diff(flags, prepend=False)).reshape(-1, 2).T
@@ -183,6 +190,18 @@ def _aggregate_pieces(
             })
 
 
+def _with_short_gaps(
+    is_chosen: np.ndarray, region_no: np.ndarray, starts: np.ndarray, stops: np.ndarray, length: int
+) -> np.ndarray:
+    """The chosen pieces, and those between two whose texts overlap and would be sorted twice."""
+    chosen, closed = np.flatnonzero(is_chosen), is_chosen.copy()
+    if len(chosen):
+        left, right = chosen[:-1], chosen[1:]
+        overlap = (region_no[left] == region_no[right]) & (starts[right] < stops[left] + length - 1)
+        closed[chosen[0] : chosen[-1]] |= overlap.repeat(right - left)
+    return closed
+
+
 def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for portion in portions(batches, "content", BLOCK_BYTES):
         rows = []
